@@ -7,15 +7,25 @@ Equal sets are then equal arrays, so they can be grouped, joined and ordered dir
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIRECT_LOOKUPS = 6
+
 
 def canonical(items: Column | str) -> Column:
     """Any list of ids in canonical form. Ids sort as text, so '100' comes before '98'."""
     return F.sort_array(F.array_distinct(F.array_compact(items)))
 
 
-def is_subset(items: Column | str, of: Column | str) -> Column:
-    """Whether every element of ``items`` occurs in ``of``."""
-    return F.forall(items, lambda item: F.array_contains(of, item))
+def is_subset(items: str, of: str) -> Column:
+    """Whether every element of the column ``items`` occurs in the column ``of``.
+
+    The first few are looked up one by one. That settles nearly every test in generated code, which
+    a lambda would leave, and without building the hash set that ``array_except`` needs.
+    """
+    lookups = [f"array_contains({of}, {items}[{index}])" for index in range(_DIRECT_LOOKUPS)]
+    tests = [*lookups, f"size(array_except({items}, {of})) = 0"]
+    return F.expr(
+        " AND ".join(f"(size({items}) <= {index} OR {test})" for index, test in enumerate(tests))
+    )
 
 
 def drop_one_subsets(items: Column | str) -> Column:

@@ -13,23 +13,14 @@ class CellStore:
     """One stored row per basket and ``item``, with the time it first ``arrived_at``.
 
     Args:
-        key_schema: The key columns of a basket with their types, as DDL.
+        key_schema: The key columns of a basket with their types, as DDL. If a batch covers a short
+            range of the first, such as a day, stored files outside that range are skipped.
         item: The column of incoming rows that holds the item.
-        range_column: A key column, such as a day, of which a batch covers a short range. Stored files
-            outside the batch's range are then skipped by their statistics.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key_schema: Sequence[str],
-        item: str,
-        range_column: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, key_schema: Sequence[str], item: str):
         self.key = [field.split()[0] for field in key_schema]
         self._item = item
-        self._range_column = range_column
         schema = ", ".join([*key_schema, "item STRING", "arrived_at TIMESTAMP_NTZ"])
         self._table = KeyedTable(spark, folder, schema, [*self.key, "item"])
 
@@ -56,13 +47,15 @@ class CellStore:
                 F.expr("min(received_at) AS arrived_at"),
                 F.expr("min(known_at) IS NULL AS is_new"),
                 F.expr("NOT min(known_at) <=> min(received_at) AS is_changed"),
-            )
+            ),
+            corrections="count_if(is_changed AND NOT is_new)",
         )
-        self._table.merge(version, cells.df.where("is_changed"))
+        write = self._table.merge if cells.metrics["corrections"] else self._table.insert
+        write(version, cells.df.where("is_changed"))
         return cells
 
     def _stored_cells_of(self, incoming: DataFrame, version: int) -> DataFrame:
-        column = self._range_column or self.key[0]
+        column = self.key[0]
         touched = stage(
             incoming.select(*self.key).distinct(), low=f"min({column})", high=f"max({column})"
         )
@@ -72,4 +65,4 @@ class CellStore:
 
 def purchase_store(spark: SparkSession, folder: str) -> CellStore:
     """A store of customer-day baskets of products."""
-    return CellStore(spark, folder, ["sold_on DATE", "customer_id BIGINT"], "product_id", "sold_on")
+    return CellStore(spark, folder, ["sold_on DATE", "customer_id BIGINT"], "product_id")

@@ -30,7 +30,8 @@ def item_vectors(baskets: Baskets, min_support: int, dimensions: int, seed: int
         return frequent.withColumn("embedding", F.array().cast("array<double>"))
 
     chance = "double(item_support) * other_support"
-    pairs = both_directions(frequent_pairs(baskets, _MIN_PAIR_SUPPORT)).selectExpr(
+    threshold = F.expr(f"if(support >= {min_support}, {_MIN_PAIR_SUPPORT}, {min_support})")
+    pairs = both_directions(frequent_pairs(baskets, threshold)).selectExpr(
         "item", "other", f"(support - {chance} / {baskets.count}) / sqrt({chance}) AS strength"
     )
     others = items.select(F.expr("item AS other"), F.expr("id AS other_id"))
@@ -43,7 +44,7 @@ def item_vectors(baskets: Baskets, min_support: int, dimensions: int, seed: int
     blocks = -(-matrix.rows // _ENTRIES_PER_BLOCK)
     factors = ALS(
         rank=dimensions,
-        maxIter=6,
+        maxIter=4,
         regParam=0.01,
         implicitPrefs=True,
         alpha=40.0,

@@ -8,10 +8,10 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered, top_per_group
 from basketweave.operators.pairs import frequent_pairs
 from basketweave.operators.supports import Share, Tally, item_supports
-from basketweave.staging import lookup, shuffle_join, stage
+from basketweave.staging import Staged, lookup, shuffle_join, stage
 
 # The least number of customers who must share two items for them to be neighbours.
-_NEIGHBOUR_SUPPORT = Share(one_in=2000, at_least=3)
+_NEIGHBOUR_SUPPORT = Share(one_in=500, at_least=3)
 
 
 def recommend_new_items(histories: Baskets, count: int, neighbours: int = 20) -> DataFrame:
@@ -32,9 +32,11 @@ def recommend_new_items(histories: Baskets, count: int, neighbours: int = 20) ->
     votes = lookup(histories.cells(), model, ["item"]).select(
         *key, F.expr("other AS item"), F.expr("cast(similarity AS DECIMAL(8, 7)) AS score")
     )
-    voted = stage(top_per_group(_unowned_totals(votes, histories), key, order, count)).df
-    voted = voted.drop("place")
-    return top_per_group(voted.union(_fillers(histories, voted, count)), key, order, count)
+    voted = stage(top_per_group(_unowned_totals(votes, histories), key, order, count))
+    if voted.rows == count * histories.count:
+        return voted.df
+    scored = voted.df.drop("place").union(_fillers(histories, voted, count))
+    return top_per_group(scored, key, order, count)
 
 
 def _unowned_totals(votes: DataFrame, histories: Baskets) -> DataFrame:
@@ -48,15 +50,15 @@ def _unowned_totals(votes: DataFrame, histories: Baskets) -> DataFrame:
     )
 
 
-def _fillers(histories: Baskets, voted: DataFrame, count: int) -> DataFrame:
+def _fillers(histories: Baskets, voted: Staged, count: int) -> DataFrame:
     """For histories with too few voted items, enough popular ones that they have not got yet."""
     key = histories.key
-    served = voted.groupBy(*key).count().where(f"count = {count}")
-    short = shuffle_join(histories.sizes(), served, key, "left_anti")
+    served = voted.where(f"place = {count}").select(*key)
+    short = lookup(histories.sizes(), served, key, "left_anti")
     wanted = short.select(*key, F.expr(f"explode(sequence(1, basket_size + {count})) AS place"))
     popularity = numbered(item_supports(histories), [F.desc("support"), "item"])
     popular = shuffle_join(wanted, popularity, ["place"])
-    taken = histories.cells().union(voted.drop("score"))
+    taken = lookup(histories.cells().union(voted.df.select(*key, "item")), served, key, "left_anti")
     return shuffle_join(popular, taken, [*key, "item"], "left_anti").select(
         *key, "item", F.expr("double(-place) AS score")
     )

@@ -58,11 +58,12 @@ class Baskets:
         cells = cells.dropna(subset=[*key, "item"])
 
         ordinary, wide, wide_count = _separate_wide(cells, key)
-        if not materialise:
-            return cls(key, _pack(ordinary, key), wide)
-        narrow = stage(_pack(ordinary, key))
-        baskets = cls(key, narrow.df, wide)
-        baskets.count = narrow.rows + wide_count
+        baskets = cls(key, _pack(ordinary, key), wide.df if wide else None)
+        if wide:
+            baskets.wide_table = wide
+        if materialise:
+            narrow = stage(baskets.narrow)
+            baskets.narrow, baskets.count = narrow.df, narrow.rows + wide_count
         return baskets
 
     @cached_property
@@ -84,6 +85,11 @@ class Baskets:
         sizes = self.narrow.select(*self.key, F.expr("bigint(size(items)) AS basket_size"))
         return sizes if self.wide is None else sizes.union(self.wide_sizes.df)
 
+    @cached_property
+    def wide_table(self) -> Staged:
+        """``wide`` measured for joins; there must be wide baskets."""
+        return stage(self.wide)
+
     @cached_property
     def wide_sizes(self) -> Staged:
         """The key and ``basket_size`` of the wide baskets, of which there must be some."""
@@ -95,8 +101,10 @@ class Baskets:
 
     def arrays(self) -> DataFrame:
         """One row per basket, wide ones too: the key and ``items``. For output, not for mining."""
-        arrays = self.narrow if self.wide is None else self.narrow.union(_pack(self.wide, self.key))
-        return arrays.select(*self.key, "items")
+        arrays = self.narrow.select(*self.key, "items")
+        if self.wide is None:
+            return arrays
+        return arrays.union(_pack(self.wide.drop("value"), self.key))
 
     def where(self, condition: Column | str) -> Baskets:
         """The baskets whose key columns meet a condition."""
@@ -141,18 +149,18 @@ class Baskets:
         return Baskets(key, change(self.narrow), None if self.wide is None else change(self.wide))
 
 
-def _separate_wide(cells: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int]:
+def _separate_wide(cells: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Staged | None, int]:
     """The rows of narrow baskets, the distinct rows of wide ones, and the number of wide ones."""
     # Counting raw rows is cheap, and usually shows that no basket can be wide.
     suspects = _crowded_keys(cells, key)
     if not suspects.rows:
         return cells, None, 0
-    distinct = stage(lookup(cells, suspects, key, "left_semi").distinct()).df
-    wide_keys = _crowded_keys(distinct, key)
+    distinct = stage(lookup(cells, suspects, key, "left_semi").distinct())
+    wide_keys = _crowded_keys(distinct.df, key)
     if not wide_keys.rows:
         return cells, None, 0
     if wide_keys.rows < suspects.rows:
-        distinct = stage(lookup(distinct, wide_keys, key, "left_semi")).df
+        distinct = stage(lookup(distinct.df, wide_keys, key, "left_semi"))
     return lookup(cells, wide_keys, key, "left_anti"), distinct, wide_keys.rows
 
 

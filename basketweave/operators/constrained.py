@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.arithmetic import ceil_div
 from basketweave.functions.itemsets import report_order
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.containment import containing, count_supports
+from basketweave.operators.containment import ItemsetIndex, count_supports
 from basketweave.operators.mining import mine
 from basketweave.operators.supports import Measure, Share, item_supports
 from basketweave.sources.tables import constant_table
@@ -18,6 +18,8 @@ from basketweave.staging import lookup, shuffle_join, stage
 # By how much the search for the most frequent sets lowers its threshold after finding too few.
 _THRESHOLD_DECAY = 3
 
+_SUM_OF_VALUES = "aggregate(values, 0L, (total, value) -> total + value)"
+
 
 def mine_top(baskets: Baskets, count: int, min_size: int) -> DataFrame:
     """The ``count`` most frequent ``items`` of at least ``min_size``, with ``support`` and ``place``.
@@ -85,7 +87,7 @@ def mine_valuable(baskets: Baskets, min_support: int, min_value: int) -> DataFra
     grow with the set, so the search prunes by a bound that cannot, the value of the whole baskets
     (Liu et al., the two-phase algorithm), and a second pass works out the exact sums.
     """
-    narrow = baskets.narrow.withColumn("worth", F.expr("aggregate(values, 0L, (a, b) -> a + b)"))
+    narrow = baskets.narrow.withColumn("worth", F.expr(_SUM_OF_VALUES))
     wide = baskets.wide
     if wide is not None:
         totals = wide.groupBy(*baskets.key).agg(F.expr("sum(value) AS worth"))
@@ -96,12 +98,9 @@ def mine_valuable(baskets: Baskets, min_support: int, min_value: int) -> DataFra
         measures=[Measure("bound", F.col("worth"), F.sum)],
         keep=F.col("bound") >= min_value,
     )
-    return (
-        containing(baskets, candidates.select("items", "support"))
-        .groupBy("items", "support")
-        .agg(F.expr("sum(aggregate(values, 0L, (a, b) -> a + b)) AS value"))
-        .where(F.col("value") >= min_value)
-    )
+    value = F.expr(f"sum({_SUM_OF_VALUES}) AS value")
+    counted = ItemsetIndex(candidates.select("items"), baskets).supports(baskets, value)
+    return counted.where(F.col("value") >= min_value)
 
 
 def mine_with_parents(

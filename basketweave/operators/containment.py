@@ -6,7 +6,7 @@ the baskets that have both, and only those are checked for the rest.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import canonical, is_subset
@@ -45,11 +45,11 @@ def count_supports(
 
     A set that no basket contains gives no row, unless ``keep_absent`` asks for a support of 0.
     """
-    columns = itemsets.columns
-    hits = containing(baskets, itemsets, by).select(*columns, F.expr("1L AS support"))
-    if keep_absent:
-        hits = hits.union(itemsets.withColumn("support", F.lit(0)))
-    return hits.groupBy(*columns).agg(F.expr("sum(support) AS support"))
+    if not keep_absent:
+        return ItemsetIndex(itemsets, baskets, by).supports(baskets)
+    counted = count_supports(baskets, itemsets, by)
+    zeros = itemsets.withColumn("support", F.lit(0))
+    return Tally().total(counted.unionByName(zeros), *itemsets.columns)
 
 
 class ItemsetIndex:
@@ -63,6 +63,16 @@ class ItemsetIndex:
 
     def matches(self, baskets: Baskets) -> DataFrame:
         """See :func:`containing`."""
+        return self._numbered_matches(baskets).drop("_set")
+
+    def supports(self, baskets: Baskets, *totals: Column) -> DataFrame:
+        """The sets that occur, with their ``support`` and further aggregates over their matches."""
+        counted = self._numbered_matches(baskets).groupBy("_set")
+        counted = counted.agg(F.expr("count(*) AS support"), *totals)
+        described = lookup(counted, self._filed, ["_set"])
+        return described.select(*self._by, *self._columns, *counted.columns[1:])
+
+    def _numbered_matches(self, baskets: Baskets) -> DataFrame:
         matches = self._narrow_matches(baskets)
         return matches if baskets.wide is None else matches.union(self._wide_matches(baskets))
 
@@ -70,25 +80,24 @@ class ItemsetIndex:
         cells = baskets.narrow.withColumnRenamed("items", "_held")
         cells = cells.withColumn("item", F.explode("_held"))
         opened = lookup(cells, self._headings, [*self._by, "item"])
-        opened = opened.where("array_contains(_held, partner)")
+        opened = opened.where("item = partner OR array_contains(_held, partner)")
         matches = self._filed_under(opened).where(is_subset("_rest", "_held"))
-        columns = [*baskets.key, *self._columns]
+        columns = [*baskets.key, "_set", *self._columns]
         if baskets.has_values:
             value = "element_at(values, int(array_position(_held, member)))"
             columns.append(F.expr(f"transform(items, member -> {value}) AS values"))
         return matches.select(*columns)
 
     def _wide_matches(self, baskets: Baskets) -> DataFrame:
+        match = [*baskets.key, "_set", *self._columns]
         opened = wide_baskets_holding(self._headings.df, baskets, self._by)
-        needed = self._filed_under(opened).select(
-            *baskets.key, *self._columns, F.expr("explode(items) AS item")
-        )
+        needed = self._filed_under(opened).select(*match, F.expr("explode(items) AS item"))
         totals = [F.expr("count(*) AS _found")]
         if baskets.has_values:
             totals.append(F.expr("sort_array(collect_list(struct(item, value))).value AS values"))
         return (
-            shuffle_join(needed, baskets.wide, [*baskets.key, "item"])
-            .groupBy(*baskets.key, *self._columns)
+            lookup(needed, baskets.wide_table, [*baskets.key, "item"])
+            .groupBy(*match)
             .agg(*totals)
             .where("_found = size(items)")
             .drop("_found")
@@ -117,6 +126,7 @@ def _file_by_rarest_items(itemsets: DataFrame, baskets: Baskets, by: Sequence[st
     )
     return ranked.select(
         *others,
+        F.expr("monotonically_increasing_id() AS _set"),
         F.expr("sort_array(_ranked) AS items"),
         F.expr("_ranked[0] AS item"),
         F.expr("coalesce(get(_ranked, 1), _ranked[0]) AS partner"),

@@ -7,7 +7,7 @@ from basketweave.functions.arithmetic import exact
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import count_supports
 from basketweave.operators.mining import mine
-from basketweave.operators.supports import Share, group_sizes
+from basketweave.operators.supports import Share, group_sizes, group_thresholds
 from basketweave.staging import lookup, stage
 
 
@@ -16,11 +16,10 @@ def mine_against_total(baskets: Baskets, group: str, min_support: Share) -> Data
 
     The total covers all groups, also those in which the set is not frequent.
     """
-    sizes = stage(group_sizes(baskets, [group]))
-    thresholds = sizes.df.withColumn("min_support", min_support.of_column("baskets"))
+    thresholds = group_thresholds(group_sizes(baskets, [group]), min_support)
     local = stage(mine(baskets, thresholds, by=[group])).df
     totals = stage(count_supports(baskets, local.select("items")).toDF("items", "total_support"))
-    return lookup(lookup(local, totals, ["items"]), sizes, [group])
+    return lookup(lookup(local, totals, ["items"]), thresholds.select(group, "baskets"), [group])
 
 
 def mine_emerging(baskets: Baskets, day: str, min_support: Share, min_growth: int) -> DataFrame:
@@ -34,9 +33,8 @@ def mine_emerging(baskets: Baskets, day: str, min_support: Share, min_growth: in
     earlier = sizes.select(
         F.expr("add_months(month_start, 1) AS month_start"), F.expr("baskets AS previous_baskets")
     )
-    months = stage(lookup(sizes.df, earlier, ["month_start"]))
-    thresholds = months.df.withColumn("min_support", min_support.of_column("baskets"))
-    frequent = stage(mine(monthly, thresholds, by=["month_start"])).df
+    months = group_thresholds(lookup(sizes.df, earlier, ["month_start"]), min_support)
+    frequent = stage(mine(monthly, months, by=["month_start"])).df
 
     month_before = baskets.labelled("month_start", F.add_months(F.trunc(day, "month"), 1))
     counted = count_supports(

@@ -17,7 +17,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered
 from basketweave.operators.supports import Tally, Threshold, frequent_items
 from basketweave.operators.tiling import member_pairs
-from basketweave.staging import Staged, lookup, shuffle_join, stage
+from basketweave.staging import Staged, lookup, stage
 
 _PAIR_COLUMNS = ("item", "partner", "item_support", "partner_support", "min_support")
 
@@ -30,7 +30,11 @@ def frequent_pairs(baskets: Baskets, min_support: Threshold, by: Sequence[str] =
     """
     tally = Tally(by)
     items = frequent_items(baskets, min_support, tally)
-    pairs = count_pairs(prune_for_counting(baskets, items, by), items, tally)
+    return in_id_order(count_pairs(prune_for_counting(baskets, items, by), items, tally), by)
+
+
+def in_id_order(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The result of :func:`settle_pairs` in the columns of :func:`frequent_pairs`."""
     return pairs.select(
         *by,
         F.expr("least(item, partner) AS item_a"),
@@ -100,10 +104,10 @@ def settle_pairs(partial: DataFrame, baskets: Baskets, items: Staged, tally: Tal
 
 def wide_baskets_holding(pairs: DataFrame, baskets: Baskets, by: Sequence[str] = ()) -> DataFrame:
     """Each row of ``pairs`` with the key of every wide basket that has ``item`` and ``partner``."""
-    cells = baskets.wide.select(*baskets.key, "item")
-    with_item = shuffle_join(pairs, cells, [*by, "item"])
-    partners = cells.withColumnRenamed("item", "partner")
-    return shuffle_join(with_item, partners, [*baskets.key, "partner"], "left_semi")
+    cells = baskets.wide_table
+    with_item = lookup(pairs, cells.select(*baskets.key, "item"), [*by, "item"])
+    partners = cells.select(*baskets.key, F.expr("item AS partner"))
+    return lookup(with_item, partners, [*baskets.key, "partner"], "left_semi")
 
 
 def _within_reach(partial: DataFrame, items: Staged, tally: Tally) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex
-from basketweave.staging import stage
+from basketweave.staging import lookup, stage
 
 # The mean number of baskets in the random pools within which trading partners are drawn.
 _POOL_SIZE = 64
@@ -56,7 +56,7 @@ def _traded(narrow: DataFrame, pools: int) -> DataFrame:
 
 
 def significant_sets(
-    baskets: Baskets, itemsets: DataFrame, alpha: float = 0.05, copies: int = 4, trades: int = 8
+    baskets: Baskets, itemsets: DataFrame, alpha: float = 0.05, copies: int = 2, trades: int = 8
 ) -> DataFrame:
     """The sets of two or more ``items`` whose ``support`` beats chance.
 
@@ -66,13 +66,9 @@ def significant_sets(
     set is kept if that is at most ``alpha`` divided by the number of sets tested (Bonferroni).
     """
     tested = stage(itemsets.where("size(items) >= 2").select("items", "support"))
-    by_chance = ItemsetIndex(tested.df, baskets).matches(randomised(baskets, copies, trades))
-    counted = (
-        by_chance.selectExpr("items", "support", "1L AS by_chance")
-        .union(tested.df.selectExpr("*", "0L"))
-        .groupBy("items", "support")
-        .agg(F.expr("sum(by_chance) AS by_chance"))
-    )
+    index = ItemsetIndex(tested.df.select("items"), baskets)
+    by_chance = index.supports(randomised(baskets, copies, trades)).toDF("items", "by_chance")
+    counted = lookup(tested.df, stage(by_chance), ["items"], "left").fillna(0, ["by_chance"])
     even = f"((support + by_chance) / {copies + 1})"
     surprise = f"""
         support * ln(support / {even})

@@ -34,7 +34,7 @@ def local_thresholds(baskets: Baskets, min_support: int) -> Staged:
     return sizes.select("chunk_id", "baskets", share.alias("min_support"))
 
 
-def local_candidates(baskets: Baskets, thresholds: DataFrame) -> DataFrame:
+def local_candidates(baskets: Baskets, thresholds: Staged) -> DataFrame:
     """First pass: ``items`` frequent in some chunk, in how many ``chunks``, and their count there."""
     return (
         mine(baskets, thresholds, by=["chunk_id"])
@@ -52,7 +52,7 @@ def two_pass(baskets: Baskets, min_support: int) -> DataFrame:
     # A set that is frequent in every chunk has been counted in full already.
     partly_counted = f"chunks < {thresholds.rows}"
     candidates = stage(
-        local_candidates(baskets, thresholds.df), to_recount=f"count_if({partly_counted})"
+        local_candidates(baskets, thresholds), to_recount=f"count_if({partly_counted})"
     )
     counted = candidates.df.where(f"NOT {partly_counted}")
     counted = counted.withColumnRenamed("local_support", "support")

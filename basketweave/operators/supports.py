@@ -36,9 +36,9 @@ class Share:
 # The ways to state a minimum support:
 #   int        a number of baskets;
 #   Share      a share of the baskets, taken per group when counting by groups;
-#   DataFrame  ``min_support`` for each group;
+#   a table    ``min_support`` for each group;
 #   Column     an expression over an item's ``support``, which every set holding it must reach.
-Threshold = int | Share | DataFrame | Column
+Threshold = int | Share | DataFrame | Staged | Column
 
 
 def basket_threshold(min_support: int | Share, baskets: Baskets) -> int:
@@ -81,6 +81,11 @@ def group_sizes(baskets: Baskets, by: Sequence[str]) -> DataFrame:
     return baskets.sizes().groupBy(*by).agg(F.expr("count(*) AS baskets"))
 
 
+def group_thresholds(sizes: DataFrame, min_support: Share) -> Staged:
+    """The result of :func:`group_sizes` with each group's ``min_support``."""
+    return stage(sizes.withColumn("min_support", min_support.of_column("baskets")))
+
+
 def item_supports(baskets: Baskets, tally: Tally | None = None) -> DataFrame:
     """Every ``item`` with its ``support``, and the part of it that is ``wide_support``."""
     tally = tally or Tally()
@@ -101,14 +106,18 @@ def frequent_items(
     """The rows of :func:`item_supports` that reach their threshold, given as ``min_support``."""
     tally = tally or Tally()
     if isinstance(min_support, Share) and tally.by:
-        sizes = group_sizes(baskets, tally.by)
-        min_support = sizes.withColumn("min_support", min_support.of_column("baskets"))
+        min_support = group_thresholds(group_sizes(baskets, tally.by), min_support)
     elif isinstance(min_support, int | Share):
         min_support = F.lit(basket_threshold(min_support, baskets))
+    elif isinstance(min_support, DataFrame):
+        min_support = stage(min_support)
+    return keep_frequent(item_supports(baskets, tally), min_support, tally.by)
+
 
-    items = item_supports(baskets, tally)
-    if isinstance(min_support, DataFrame):
-        items = lookup(items, stage(min_support.select(*tally.by, "min_support")), tally.by)
+def keep_frequent(items: DataFrame, min_support: Staged | Column, by: Sequence[str]) -> Staged:
+    """:func:`frequent_items` for item supports that are known already."""
+    if isinstance(min_support, Staged):
+        items = lookup(items, min_support.select(*by, "min_support"), by)
     else:
         items = items.withColumn("min_support", min_support.cast("long"))
     return stage(

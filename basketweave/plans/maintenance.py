@@ -10,7 +10,7 @@ from basketweave.jobs.pair_supports import PairSupportTable
 from basketweave.plans import sql
 from basketweave.plans.inputs import CUTOFF_DAY, USUAL_SUPPORT, output_folder
 from basketweave.sources.tables import read_table
-from basketweave.streaming.replay import with_delivery
+from basketweave.streaming.replay import split_by_arrival
 
 # ``edited``: a pair is left if it was there or added at some time, and nothing undid that later.
 _EDITED = f"""
@@ -37,9 +37,9 @@ def visit_baskets_upsert(
     """Each user's basket after the edit feed was merged into the stored table, batch by batch."""
     table = UserBasketTable(spark, output_folder(spark, output))
     table.load(read_table(spark, data_dir, "visits"))
-    edits = with_delivery(read_table(spark, data_dir, "visit_edits"), batches)
-    for batch in range(batches):
-        table.merge(edits.where(F.col("delivery") == batch), version=batch + 1)
+    feed = split_by_arrival(read_table(spark, data_dir, "visit_edits"), batches)
+    for version, edits in enumerate(feed, start=1):
+        table.merge(edits, version)
     return table.read().select("user_id", *basket_columns())
 
 

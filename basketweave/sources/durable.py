@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -124,8 +125,14 @@ class KeyedTable(_VersionedTable):
         chain = self._since_snapshot(version)
         if not chain:
             return self._empty()
-        snapshot, *changes = map(self._saved.load, chain)
-        return self._merged(snapshot, changes)
+        # Insertions that directly follow the snapshot replace nothing, so they need no merging.
+        base = list(takewhile(lambda name: self._saved.notes(name)["kind"] != "changes", chain))
+        changes = [self._saved.load(name) for name in chain[len(base) :]]
+        return self._merged(self._saved.load(*base), changes)
+
+    def insert(self, version: int, rows: DataFrame) -> None:
+        """Like :meth:`merge`, for rows whose keys are known to be new. Such a version reads faster."""
+        self._commit(version, rows.select(*self.columns, F.expr("false AS _deleted")), "insertions")
 
     def merge(self, version: int, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
         """Write a version that inserts or updates some rows and deletes the rows of other keys."""
@@ -150,23 +157,23 @@ class KeyedTable(_VersionedTable):
         )
         self._commit(version, changes)
 
-    def _commit(self, version: int, changes: DataFrame) -> None:
+    def _commit(self, version: int, changes: DataFrame, kind: str = "changes") -> None:
         if version in self:
             return
         chain = self._since_snapshot(None)
         if chain and int(chain[-1]) > version:
             raise ValueError(f"version {version} is older than the stored version {int(chain[-1])}")
         if 0 < len(chain) < self._snapshot_every:
-            self._saved.save(self._name(version), changes, snapshot=False)
+            self._saved.save(self._name(version), changes, kind=kind)
         else:
             whole = self._merged(self.read(), [changes])
-            self._saved.save(self._name(version), whole, snapshot=True)
+            self._saved.save(self._name(version), whole, kind="snapshot")
 
     def _since_snapshot(self, up_to: int | None) -> list[str]:
         chain: list[str] = []
         for version in reversed(self.versions(up_to)):
             chain.insert(0, self._name(version))
-            if self._saved.notes(chain[0])["snapshot"]:
+            if self._saved.notes(chain[0])["kind"] == "snapshot":
                 break
         return chain
 

@@ -12,6 +12,13 @@ _DATE_FIELD, _CUSTOMER_FIELD, _PRODUCT_FIELD = 0, 1, 5
 # The column names in the header of a normalised file.
 PAIR_HEADER = ("DATE-CUSTOMER_ID", "PRODUCT_ID")
 
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def check_retail_lines(lines: DataFrame) -> DataFrame:
     """Give every numbered line but a file's first a ``reason``, or ``basket_id`` and ``product_id``.
@@ -38,27 +45,15 @@ def valid_sales(checked: DataFrame) -> DataFrame:
 
 
 def write_sales(sales: DataFrame, path: str) -> None:
-    """Write normalised pairs as headed CSV, replacing earlier output. No field needs quoting."""
-    sales.select("basket_id", "product_id").toDF(*PAIR_HEADER).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escapeQuotes=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Write normalised pairs as CSV parts that each have the header, replacing earlier output."""
+    headed = sales.select("basket_id", "product_id").toDF(*PAIR_HEADER)
+    headed.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_sales` wrote."""
-    return (
-        spark.read.text(path)
-        .where(F.col("value") != ",".join(PAIR_HEADER))
-        .selectExpr(
-            "substring_index(value, ',', 1) AS basket_id",
-            "substring_index(value, ',', -1) AS product_id",
-        )
-    )
+    schema = ", ".join(f"`{name}` STRING" for name in PAIR_HEADER)
+    return spark.read.options(**_CSV_OPTIONS).csv(path, schema).toDF("basket_id", "product_id")
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

@@ -1,49 +1,59 @@
-"""Backfill: feed stored history to a streaming job in the order in which it arrived."""
+"""Backfill: feed stored history to a streaming job in the order in which it arrived.
+
+After each delivery the job resumes from its checkpoint, catches up and stops again.
+"""
+
+import uuid
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketweave.functions.arithmetic import wall_clock_micros
 from basketweave.sources.filesystem import FileSystem
 from basketweave.sources.lines import write_line_files
-from basketweave.staging import scratch_path
 from basketweave.streaming.job import StreamJob
 
 
-def with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
-    """Add ``delivery``, from 0: about equally large, consecutive spans of ``received_at``."""
-    arrival = wall_clock_micros("received_at")
-    shares = F.array(*(F.lit(part / deliveries) for part in range(1, deliveries + 1)))
-    ends = rows.select(F.approx_percentile(arrival, shares, 100)).first()[0] or []
-    delivery = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return rows.withColumn("delivery", delivery)
+def split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """The rows cut into that many equally long, consecutive spans of ``received_at``."""
+    span = "(max(received_at) - min(received_at))"
+    starts = rows.selectExpr(
+        *(f"string(min(received_at) + {span} * {part} / {parts})" for part in range(parts))
+    ).first()
+    if starts[0] is None:
+        return []
+    since = [f"received_at >= TIMESTAMP_NTZ '{start}'" for start in starts]
+    return [rows.where(f"{own} AND NOT {later}") for own, later in pairwise([*since, "false"])]
 
 
 def replay_rows(job: StreamJob, rows: DataFrame, schema: str, deliveries: int = 3) -> DataFrame:
-    """Run a new job over the columns ``schema`` of a table, and return the job's result."""
-    backlog = scratch_path(job.spark, "backlog")
-    split = with_delivery(rows.to(StructType.fromDDL(schema)), deliveries)
-    split.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(backlog)
-    present = FileSystem(job.spark).names(backlog)
-    folders = [f"delivery={number}" for number in range(deliveries)]
-    return _deliver(job, backlog, [[folder] for folder in folders if folder in present])
+    """Run a job over the columns ``schema`` of a table, and return the job's result."""
+    backlog = _new_backlog(job)
+    for number, part in enumerate(split_by_arrival(rows.to(StructType.fromDDL(schema)), deliveries)):
+        part.write.parquet(f"{backlog}/{number}")
+        _deliver(job, backlog, [str(number)])
+    return job.result()
 
 
 def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Run a new job over the text files held in a table of lines, and return the job's result."""
-    backlog = scratch_path(job.spark, "backlog")
+    """Run a job over the text files held in a table of lines, and return the job's result."""
+    backlog = _new_backlog(job)
     write_line_files(lines, backlog)
     folders = FileSystem(job.spark).names(backlog)
-    groups = [folders[start::deliveries] for start in range(min(deliveries, len(folders)))]
-    return _deliver(job, backlog, groups)
+    for first in range(min(deliveries, len(folders))):
+        _deliver(job, backlog, folders[first::deliveries])
+    return job.result()
 
 
-def _deliver(job: StreamJob, backlog: str, groups: list[list[str]]) -> DataFrame:
-    """Land each group of folders, then let the job resume from its checkpoint and stop again."""
+def _new_backlog(job: StreamJob) -> str:
+    """An unused folder on the job's own file system, so that landing its contents is a rename."""
+    return f"{job.folder}/backlog/{uuid.uuid4().hex}"
+
+
+def _deliver(job: StreamJob, backlog: str, folders: list[str]) -> None:
+    """Land the folders that an earlier, interrupted backfill has not landed already."""
     files, landing = FileSystem(job.spark), f"{job.folder}/landing"
-    for group in groups:
-        for folder in group:
+    for folder in folders:
+        if not files.exists(f"{landing}/{folder}"):
             files.move(f"{backlog}/{folder}", f"{landing}/{folder}")
-        job.catch_up(landing)
-    return job.result()
+    job.catch_up(landing)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 from basketweave.jobs.cell_store import purchase_store
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import as_itemsets, containing
-from basketweave.operators.pairs import frequent_pairs
-from basketweave.operators.supports import Share, group_sizes
+from basketweave.operators.supports import Share
+from basketweave.operators.windows import frequent_window_pairs, window_starts
 from basketweave.sources.durable import AppendTable, KeyedTable
 from basketweave.sources.lines import rejected_lines, scan_lines
 from basketweave.sources.retail_files import check_scanned_retail_lines, valid_sales
@@ -146,12 +146,9 @@ class WindowPairs(_PurchaseJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        cells = self._cells.absorb(batch, version).df
-        days = cells.where("is_new").select("sold_on").distinct()
-        windows = stage(
-            days.selectExpr(f"{self._windows_of_day()} AS window_start").distinct(),
-            first_day="min(window_start)",
-        )
+        gained = self._cells.absorb(batch, version).df.where("is_new")
+        starts = window_starts("sold_on", self._days).alias("window_start")
+        windows = stage(gained.select(starts).distinct(), first_day="min(window_start)")
         stale = lookup(self._pairs.read(version - 1), windows, ["window_start"], "left_semi")
         self._pairs.restate(version, self._count(windows, version), stale)
 
@@ -159,20 +156,12 @@ class WindowPairs(_PurchaseJob):
         return self._pairs.read()
 
     def _count(self, windows: Staged, version: int) -> DataFrame:
-        covered = f"explode(sequence(window_start, date_add(window_start, {self._days - 1})))"
-        days = stage(windows.df.selectExpr(f"{covered} AS sold_on").distinct())
+        covered = f"explode(sequence(window_start, window_start + {self._days - 1})) AS sold_on"
+        days = stage(windows.df.selectExpr(covered).distinct())
         cells = self._cells.read(version).where(F.col("sold_on") >= windows.metrics["first_day"])
         cells = lookup(cells, days, ["sold_on"], "left_semi")
         baskets = Baskets.from_rows(cells, self._cells.key, "item")
-        baskets = baskets.labelled("window_start", F.expr(self._windows_of_day()))
-
-        sizes = lookup(group_sizes(baskets, ["window_start"]), windows, ["window_start"])
-        thresholds = stage(sizes.withColumn("min_support", self._min_support.of_column("baskets")))
-        pairs = frequent_pairs(baskets, thresholds.df, by=["window_start"])
-        return lookup(pairs, thresholds, ["window_start"]).withColumnsRenamed(
+        pairs = frequent_window_pairs(baskets, "sold_on", self._days, windows, self._min_support)
+        return pairs.withColumnsRenamed(
             {"item_a": "product_a", "item_b": "product_b", "baskets": "window_baskets"}
         )
-
-    def _windows_of_day(self) -> str:
-        starts = ", ".join(f"date_sub(sold_on, {back})" for back in range(self._days))
-        return f"explode(array({starts}))"
