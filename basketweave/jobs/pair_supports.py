@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketweave.jobs.edits import PairLedger
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.pairs import narrow_pair_supports, settle_pairs, wide_baskets_holding
+from basketweave.operators.pairs import pair_supports, settle_pairs, wide_baskets_holding
 from basketweave.operators.supports import Measure, Tally, frequent_items
 from basketweave.sources.durable import KeyedTable
 from basketweave.staging import Staged, lookup, stage
@@ -29,7 +29,7 @@ class PairSupportTable:
     def load(self, visits: DataFrame) -> None:
         """Write the initial table as version 0."""
         self._ledger.load(visits)
-        self.stored.merge(0, narrow_pair_supports(self._baskets(0), Tally()))
+        self.stored.merge(0, pair_supports(self._baskets(0).narrow, Tally()))
 
     def merge(self, edits: DataFrame, version: int) -> None:
         """Apply edits as ``version``, from 1. Edits that were applied before change nothing.
@@ -46,7 +46,7 @@ class PairSupportTable:
         )
         baskets = Baskets.from_rows(signed, ["user_id", "sign"], "business_id", materialise=False)
         tally = Tally(measures=[Measure("change", F.col("sign"), F.sum)])
-        changes = narrow_pair_supports(baskets, tally).where("change != 0")
+        changes = pair_supports(baskets.narrow, tally).where("change != 0")
         changes = stage(changes.selectExpr(*_PAIR, "change AS support"))
 
         affected = lookup(self.stored.read(version - 1), changes.select(*_PAIR), _PAIR, "left_semi")
@@ -90,6 +90,7 @@ class _State:
         if self._baskets.wide is None:
             return self._stored.where(f"support >= {min_support}").select(*_PAIR)
         items = frequent_items(self._baskets, min_support)
+        items = items.view(items.df.withColumn("item_id", F.col("item")))
         return settle_pairs(self._stored, self._baskets, items, Tally()).selectExpr(
             "least(item, partner) AS first", "greatest(item, partner) AS second"
         )

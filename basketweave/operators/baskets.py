@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import limits
+from basketweave.functions.itemsets import canonical
 from basketweave.staging import Staged, lookup, stage
 
 # Names that operators give their own columns, and that a key column therefore cannot have.
 _RESERVED_NAMES = frozenset(
-    "item items value values partner position prefix tail support min_support".split()
+    """
+    item item_id items value values basket_size position first second partner place prefix tail stem
+    open members choices mask support min_support
+    """.split()
 )
 
 
@@ -51,8 +55,7 @@ class Baskets:
         ``value``, the rows must hold one value per basket and item. Turn ``materialise`` off for
         baskets that will be read only once.
         """
-        if clashes := _RESERVED_NAMES.intersection(key):
-            raise ValueError(f"rename the key columns {sorted(clashes)}: operators use these names")
+        _check_key(key)
         values = [F.col(value).alias("value")] if value else []
         cells = rows.select(*key, F.col(item).cast("string").alias("item"), *values)
         cells = cells.dropna(subset=[*key, "item"])
@@ -66,6 +69,19 @@ class Baskets:
             baskets.narrow, baskets.count = narrow.df, narrow.rows + wide_count
         return baskets
 
+    @classmethod
+    def from_arrays(cls, rows: DataFrame, key: Sequence[str], items: str) -> Baskets:
+        """Baskets that are one row each already, with a distinct, non-null key and a list of ids."""
+        _check_key(key)
+        lists = rows.select(*key, canonical(F.col(items).cast("array<string>")).alias("items"))
+        is_wide = f"size(items) > {limits.WIDE_BASKET_ITEMS}"
+        arrays = stage(lists.where("size(items) > 0"), wide=f"count_if({is_wide})")
+        baskets = cls(key, arrays.df.where(f"NOT {is_wide}"))
+        if arrays.metrics["wide"]:
+            baskets.wide = arrays.df.where(is_wide).select(*key, F.expr("explode(items) AS item"))
+        baskets.count = arrays.rows
+        return baskets
+
     @cached_property
     def count(self) -> int:
         """The number of baskets."""
@@ -149,6 +165,11 @@ class Baskets:
         return Baskets(key, change(self.narrow), None if self.wide is None else change(self.wide))
 
 
+def _check_key(key: Sequence[str]) -> None:
+    if clashes := _RESERVED_NAMES.intersection(key):
+        raise ValueError(f"rename the key columns {sorted(clashes)}: operators use these names")
+
+
 def _separate_wide(cells: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Staged | None, int]:
     """The rows of narrow baskets, the distinct rows of wide ones, and the number of wide ones."""
     # Counting raw rows is cheap, and usually shows that no basket can be wide.

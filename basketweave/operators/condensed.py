@@ -48,10 +48,10 @@ def without_subsets(itemsets: DataFrame) -> DataFrame:
     parts = itemsets.select(F.explode(drop_one_subsets("items")).alias("items")).distinct()
     survivors = stage(shuffle_join(itemsets, parts, ["items"], "left_anti"))
 
-    holders = survivors.df.selectExpr("sha2(to_json(items), 256) AS holder", "items")
-    cells = holders.selectExpr("holder", "explode(items) AS item")
-    held = count_supports(Baskets.from_rows(cells, ["holder"], "item"), holders.select("items"))
-    return lookup(held.where("support = 1").select("items"), survivors, ["items"])
+    numbered = survivors.df.withColumn("holder", F.monotonically_increasing_id())
+    holders = Baskets.from_arrays(numbered, ["holder"], "items")
+    only_in_itself = count_supports(holders, survivors.df.select("items")).where("support = 1")
+    return lookup(only_in_itself.select("items"), survivors, ["items"])
 
 
 class _ClosureMiner(Miner):

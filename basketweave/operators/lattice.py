@@ -17,29 +17,26 @@ from basketweave.staging import shuffle_join, stage
 
 
 def form_candidates(frequent: DataFrame) -> DataFrame:
-    """The distinct ``items`` that unite two equally large sets differing in one item."""
-    splits = frequent.select("items", F.expr("explode(items) AS item")).distinct()
+    """The distinct ``items`` that unite two of the distinct sets ``frequent`` and add one item to each.
+
+    ``survives`` says whether a candidate would pass :func:`prune_candidates`. That comes for free: it
+    does exactly when every two of its subsets were there to form it.
+    """
+    splits = frequent.select("items", F.expr("explode(items) AS item"))
     splits = splits.selectExpr("array_remove(items, item) AS shared", "item")
     unions = member_pairs(splits, ["shared"], "item").selectExpr(
         "sort_array(concat(shared, array(first, second))) AS items"
     )
-    return unions.distinct()
-
-
-def mark_survivors(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each candidate's ``items`` and ``survives``: whether every subset one smaller is frequent."""
-    parts = candidates.select("items", F.explode(drop_one_subsets("items")).alias("part"))
-    known = frequent.selectExpr("items AS part", "true AS known")
-    return (
-        shuffle_join(parts, known, ["part"], "left")
-        .groupBy("items")
-        .agg(F.expr("every(known IS NOT NULL) AS survives"))
+    return unions.groupBy("items").agg(
+        F.expr("2 * count(*) = size(items) * (size(items) - 1) AS survives")
     )
 
 
 def prune_candidates(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The candidates' ``items`` that have no infrequent subset."""
-    return mark_survivors(candidates, frequent).where("survives").select("items")
+    """The ``items`` of candidates from any source whose subsets one item smaller are all frequent."""
+    parts = candidates.select("items", F.explode(drop_one_subsets("items")).alias("part"))
+    unknown = shuffle_join(parts, frequent.selectExpr("items AS part"), ["part"], "left_anti")
+    return shuffle_join(candidates.select("items"), unknown, ["items"], "left_anti")
 
 
 def next_level(baskets: Baskets, frequent: DataFrame, min_support: int) -> DataFrame:
@@ -47,7 +44,7 @@ def next_level(baskets: Baskets, frequent: DataFrame, min_support: int) -> DataF
 
     Pruned candidates are not counted; their support is null.
     """
-    candidates = stage(mark_survivors(form_candidates(frequent), frequent)).df
+    candidates = stage(form_candidates(frequent)).df
     counted = count_supports(baskets, candidates.where("survives"), keep_absent=True)
     level = counted.unionByName(candidates.where("NOT survives"), allowMissingColumns=True)
     return level.withColumn("frequent", F.expr(f"survives AND support >= {min_support}"))
@@ -59,7 +56,7 @@ def negative_border(baskets: Baskets, min_support: int) -> DataFrame:
     As long as none of them reaches the threshold, no set outside the mined result can.
     """
     frequent = stage(mine(baskets, min_support)).df
-    candidates = prune_candidates(form_candidates(frequent), frequent)
+    candidates = form_candidates(frequent).where("survives").select("items")
     failed = stage(shuffle_join(candidates, frequent, ["items"], "left_anti")).df
     rare_items = item_supports(baskets).where(f"support < {min_support}")
     return count_supports(baskets, failed, keep_absent=True).unionByName(
@@ -84,7 +81,7 @@ def level_statistics(baskets: Baskets, min_support: int) -> DataFrame:
 
     # Any two frequent items form a surviving pair, so the largest level is a formula.
     pairs = "count(*) * (count(*) - 1) div 2"
-    larger = mark_survivors(form_candidates(frequent.where("size(items) >= 2")), frequent)
+    larger = form_candidates(frequent.where("size(items) >= 2"))
     contributions = (
         figures(item_supports(baskets), "1", "count(*)", "count(*)", "0")
         .union(figures(frequent.where("size(items) = 1"), "2", pairs, pairs, "0").where("formed > 0"))

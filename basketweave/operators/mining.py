@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketweave import limits
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.pairs import count_pairs, prune_for_counting, wide_baskets_holding
+from basketweave.operators.pairs import count_pairs, wide_baskets_holding
 from basketweave.operators.supports import Measure, Tally, Threshold, frequent_items
 from basketweave.staging import Staged, lookup, spread, stage, stage_table
 
@@ -99,7 +99,6 @@ class Miner:
         if self.max_size == 1 or not items.rows:
             return Step(singles, None, 1)
 
-        baskets = prune_for_counting(baskets, items, self.by)
         extensions = count_pairs(baskets, items, self.tally).select(
             *self.by,
             *self.tally.names,
@@ -109,6 +108,9 @@ class Miner:
             F.expr("item_support AS prefix_support"),
         )
         branches = stage(self._branches(extensions), longest="max(size(open))")
+        if not branches.small:
+            # The baskets are about to be shuffled once per item, so shed what cannot matter.
+            baskets = baskets.restricted_to(items, self.by)
         step = self._descend(self._project(baskets, branches), branches, 2)
         return Step(singles.union(step.found), step.frontier, step.level)
 

@@ -29,59 +29,37 @@ def frequent_pairs(baskets: Baskets, min_support: Threshold, by: Sequence[str] =
     ``support_b``.
     """
     tally = Tally(by)
-    items = frequent_items(baskets, min_support, tally)
-    return in_id_order(count_pairs(prune_for_counting(baskets, items, by), items, tally), by)
-
-
-def in_id_order(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The result of :func:`settle_pairs` in the columns of :func:`frequent_pairs`."""
-    return pairs.select(
-        *by,
-        F.expr("least(item, partner) AS item_a"),
-        F.expr("greatest(item, partner) AS item_b"),
-        "support",
-        F.expr("if(item < partner, item_support, partner_support) AS support_a"),
-        F.expr("if(item < partner, partner_support, item_support) AS support_b"),
-    )
-
-
-def prune_for_counting(baskets: Baskets, items: Staged, by: Sequence[str]) -> Baskets:
-    """Prepare baskets for :func:`count_pairs`.
-
-    A small item table filters pairs as they are listed, without a shuffle. A large one cannot, so
-    the baskets are rewritten without their infrequent items first.
-    """
-    return baskets if items.small else baskets.restricted_to(items, by)
+    return in_item_order(count_pairs(baskets, frequent_items(baskets, min_support, tally), tally), by)
 
 
 def count_pairs(baskets: Baskets, items: Staged, tally: Tally) -> DataFrame:
     """The frequent pairs among the rows of ``frequent_items``; see :func:`settle_pairs`."""
-    return settle_pairs(narrow_pair_supports(baskets, tally, items), baskets, items, tally)
-
-
-def narrow_pair_supports(baskets: Baskets, tally: Tally, items: Staged | None = None) -> DataFrame:
-    """The tally of each pair ``first < second`` over the narrow baskets alone."""
+    partial = pair_supports(encoded(baskets, items, tally.by), tally)
+    return settle_pairs(partial, baskets, items, tally)
+
+
+def encoded(baskets: Baskets, items: Staged, by: Sequence[str]) -> DataFrame:
+    """The narrow baskets with only the listed items, each replaced by its ``item_id``."""
+    cells = baskets.narrow.where("size(items) >= 2")
+    cells = cells.select(*baskets.key, F.expr("explode(items) AS item"))
+    return (
+        lookup(cells, items.select(*by, "item", "item_id"), [*by, "item"])
+        .groupBy(*baskets.key)
+        .agg(F.expr("sort_array(collect_list(item_id)) AS items"))
+    )
 
-    def frequent(rows: DataFrame, column: str) -> DataFrame:
-        if items is None or not items.small:
-            return rows
-        wanted = items.select(*tally.by, F.expr(f"item AS {column}"))
-        return lookup(rows, wanted, [*tally.by, column], "left_semi")
 
-    firsts = baskets.narrow.select(
+def pair_supports(narrow: DataFrame, tally: Tally) -> DataFrame:
+    """The tally of each pair ``first < second`` within sorted ``items`` of bounded length."""
+    firsts = narrow.select(
         *tally.by, *tally.per_basket, "items", F.expr("posexplode(items) AS (position, first)")
     )
-    pairs = frequent(firsts, "first").select(
-        *tally.by,
-        *tally.names,
-        "first",
-        F.expr("explode(slice(items, position + 2, size(items))) AS second"),
-    )
-    return tally.total(frequent(pairs, "second"), "first", "second")
+    seconds = F.expr("explode(slice(items, position + 2, size(items)))")
+    return tally.total(firsts.withColumn("second", seconds), "first", "second")
 
 
 def settle_pairs(partial: DataFrame, baskets: Baskets, items: Staged, tally: Tally) -> DataFrame:
-    """Complete the result of :func:`narrow_pair_supports` and keep the frequent pairs.
+    """Add the wide baskets to the narrow ones' tally of id pairs, and keep the frequent pairs.
 
     Returns the tally of each pair with its rarer ``item``, the ``partner``, their ``item_support``
     and ``partner_support``, and the pair's ``min_support``.
@@ -91,17 +69,30 @@ def settle_pairs(partial: DataFrame, baskets: Baskets, items: Staged, tally: Tal
     if least_narrow_support <= 0:
         unseen = _wide_only_candidates(baskets, items, tally.by).withColumn("support", F.lit(0))
         partial = partial.unionByName(unseen, allowMissingColumns=True)
-        partial = tally.total(partial, "first", "second")
 
     likely = _within_reach(partial, items, tally)
     if baskets.wide is None:
         return likely
+    if least_narrow_support <= 0:
+        likely = tally.total(likely, *_PAIR_COLUMNS)
     likely = stage(likely).df
     shared = wide_baskets_holding(likely.drop(*tally.names), baskets, tally.by)
     shared = shared.select(*tally.by, *_PAIR_COLUMNS, *tally.per_basket)
     return tally.total(likely.unionByName(shared), *_PAIR_COLUMNS).where("support >= min_support")
 
 
+def in_item_order(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The result of :func:`settle_pairs` in the columns of :func:`frequent_pairs`."""
+    return pairs.select(
+        *by,
+        F.expr("least(item, partner) AS item_a"),
+        F.expr("greatest(item, partner) AS item_b"),
+        "support",
+        F.expr("if(item < partner, item_support, partner_support) AS support_a"),
+        F.expr("if(item < partner, partner_support, item_support) AS support_b"),
+    )
+
+
 def wide_baskets_holding(pairs: DataFrame, baskets: Baskets, by: Sequence[str] = ()) -> DataFrame:
     """Each row of ``pairs`` with the key of every wide basket that has ``item`` and ``partner``."""
     cells = baskets.wide_table
@@ -111,10 +102,10 @@ def wide_baskets_holding(pairs: DataFrame, baskets: Baskets, by: Sequence[str] =
 
 
 def _within_reach(partial: DataFrame, items: Staged, tally: Tally) -> DataFrame:
-    """Put the rarer item of each pair first, and drop pairs that wide baskets cannot rescue."""
+    """Name each pair's items, the rarer first, and drop pairs that wide baskets cannot rescue."""
     facts = "struct(support, item, wide_support, min_support)"
     for side in ("first", "second"):
-        table = items.select(*tally.by, F.expr(f"item AS {side}"), F.expr(f"{facts} AS _{side}"))
+        table = items.select(*tally.by, F.expr(f"item_id AS {side}"), F.expr(f"{facts} AS _{side}"))
         partial = lookup(partial, table, [*tally.by, side])
     threshold = "greatest(_first.min_support, _second.min_support)"
     reachable = f"support + least(_first.wide_support, _second.wide_support) >= {threshold}"
@@ -130,9 +121,9 @@ def _within_reach(partial: DataFrame, items: Staged, tally: Tally) -> DataFrame:
 
 
 def _wide_only_candidates(baskets: Baskets, items: Staged, by: Sequence[str]) -> DataFrame:
-    """A superset of the pairs that wide baskets alone make frequent."""
-    able = items.where("wide_support >= min_support").select(*by, "item", "min_support")
+    """A superset, with repeats, of the id pairs that wide baskets alone make frequent."""
+    able = items.where("wide_support >= min_support").select(*by, "item", "item_id", "min_support")
     cells = lookup(baskets.sized_wide_cells(), able, [*by, "item"])
-    widest_first = numbered(cells, [F.desc("basket_size"), *baskets.key], within=[*by, "item"])
-    pairs = member_pairs(widest_first.where("place >= min_support"), baskets.key, "item")
+    widest_first = numbered(cells, [F.desc("basket_size"), *baskets.key], within=[*by, "item_id"])
+    pairs = member_pairs(widest_first.where("place >= min_support"), baskets.key, "item_id")
     return pairs.select(*by, "first", "second")

@@ -6,7 +6,7 @@ share and deal out the others anew. That preserves every basket's size and every
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
@@ -29,30 +29,34 @@ def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Bas
     narrow = copied.narrow.select(*copied.key, "items")
     for trade in range(trades):
         lot = F.xxhash64(F.lit(seed), F.lit(trade), *copied.key)
-        narrow = _traded(narrow.withColumn("lot", lot), pools).select(*copied.key, "items")
+        narrow = _traded(narrow, lot, pools)
     narrow = narrow.withColumn("items", F.sort_array("items"))
     return Baskets(copied.key, stage(narrow).df, copied.wide)
 
 
-def _traded(narrow: DataFrame, pools: int) -> DataFrame:
-    """Pair baskets that drew neighbouring lots. Each side works out the same deal and takes its part."""
+def _traded(narrow: DataFrame, lot: Column, pools: int) -> DataFrame:
+    """Let baskets that drew neighbouring lots trade. The odd one out in a pool stays as it is."""
     pool = Window.partitionBy("copy", F.expr(f"pmod(lot, {pools})")).orderBy("lot")
-    opens = F.row_number().over(pool) % 2 == 1
-    partner = F.when(opens, F.lead("items").over(pool)).otherwise(F.lag("items").over(pool))
-    paired = narrow.withColumns(
+    couples = (
+        narrow.select("copy", lot.alias("lot"), F.expr("struct(*) AS one"))
+        .select("lot", "one", F.lead("one").over(pool).alias("two"), F.row_number().over(pool).alias("seat"))
+        .where("seat % 2 = 1")
+        .withColumn("offered", F.expr("coalesce(two.items, array())"))
+        .withColumn("shared", F.expr("array_intersect(one.items, offered)"))
+    )
+    unshared = "array_except(concat(one.items, offered), shared)"
+    dealt = couples.withColumns(
         {
-            "opens": opens,
-            "theirs": F.coalesce(partner, "items"),
-            "deal": F.when(opens, F.col("lot")).otherwise(F.lag("lot").over(pool)),
+            "stack": F.expr(f"sort_array(transform({unshared}, id -> struct(xxhash64(id, lot), id AS item))).item"),
+            "cut": F.expr("size(one.items) - size(shared)"),
         }
     )
-    # One side takes from the top of the shuffled stack and the other from the bottom.
-    stack = "array_except(concat(items, theirs), shared)"
-    draw = "xxhash64(item, deal)"
-    shuffled = f"sort_array(transform({stack}, item -> struct(if(opens, {draw}, ~{draw}), item)))"
-    return paired.withColumn("shared", F.array_intersect("items", "theirs")).withColumn(
-        "items", F.expr(f"concat(shared, slice({shuffled}.item, 1, size(items) - size(shared)))")
-    )
+    hands = """
+        stack(2, one, concat(shared, slice(stack, 1, cut)),
+                 two, concat(shared, slice(stack, cut + 1, size(stack)))) AS (basket, items)
+    """
+    key = [f"basket.`{column}`" for column in narrow.columns if column != "items"]
+    return dealt.selectExpr(hands).where("basket IS NOT NULL").select(*key, "items")
 
 
 def significant_sets(

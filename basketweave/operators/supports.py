@@ -103,7 +103,10 @@ def item_supports(baskets: Baskets, tally: Tally | None = None) -> DataFrame:
 def frequent_items(
     baskets: Baskets, min_support: Threshold, tally: Tally | None = None
 ) -> Staged:
-    """The rows of :func:`item_supports` that reach their threshold, given as ``min_support``."""
+    """The rows of :func:`item_supports` that reach their ``min_support``, with an ``item_id``.
+
+    The ids are numbers, which are much cheaper to pair up and count than text.
+    """
     tally = tally or Tally()
     if isinstance(min_support, Share) and tally.by:
         min_support = group_thresholds(group_sizes(baskets, tally.by), min_support)
@@ -121,6 +124,6 @@ def keep_frequent(items: DataFrame, min_support: Staged | Column, by: Sequence[s
     else:
         items = items.withColumn("min_support", min_support.cast("long"))
     return stage(
-        items.where("support >= min_support"),
+        items.where("support >= min_support").withColumn("item_id", F.monotonically_increasing_id()),
         least_narrow_support="coalesce(min(min_support - wide_support), 1)",
     )

@@ -15,9 +15,10 @@ def member_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFram
     Callers prune the members first. A group that is still large is cut into blocks, and every
     combination of two blocks is a join key of its own, so its pairs spread over the cluster.
     """
-    rows = stage(rows.select(*group, F.col(member).alias("_member"))).df
-    blocks = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {limits.TILE_SIDE}) AS _blocks"))
-    tiles = lookup(rows, stage(blocks.where("_blocks > 1")), group, "left").select(
+    members = stage(rows.select(*group, F.col(member).alias("_member")))
+    blocks = members.df.groupBy(*group).agg(F.expr(f"ceil(count(*) / {limits.TILE_SIDE}) AS _blocks"))
+    large = stage(blocks.where("_blocks > 1"))
+    tiles = lookup(members.df, large, group, "left").select(
         *group,
         "_member",
         F.expr("pmod(xxhash64(_member), coalesce(_blocks, 1)) AS _own"),

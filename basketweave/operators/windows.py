@@ -1,15 +1,10 @@
 """Frequent pairs over sliding windows of days."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.pairs import (
-    in_id_order,
-    narrow_pair_supports,
-    prune_for_counting,
-    settle_pairs,
-)
+from basketweave.operators.pairs import encoded, in_item_order, pair_supports, settle_pairs
 from basketweave.operators.supports import (
     Share,
     Tally,
@@ -26,6 +21,11 @@ def window_starts(day: str, days: int) -> Column:
     return F.explode(F.array(*(F.date_sub(day, back) for back in range(days))))
 
 
+def window_days(days: int) -> Column:
+    """A generator of the days of the window, ``days`` long, that begins on ``window_start``."""
+    return F.explode(F.array(*(F.date_add("window_start", ahead) for ahead in range(days))))
+
+
 def frequent_window_pairs(
     baskets: Baskets, day: str, days: int, windows: Staged, min_support: Share
 ) -> DataFrame:
@@ -46,13 +46,16 @@ def frequent_window_pairs(
     supports = per_window(item_supports(baskets, daily), ["item"], "support", "wide_support")
     items = keep_frequent(supports, thresholds, windowed.by)
 
-    ever_frequent = stage(
-        items.df.select(
-            "item", F.expr(f"explode(sequence(window_start, window_start + {days - 1})) AS `{day}`")
-        ).distinct()
-    )
-    baskets = prune_for_counting(baskets, ever_frequent, daily.by)
-    daily_pairs = narrow_pair_supports(baskets, daily, ever_frequent)
-    partial = per_window(daily_pairs, ["first", "second"], "support")
+    # An item needs the same id in all windows, because their pairs are counted together.
+    shared_id = F.min("item_id").over(Window.partitionBy("item"))
+    items = items.view(stage(items.df.withColumn("item_id", shared_id)).df)
+    useful = stage(items.df.select("item", "item_id", window_days(days).alias(day)).distinct())
+    daily_pairs = pair_supports(encoded(baskets, useful, daily.by), daily)
+
+    # Most pairs miss every threshold even over all days, and need not be copied at all.
+    overall = F.sum("support").over(Window.partitionBy("first", "second"))
+    least = items.metrics["least_narrow_support"]
+    hopeful = daily_pairs.withColumn("overall", overall).where(f"overall >= {least}")
+    partial = per_window(hopeful, ["first", "second"], "support")
     pairs = settle_pairs(partial, baskets.labelled("window_start", starts), items, windowed)
-    return lookup(in_id_order(pairs, windowed.by), thresholds, windowed.by).drop("min_support")
+    return lookup(in_item_order(pairs, windowed.by), thresholds, windowed.by).drop("min_support")

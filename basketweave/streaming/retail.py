@@ -12,7 +12,7 @@ from basketweave.jobs.cell_store import purchase_store
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import as_itemsets, containing
 from basketweave.operators.supports import Share
-from basketweave.operators.windows import frequent_window_pairs, window_starts
+from basketweave.operators.windows import frequent_window_pairs, window_days, window_starts
 from basketweave.sources.durable import AppendTable, KeyedTable
 from basketweave.sources.lines import rejected_lines, scan_lines
 from basketweave.sources.retail_files import check_scanned_retail_lines, valid_sales
@@ -156,8 +156,7 @@ class WindowPairs(_PurchaseJob):
         return self._pairs.read()
 
     def _count(self, windows: Staged, version: int) -> DataFrame:
-        covered = f"explode(sequence(window_start, window_start + {self._days - 1})) AS sold_on"
-        days = stage(windows.df.selectExpr(covered).distinct())
+        days = stage(windows.df.select(window_days(self._days).alias("sold_on")).distinct())
         cells = self._cells.read(version).where(F.col("sold_on") >= windows.metrics["first_day"])
         cells = lookup(cells, days, ["sold_on"], "left_semi")
         baskets = Baskets.from_rows(cells, self._cells.key, "item")

@@ -18,13 +18,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with summer time, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # The inputs are tiny, so the time goes into compiling generated code, not running it.
         .config("spark.driver.memory", "6g")
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        )
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        # Most inputs are tiny, so compiling code for them would take longer than interpreting it.
+        .config("spark.sql.codegen.wholeStage", "false")
+        .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

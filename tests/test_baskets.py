@@ -22,6 +22,14 @@ def test_only_baskets_with_many_distinct_items_are_wide(spark, tight_limits):
     assert rows_of(baskets.wide) == [("many", item) for item in "abcdef"]
 
 
+def test_baskets_from_lists(spark, tight_limits):
+    lists = [(1, [98, 100, None, 98]), (2, [5, 4, 3, 2, 1]), (3, []), (4, None)]
+    baskets = Baskets.from_arrays(constant_table(spark, lists, "id INT, ids ARRAY<INT>"), ["id"], "ids")
+    assert baskets.count == 2
+    assert rows_of(baskets.narrow) == [(1, ("100", "98"))]
+    assert rows_of(baskets.wide) == [(2, item) for item in "12345"]
+
+
 def test_size_filter_is_strict_and_counts_distinct_items(spark, either_limits):
     baskets = make_baskets(spark, FIVE_USERS)
     counts = {size: baskets.larger_than(size).count for size in (0, 2.5, 3, 4, 6)}

@@ -10,7 +10,7 @@ def level(spark, words):
 
 
 def words_of(itemsets):
-    return " ".join("".join(items) for (items,) in rows_of(itemsets))
+    return " ".join("".join(items) for (items,) in rows_of(itemsets, "items"))
 
 
 @pytest.mark.parametrize(
@@ -25,6 +25,7 @@ def test_candidates_are_formed_and_pruned(spark, either_limits, frequent, formed
     frequent = level(spark, frequent)
     candidates = form_candidates(frequent)
     assert words_of(candidates) == formed
+    assert words_of(candidates.where("survives")) == kept
     assert words_of(prune_candidates(candidates, frequent)) == kept
 
 
