@@ -10,7 +10,7 @@ from basketweave.operators.rules import derive_rules
 from basketweave.operators.son import chunked, two_pass
 from basketweave.operators.supports import Measure, Share
 from basketweave.sources.lines import MalformedInput
-from basketweave.sources.report import Report
+from basketweave.sources.report import Report, read_report
 
 __all__ = [
     "Baskets",
@@ -28,6 +28,7 @@ __all__ = [
     "mine",
     "mine_closed",
     "mine_maximal",
+    "read_report",
     "run_pair_job",
     "run_retail_job",
     "two_pass",

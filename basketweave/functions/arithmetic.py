@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def exact(count: Column | str | int) -> Column:
-    """A count as a decimal, so that the product of two counts neither overflows nor loses digits."""
+    """A count as a decimal, so that the product of two counts is exact and cannot overflow."""
     column = F.col(count) if isinstance(count, str) else F.lit(count)
     return column.cast("decimal(19,0)")
 

@@ -11,6 +11,14 @@ def rendered(items: Column | str) -> Column:
     return F.concat(F.lit("("), F.when(F.size(items) == 1, alone).otherwise(several), F.lit(")"))
 
 
+def parsed(ids: Column | str) -> Column:
+    """The items of what :func:`rendered` puts between its brackets, if no id holds a comma."""
+    quoted = F.split(ids, ", ")
+    unquoted = F.transform(quoted, lambda text: F.substring(text, 2, F.length(text) - 2))
+    unescaped = F.transform(unquoted, lambda text: F.regexp_replace(text, r"\\([\\'])", "$1"))
+    return F.when(F.contains(ids, F.lit(",")), unescaped).otherwise(unquoted)
+
+
 def _string_literal(item: Column) -> Column:
     """An id quoted as Python would: in double quotes if that avoids escaping an apostrophe."""
     escaped = F.replace(item, F.lit("\\"), F.lit("\\\\"))

@@ -8,7 +8,7 @@ _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
 
 def unquoted_field(fields: Column | str, position: int) -> Column:
-    """The field at ``position`` (from 0) without outer double quotes; null if the row is shorter."""
+    """The field at ``position``, from 0, without outer double quotes; null if there is none."""
     return F.btrim(F.get(fields, position), F.lit('"'))
 
 
@@ -33,7 +33,7 @@ def short_date(parts: Column | str) -> Column:
 
 
 def customer_day_key(day: Column | str, customer: Column | str) -> Column:
-    """The basket key ``MM/DD/YY-customer`` of a typed date and customer number; 0 prints as nothing."""
+    """The key ``MM/DD/YY-customer`` of a typed date and customer; customer 0 prints as nothing."""
     number = F.nullif(customer, F.lit(0)).cast("string")
     return F.concat(F.date_format(day, "MM/dd/yy"), F.lit("-"), F.coalesce(number, F.lit("")))
 

@@ -14,8 +14,8 @@ class PairLedger:
     """Which pairs exist, and the last edit that said so.
 
     Edits take effect in the order of ``(edited_at, edit_id)``, their stamp. The ledger keeps the
-    latest stamp of each pair, removed ones included, and of each user's erasure. The order of arrival
-    therefore does not matter, and neither does applying an edit twice.
+    latest stamp of each pair, removed ones included, and of each user's erasure. The order of
+    arrival therefore does not matter, and neither does applying an edit twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -120,4 +120,5 @@ def _effective(edits: DataFrame) -> DataFrame:
         user_id IS NOT NULL
         AND (edit_kind = 'erase' OR (edit_kind IN ('add', 'remove') AND business_id IS NOT NULL))
     """
-    return edits.where(usable).selectExpr(*_PAIR, "edit_kind", "struct(edited_at, edit_id) AS stamp")
+    stamp = "struct(edited_at, edit_id) AS stamp"
+    return edits.where(usable).selectExpr(*_PAIR, "edit_kind", stamp)

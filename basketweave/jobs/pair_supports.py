@@ -16,8 +16,8 @@ _PAIR = ["first", "second"]
 class PairSupportTable:
     """Keeps, under ``folder``, how many users have both businesses of each pair.
 
-    The stored counts cover users with narrow baskets. The pairs of a wide basket would be too many to
-    store, so such users stay in the ledger and are added in, exactly, when the table is read.
+    The stored counts cover users with narrow baskets. The pairs of a wide basket would be too many
+    to store, so such users stay in the ledger and are added in, exactly, when the table is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,7 +34,8 @@ class PairSupportTable:
     def merge(self, edits: DataFrame, version: int) -> None:
         """Apply edits as ``version``, from 1. Edits that were applied before change nothing.
 
-        Each edited user's old basket is subtracted and the new one added; pairs at zero are deleted.
+        Each edited user's old basket is subtracted and the new one added; pairs at zero are
+        deleted.
         """
         if version in self.stored:
             return
@@ -56,7 +57,8 @@ class PairSupportTable:
     def compare(self, before: int, after: int, min_support: int) -> DataFrame:
         """The pairs ``first < second`` that are frequent in one of two versions and differ in them.
 
-        Gives ``support_before``, ``support_after`` and a ``status``: 'entered', 'left' or 'changed'.
+        Gives ``support_before``, ``support_after`` and a ``status``: 'entered', 'left' or
+        'changed'.
         """
         old, new = (_State(self.stored.read(v), self._baskets(v)) for v in (before, after))
         frequent = stage(old.frequent(min_support).union(new.frequent(min_support)).distinct())
@@ -72,7 +74,8 @@ class PairSupportTable:
                  WHEN support_after < {min_support} THEN 'left'
                  ELSE 'changed' END
         """
-        return supports.where("support_before != support_after").withColumn("status", F.expr(status))
+        changed = supports.where("support_before != support_after")
+        return changed.withColumn("status", F.expr(status))
 
     def _baskets(self, version: int) -> Baskets:
         pairs = self._ledger.pairs(version)

@@ -13,6 +13,9 @@ WIDE_BASKET_ITEMS = 1024
 # Members of one group are paired in square tiles of about this side, one join key per tile.
 TILE_SIDE = 512
 
+# A graph node with more edges than this is split into blocks that join separately.
+HUB_BLOCK_EDGES = 100_000
+
 # The miner finishes in one aggregation once listing every remaining subset costs no more than
 # this many rows, or no more than this multiple of one further level.
 FINISH_ROWS = 2_000_000

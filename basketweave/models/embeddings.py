@@ -21,8 +21,8 @@ _ENTRIES_PER_BLOCK = 200_000
 def item_vectors(baskets: Baskets, min_support: int, dimensions: int, seed: int = 0) -> DataFrame:
     """Each ``item`` of that ``support`` with a learned ``embedding`` of length 1.
 
-    The vectors factorise, by alternating least squares, a matrix of how much more often two items meet
-    than chance predicts. The cost of training follows the number of pairs, not of baskets.
+    The vectors factorise, by alternating least squares, a matrix of how much more often two items
+    meet than chance predicts. The cost of training follows the number of pairs, not of baskets.
     """
     frequent = frequent_items(baskets, min_support).df.select("item", "support")
     items = stage(numbered(frequent, ["item"]).selectExpr("item", "support", "int(place) AS id"))

@@ -24,7 +24,8 @@ def department_profiles(cells: DataFrame, key: Sequence[str], departments: DataF
     if len(names) > MAX_DEPARTMENTS:
         raise ValueError(f"profiles need a grouping into at most {MAX_DEPARTMENTS} departments")
     positions = F.lit(sorted(row.department for row in names)).cast("array<string>")
-    slots = departments.select("item", F.array_position(positions, F.col("department")).alias("slot"))
+    slot_of = F.array_position(positions, F.col("department"))
+    slots = departments.select("item", slot_of.alias("slot"))
 
     shares = ", ".join(f"count_if(slot = {slot + 1}) / count(*)" for slot in range(len(names)))
     return (
@@ -53,7 +54,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataF
     model = k_means.fit(points)
 
     # K-means stops before its centres are exactly the means of their members, so take the means.
-    means = (f"sum(profile[{slot}] * count) / sum(count)" for slot in range(distinct.metrics["width"]))
+    slots = range(distinct.metrics["width"])
+    means = (f"sum(profile[{slot}] * count) / sum(count)" for slot in slots)
     centres = model.transform(points).groupBy("cluster")
     centres = stage(centres.agg(F.expr(f"array({', '.join(means)}) AS centre")))
     assigned = model.transform(profiles.withColumn("features", features))

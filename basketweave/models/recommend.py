@@ -17,9 +17,9 @@ _NEIGHBOUR_SUPPORT = Share(one_in=500, at_least=3)
 def recommend_new_items(histories: Baskets, count: int, neighbours: int = 20) -> DataFrame:
     """For each history, ``count`` items that it lacks: the key, ``place``, ``item`` and ``score``.
 
-    A history is everything one customer has bought. An item scores the summed cosine similarity to the
-    customer's own items, each of which votes for its closest ``neighbours``. Popular items, with scores
-    below 0, fill any places left.
+    A history is everything one customer has bought. An item scores the summed cosine similarity to
+    the customer's own items, each of which votes for its closest ``neighbours``. Popular items,
+    with scores below 0, fill any places left.
     """
     key = histories.key
     order = [F.desc("score"), "item"]

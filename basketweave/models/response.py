@@ -29,8 +29,8 @@ def itemset_features(
 def predict_response(customers: DataFrame, features: DataFrame, customer: str) -> DataFrame:
     """Add the ``probability`` that ``label`` is 1 to every row of ``customers``.
 
-    A sparse logistic regression learns from the rows whose ``label`` is 0 or 1; the others have null.
-    Without both labels, or without features, everyone gets the smoothed share of 1s.
+    A sparse logistic regression learns from the rows whose ``label`` is 0 or 1; the others have
+    null. Without both labels, or without features, everyone gets the smoothed share of 1s.
     """
     rows = shuffle_join(customers, features, [customer], "left")
     rows = stage(
@@ -60,4 +60,5 @@ def _fit(training: DataFrame, labelled: int) -> tuple[DataFrame, float]:
     lasso = LogisticRegression(regParam=labelled**-0.5, elasticNetParam=1.0, maxIter=25, tol=1e-4)
     model = lasso.fit(encoder.transform(training))
     weights = list(zip(encoder.vocabulary, model.coefficients.toArray(), strict=True))
-    return constant_table(training.sparkSession, weights, "name STRING, weight DOUBLE"), model.intercept
+    table = constant_table(training.sparkSession, weights, "name STRING, weight DOUBLE")
+    return table, model.intercept

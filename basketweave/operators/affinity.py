@@ -10,7 +10,6 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import count_supports
 from basketweave.operators.pairs import frequent_pairs
 from basketweave.operators.supports import item_supports
-from basketweave.operators.tiling import member_pairs
 from basketweave.staging import lookup, stage
 
 
@@ -43,8 +42,9 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def similar_items(baskets: Baskets, min_jaccard: Fraction, min_support: int = 1) -> DataFrame:
     """Exactly the pairs whose baskets overlap by ``min_jaccard``, among items of ``min_support``.
 
-    Returns the columns of ``frequent_pairs`` and ``jaccard``. The similarity implies a least overlap
-    for each item; used as its threshold, that keeps the item out of the widest baskets' pairs.
+    Returns the columns of ``frequent_pairs`` and ``jaccard``. The similarity implies a least
+    overlap for each item; used as its threshold, that keeps the item out of the widest baskets'
+    pairs.
     """
     above, below = min_jaccard.as_integer_ratio()
     support = F.col("support")
@@ -65,22 +65,26 @@ def avoiding_pairs(
 ) -> DataFrame:
     """Pairs of one class that meet at most ``1 / times_rarer`` as often as chance predicts.
 
-    ``classes`` gives each ``item`` one ``item_class``. Returns that class, the pair's ``items``, its
-    ``support`` (often 0) and the ``expected`` support, which is at least ``min_expected``.
+    ``classes`` gives each ``item`` one ``item_class``. Returns that class, the pair's ``items``,
+    its ``support`` (often 0) and the ``expected`` support, which is at least ``min_expected``.
     """
-    needed = exact(min_expected) * exact(baskets.count)
+    needed = min_expected * baskets.count
     members = stage(lookup(item_supports(baskets), stage(classes.dropna()), ["item"]))
-    # Only an item that would qualify beside its class's best seller needs to be paired.
-    leaders = stage(members.df.groupBy("item_class").agg(F.expr("max(support) AS best")))
-    viable = lookup(members.df, leaders, ["item_class"])
-    viable = viable.where(exact("support") * exact("best") >= needed)
+    member = "struct(support, item)"
 
-    pairs = member_pairs(
-        viable.withColumn("member", F.struct("item", "support")), ["item_class"], "member"
-    ).select(
+    # Supports are tiered by powers of two, and an item meets only the tiers that are high enough.
+    lowest_tier = f"length(bin(greatest(support, {needed} div support)))"
+    rarer = members.df.selectExpr(
+        "item_class", f"{member} AS rarer", f"explode(sequence({lowest_tier}, 64)) AS tier"
+    ).where(f"tier <= {baskets.count.bit_length()}")
+    tiered = members.select(
+        "item_class", F.expr(f"{member} AS commoner"), F.expr("length(bin(support)) AS tier")
+    )
+    pairs = lookup(rarer, tiered, ["item_class", "tier"]).where("rarer < commoner")
+    pairs = pairs.select(
         "item_class",
-        F.expr("array(first.item, second.item) AS items"),
-        (exact("first.support") * exact("second.support")).alias("chance"),
+        F.expr("sort_array(array(rarer.item, commoner.item)) AS items"),
+        (exact("rarer.support") * exact("commoner.support")).alias("chance"),
     )
     candidates = stage(pairs.where(F.col("chance") >= needed)).df
     observed = exact(F.col("support") * times_rarer) * exact(baskets.count)

@@ -21,8 +21,8 @@ def mine_sample(
     """Frequent ``items`` with ``estimated_support``, from a reproducible sample of whole baskets.
 
     The sample is as large as it takes for a set at the threshold to appear in ``sample_support`` of
-    its baskets, whatever the size of the table. The relative standard error of an estimate is then at
-    most ``1 / sqrt(sample_support)``. A smaller table is mined whole.
+    its baskets, whatever the size of the table. The relative standard error of an estimate is then
+    at most ``1 / sqrt(sample_support)``. A smaller table is mined whole.
     """
     cells = rows.select(*key, item).dropna()
     total = cells.select(*key).distinct().count()
@@ -45,7 +45,7 @@ def basket_sketches(rows: DataFrame, key: Sequence[str], item: str) -> DataFrame
 
 
 def estimate_supports(sketches: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """The distinct ``items`` with ``estimated_support``, by intersecting :func:`basket_sketches`."""
+    """The distinct ``items`` with ``estimated_support``, from :func:`basket_sketches` alone."""
     members = itemsets.select("items").distinct().withColumn("item", F.explode("items"))
     sketched = shuffle_join(members, sketches, ["item"])
     estimates = (

@@ -71,7 +71,7 @@ class Baskets:
 
     @classmethod
     def from_arrays(cls, rows: DataFrame, key: Sequence[str], items: str) -> Baskets:
-        """Baskets that are one row each already, with a distinct, non-null key and a list of ids."""
+        """Baskets that are one row each already: a distinct, non-null key and a list of ids."""
         _check_key(key)
         lists = rows.select(*key, canonical(F.col(items).cast("array<string>")).alias("items"))
         is_wide = f"size(items) > {limits.WIDE_BASKET_ITEMS}"
@@ -112,7 +112,7 @@ class Baskets:
         return stage(self.wide.groupBy(*self.key).agg(F.expr("count(*) AS basket_size")))
 
     def sized_wide_cells(self) -> DataFrame:
-        """The key, ``item`` and ``basket_size`` of the wide baskets, of which there must be some."""
+        """The key, ``item`` and ``basket_size`` of the wide baskets; there must be some."""
         return lookup(self.wide.select(*self.key, "item"), self.wide_sizes, self.key)
 
     def arrays(self) -> DataFrame:

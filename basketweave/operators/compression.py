@@ -24,8 +24,9 @@ def greedy_cover(baskets: Baskets, candidates: DataFrame, picks: int) -> DataFra
     """Pick, one by one, the candidate that covers the most cells not yet covered.
 
     A cell is one item of one basket, and a set covers its own cells in the baskets that hold all of
-    it. ``candidates`` has ``items`` and ``support``; the result adds ``place`` and ``new_cells``. Ties
-    go to the smaller set, then by ids. After a pick only the baskets that hold it are looked at.
+    it. ``candidates`` has ``items`` and ``support``; the result adds ``place`` and ``new_cells``.
+    Ties go to the smaller set, then by ids. After a pick only the baskets that hold it are looked
+    at.
     """
     gains = _with_best(candidates.selectExpr("items", "support", "support * size(items) AS gain"))
     index = ItemsetIndex(gains.df.select("items", "support"), baskets)

@@ -22,7 +22,7 @@ _SUM_OF_VALUES = "aggregate(values, 0L, (total, value) -> total + value)"
 
 
 def mine_top(baskets: Baskets, count: int, min_size: int) -> DataFrame:
-    """The ``count`` most frequent ``items`` of at least ``min_size``, with ``support`` and ``place``.
+    """The ``count`` most frequent ``items`` of ``min_size`` or more, by ``support`` and ``place``.
 
     Ties go to the smaller set, then by ids. A set ranks after all its subsets, so the best sets of
     exactly ``min_size`` are found first; they leave only a few larger ones to count. No more than
@@ -83,9 +83,9 @@ def mine_cohesive(baskets: Baskets, min_support: int, min_cohesion: Fraction) ->
 def mine_valuable(baskets: Baskets, min_support: int, min_value: int) -> DataFrame:
     """The ``items`` whose own values sum to ``min_value`` over the baskets that hold them all.
 
-    The baskets carry positive whole values. Returns ``support`` and the sum as ``value``. That sum can
-    grow with the set, so the search prunes by a bound that cannot, the value of the whole baskets
-    (Liu et al., the two-phase algorithm), and a second pass works out the exact sums.
+    The baskets carry positive whole values. Returns ``support`` and the sum as ``value``. That sum
+    can grow with the set, so the search prunes by a bound that cannot, the value of the whole
+    baskets (Liu et al., the two-phase algorithm), and a second pass works out the exact sums.
     """
     narrow = baskets.narrow.withColumn("worth", F.expr(_SUM_OF_VALUES))
     wide = baskets.wide
@@ -108,9 +108,9 @@ def mine_with_parents(
 ) -> DataFrame:
     """Frequent ``items``, with ``support``, that mix items and their parents in a taxonomy.
 
-    Each row gives its basket its item and, if not null, its parent. Sets that hold an item beside its
-    own parent say nothing new and are pruned during the search. Ids must hold no comma, and no parent
-    may share its id with an item.
+    Each row gives its basket its item and, if not null, its parent. Sets that hold an item beside
+    its own parent say nothing new and are pruned during the search. Ids must hold no comma, and no
+    parent may share its id with an item.
     """
     # While mining, an item is spelt "item,parent", so that a set can be judged on its own.
     spellings = f"array(concat_ws(',', `{item}`, `{parent}`), `{parent}`)"

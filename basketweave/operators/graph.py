@@ -1,8 +1,12 @@
 """Iterative graph algorithms. Each iteration is a few joins, with its state in shared storage."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave import limits
 from basketweave.staging import Staged, lookup, shuffle_join, stage, stage_table
 
 # PageRank iterations that run as one job before the scores are checkpointed.
@@ -41,8 +45,8 @@ def bipartite_core(
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after its smallest node.
 
-    ``links`` has two columns of nodes. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until every component is a star, so even a long chain takes few iterations.
+    ``links`` has two columns of nodes. Large-star and small-star steps (Kiveris et al., 2014)
+    alternate until every component is a star, so even a long chain takes few iterations.
     """
     links = links.toDF("a", "b").where("a != b")
     edges = stage(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")).df
@@ -57,7 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not nodes.metrics["unsettled"]:
             return nodes.df.select("node", "component")
         large_star = lookup(both_ways.where("other > node"), nodes, ["node"])
-        edges = stage_table(_small_star(large_star.selectExpr("other AS node", "component AS other"))).df
+        large_star = large_star.selectExpr("other AS node", "component AS other")
+        edges = stage_table(_small_star(large_star)).df
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -79,14 +84,43 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes = stage(
         edges.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
     )
-    flows = stage(lookup(edges, nodes, ["node"]).selectExpr("node", "target", "weight / strength AS share"))
-    count = max(nodes.rows, 1)
-
-    scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    for iteration in range(1, iterations + 1):
-        received = lookup(flows.df, scores, ["node"]).groupBy(F.expr("target AS node"))
-        score = f"{(1 - damping) / count!r}D + {damping!r}D * sum(score * share) AS score"
-        scores = nodes.view(received.agg(F.expr(score)))
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = stage(scores.df)
-    return lookup(nodes.df.select("node", "degree"), scores, ["node"])
+    flows = lookup(edges, nodes, ["node"])
+    flows = flows.selectExpr("node", "target", "weight / strength AS share")
+    even_score = 1 / max(nodes.rows, 1)
+    new_score = (1 - damping) * even_score + damping * F.expr("sum(score * share)")
+
+    scores = nodes.df.select("node", F.lit(even_score).alias("score"))
+    with _repeated_join(stage(flows).df, nodes) as with_scores:
+        for remaining in reversed(range(iterations)):
+            received = with_scores(scores).groupBy(F.expr("target AS node"))
+            scores = received.agg(new_score.alias("score"))
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = stage(scores).df
+    return lookup(scores, nodes, ["node"]).select("node", "degree", "score")
+
+
+@contextmanager
+def _repeated_join(edges: DataFrame, nodes: Staged) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins ``edges`` to one value per node, without shuffling them every time.
+
+    Too many nodes to broadcast means partitioning the edges once, those of a hub in several blocks.
+    """
+    if nodes.small:
+        yield lambda values: lookup(edges, nodes.view(values), ["node"])
+        return
+
+    blocks = F.expr(f"ceil(degree / {limits.HUB_BLOCK_EDGES}) AS blocks")
+    hubs = stage(nodes.df.select("node", blocks).where("blocks > 1"))
+
+    def blocked(rows: DataFrame, block: str) -> DataFrame:
+        sized = lookup(rows, hubs, ["node"], "left").fillna(1, ["blocks"])
+        return sized.select(*rows.columns, F.expr(f"{block} AS block"))
+
+    on = ["node", "block"]
+    pinned = blocked(edges, "pmod(xxhash64(target), blocks)")
+    pinned = pinned.repartition(*on).sortWithinPartitions(*on).persist()
+    every_block = "explode(sequence(0, blocks - 1))"
+    try:
+        yield lambda values: pinned.join(blocked(values, every_block).hint("merge"), on)
+    finally:
+        pinned.unpersist()

@@ -17,10 +17,10 @@ from basketweave.staging import shuffle_join, stage
 
 
 def form_candidates(frequent: DataFrame) -> DataFrame:
-    """The distinct ``items`` that unite two of the distinct sets ``frequent`` and add one item to each.
+    """The distinct ``items`` that unite two of the distinct sets and are one item larger than both.
 
-    ``survives`` says whether a candidate would pass :func:`prune_candidates`. That comes for free: it
-    does exactly when every two of its subsets were there to form it.
+    ``survives`` says whether a candidate would pass :func:`prune_candidates`. That comes for free:
+    it does exactly when every two of its subsets were there to form it.
     """
     splits = frequent.select("items", F.expr("explode(items) AS item"))
     splits = splits.selectExpr("array_remove(items, item) AS shared", "item")
@@ -33,7 +33,7 @@ def form_candidates(frequent: DataFrame) -> DataFrame:
 
 
 def prune_candidates(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The ``items`` of candidates from any source whose subsets one item smaller are all frequent."""
+    """The ``items`` of those candidates whose subsets one item smaller are all frequent."""
     parts = candidates.select("items", F.explode(drop_one_subsets("items")).alias("part"))
     unknown = shuffle_join(parts, frequent.selectExpr("items AS part"), ["part"], "left_anti")
     return shuffle_join(candidates.select("items"), unknown, ["items"], "left_anti")
@@ -80,11 +80,12 @@ def level_statistics(baskets: Baskets, min_support: int) -> DataFrame:
         )
 
     # Any two frequent items form a surviving pair, so the largest level is a formula.
+    singles = frequent.where("size(items) = 1")
     pairs = "count(*) * (count(*) - 1) div 2"
     larger = form_candidates(frequent.where("size(items) >= 2"))
     contributions = (
         figures(item_supports(baskets), "1", "count(*)", "count(*)", "0")
-        .union(figures(frequent.where("size(items) = 1"), "2", pairs, pairs, "0").where("formed > 0"))
+        .union(figures(singles, "2", pairs, pairs, "0").where("formed > 0"))
         .union(figures(larger, "size(items)", "1", "survives", "0"))
         .union(figures(frequent, "size(items)", "0", "0", "1"))
         .union(figures(frequent, "size(items) + 1", "0", "0", "0"))

@@ -1,11 +1,11 @@
 """Exact frequent-itemset mining, level by level, in joins and aggregations.
 
 Every itemset is reached from its rarest item, so a hot item heads almost no work. After items and
-pairs are counted the baskets give way to a *frontier*: for each frequent ``prefix``, the ``tail`` of
-items that may still extend it in a basket. A tail keeps only items that are frequent together with
-the prefix (the A-Priori rule), which makes most tails equal, and equal tails merge into one weighted
-row before they are shuffled. The frontier therefore grows with the variety of the baskets, not with
-their number, and deeper levels never read the baskets again.
+pairs are counted the baskets give way to a *frontier*: for each frequent ``prefix``, the ``tail``
+of items that may still extend it in a basket. A tail keeps only items that are frequent together
+with the prefix (the A-Priori rule), which makes most tails equal, and equal tails merge into one
+weighted row before they are shuffled. The frontier therefore grows with the variety of the baskets,
+not with their number, and deeper levels never read the baskets again.
 
 Each step counts one more level and splits every prefix into longer ones. As soon as the tails are
 short enough, one aggregation over their subsets counts all remaining levels at once.

@@ -13,7 +13,8 @@ def numbered(
 ) -> DataFrame:
     """Add ``place``, counting from 1 in ``order`` within each group, and ``group_size``.
 
-    A window would sort each group in a single task. Here a range sort cuts large groups into slices.
+    A window would sort each group in a single task. Here a range sort cuts large groups into
+    slices.
     """
     ordered = rows.orderBy(*within, *order)
     return number_slices(ordered, F.spark_partition_id(), within)

@@ -1,7 +1,8 @@
 """Exact supports of item pairs, however wide some baskets are.
 
-Pairs are listed only inside narrow baskets, whose width is bounded, and only between frequent items.
-A wide basket is not expanded. It is asked about the pairs that could still reach their threshold:
+Pairs are listed only inside narrow baskets, whose width is bounded, and only between frequent
+items. A wide basket is not expanded. It is asked about the pairs that could still reach their
+threshold:
 
 * a pair seen in narrow baskets, if the wide baskets of its items could make up the shortfall;
 * a pair that needs ``s`` wide baskets and nothing else. It must meet in a basket that is not among
@@ -29,7 +30,8 @@ def frequent_pairs(baskets: Baskets, min_support: Threshold, by: Sequence[str] =
     ``support_b``.
     """
     tally = Tally(by)
-    return in_item_order(count_pairs(baskets, frequent_items(baskets, min_support, tally), tally), by)
+    items = frequent_items(baskets, min_support, tally)
+    return in_item_order(count_pairs(baskets, items, tally), by)
 
 
 def count_pairs(baskets: Baskets, items: Staged, tally: Tally) -> DataFrame:

@@ -19,7 +19,8 @@ from basketweave.staging import stage
 
 def size_profile(baskets: Baskets) -> DataFrame:
     """Per ``basket_size``: its ``baskets``, and the ``baskets_above`` and ``items_above`` it."""
-    cells = baskets.narrow.selectExpr("bigint(size(items)) AS basket_size", "explode(items) AS item")
+    cells = baskets.narrow.withColumn("basket_size", F.expr("bigint(size(items))"))
+    cells = cells.selectExpr("basket_size", "explode(items) AS item")
     if baskets.wide is not None:
         cells = cells.union(baskets.sized_wide_cells().select("basket_size", "item"))
     # An item is found above every size below that of its largest basket.
@@ -43,8 +44,8 @@ def size_profile(baskets: Baskets) -> DataFrame:
 def sweep_thresholds(baskets: Baskets, shares: Sequence[Share]) -> DataFrame:
     """What each threshold would yield, from a single mining run at the lowest.
 
-    Returns, per share's ``one_in`` and per ``set_size``: ``min_support``, the number of ``itemsets``
-    and the ``baskets_covered`` by at least one of them.
+    Returns, per share's ``one_in`` and per ``set_size``: ``min_support``, the number of
+    ``itemsets`` and the ``baskets_covered`` by at least one of them.
     """
     thresholds = {share.one_in: share.of(baskets.count) for share in shares}
     itemsets = stage(mine(baskets, min(thresholds.values()))).df
@@ -69,8 +70,8 @@ def sweep_thresholds(baskets: Baskets, shares: Sequence[Share]) -> DataFrame:
 def support_quantiles(baskets: Baskets, per_milles: Sequence[int]) -> DataFrame:
     """Exact quantiles of the supports of all items and of all pairs that occur.
 
-    Returns ``set_size``, ``per_mille``, ``set_count`` and ``support_at``. Most pairs occur once. They
-    are never kept: their number is what the repeated pairs leave of all pairs in all baskets.
+    Returns ``set_size``, ``per_mille``, ``set_count`` and ``support_at``. Most pairs occur once.
+    They are never kept: their number is what the repeated pairs leave of all pairs in all baskets.
     """
     singles = item_supports(baskets).selectExpr("1L AS set_size", "support", "1L AS sets")
     repeated = frequent_pairs(baskets, 2).selectExpr("2L", "stack(2, support, 1L, 1L, -support)")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import containing, count_supports
 from basketweave.operators.ordering import top_per_group
-from basketweave.staging import lookup, stage
+from basketweave.staging import lookup, shuffle_join, stage
 
 
 def derive_rules(itemsets: DataFrame, basket_count: int, min_confidence: float) -> DataFrame:
@@ -33,15 +33,33 @@ def derive_rules(itemsets: DataFrame, basket_count: int, min_confidence: float)
             "consequent",
             "support",
             "confidence",
-            f"confidence * {basket_count} / consequent_support AS lift",
+            f"confidence / (consequent_support / {basket_count}) AS lift",
         )
     )
 
 
+def productive_only(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than every more general rule for the same consequent.
+
+    A rule is more general if its antecedent is a proper subset; the empty one is beaten by a lift
+    above 1 (Bayardo et al., 1999). What is left says everything that the others did.
+    """
+    rules = stage(rules.withColumn("rule", F.monotonically_increasing_id())).df
+    specific = Baskets.from_arrays(rules, ["rule", "consequent", "confidence"], "antecedent")
+    general = rules.selectExpr(
+        "consequent", "antecedent AS items", "rule AS rival", "confidence AS rival_confidence"
+    )
+    outdone = containing(specific, general, by=["consequent"])
+    outdone = outdone.where("rival != rule AND rival_confidence >= confidence").select("rule")
+    kept = shuffle_join(rules.where("lift > 1"), outdone.distinct(), ["rule"], "left_anti")
+    return kept.drop("rule")
+
+
 def complete_baskets(baskets: Baskets, rules: DataFrame, suggestions: int) -> DataFrame:
     """The best missing ``item`` values for each basket, with their ``place`` and ``score``.
 
-    The score is the highest confidence among the rules that fire for the basket and propose the item.
+    The score is the highest confidence among the rules that fire for the basket and propose the
+    item.
     """
     fired = containing(baskets, rules.selectExpr("antecedent AS items", "consequent", "confidence"))
     proposals = fired.select(*baskets.key, F.expr("consequent AS item"), "confidence")
@@ -57,8 +75,9 @@ def complete_baskets(baskets: Baskets, rules: DataFrame, suggestions: int) -> Da
 
 
 def evaluate_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
-    """Add how many baskets hold each rule's antecedent (``fired``) and its consequent too (``hits``)."""
-    rules = stage(rules.withColumn("whole", F.expr("sort_array(array_append(antecedent, consequent))")))
+    """Add how many baskets hold a rule's antecedent (``fired``) and its whole set (``hits``)."""
+    whole = F.expr("sort_array(array_append(antecedent, consequent))")
+    rules = stage(rules.withColumn("whole", whole))
     asked = rules.df.selectExpr("explode(array(antecedent, whole)) AS items")
     supports = stage(count_supports(baskets, asked))
     scored = rules.df

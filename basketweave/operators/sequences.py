@@ -13,9 +13,9 @@ from basketweave.staging import Staged, lookup, shuffle_join, spread, stage
 def with_sessions(events: DataFrame, actor: str, time: str, idle: timedelta) -> DataFrame:
     """Add ``session``, which goes up when an actor was idle for more than ``idle``.
 
-    Events without actor or time are dropped. Time is cut into slots of length ``idle``, whose events
-    always share a session. Only the slots are sorted per actor, so a very busy actor costs one row per
-    slot, not one per event.
+    Events without actor or time are dropped. Time is cut into slots of length ``idle``, whose
+    events always share a session. Only the slots are sorted per actor, so a very busy actor costs
+    one row per slot, not one per event.
     """
     gap = idle // timedelta(microseconds=1)
     slotted = (
@@ -40,8 +40,9 @@ def frequent_paths(
     """Each ``path`` of two or three items that enough actors follow, with its ``support``.
 
     An actor follows a path by having its items, in order, on strictly increasing days. Because the
-    threshold is a share of the actors, the frequent items are limited in number, and so is the history
-    of even the busiest actor: one entry per frequent item, with at most one date per calendar day.
+    threshold is a share of the actors, the frequent items are limited in number, and so is the
+    history of even the busiest actor: one entry per frequent item, with at most one date per
+    calendar day.
     """
     rows = events.select(actor, day, item).toDF("actor", "day", "item").dropna()
     spans = stage(rows.groupBy("actor", "item").agg(F.expr("sort_array(collect_set(day)) AS days")))
@@ -94,7 +95,7 @@ def _histories(spans: DataFrame) -> DataFrame:
 
 
 def _entry(array: str, item: str) -> str:
-    """SQL for an item's entry in one of a history's arrays; null if the actor never had the item."""
+    """SQL for an item's entry in one of a history's arrays; null if the history lacks the item."""
     return f"get({array}, int(array_position(items, {item})) - 1)"
 
 

@@ -1,7 +1,8 @@
 """Which itemsets are more frequent than basket sizes and item counts alone would make them.
 
-The baskets are randomised by curveball trades (Strona et al., 2014): two baskets keep the items they
-share and deal out the others anew. That preserves every basket's size and every item's count exactly.
+The baskets are randomised by curveball trades (Strona et al., 2014): two baskets keep the items
+they share and deal out the others anew. That preserves every basket's size and every item's count
+exactly.
 """
 
 import math
@@ -20,9 +21,9 @@ _POOL_SIZE = 64
 def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Baskets:
     """Independent randomised copies of the baskets, told apart by the added key column ``copy``.
 
-    Every basket takes part in about ``trades`` trades, and each separates about half of the items that
-    are still together. Chance comes from hashes, so a task that runs twice trades the same way. Wide
-    baskets do not trade and appear unchanged in each copy.
+    Every basket takes part in about ``trades`` trades, and each separates about half of the items
+    that are still together. Chance comes from hashes, so a task that runs twice trades the same
+    way. Wide baskets do not trade and appear unchanged in each copy.
     """
     copied = baskets.labelled("copy", F.expr(f"explode(sequence(1, {copies}))"))
     pools = max(1, baskets.count // _POOL_SIZE)
@@ -39,15 +40,16 @@ def _traded(narrow: DataFrame, lot: Column, pools: int) -> DataFrame:
     pool = Window.partitionBy("copy", F.expr(f"pmod(lot, {pools})")).orderBy("lot")
     couples = (
         narrow.select("copy", lot.alias("lot"), F.expr("struct(*) AS one"))
-        .select("lot", "one", F.lead("one").over(pool).alias("two"), F.row_number().over(pool).alias("seat"))
+        .withColumns({"two": F.lead("one").over(pool), "seat": F.row_number().over(pool)})
         .where("seat % 2 = 1")
         .withColumn("offered", F.expr("coalesce(two.items, array())"))
         .withColumn("shared", F.expr("array_intersect(one.items, offered)"))
     )
     unshared = "array_except(concat(one.items, offered), shared)"
+    drawn = f"transform({unshared}, id -> struct(xxhash64(id, lot), id AS item))"
     dealt = couples.withColumns(
         {
-            "stack": F.expr(f"sort_array(transform({unshared}, id -> struct(xxhash64(id, lot), id AS item))).item"),
+            "stack": F.expr(f"sort_array({drawn}).item"),
             "cut": F.expr("size(one.items) - size(shared)"),
         }
     )
@@ -64,8 +66,8 @@ def significant_sets(
 ) -> DataFrame:
     """The sets of two or more ``items`` whose ``support`` beats chance.
 
-    ``expected_support`` is the mean support in the randomised copies. By chance, an occurrence is as
-    likely to lie in the real baskets as in any one copy. ``p_value`` bounds (after Chernoff) the
+    ``expected_support`` is the mean support in the randomised copies. By chance, an occurrence is
+    as likely to lie in the real baskets as in any one copy. ``p_value`` bounds (after Chernoff) the
     probability that the real ones get as many as they have; this allows for the copies being few. A
     set is kept if that is at most ``alpha`` divided by the number of sets tested (Bonferroni).
     """

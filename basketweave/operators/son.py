@@ -4,10 +4,12 @@ Baskets are split into chunks, and each chunk is mined at its share of the thres
 its share everywhere is below the threshold overall, so the union of the local results holds every
 frequent set, and a recount removes the rest.
 
-A chunk is a column here, not a Spark partition. The candidates are therefore reproducible, and every
-chunk is mined by the whole cluster. More chunks add no parallelism, only false positives.
+A chunk is a column here, not a Spark partition. The candidates are therefore reproducible, and
+every chunk is mined by the whole cluster. More chunks add no parallelism, only false positives.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,22 +22,20 @@ from basketweave.staging import Staged, stage
 
 
 def chunked(baskets: Baskets, chunks: int, key_text: Column | str) -> Baskets:
-    """Label baskets with a ``chunk_id``: the first 8 hex digits of a key's MD5, modulo ``chunks``."""
+    """Add the key column ``chunk_id``: a key's first 8 MD5 hex digits, modulo ``chunks``."""
     if chunks < 1:
         raise ValueError(f"chunks must be 1 or more, not {chunks}")
-    digest = F.conv(F.substring(F.md5(key_text), 1, 8), 16, 10).cast("long")
-    return baskets.labelled("chunk_id", digest % chunks if chunks > 1 else F.expr("0L"))
+    return baskets.labelled("chunk_id", _digest(key_text) % chunks if chunks > 1 else F.expr("0L"))
 
 
 def local_thresholds(baskets: Baskets, min_support: int) -> Staged:
     """Each non-empty ``chunk_id`` with its number of ``baskets`` and its ``min_support``."""
-    sizes = stage(group_sizes(baskets, ["chunk_id"]), total="coalesce(sum(baskets), 1)")
-    share = ceil_div(exact("baskets") * max(min_support, 1), sizes.metrics["total"])
-    return sizes.select("chunk_id", "baskets", share.alias("min_support"))
+    sizes = stage(group_sizes(baskets, ["chunk_id"]), total="coalesce(sum(baskets), 0)")
+    return sizes.select("*", _proportional(min_support, sizes.metrics["total"]))
 
 
 def local_candidates(baskets: Baskets, thresholds: Staged) -> DataFrame:
-    """First pass: ``items`` frequent in some chunk, in how many ``chunks``, and their count there."""
+    """First pass: ``items`` frequent somewhere, in how many ``chunks``, and their count there."""
     return (
         mine(baskets, thresholds, by=["chunk_id"])
         .groupBy("items")
@@ -60,3 +60,32 @@ def two_pass(baskets: Baskets, min_support: int) -> DataFrame:
         uncertain = candidates.df.where(partly_counted).select("items", "chunks")
         counted = counted.unionByName(stage(count_supports(baskets, uncertain)).df)
     return counted.withColumn("frequent", F.col("support") >= min_support)
+
+
+def sweep_chunk_counts(
+    baskets: Baskets, min_support: int, key_text: Column | str, counts: Sequence[int]
+) -> DataFrame:
+    """For each number of ``chunks``, and for 1: the ``candidates`` and the ``false_positives``.
+
+    All chunkings are mined in one run. Nothing is recounted, as one chunk gives the frequent sets.
+    """
+    tried = sorted({1, *counts})
+    split = baskets.labelled("chunks", F.explode(F.lit(tried).cast("array<bigint>")))
+    split = split.labelled("chunk_id", _digest(key_text) % F.col("chunks"))
+    by = ["chunks", "chunk_id"]
+    thresholds = group_sizes(split, by).select("*", _proportional(min_support, baskets.count))
+    found = mine(split, thresholds, by=by).groupBy("chunks")
+    totals = stage(
+        found.agg(F.expr("count(DISTINCT items) AS candidates")),
+        frequent="coalesce(max(if(chunks = 1, candidates, 0)), 0)",
+    )
+    return totals.df.withColumn("false_positives", F.col("candidates") - totals.metrics["frequent"])
+
+
+def _digest(key_text: Column | str) -> Column:
+    return F.conv(F.substring(F.md5(key_text), 1, 8), 16, 10).cast("long")
+
+
+def _proportional(min_support: int, total: int) -> Column:
+    """A chunk's share of the threshold, from its number of ``baskets``, rounded up."""
+    return ceil_div(exact("baskets") * max(min_support, 1), max(total, 1)).alias("min_support")

@@ -50,8 +50,9 @@ def basket_threshold(min_support: int | Share, baskets: Baskets) -> int:
 class Measure:
     """A figure to compute, beside the support, over the baskets that hold an itemset.
 
-    ``value`` is an expression over a basket's key columns. ``combine`` is applied to partial results
-    repeatedly, so it must be an aggregate like ``F.sum``, ``F.min``, ``F.max`` or ``F.bit_xor``.
+    ``value`` is an expression over a basket's key columns. ``combine`` is applied to partial
+    results repeatedly, so it must be an aggregate like ``F.sum``, ``F.min``, ``F.max`` or
+    ``F.bit_xor``.
     """
 
     name: str
@@ -100,9 +101,7 @@ def item_supports(baskets: Baskets, tally: Tally | None = None) -> DataFrame:
     )
 
 
-def frequent_items(
-    baskets: Baskets, min_support: Threshold, tally: Tally | None = None
-) -> Staged:
+def frequent_items(baskets: Baskets, min_support: Threshold, tally: Tally | None = None) -> Staged:
     """The rows of :func:`item_supports` that reach their ``min_support``, with an ``item_id``.
 
     The ids are numbers, which are much cheaper to pair up and count than text.
@@ -123,7 +122,8 @@ def keep_frequent(items: DataFrame, min_support: Staged | Column, by: Sequence[s
         items = lookup(items, min_support.select(*by, "min_support"), by)
     else:
         items = items.withColumn("min_support", min_support.cast("long"))
+    item_id = F.monotonically_increasing_id()
     return stage(
-        items.where("support >= min_support").withColumn("item_id", F.monotonically_increasing_id()),
+        items.where("support >= min_support").withColumn("item_id", item_id),
         least_narrow_support="coalesce(min(min_support - wide_support), 1)",
     )

@@ -16,7 +16,8 @@ def member_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFram
     combination of two blocks is a join key of its own, so its pairs spread over the cluster.
     """
     members = stage(rows.select(*group, F.col(member).alias("_member")))
-    blocks = members.df.groupBy(*group).agg(F.expr(f"ceil(count(*) / {limits.TILE_SIDE}) AS _blocks"))
+    block_count = F.expr(f"ceil(count(*) / {limits.TILE_SIDE}) AS _blocks")
+    blocks = members.df.groupBy(*group).agg(block_count)
     large = stage(blocks.where("_blocks > 1"))
     tiles = lookup(members.df, large, group, "left").select(
         *group,

@@ -1,9 +1,10 @@
 """Ready-made analyses of a grocery chain's sales and a local-business site's visits.
 
-Each is a function of a session and ``data_dir``, a folder of Parquet tables, and returns a DataFrame.
-Those that write take an ``output`` folder and otherwise use a fresh one in the checkpoint folder.
+Each is a function of a session and ``data_dir``, a folder of Parquet tables, and returns a
+DataFrame. Those that write take an ``output`` folder and otherwise use a fresh one in the
+checkpoint folder.
 
-In all results an ``itemset`` or ``basket`` is its ids in code-point order, joined by commas. Ids are
-compared exactly. Where a result is fixed, the constant ``<NAME>_SQL`` beside the function states it
-independently in DuckDB's SQL, and the tests compare the two.
+In all results an ``itemset`` or ``basket`` is its ids in code-point order, joined by commas. Ids
+are compared exactly. Where a result is fixed, the constant ``<NAME>_SQL`` beside the function
+states it independently in DuckDB's SQL, and the tests compare the two.
 """

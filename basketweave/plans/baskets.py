@@ -30,8 +30,9 @@ FROM cells c GROUP BY c.basket
 
 
 def business_basket_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each business's users, one per row, with their ``place`` in id order and the ``basket_size``."""
-    pairs = read_table(spark, data_dir, "visits").select("business_id", "user_id").dropna().distinct()
+    """Each business's users, one per row, with their ``place`` by id and the ``basket_size``."""
+    visits = read_table(spark, data_dir, "visits")
+    pairs = visits.select("business_id", "user_id").dropna().distinct()
     members = numbered(pairs, ["user_id"], within=["business_id"])
     return members.selectExpr("business_id", "user_id", "place", "group_size AS basket_size")
 
@@ -61,7 +62,7 @@ FROM (SELECT DISTINCT basket_id, item FROM cells) GROUP BY basket_id HAVING coun
 
 
 def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baskets of each size, and the baskets and products that a filter at that size would leave."""
+    """The baskets of each size, and the baskets and products that a filter at that size leaves."""
     profile = size_profile(customer_days(spark, data_dir))
     return profile.withColumnRenamed("items_above", "products_above")
 

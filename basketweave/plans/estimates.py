@@ -17,7 +17,7 @@ from basketweave.staging import lookup, stage
 
 
 def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the product sets in one basket in 200, from a sample of about 160,000 baskets."""
+    """A preview of the product sets in one basket in 200, from about 160,000 sampled baskets."""
     purchases = read_table(spark, data_dir, "purchases")
     support = Share(one_in=200, at_least=5)
     preview = approximate.mine_sample(purchases, CUSTOMER_DAY, "product_id", support)
@@ -27,7 +27,7 @@ def sampled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_support_estimates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write one sketch per product to ``sketches``, and estimate each watched set from those alone."""
+    """Write one sketch per product to ``sketches``, and estimate each watched set from those."""
     purchases = read_table(spark, data_dir, "purchases")
     sketches = replace_table(
         approximate.basket_sketches(purchases, CUSTOMER_DAY, "product_id"),
@@ -43,7 +43,8 @@ def approx_item_reach(spark: SparkSession, data_dir: str, output: str | None = N
 
     The monthly sketches are written to ``monthly_reach``.
     """
-    purchases = read_table(spark, data_dir, "purchases").dropna(subset=[*CUSTOMER_DAY, "product_id"])
+    purchases = read_table(spark, data_dir, "purchases")
+    purchases = purchases.dropna(subset=[*CUSTOMER_DAY, "product_id"])
     monthly = purchases.groupBy("product_id", F.trunc("sold_on", "month").alias("month")).agg(
         approximate.distinct_sketch(*CUSTOMER_DAY).alias("baskets"),
         approximate.distinct_sketch("customer_id").alias("customers"),
@@ -61,7 +62,7 @@ def approx_item_reach(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def approx_support_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper quantiles of product and pair supports. A histogram gives them exactly."""
+    """The median and upper quantiles of product and pair supports, exactly, from a histogram."""
     return support_quantiles(customer_days(spark, data_dir), [500, 900, 990, 999])
 
 
@@ -82,7 +83,7 @@ FROM ordered, (SELECT unnest([500, 900, 990, 999])::BIGINT AS per_mille)
 
 
 def significant_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent product sets that randomised baskets of the same sizes and products don't explain."""
+    """The frequent product sets that basket sizes and product counts alone do not explain."""
     baskets = customer_days(spark, data_dir)
     significant = significant_sets(baskets, mine(baskets, USUAL_SUPPORT))
     return significant.select(*itemset_columns(), "support", "expected_support", "p_value")

@@ -1,4 +1,4 @@
-"""The file jobs, run on files that are archived as the line tables ``review_lines`` and ``till_lines``."""
+"""The file jobs, run on the files archived in the tables ``review_lines`` and ``till_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -13,7 +13,7 @@ from basketweave.staging import shuffle_join, stage
 
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-business pairs among which every user has 9 businesses and every business 3 users."""
+    """The visit pairs among which every user has 9 businesses and every business has 3 users."""
     visits = read_table(spark, data_dir, "visits")
     return bipartite_core(visits, "user_id", "business_id", min_left=9, min_right=3).selectExpr(
         "user_id", "business_id", "left_degree AS user_degree", "right_degree AS business_degree"
@@ -40,7 +40,8 @@ SELECT basket AS user_id, item AS business_id, user_degree, business_degree FROM
 
 def user_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of users connected by links, where a link is 9 businesses in common."""
-    links = stage(frequent_pairs(users_by_business(spark, data_dir), 9).select("item_a", "item_b")).df
+    linked = frequent_pairs(users_by_business(spark, data_dir), 9)
+    links = stage(linked.select("item_a", "item_b")).df
     members = connected_components(links)
     sizes = members.groupBy("component").agg(F.expr("count(*) AS circle_size"))
     ends = links.selectExpr("stack(2, item_a, item_b) AS node")
@@ -67,7 +68,7 @@ JOIN (SELECT a, count(*) AS links FROM linked GROUP BY a) USING (a)
 
 
 def business_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank after 20 iterations, over links between businesses weighted by 3 or more shared users."""
+    """PageRank after 20 iterations; businesses are linked by their 3 or more shared users."""
     links = both_directions(frequent_pairs(businesses_by_user(spark, data_dir), 3))
     ranks = page_rank(links.select("item", "other", "support"), iterations=20)
     return ranks.selectExpr("node AS business_id", "degree AS neighbours", "score")

@@ -47,7 +47,7 @@ def next_basket_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's chance of taking the offer. Every fifth labelled card is kept for testing."""
+    """Each household's chance of taking the offer. Labels of every fifth card are held out."""
     subset = """
         CASE WHEN took_offer IN (0, 1) THEN if(customer_id % 5 = 0, 'test', 'train')
              ELSE 'unlabelled' END
@@ -65,7 +65,8 @@ def offer_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_missions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's kind of shopping trip, one of eight, by its mix of departments."""
     cells = read_table(spark, data_dir, "purchases").selectExpr(*CUSTOMER_DAY, "product_id AS item")
-    products = read_table(spark, data_dir, "products").selectExpr("product_id AS item", "department")
+    products = read_table(spark, data_dir, "products")
+    products = products.selectExpr("product_id AS item", "department")
     missions = cluster_profiles(department_profiles(cells, CUSTOMER_DAY, products), clusters=8)
     return missions.selectExpr(
         *CUSTOMER_DAY, "kept_items AS kept_products", "cluster AS mission", "squared_distance"

@@ -19,7 +19,7 @@ def watched_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_lists_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct saved sets, with their number of ``copies`` and their ``place`` in report order."""
+    """The distinct saved sets, with their number of ``copies`` and ``place`` in report order."""
     lists = as_itemsets(read_table(spark, data_dir, "saved_lists"), "business_ids")
     distinct = lists.groupBy("items").agg(F.expr("count(*) AS copies"))
     return numbered(distinct, report_order()).select(*itemset_columns(), "copies", "place")
@@ -33,7 +33,7 @@ FROM lists GROUP BY items
 
 
 def saved_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved list with each user who visited all its businesses. Equal lists are matched once."""
+    """Each saved list with each user who visited all of it. Equal lists are matched only once."""
     lists = stage(as_itemsets(read_table(spark, data_dir, "saved_lists"), "business_ids"))
     matches = containing(businesses_by_user(spark, data_dir), lists.df.select("items").distinct())
     return lookup(matches, lists, ["items"]).select(

@@ -72,7 +72,9 @@ HAVING support_before <> support_after AND greatest(support_before, support_afte
 """
 
 
-def incremental_itemsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_itemsets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How the stored frequent sets change when the rows received since the cutoff day are added."""
     purchases = read_table(spark, data_dir, "purchases")
     first_load = F.expr("date(received_at)") < CUTOFF_DAY
@@ -86,7 +88,8 @@ def incremental_itemsets(spark: SparkSession, data_dir: str, output: str | None
 INCREMENTAL_ITEMSETS_SQL = f"""
 WITH RECURSIVE {sql.PURCHASE_CELLS},
 first_load AS (FROM cells WHERE arrived_at < '{CUTOFF_DAY}'),
-{sql.mined(sql.USUAL_THRESHOLD, "earlier", "first_load")}, {sql.mined(sql.USUAL_THRESHOLD, "later")},
+{sql.mined(sql.USUAL_THRESHOLD, "earlier", "first_load")},
+{sql.mined(sql.USUAL_THRESHOLD, "later")},
 statuses AS (
     SELECT items, CASE WHEN e.support IS NULL THEN 'entered' WHEN l.support IS NULL THEN 'left'
                        ELSE 'kept' END AS status

@@ -31,7 +31,8 @@ def _timed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses visited together on at least 5 outings; over 3 idle hours end an outing."""
-    visits = with_sessions(_timed_visits(spark, data_dir), "user_id", "visited_at", timedelta(hours=3))
+    idle = timedelta(hours=3)
+    visits = with_sessions(_timed_visits(spark, data_dir), "user_id", "visited_at", idle)
     visits = stage(visits.drop("visited_at")).df
     outings = Baskets.from_rows(visits, ["user_id", "session"], "business_id").larger_than(1)
     shared = mine(outings, 5).where("size(items) >= 2")

@@ -19,7 +19,7 @@ from basketweave.staging import lookup, stage
 
 
 def store_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's sets in one of its baskets in 200 (at least 5), and their count in all stores."""
+    """The sets in one in 200, and at least 5, of a store's baskets, and their count everywhere."""
     purchases = read_table(spark, data_dir, "purchases")
     baskets = Baskets.from_rows(purchases, ["store_code", *CUSTOMER_DAY], "product_id")
     return mine_against_total(baskets, "store_code", Share(one_in=200, at_least=5)).select(
@@ -66,7 +66,7 @@ GROUP BY grp, items
 
 
 def emerging_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets frequent in a month whose share of baskets at least doubled since the month before."""
+    """The sets frequent in a month whose share of baskets is at least twice the last month's."""
     emerging = mine_emerging(customer_days(spark, data_dir), "sold_on", USUAL_SUPPORT, min_growth=2)
     return emerging.select(
         "month_start", as_text("items").alias("itemset"), "support", "previous_support", "growth"
@@ -75,7 +75,8 @@ def emerging_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EMERGING_ITEMSETS_SQL = f"""
 WITH RECURSIVE {sql.PURCHASE_CELLS},
-{sql.mined(sql.USUAL_THRESHOLD, group="date_trunc('month', sold_on)::DATE")}, {sql.held("frequent")},
+{sql.mined(sql.USUAL_THRESHOLD, group="date_trunc('month', sold_on)::DATE")},
+{sql.held("frequent")},
 months AS (
     SELECT DISTINCT basket, date_trunc('month', sold_on)::DATE AS own,
            (own + INTERVAL 1 MONTH)::DATE AS following
@@ -97,8 +98,10 @@ WHERE support * p >= 2 * previous_support * n
 def taxonomy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products ('p:') and subclasses ('s:') in one basket in 200, and at least 8."""
     subclasses = read_table(spark, data_dir, "products").select("product_id", "subclass")
-    rows = lookup(read_table(spark, data_dir, "purchases"), stage(subclasses), ["product_id"], "left")
-    rows = rows.selectExpr(*CUSTOMER_DAY, "'p:' || product_id AS leaf", "'s:' || subclass AS parent")
+    purchases = read_table(spark, data_dir, "purchases")
+    rows = lookup(purchases, stage(subclasses), ["product_id"], "left").selectExpr(
+        *CUSTOMER_DAY, "'p:' || product_id AS leaf", "'s:' || subclass AS parent"
+    )
     support = Share(one_in=200, at_least=8)
     return flat_supports(mine_with_parents(rows, CUSTOMER_DAY, "leaf", "parent", support))
 
@@ -143,7 +146,8 @@ WITH RECURSIVE cells AS (
 ),
 {sql.mined("5")}
 SELECT {sql.ITEMSET}, count(*) // len(items) AS support, sum(cents)::BIGINT AS revenue_cents
-FROM (SELECT basket, items, unnest(items) AS item FROM frequent_hits) JOIN cells USING (basket, item)
+FROM (SELECT basket, items, unnest(items) AS item FROM frequent_hits)
+JOIN cells USING (basket, item)
 GROUP BY items HAVING 500 * sum(cents) >= (SELECT sum(cents) FROM cells)
 """
 

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from basketweave.functions.itemsets import as_text
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.mining import mine
-from basketweave.operators.rules import complete_baskets, derive_rules, evaluate_rules
+from basketweave.operators.rules import (
+    complete_baskets,
+    derive_rules,
+    evaluate_rules,
+    productive_only,
+)
 from basketweave.plans import sql
 from basketweave.plans.inputs import CUSTOMER_DAY, CUTOFF_DAY, USUAL_SUPPORT, customer_days
 
@@ -37,6 +42,25 @@ FROM rules r JOIN singles s ON s.item = consequent, total
 """
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The association rules in which every product of the antecedent adds to the confidence."""
+    rules = productive_only(_rules(customer_days(spark, data_dir)))
+    return rules.withColumn("antecedent", as_text("antecedent"))
+
+
+PRODUCTIVE_RULES_SQL = f"""
+WITH RECURSIVE {sql.PURCHASE_CELLS}, {sql.ITEM_COUNTS}, {sql.mined(sql.USUAL_THRESHOLD)}, {_RULES}
+SELECT array_to_string(antecedent, ',') AS antecedent, consequent, r.support, confidence,
+       confidence * n / s.support AS lift
+FROM rules r JOIN singles s ON s.item = consequent, total
+WHERE confidence > s.support / n AND NOT EXISTS (
+    FROM rules g
+    WHERE g.consequent = r.consequent AND g.confidence >= r.confidence
+      AND len(g.antecedent) < len(r.antecedent) AND list_has_all(r.antecedent, g.antecedent)
+)
+"""
+
+
 def basket_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three products that the rules miss in each basket, the most confident first."""
     baskets = customer_days(spark, data_dir)
@@ -82,5 +106,6 @@ tested AS (SELECT items, count(*) AS baskets FROM held GROUP BY items)
 SELECT array_to_string(antecedent, ',') AS antecedent, consequent, confidence,
        coalesce(fired.baskets, 0) AS test_fired, coalesce(hit.baskets, 0) AS test_hits,
        test_hits / fired.baskets AS test_confidence
-FROM rules LEFT JOIN tested fired ON fired.items = antecedent LEFT JOIN tested hit ON hit.items = whole
+FROM rules
+LEFT JOIN tested fired ON fired.items = antecedent LEFT JOIN tested hit ON hit.items = whole
 """

@@ -1,4 +1,4 @@
-"""What mining has to look at: candidates, the border of the result, and the effect of thresholds."""
+"""What mining has to look at: candidates, the result's border, and the effect of thresholds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ unions AS (
 
 
 def candidate_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every union of two frequent product pairs, whether it survives pruning, and then its support."""
+    """Every union of two frequent product pairs, whether it survives pruning, and its support."""
     baskets = customer_days(spark, data_dir)
     support = USUAL_SUPPORT.of(baskets.count)
     pairs = stage(frequent_pairs(baskets, support).selectExpr("array(item_a, item_b) AS items"))

@@ -97,7 +97,7 @@ lists AS (SELECT *, list_sort(list_distinct({column})) AS items FROM {table} WHE
 """
 
 
-def chunk_of(key: str, chunks: int) -> str:
+def chunk_of(key: str, chunks: int | str) -> str:
     return f"('0x' || substr(md5({key}), 1, 8))::BIGINT % {chunks}"
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from stored history. Each is stopped and resumed between batches."""
+"""The streaming jobs, backfilled from stored history and restarted between batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,9 @@ def _over_visits(job: StreamJob, data_dir: str) -> DataFrame:
     return replay_rows(job, read_table(job.spark, data_dir, "visits"), VISIT_SCHEMA)
 
 
-def stream_retail_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_retail_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The distinct basket-product pairs of the till files, with the number of lines behind each."""
     job = RetailIngest(spark, output_folder(spark, output))
     return replay_files(job, read_table(spark, data_dir, "till_lines"))
@@ -70,7 +72,8 @@ def stream_watchlist_alerts(
 ) -> DataFrame:
     """One alert for each watched combination and basket, at the arrival that completed it."""
     watchlist = read_table(spark, data_dir, "watchlist")
-    return _over_purchases(WatchlistAlerts(spark, output_folder(spark, output), watchlist), data_dir)
+    job = WatchlistAlerts(spark, output_folder(spark, output), watchlist)
+    return _over_purchases(job, data_dir)
 
 
 STREAM_WATCHLIST_ALERTS_SQL = f"""
@@ -84,7 +87,9 @@ JOIN cells USING (basket, item) GROUP BY ALL
 """
 
 
-def stream_business_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_business_sets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The business sets of at least 10 users, and when the tenth user completed each."""
     job = BusinessSets(spark, output_folder(spark, output), min_support=10)
     return _over_visits(job, data_dir).select(*itemset_columns(), "support", "frequent_at")

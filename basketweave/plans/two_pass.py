@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.functions.itemsets import itemset_columns
 from basketweave.functions.retail import customer_day_key
-from basketweave.operators.son import chunked, local_thresholds, two_pass
+from basketweave.operators.son import chunked, local_thresholds, sweep_chunk_counts, two_pass
 from basketweave.operators.supports import Share
 from basketweave.plans import sql
 from basketweave.plans.inputs import (
@@ -56,6 +56,25 @@ JOIN (SELECT items, count(*) AS support FROM held GROUP BY items) USING (items)
 """
 
 
+def chunk_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates that 1, 2, 4 and 8 chunks give at one basket in 200, and at least 40."""
+    baskets = customer_days(spark, data_dir)
+    support = Share(one_in=200, at_least=40).of(baskets.count)
+    return sweep_chunk_counts(baskets, support, customer_day_key(*CUSTOMER_DAY), [2, 4, 8])
+
+
+CHUNK_COUNT_SWEEP_SQL = f"""
+WITH RECURSIVE {sql.PURCHASE_CELLS},
+overall AS (SELECT greatest(40, ceil(n / 200))::BIGINT FROM total),
+copies AS (SELECT *, unnest([1, 2, 4, 8])::BIGINT AS chunks FROM cells),
+split AS (SELECT *, [chunks, {sql.chunk_of("basket_id", "chunks")}] AS chunk FROM copies),
+{sql.mined(_LOCAL_THRESHOLD, "found", "split", group="chunk")}, {sql.mined("(FROM overall)")}
+SELECT grp[1] AS chunks, count(DISTINCT items) AS candidates,
+       candidates - (SELECT count(*) FROM frequent) AS false_positives
+FROM found GROUP BY grp[1]
+"""
+
+
 def son_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ``report`` of business sets mined in 2 chunks of users, and return its lines."""
     baskets = businesses_by_user(spark, data_dir)

@@ -131,7 +131,7 @@ class KeyedTable(_VersionedTable):
         return self._merged(self._saved.load(*base), changes)
 
     def insert(self, version: int, rows: DataFrame) -> None:
-        """Like :meth:`merge`, for rows whose keys are known to be new. Such a version reads faster."""
+        """Like :meth:`merge`, for keys that are known to be new. Such a version reads faster."""
         self._commit(version, rows.select(*self.columns, F.expr("false AS _deleted")), "insertions")
 
     def merge(self, version: int, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
@@ -143,7 +143,7 @@ class KeyedTable(_VersionedTable):
         self._commit(version, changes)
 
     def restate(self, version: int, fresh: DataFrame, stale: DataFrame) -> None:
-        """Write a version in which ``fresh`` replaces the stored rows ``stale``; only differences."""
+        """Write the differences by which ``fresh`` replaces the stored rows ``stale``."""
         both = fresh.select(*self.columns, F.expr("false AS _deleted")).union(
             stale.select(*self.columns, F.expr("true AS _deleted"))
         )

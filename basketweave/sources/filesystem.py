@@ -1,4 +1,4 @@
-"""Metadata operations on any file system that Spark can reach. No table data passes through here."""
+"""Metadata operations on any file system that Spark can reach; table data never passes here."""
 
 import uuid
 

@@ -79,7 +79,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def quarantine(checked: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Write the rejected lines to a table and return it. If ``strict``, the first one is an error."""
+    """Write the rejected lines to a table and return it. If ``strict``, any such line fails."""
     rejects = rejected_lines(checked)
     if strict and (first := rejects.orderBy("file_name", "line_no").first()):
         raise MalformedInput(

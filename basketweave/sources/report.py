@@ -13,11 +13,13 @@
     ('100', '101')
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.rendering import rendered
+from basketweave.functions.rendering import parsed, rendered
+from basketweave.operators.ordering import number_slices
 from basketweave.sources.filesystem import FileSystem
+from basketweave.sources.lines import MalformedInput, scan_lines
 from basketweave.sources.tables import constant_table
 
 # The headings of the two sections, in order.
@@ -70,7 +72,7 @@ class Report:
             [(*level, lead) for level, lead in zip(self._levels, leads, strict=True)],
             "section INT, set_size INT, items ARRAY<STRING>, lead STRING",
         )
-        # The text writer insists on ending every record; each set's closing bracket serves as that end.
+        # The text writer must end each record with something, so the closing bracket does that.
         (
             self._entries.join(F.broadcast(openers), ["section", "set_size", "items"], "left")
             .orderBy("section", "set_size", "items")
@@ -90,3 +92,24 @@ class Report:
             for body in [level for level in self._levels if level.section == section] or [""]:
                 lines += [body, ""]
         return lines[:-1]
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The ``items`` in a report file or folder of parts, each with its section's ``heading``.
+
+    The text is cut between sets rather than lines, so a huge line is still read by many tasks. Ids
+    must hold no comma or line break, which is true of all ids that were read from files.
+    """
+    records = scan_lines(spark.read.option("lineSep", ",("), path)
+    records = number_slices(records, F.struct("file_name", "split_start"), within=[])
+    pieces = records.select("place", F.posexplode(F.split("raw_line", "\n")).alias("step", "text"))
+    divider = pieces.where(F.col("text") == HEADINGS[1]).first()
+    if divider is None:
+        raise MalformedInput(f"{path} has no line {HEADINGS[1]!r}")
+
+    in_second_section = F.expr(f"array(place, step) > array({divider.place}L, {divider.step})")
+    ids = F.regexp_replace("text", r"\A\(|\)\z", "")
+    return pieces.where("endswith(text, ')')").select(
+        F.when(in_second_section, HEADINGS[1]).otherwise(HEADINGS[0]).alias("heading"),
+        parsed(ids).alias("items"),
+    )

@@ -21,7 +21,7 @@ _CSV_OPTIONS = {
 
 
 def check_retail_lines(lines: DataFrame) -> DataFrame:
-    """Give every numbered line but a file's first a ``reason``, or ``basket_id`` and ``product_id``.
+    """Give each line after a file's first a ``reason``, or else ``basket_id`` and ``product_id``.
 
     The reason is the first fault from the left: 'bad_date' (not three parts between slashes),
     'bad_customer' or 'bad_product' (not an integer), or 'short_row' (the field is missing).

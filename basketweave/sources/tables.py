@@ -27,4 +27,5 @@ def constant_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -
     """A few rows as a relation inside the plan. A plain list would start Python workers."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)

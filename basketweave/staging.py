@@ -41,7 +41,7 @@ class Staged:
         return self.size <= limits.BROADCAST_BYTES
 
     def view(self, derived: DataFrame) -> Staged:
-        """A table derived from this one and no larger, so that the measured size still bounds it."""
+        """A table derived from this one and no larger, so that the measured size bounds it too."""
         return replace(self, df=derived)
 
     def select(self, *columns: Column | str) -> Staged:
@@ -52,7 +52,7 @@ class Staged:
 
 
 def stage(df: DataFrame, **metrics: str) -> Staged:
-    """Compute ``df`` once into a reliable checkpoint. ``metrics`` are SQL aggregates over its rows."""
+    """Compute ``df`` into a reliable checkpoint. ``metrics`` are SQL aggregates over its rows."""
     shared_folder(df.sparkSession)
     observed, observation = _observed(df, metrics)
     return _measured(observed.checkpoint(), observation)

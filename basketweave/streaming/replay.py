@@ -29,7 +29,8 @@ def split_by_arrival(rows: DataFrame, parts: int) -> list[DataFrame]:
 def replay_rows(job: StreamJob, rows: DataFrame, schema: str, deliveries: int = 3) -> DataFrame:
     """Run a job over the columns ``schema`` of a table, and return the job's result."""
     backlog = _new_backlog(job)
-    for number, part in enumerate(split_by_arrival(rows.to(StructType.fromDDL(schema)), deliveries)):
+    parts = split_by_arrival(rows.to(StructType.fromDDL(schema)), deliveries)
+    for number, part in enumerate(parts):
         part.write.parquet(f"{backlog}/{number}")
         _deliver(job, backlog, [str(number)])
     return job.result()

@@ -1,7 +1,8 @@
 """Streaming jobs over retail sales.
 
-No sale is too late to count, so no watermark could ever release state. These jobs keep their state in
-tables, where it costs storage instead of executor memory, and a batch reads only what it touches.
+No sale is too late to count, so no watermark could ever release state. These jobs keep their state
+in tables, where it costs storage instead of executor memory, and a batch reads only what it
+touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,8 @@ class BasketAssembly(_PurchaseJob):
 class WatchlistAlerts(_PurchaseJob):
     """One alert per watched set and basket, appended in the batch that completes the set.
 
-    ``watchlist`` has ``set_id`` and ``product_ids``. Sets of fewer than two products are not watched.
+    ``watchlist`` has ``set_id`` and ``product_ids``. Sets of fewer than two products are not
+    watched.
     """
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):

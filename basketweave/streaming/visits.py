@@ -39,18 +39,15 @@ class BusinessSets(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         touched = self._cells.absorb(batch, version).df
-        affected = stage(
-            touched.groupBy("item").agg(
-                F.expr("min(arrived_at) FILTER (WHERE is_changed) AS changed_at")
-            ),
-            since="string(min(changed_at))",
-        )
+        first_change = F.expr("min(if(is_changed, arrived_at, NULL)) AS changed_at")
+        affected = stage(touched.groupBy("item").agg(first_change), since="string(min(changed_at))")
+        if (since := affected.metrics["since"]) is None:
+            return
         cells = lookup(self._cells.read(version), affected.select("item"), ["item"], "left_semi")
         baskets = Baskets.from_rows(cells, self._cells.key, "item", value="arrived_at")
 
-        # A time that precedes everything in this batch stands; the others have to be worked out.
-        since = F.lit(affected.metrics["since"]).cast("timestamp_ntz")
-        settled = self._itemsets.read(version - 1).where(F.coalesce(F.col("frequent_at") <= since, F.lit(True)))
+        # A time that precedes every change of this batch stands; the others are worked out anew.
+        settled = self._itemsets.read(version - 1).where(f"frequent_at <= TIMESTAMP_NTZ '{since}'")
         settled = settled.withColumnRenamed("support", "stored_support")
         found = stage(shuffle_join(mine(baskets, self._min_support), settled, ["items"], "left")).df
         grown = found.where("support != stored_support").select(*self._itemsets.columns)
@@ -72,8 +69,8 @@ class TimelySupports(StreamJob):
     """Distinct visitors per day and business, from rows that arrive within ``hours`` of the visit.
 
     Later rows go to ``late``. Spark's state remembers who was counted, and forgets a day once rows
-    have arrived so long after it that any further one would be late. Files must land in the order of
-    ``received_at``.
+    have arrived so long after it that any further one would be late. Files must land in the order
+    of ``received_at``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
@@ -130,9 +127,9 @@ class TimelySupports(StreamJob):
 class HeavyBusinesses(StreamJob):
     """The businesses with at least ``share`` of all rows, tracked in ``counters`` counters.
 
-    This is the mergeable Misra-Gries summary: add a batch's counts, then subtract from every counter
-    the first count that does not fit. No estimate is too high, and none is too low by more than
-    ``1 / (counters + 1)`` of all rows, whatever the order of arrival.
+    This is the mergeable Misra-Gries summary: add a batch's counts, then subtract from every
+    counter the first count that does not fit. No estimate is too high, and none is too low by more
+    than ``1 / (counters + 1)`` of all rows, whatever the order of arrival.
     """
 
     _SCHEMA = "business_id STRING, estimated_rows BIGINT"

@@ -19,9 +19,7 @@ def spark(tmp_path_factory):
         # A zone with summer time, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
-        # Most inputs are tiny, so compiling code for them would take longer than interpreting it.
-        .config("spark.sql.codegen.wholeStage", "false")
-        .config("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -47,6 +45,7 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 4)
     monkeypatch.setattr(limits, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(limits, "TILE_SIDE", 3)
+    monkeypatch.setattr(limits, "HUB_BLOCK_EDGES", 2)
     monkeypatch.setattr(limits, "FINISH_TAIL_ITEMS", 2)
 
 

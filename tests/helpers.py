@@ -15,7 +15,8 @@ from basketweave.sources.tables import constant_table
 
 # Ids that differ only in padding, case or Unicode form, or that sort differently as numbers, in
 # UTF-16 or once joined by commas.
-ODD_IDS = ["", " a", "a", "a b", "A", "007", "7", "100", "98", "é", "é", "ｎ", "\U0001f35c"]
+ODD_IDS = ["", " a", "a", "a b", "A", "007", "7", "100", "98"]
+ODD_IDS += ["\u00e9", "e\u0301", "\uff4e", "\U0001f35c"]
 
 # The businesses of five users, small enough to mine by hand.
 FIVE_USERS = {

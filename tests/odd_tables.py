@@ -1,4 +1,4 @@
-"""A small, complete set of tables full of awkward rows. Everything in them is made up for the tests."""
+"""A small, complete set of tables full of awkward rows, all made up for the tests."""
 
 import random
 from datetime import date, datetime, time, timedelta
@@ -94,7 +94,8 @@ def _purchases(chance):
     for _ in range(170):
         day = date(2024, 1, 10) + timedelta(days=chance.randrange(35))
         customer, store = chance.randrange(-2, 14), chance.choice(["S1", "S1", "s1", ""])
-        products = [*_skewed(chance, _PRODUCTS, chance.randint(0, 4)), chance.choice(["tea", "chai"])]
+        drink = chance.choice(["tea", "chai"])
+        products = [*_skewed(chance, _PRODUCTS, chance.randint(0, 4)), drink]
         if chance.random() < (0.25 if day.month == 2 else 0.05):
             products += ODD_IDS[-4:]
         for product in products:
@@ -181,5 +182,7 @@ def _till_lines(chance):
         lines.append(",".join(f"{quote}{field}{quote}" for field in fields[: chance.randint(6, 9)]))
     # Deliberately broken lines, one for each way to fail.
     lines += ["", "2024-01-05,1,,,,1", "1/2/3/4,1,,,,1", "1/5/24", "1/5/24,x", "1/5/24,1,,,"]
-    lines += ["1/5/24,,,,,1", "1/5/24,1,,,,1.5", "1/5/24,1,,,,", "1/5/24,٣,,,,1", "1/5/24,1 ,,,,1"]
-    return _as_files(chance, {"a.csv": "date,customer", "b.csv": "1/1/24,1,,,,1", "c.csv": ""}, lines)
+    lines += ["1/5/24,,,,,1", "1/5/24,1,,,,1.5", "1/5/24,1,,,,"]
+    lines += ["1/5/24,\u0663,,,,1", "1/5/24,1\u2028,,,,1"]
+    headers = {"a.csv": "date,customer", "b.csv": "1/1/24,1,,,,1", "c.csv": ""}
+    return _as_files(chance, headers, lines)

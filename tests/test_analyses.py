@@ -1,7 +1,8 @@
-"""Every analysis that has a defining SQL statement agrees with it."""
+"""Every analysis that has a defining SQL statement agrees with it, on odd and on empty tables."""
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,27 +20,28 @@ def stated_analyses():
                 yield pytest.param(analysis, statement, id=analysis.__name__)
 
 
-every_analysis = pytest.mark.parametrize("analysis, statement", list(stated_analyses()))
-
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
-
-
-@every_analysis
-def test_on_odd_rows(spark, odd_dir, analysis, statement):
-    result = analysis(spark, odd_dir)
-    assert assert_matches_sql(result, odd_dir, statement) > 0
+def comparisons(request, spark, tmp_path_factory):
+    """The selected comparisons, started side by side: on tiny tables each keeps one core busy."""
+    folders = {
+        tables: write_tables(tmp_path_factory.mktemp(tables), empty=tables == "empty")
+        for tables in ("odd", "empty")
+    }
+
+    def compare(tables, analysis, statement):
+        result = analysis(spark, folders[tables])
+        return assert_matches_sql(result, folders[tables], statement), physical_plan(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("analysis, statement", list(stated_analyses()))
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_analysis_agrees_with_its_statement(request, comparisons, tables, analysis, statement):
+    rows, plan = comparisons[request.node].result()
+    assert rows > 0 or tables == "empty"
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in physical_plan(result)
-
-
-@every_analysis
-def test_on_empty_tables(spark, empty_dir, analysis, statement):
-    assert_matches_sql(analysis(spark, empty_dir), empty_dir, statement)
+        assert operator not in plan

@@ -24,7 +24,8 @@ def test_only_baskets_with_many_distinct_items_are_wide(spark, tight_limits):
 
 def test_baskets_from_lists(spark, tight_limits):
     lists = [(1, [98, 100, None, 98]), (2, [5, 4, 3, 2, 1]), (3, []), (4, None)]
-    baskets = Baskets.from_arrays(constant_table(spark, lists, "id INT, ids ARRAY<INT>"), ["id"], "ids")
+    table = constant_table(spark, lists, "id INT, ids ARRAY<INT>")
+    baskets = Baskets.from_arrays(table, ["id"], "ids")
     assert baskets.count == 2
     assert rows_of(baskets.narrow) == [(1, ("100", "98"))]
     assert rows_of(baskets.wide) == [(2, item) for item in "12345"]
@@ -58,4 +59,5 @@ def test_a_key_cannot_take_an_operator_column_name(spark):
 
 def test_share_rounds_up_and_has_a_floor():
     share = Share(one_in=500, at_least=5)
-    assert [share.of(baskets) for baskets in (0, 2500, 2501, 10**18 + 1)] == [5, 5, 6, 2 * 10**15 + 1]
+    assert [share.of(baskets) for baskets in (0, 2500, 2501)] == [5, 5, 6]
+    assert share.of(10**18 + 1) == 2 * 10**15 + 1

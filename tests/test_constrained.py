@@ -14,7 +14,7 @@ from tests.helpers import brute_supports, make_baskets, random_contents, rows_of
 
 @pytest.mark.parametrize(
     "contents",
-    [random_contents(seed=7), {"1": "abcde", "2": "abcde", "3": "uvwxyz"}, {"1": "abcd", "2": "ab"}],
+    [random_contents(seed=7), {"1": "abcde", "2": "abcde", "3": "uvwxyz"}, {"1": "abcd", "2": "a"}],
     ids=["varied", "ties", "fewer than asked"],
 )
 def test_top_sets_agree_with_brute_force(spark, contents):

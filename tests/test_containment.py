@@ -18,7 +18,8 @@ def test_lists_become_canonical_sets(spark):
 def test_matches_agree_with_testing_every_set_on_every_basket(spark, either_limits):
     contents = random_contents(seed=12) | {"all": ODD_IDS, "all but the commonest": ODD_IDS[1:]}
     lists = [*random_contents(seed=13, largest=4).values(), ODD_IDS, ["a", "unknown"]]
-    assert rows_of(containing(make_baskets(spark, contents), itemset_table(spark, lists))) == sorted(
+    matches = containing(make_baskets(spark, contents), itemset_table(spark, lists))
+    assert rows_of(matches) == sorted(
         {
             (key, tuple(sorted(ids)))
             for key, items in contents.items()

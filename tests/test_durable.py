@@ -16,7 +16,7 @@ def amounts(spark):
 def test_a_failed_write_leaves_no_table(spark, tmp_path):
     saved = SavedTables(spark, str(tmp_path))
     with pytest.raises(PySparkException):
-        saved.save("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS id"))
+        saved.save("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS n"))
     assert "numbers" not in saved and saved.names() == []
 
     saved.save("numbers", spark.range(2), attempt=2)

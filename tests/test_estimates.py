@@ -4,10 +4,13 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from basketweave import Share, limits, mine
 from basketweave.operators import approximate
 from basketweave.operators.significance import randomised, significant_sets
 from basketweave.plans import estimates, lists, streams
+from basketweave.plans.inputs import customer_days
 from basketweave.sources.tables import constant_table
 from tests.helpers import duckdb_over, make_baskets, random_contents, rows_of, subsets
 
@@ -17,7 +20,8 @@ BASKETS = 300_000
 
 
 def divisor_rows(spark):
-    rows = spark.range(1, BASKETS + 1).selectExpr("id", f"explode(array{tuple(DIVISORS)}) AS divisor")
+    numbers = spark.range(1, BASKETS + 1)
+    rows = numbers.selectExpr("id", f"explode(array{tuple(DIVISORS)}) AS divisor")
     return rows.where("id % divisor = 0").selectExpr("id", "string(divisor) AS divisor")
 
 
@@ -37,7 +41,7 @@ def test_a_sample_finds_the_clearly_frequent_sets_and_no_clearly_rare_ones(spark
 
 
 def test_a_small_table_is_previewed_exactly(spark, data_dir):
-    exact = mine(estimates.customer_days(spark, data_dir), Share(one_in=200, at_least=5))
+    exact = mine(customer_days(spark, data_dir), Share(one_in=200, at_least=5))
     assert rows_of(estimates.sampled_itemsets(spark, data_dir)) == sorted(
         (",".join(items), len(items), support) for items, support in rows_of(exact)
     )
@@ -53,7 +57,8 @@ def test_full_sketches_are_bounded_and_estimate_intersections(spark):
     assert estimated["2", "x"] == 0
     for itemset, support in exact.items():
         most_common = max(exact[item,] for item in itemset)
-        assert abs(estimated[itemset] - support) <= 1 + 0.05 * math.sqrt(most_common * (support + 1))
+        tolerance = 1 + 0.05 * math.sqrt(most_common * (support + 1))
+        assert abs(estimated[itemset] - support) <= tolerance
 
 
 def test_watchlist_estimates_are_exact_while_sketches_are_not_full(spark, data_dir):
@@ -73,13 +78,14 @@ def test_reach_is_within_five_percent(spark, data_dir):
         GROUP BY product_id, ROLLUP (month)
     """
     exact = sorted(duckdb_over(data_dir).sql(statement).fetchall())
-    for estimate, truth in zip(rows_of(estimates.approx_item_reach(spark, data_dir)), exact, strict=True):
+    estimated = rows_of(estimates.approx_item_reach(spark, data_dir))
+    for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:2] == truth[:2]
-        assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(estimate[2:], truth[2:], strict=True))
+        assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
 def test_heavy_businesses_of_the_visit_stream(spark, data_dir):
-    statement = "SELECT business_id, count(*) FROM visits WHERE business_id IS NOT NULL GROUP BY ALL"
+    statement = "SELECT business_id, count(*) FROM visits WHERE business_id IS NOT NULL GROUP BY 1"
     counts = Counter(dict(duckdb_over(data_dir).sql(statement).fetchall()))
     reported = dict(rows_of(streams.stream_heavy_businesses(spark, data_dir)))
     total = counts.total()
@@ -96,7 +102,7 @@ def test_randomising_keeps_basket_sizes_and_item_counts(spark, monkeypatch):
     first, second = ({key: items for c, key, items in rows if c == copy} for copy in (1, 2))
     assert first != second
     for shuffled in (first, second):
-        assert {k: len(set(v)) for k, v in shuffled.items()} == {k: len(v) for k, v in contents.items()}
+        assert all(len(set(shuffled[key])) == len(items) for key, items in contents.items())
         assert Counter(sum(shuffled.values(), ())) == Counter(sum(contents.values(), []))
         assert sum(list(shuffled[key]) != contents[key] for key in contents) > 200
 

@@ -48,7 +48,7 @@ def test_pair_fields_are_taken_as_they_stand(spark):
 
 def test_retail_lines_are_normalised_or_rejected(spark):
     expected = {
-        '"11/1/2000","00000042","a","b","c","4710000000001"': (None, "11/01/00-42", "4710000000001"),
+        '"11/1/2000","0042","a","b","c","4710000000001"': (None, "11/01/00-42", "4710000000001"),
         "1/5/01,0,a,b,c,000": (None, "01/05/01-", "0"),
         "13/45/2000, +07 ,a,b,c,-0045,more": (None, "13/45/00-7", "-45"),
         f"123//5,-0,a,b,c,{'9' * 30}": (None, "123/00/5-", "9" * 30),

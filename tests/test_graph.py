@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy
 import pytest
@@ -10,7 +11,8 @@ from tests.helpers import rows_of
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_limits):
     chain = random.Random(19).sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 110)), (301, 300), (300, 301)]
+    star = [(199, leaf) for leaf in range(100, 110)]
+    links = [*pairwise(chain), *star, (301, 300), (300, 301)]
     components = connected_components(constant_table(spark, links, "a INT, b INT"))
     nodes = sorted({node for link in links for node in link})
     assert rows_of(components) == [(node, node // 100 * 100) for node in nodes]

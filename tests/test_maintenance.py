@@ -68,7 +68,7 @@ def test_pairs_that_fall_to_zero_are_deleted_and_edits_count_once(spark, tmp_pat
         assert rows_of(table.stored.read()) == [("a", "b", 2), ("a", "d", 1), ("b", "d", 1)]
 
 
-def test_pair_supports_include_baskets_that_become_or_cease_to_be_wide(spark, tmp_path, monkeypatch):
+def test_pair_supports_follow_baskets_across_the_width_limit(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 3)
     before = {"grows": "abc", "shrinks": "abcd", "wide": "abcde", "narrow": "de"}
     after = {"grows": "abce", "shrinks": "bcd", "wide": "bcde", "narrow": "de"}
@@ -89,7 +89,8 @@ def test_updated_itemsets_equal_mining_afresh(spark, tmp_path):
     loads = [random_contents(seed=16), second, {"3": ["7", "007", "98"], "200": ["a"]}]
     support, contents = Share(one_in=15, at_least=2), {}
     for version, load in enumerate(loads):
-        rows = [(date(2024, 1, 1), int(key), i, datetime(2024, 1, 2)) for key in load for i in load[key]]
+        day, arrival = date(2024, 1, 1), datetime(2024, 1, 2)
+        rows = [(day, int(key), item, arrival) for key in load for item in load[key]]
         rows = constant_table(spark, rows, PURCHASE_SCHEMA)
         before = brute_supports(contents)
         contents = {key: [*contents.get(key, []), *load.get(key, [])] for key in contents | load}
@@ -98,7 +99,8 @@ def test_updated_itemsets_equal_mining_afresh(spark, tmp_path):
         table = IncrementalItemsets(spark, str(tmp_path), support)
         for items, support_before, support_after, _ in rows_of(table.update(rows, version)):
             assert (support_before, support_after) == (before.get(items, 0), after[items])
-        assert supports_of(table.itemsets.read()) == brute_supports(contents, support.of(len(contents)))
+        afresh = brute_supports(contents, support.of(len(contents)))
+        assert supports_of(table.itemsets.read()) == afresh
 
         written = file_times(tmp_path)
         table.update(rows, version)

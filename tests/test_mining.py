@@ -12,6 +12,7 @@ from tests.helpers import (
     make_baskets,
     random_contents,
     rows_of,
+    subsets,
     supports_of,
 )
 
@@ -95,4 +96,4 @@ def test_huge_baskets_count_without_being_expanded(spark):
     contents = {"huge": everything, "also huge": everything, "small": ["1", "2", "3"]}
     contents |= {f"alone {item}": [item] for item in everything}
     mined = mine(make_baskets(spark, contents), 3).where("size(items) > 1")
-    assert supports_of(mined) == dict.fromkeys([("1", "2"), ("1", "3"), ("2", "3"), ("1", "2", "3")], 3)
+    assert supports_of(mined) == dict.fromkeys(subsets("123", sizes=[2, 3]), 3)

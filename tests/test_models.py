@@ -18,7 +18,8 @@ def baskets(data_dir):
     """The products of each customer and day."""
     statement = """
         SELECT customer_id, sold_on, list(DISTINCT product_id) FROM purchases
-        WHERE sold_on IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+        WHERE sold_on IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+        GROUP BY ALL
     """
     rows = duckdb_over(data_dir).sql(statement).fetchall()
     return {(customer, day): set(products) for customer, day, products in rows}
@@ -52,15 +53,24 @@ def test_recommendations_beat_popularity(spark, data_dir, baskets):
     assert all(picks[customer].isdisjoint(own) for customer, own in known.items())
 
     popular = by_popularity(known.values())
-    baseline = {c: [p for p in popular[: len(own) + 10] if p not in own][:10] for c, own in known.items()}
-    hits, baseline_hits = (sum(len(later[c].intersection(p[c])) for c in known) for p in (picks, baseline))
+    hits = baseline_hits = 0
+    for customer, own in known.items():
+        baseline = [product for product in popular[: len(own) + 10] if product not in own][:10]
+        baseline_hits += len(later[customer].intersection(baseline))
+        hits += len(later[customer] & picks[customer])
     assert hits >= 1.2 * baseline_hits
 
 
 def test_popular_items_fill_in_where_nothing_is_known(spark, either_limits):
     histories = make_baskets(spark, {"all": "abcdef", "most": "abcde", "two": "ab", "one": "f"})
     picks = rows_of(recommend_new_items(histories, count=2), "basket", "place", "item")
-    assert picks == [("most", 1, "f"), ("one", 1, "a"), ("one", 2, "b"), ("two", 1, "c"), ("two", 2, "d")]
+    assert picks == [
+        ("most", 1, "f"),
+        ("one", 1, "a"),
+        ("one", 2, "b"),
+        ("two", 1, "c"),
+        ("two", 2, "d"),
+    ]
 
 
 def test_forecast_beats_the_best_sellers(spark, data_dir, baskets):
@@ -77,14 +87,16 @@ def test_forecast_beats_the_best_sellers(spark, data_dir, baskets):
 
 
 def test_offer_model_ranks_unseen_households(spark, large_data_dir):
-    labels = dict(duckdb_over(large_data_dir).sql("SELECT customer_id, took_offer FROM households").fetchall())
+    households = duckdb_over(large_data_dir).sql("SELECT customer_id, took_offer FROM households")
+    labels = dict(households.fetchall())
     predicted = rows_of(learning.offer_response_model(spark, large_data_dir))
     assert [customer for customer, *_ in predicted] == sorted(labels)
     assert all(0 <= probability <= 1 for *_, probability in predicted)
 
-    tested = {customer: probability for customer, subset, probability in predicted if subset == "test"}
+    tested = {customer: chance for customer, subset, chance in predicted if subset == "test"}
     assert tested.keys() == {c for c, label in labels.items() if label in (0, 1) and c % 5 == 0}
-    no, yes = (numpy.array([p for c, p in tested.items() if labels[c] == label]) for label in (0, 1))
+    no = numpy.array([chance for customer, chance in tested.items() if labels[customer] == 0])
+    yes = numpy.array([chance for customer, chance in tested.items() if labels[customer] == 1])
     area_under_curve = (numpy.sign(yes[:, None] - no).mean() + 1) / 2
     assert area_under_curve >= 0.68
 
@@ -92,13 +104,17 @@ def test_offer_model_ranks_unseen_households(spark, large_data_dir):
 def test_missions_explain_the_department_mix(spark, data_dir, baskets):
     statement = "SELECT product_id, department FROM products WHERE department IS NOT NULL"
     department_of = dict(duckdb_over(data_dir).sql(statement).fetchall())
-    mixes = {key: Counter(department_of[p] for p in held if p in department_of) for key, held in baskets.items()}
+    mixes = {
+        key: Counter(department_of[product] for product in held if product in department_of)
+        for key, held in baskets.items()
+    }
     result = learning.basket_missions(spark, data_dir)
     rows = rows_of(result, "customer_id", "sold_on", "kept_products", "mission", "squared_distance")
-    assert [row[:3] for row in rows] == sorted((*key, mix.total()) for key, mix in mixes.items() if mix)
+    kept = [(*key, mix.total()) for key, mix in mixes.items() if mix]
+    assert [row[:3] for row in rows] == sorted(kept)
 
     departments = set(department_of.values())
-    profiles = numpy.array([[mixes[row[:2]][name] / row[2] for name in departments] for row in rows])
+    profiles = numpy.array([[mixes[row[:2]][d] / row[2] for d in departments] for row in rows])
     missions, distances = numpy.array([row[3:] for row in rows]).T
     assert set(missions) == set(range(8))
     for mission in range(8):
@@ -111,7 +127,7 @@ def test_missions_explain_the_department_mix(spark, data_dir, baskets):
 def test_products_bought_together_get_close_vectors(spark, data_dir, baskets):
     supports = Counter(product for products in baskets.values() for product in products)
     rows = rows_of(learning.product_vectors(spark, data_dir))
-    assert [row[:2] for row in rows] == sorted(entry for entry in supports.items() if entry[1] >= 20)
+    assert [row[:2] for row in rows] == sorted((p, n) for p, n in supports.items() if n >= 20)
     vectors = {product: numpy.array(embedding) for product, _, embedding in rows}
     matrix = numpy.array(list(vectors.values()))
     assert matrix.shape[1] == 32 and numpy.linalg.norm(matrix, axis=1) == pytest.approx(1)

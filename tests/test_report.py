@@ -1,6 +1,6 @@
 import pytest
 
-from basketweave import Report
+from basketweave import MalformedInput, Report, read_report
 from basketweave.sources.tables import constant_table
 from tests.helpers import joined_parts, rows_of, subsets
 
@@ -13,6 +13,11 @@ def report_of(spark, candidates, frequent):
     return Report(*tables)
 
 
+def listed(candidates, frequent):
+    sections = {"Candidates:": candidates, "Frequent Itemsets:": frequent}
+    return sorted((name, tuple(sorted(ids))) for name, sets in sections.items() for ids in sets)
+
+
 @pytest.mark.parametrize(
     "candidates, frequent, text",
     [
@@ -31,6 +36,7 @@ def test_layout(spark, tmp_path, candidates, frequent, text):
     report = report_of(spark, candidates, frequent)
     report.write(f"{tmp_path}/report")
     assert joined_parts(tmp_path / "report") == text
+    assert rows_of(read_report(spark, f"{tmp_path}/report")) == listed(candidates, frequent)
     assert rows_of(report.lines()) == list(enumerate(text.split("\n"), start=1))
 
 
@@ -43,3 +49,12 @@ def test_a_long_line_spans_parts_and_quotes_ids_as_python_does(spark, tmp_path):
     line = ",".join(map(repr, pairs))
     assert len(list(tmp_path.glob("report/part-*"))) > 2
     assert joined_parts(tmp_path / "report") == f"Candidates:\n{line}\n\nFrequent Itemsets:\n{line}"
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    assert rows_of(read_report(session, f"{tmp_path}/report")) == listed(pairs, pairs)
+
+
+def test_other_text_is_not_read_as_a_report(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("('a')")
+    with pytest.raises(MalformedInput, match="Frequent Itemsets"):
+        read_report(spark, str(tmp_path))

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketweave import MalformedInput, Report, cli, run_pair_job, run_retail_job, two_pass
-from tests.helpers import FIVE_USERS, brute_supports, joined_parts, make_baskets, rows_of, supports_of
+from tests.helpers import (
+    FIVE_USERS,
+    brute_supports,
+    joined_parts,
+    make_baskets,
+    rows_of,
+    supports_of,
+)
 
 PAIR_LINES = [
     "user_id,business_id",

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 from basketweave import Share
 from basketweave.operators.sequences import frequent_paths, with_sessions
@@ -15,7 +15,7 @@ def test_only_a_gap_longer_than_the_idle_time_starts_a_session(spark):
     # The clocks of the session's zone skip an hour that night; 1969 lies before the epoch.
     events = []
     for actor, start in (("ann", datetime(2024, 3, 10, 0, 30)), ("bo", datetime(1969, 12, 31, 20))):
-        events += [(actor, start + sum(gaps[:count], timedelta())) for count in range(len(gaps) + 1)]
+        events += [(actor, at) for at in accumulate(gaps, initial=start)]
     table = constant_table(spark, [*events, ("ann", None)], "actor STRING, at TIMESTAMP_NTZ")
     sessions = rows_of(with_sessions(table, "actor", "at", idle), "actor", "at", "session")
     assert [session for *_, session in sessions] == [0, 0, 0, 0, 1, 1, 2] * 2
@@ -23,8 +23,9 @@ def test_only_a_gap_longer_than_the_idle_time_starts_a_session(spark):
 
 def test_paths_agree_with_brute_force(spark, either_limits):
     chance = random.Random(20)
+    days = [date(2024, 1, day) for day in range(1, 6)]
     histories = {
-        actor: sorted((date(2024, 1, chance.randint(1, 5)), chance.choice("aabcd")) for _ in range(7))
+        actor: sorted((chance.choice(days), chance.choice("aabcd")) for _ in range(7))
         for actor in range(20)
     }
     supports = Counter()

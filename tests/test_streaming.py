@@ -35,7 +35,7 @@ class Stream:
         table.write.parquet(str(self.landing), mode="append")
 
     def sell(self, arrival, contents):
-        rows = [(DAY, customer, item, arrival) for customer in contents for item in contents[customer]]
+        rows = [(DAY, buyer, item, arrival) for buyer in contents for item in contents[buyer]]
         self.land(rows, PURCHASE_SCHEMA)
 
     def run(self, failing_once_at=None):
@@ -110,7 +110,8 @@ def test_timely_supports_set_late_rows_aside_and_forget_closed_days(spark, tmp_p
     stream.land([("1", "a", at(1, 9), at(1, 9)), future], VISIT_SCHEMA)
     stream.run()
     late = ("3", "a", at(1, 9), at(2, 10))
-    stream.land([("1", "a", at(1, 22), at(2, 8)), late, ("2", "a", at(1, 23), at(2, 23))], VISIT_SCHEMA)
+    repeat, just_in_time = ("1", "a", at(1, 22), at(2, 8)), ("2", "a", at(1, 23), at(2, 23))
+    stream.land([repeat, late, just_in_time], VISIT_SCHEMA)
     stream.run(failing_once_at="/supports/")
     stream.land([("1", "a", at(9), at(9)), (*future[:3], at(9))], VISIT_SCHEMA)
 
