@@ -22,6 +22,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(f"{itemsets.count()} frequent itemsets written to {arguments['output_path']}")
 
 
+def side(text: str) -> Orientation:
+    """The column that makes the baskets, by name or by number."""
+    return {"1": Orientation.BY_USER, "2": Orientation.BY_BUSINESS}.get(text) or Orientation(text)
+
+
 def support(text: str) -> int | Share:
     """A number of baskets such as ``50``, or a share of them such as ``1/500``."""
     return Share(one_in=int(text.removeprefix("1/"))) if text.startswith("1/") else int(text)
@@ -33,8 +38,7 @@ def _parser() -> argparse.ArgumentParser:
 
     pairs = jobs.add_parser("pairs", help="mine user,business files")
     pairs.set_defaults(job=run_pair_job)
-    sides = [side.value for side in Orientation]
-    pairs.add_argument("orientation", choices=sides, help="which column makes the baskets")
+    pairs.add_argument("orientation", type=side, help="baskets by 'user' (1) or by 'business' (2)")
 
     retail = jobs.add_parser("retail", help="mine raw retail transaction files")
     retail.set_defaults(job=run_retail_job)

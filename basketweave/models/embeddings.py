@@ -1,18 +1,19 @@
 """Item vectors in which items that are bought together lie close."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.affinity import both_directions
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered
-from basketweave.operators.pairs import frequent_pairs
-from basketweave.operators.supports import frequent_items
-from basketweave.staging import lookup, stage
+from basketweave.operators.pairs import count_pairs, in_item_order
+from basketweave.operators.supports import Tally, frequent_items
+from basketweave.staging import Staged, lookup, stage
 
-# Pairs seen less often than this say too little about their items to learn from.
+# A pair is learned from if it was seen this often, and this many standard deviations above chance.
 _MIN_PAIR_SUPPORT = 3
+_MIN_DEVIATIONS = 2
 
 # The number of matrix entries that one block of the factorisation should hold.
 _ENTRIES_PER_BLOCK = 200_000
@@ -24,25 +25,38 @@ def item_vectors(baskets: Baskets, min_support: int, dimensions: int, seed: int
     The vectors factorise, by alternating least squares, a matrix of how much more often two items
     meet than chance predicts. The cost of training follows the number of pairs, not of baskets.
     """
-    frequent = frequent_items(baskets, min_support).df.select("item", "support")
-    items = stage(numbered(frequent, ["item"]).selectExpr("item", "support", "int(place) AS id"))
-    if not items.rows:
-        return frequent.withColumn("embedding", F.array().cast("array<double>"))
-
-    chance = "double(item_support) * other_support"
-    threshold = F.expr(f"if(support >= {min_support}, {_MIN_PAIR_SUPPORT}, {min_support})")
-    pairs = both_directions(frequent_pairs(baskets, threshold)).selectExpr(
-        "item", "other", f"(support - {chance} / {baskets.count}) / sqrt({chance}) AS strength"
+    pair_support = min(_MIN_PAIR_SUPPORT, min_support)
+    threshold = F.expr(f"if(support >= {min_support}, {pair_support}, {min_support})")
+    frequent = frequent_items(baskets, threshold)
+    if not frequent.rows:
+        return frequent.df.selectExpr("item", "support", "array(0D) AS embedding")
+
+    in_order = numbered(frequent.df.select("item", "support"), ["item"])
+    items = frequent.view(in_order.selectExpr("item", "support", "int(place) AS id"))
+    pairs = both_directions(in_item_order(count_pairs(baskets, frequent, Tally())))
+    factors = _factorised(_affinities(pairs, items, baskets.count), dimensions, seed)
+    vectors = lookup(_centred(factors, dimensions), items, ["id"])
+    return vectors.select("item", "support", "embedding")
+
+
+def _affinities(pairs: DataFrame, items: Staged, basket_count: int) -> Staged:
+    """The matrix as rows of ``id``, ``other_id`` and ``strength``."""
+    product = "double(item_support) * other_support"
+    expected = f"({product} / {basket_count})"
+    excess = f"(support - {expected})"
+    notable = pairs.where(f"{excess} > {_MIN_DEVIATIONS} * sqrt({expected})").selectExpr(
+        "item", "other", f"{excess} / sqrt({product}) AS strength"
     )
     others = items.select(F.expr("item AS other"), F.expr("id AS other_id"))
-    pairs = lookup(lookup(pairs.where("strength > 0"), items, ["item"]), others, ["other"])
+    entries = lookup(lookup(notable, items, ["item"]), others, ["other"])
     # Every item is its own closest companion, which also gives a vector to one that has no other.
-    matrix = stage(
-        pairs.select("id", "other_id", "strength").union(items.df.selectExpr("id", "id", "1D"))
-    )
+    diagonal = items.df.selectExpr("id", "id AS other_id", "1D AS strength")
+    return stage(diagonal.union(entries.select(*diagonal.columns)))
+
 
+def _factorised(matrix: Staged, dimensions: int, seed: int) -> DataFrame:
     blocks = -(-matrix.rows // _ENTRIES_PER_BLOCK)
-    factors = ALS(
+    model = ALS(
         rank=dimensions,
         maxIter=4,
         regParam=0.01,
@@ -55,9 +69,23 @@ def item_vectors(baskets: Baskets, min_support: int, dimensions: int, seed: int
         numItemBlocks=blocks,
         seed=seed,
     ).fit(matrix.df)
-    length = "sqrt(aggregate(features, 0D, (total, x) -> total + double(x) * x))"
+    return model.userFactors.selectExpr("id", "cast(features AS ARRAY<DOUBLE>) AS embedding")
+
+
+def _centred(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Unit vectors without the direction that all share, which would make any two look alike.
+
+    Slightly less than the mean is taken away, so that not even a lone vector becomes zero.
+    """
+    sums = ", ".join(f"sum(embedding[{axis}]) / (count(*) + 1)" for axis in range(dimensions))
+    units = stage(_normalised(vectors, F.col("embedding")), shared=f"array({sums})")
+    offset = F.zip_with("embedding", F.lit(units.metrics["shared"]), lambda x, shared: x - shared)
+    return _normalised(units.df, offset)
+
+
+def _normalised(vectors: DataFrame, vector: Column) -> DataFrame:
     return (
-        lookup(factors.userFactors, items, ["id"])
-        .withColumn("length", F.expr(length))
-        .selectExpr("item", "support", "transform(features, x -> x / length) AS embedding")
+        vectors.select("id", vector.alias("vector"))
+        .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
+        .selectExpr("id", "transform(vector, x -> x / length) AS embedding")
     )

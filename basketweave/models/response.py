@@ -1,5 +1,7 @@
 """Predicting a customer's response to an offer from the itemsets in their baskets."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
@@ -14,14 +16,12 @@ from basketweave.sources.tables import constant_table
 from basketweave.staging import lookup, shuffle_join, stage
 
 
-def itemset_features(
-    baskets: Baskets, customer: str, min_support: Share, max_size: int
-) -> DataFrame:
+def itemset_features(baskets: Baskets, customer: str, min_support: Share) -> DataFrame:
     """Per customer, the names of the frequent sets in any of their baskets, as ``itemsets``.
 
     A threshold that is a share limits the number of frequent sets, and so the length of this list.
     """
-    frequent = mine(baskets, min_support, max_size=max_size)
+    frequent = mine(baskets, min_support)
     held = containing(baskets, frequent.select("items", as_text("items").alias("name")))
     return held.groupBy(customer).agg(F.expr("collect_set(name) AS itemsets"))
 
@@ -57,7 +57,8 @@ def _fit(training: DataFrame, labelled: int) -> tuple[DataFrame, float]:
     """The ``weight`` of each itemset ``name``, and the intercept."""
     encoder = CountVectorizer(inputCol="itemsets", outputCol="features", binary=True).fit(training)
     # The penalty follows the noise in a feature's correlation with the label.
-    lasso = LogisticRegression(regParam=labelled**-0.5, elasticNetParam=1.0, maxIter=25, tol=1e-4)
+    penalty = 0.6 / math.sqrt(labelled)
+    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4)
     model = lasso.fit(encoder.transform(training))
     weights = list(zip(encoder.vocabulary, model.coefficients.toArray(), strict=True))
     table = constant_table(training.sparkSession, weights, "name STRING, weight DOUBLE")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -12,6 +13,8 @@ from basketweave import limits
 from basketweave.functions.itemsets import canonical
 from basketweave.staging import Staged, lookup, stage
 
+logger = logging.getLogger(__name__)
+
 # Names that operators give their own columns, and that a key column therefore cannot have.
 _RESERVED_NAMES = frozenset(
     """
@@ -67,6 +70,7 @@ class Baskets:
         if materialise:
             narrow = stage(baskets.narrow)
             baskets.narrow, baskets.count = narrow.df, narrow.rows + wide_count
+            logger.info("built %d baskets by %s, %d of them wide", baskets.count, key, wide_count)
         return baskets
 
     @classmethod
@@ -132,6 +136,7 @@ class Baskets:
         A generator such as ``explode`` puts a copy of the basket under each of several labels.
         """
         key = [*self.key, name]
+        _check_key(key)
 
         def add_label(form: DataFrame) -> DataFrame:
             content = [column for column in form.columns if column not in key]

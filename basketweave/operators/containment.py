@@ -41,10 +41,11 @@ def containing(baskets: Baskets, itemsets: DataFrame, by: Sequence[str] = ()) ->
 def count_supports(
     baskets: Baskets, itemsets: DataFrame, by: Sequence[str] = (), keep_absent: bool = False
 ) -> DataFrame:
-    """The distinct rows of ``itemsets`` with their ``support``.
+    """The distinct rows of ``itemsets`` with their ``support``, in place of any they had.
 
     A set that no basket contains gives no row, unless ``keep_absent`` asks for a support of 0.
     """
+    itemsets = itemsets.drop("support")
     if not keep_absent:
         return ItemsetIndex(itemsets, baskets, by).supports(baskets)
     counted = count_supports(baskets, itemsets, by)

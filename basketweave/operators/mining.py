@@ -13,6 +13,7 @@ short enough, one aggregation over their subsets counts all remaining levels at
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +27,8 @@ from basketweave.operators.pairs import count_pairs, wide_baskets_holding
 from basketweave.operators.supports import Measure, Tally, Threshold, frequent_items
 from basketweave.staging import Staged, lookup, spread, stage, stage_table
 
+logger = logging.getLogger(__name__)
+
 
 def mine(
     baskets: Baskets,
@@ -117,6 +120,7 @@ class Miner:
     def next_step(self, frontier: Staged, level: int) -> Step:
         """Count the level after ``level``, or all that remain if that costs about the same."""
         cost = frontier.metrics
+        logger.info("level %d left a frontier of %d rows: %s", level, frontier.rows, cost)
         budget = max(limits.FINISH_ROWS, limits.FINISH_LEVEL_MULTIPLE * cost["level_rows"])
         if cost["longest_tail"] <= limits.FINISH_TAIL_ITEMS and cost["subsets"] <= budget:
             return Step(self._finish(spread(frontier.df, cost["subsets"])), None, level + 1)

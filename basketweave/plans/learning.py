@@ -11,7 +11,6 @@ from basketweave.models.response import itemset_features, predict_response
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.compression import greedy_cover
 from basketweave.operators.mining import mine
-from basketweave.operators.supports import Share
 from basketweave.plans.inputs import CUSTOMER_DAY, CUTOFF_DAY, USUAL_SUPPORT, customer_days
 from basketweave.sources.tables import read_table
 from basketweave.staging import lookup, stage
@@ -57,8 +56,7 @@ def offer_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("subset", F.expr(subset))
         .selectExpr("customer_id", "subset", "if(subset = 'train', took_offer, NULL) AS label")
     )
-    support = Share(one_in=200, at_least=5)
-    features = itemset_features(customer_days(spark, data_dir), "customer_id", support, max_size=3)
+    features = itemset_features(customer_days(spark, data_dir), "customer_id", USUAL_SUPPORT)
     return predict_response(households, features, "customer_id").drop("label")
 
 

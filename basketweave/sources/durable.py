@@ -6,6 +6,7 @@ at a time may write to a table.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from basketweave.sources.filesystem import FileSystem
 from basketweave.sources.tables import constant_table
 
+logger = logging.getLogger(__name__)
+
 
 class SavedTables:
     """Named tables in one folder, each written once and seen whole or not at all."""
@@ -44,6 +47,7 @@ class SavedTables:
         manifest = {"data": data, "schema": rows.schema.jsonValue(), "notes": notes}
         self._files.publish_text(self._manifest_path(name), json.dumps(manifest))
         self._manifests[name] = manifest
+        logger.info("saved %s in %s", name, self._folder)
 
     def load(self, *names: str) -> DataFrame:
         """The rows of one table, or of several with the same columns."""

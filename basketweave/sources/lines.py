@@ -4,6 +4,8 @@ Input is read as text, not CSV: Spark's CSV reader drops blank lines, turns empt
 and knows no line numbers, while a job here has to account for every line.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -11,6 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 from basketweave.operators.ordering import number_slices
 from basketweave.sources.tables import replace_table
 
+logger = logging.getLogger(__name__)
+
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "raw_line")
 
 
@@ -85,4 +89,7 @@ def quarantine(checked: DataFrame, path: str, strict: bool = False) -> DataFrame
         raise MalformedInput(
             f"{first.file_name}, line {first.line_no}: {first.reason} in {first.raw_line!r}"
         )
-    return replace_table(rejects, path)
+    written = replace_table(rejects, path)
+    if count := written.count():
+        logger.warning("%d unusable lines were set aside in %s", count, path)
+    return written

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from basketweave import as_itemsets, containing, count_supports
+from basketweave import as_itemsets, containing, count_supports, mine
 from basketweave.sources.tables import constant_table
 from tests.helpers import ODD_IDS, make_baskets, random_contents, rows_of, supports_of
 
@@ -37,6 +37,12 @@ def test_absent_sets_give_a_row_only_on_request(spark):
     assert supports_of(counted) == {("a", "b"): 2, ("a", "d"): 0, ("z",): 0}
 
 
+def test_mined_sets_can_be_recounted_in_other_baskets(spark):
+    mined = mine(make_baskets(spark, {"1": "ab", "2": "ab"}), 2)
+    recounted = count_supports(make_baskets(spark, {"3": "abc", "4": "b"}), mined)
+    assert rows_of(recounted) == [(("a",), 1), (("a", "b"), 1), (("b",), 2)]
+
+
 def test_sets_are_counted_within_their_group(spark, either_limits):
     baskets = make_baskets(spark, {"1": "abcde", "2": "ab", "10": "abcde"})
     baskets = baskets.labelled("digits", F.length("basket"))

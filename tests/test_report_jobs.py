@@ -110,6 +110,6 @@ def test_command_line(spark, paths, capsys):
     source, output = paths([*PAIR_LINES, ""])
     with pytest.raises(SystemExit, match="no_comma"):
         cli.main(["pairs", "user", "3", source, output, "--strict"])
-    cli.main(["pairs", "user", "1/2", source, output])
+    cli.main(["pairs", "1", "1/2", source, output])
     assert capsys.readouterr().out == f"5 frequent itemsets written to {output}\n"
     assert joined_parts(f"{output}/report").endswith(FREQUENT_AT_THREE)
