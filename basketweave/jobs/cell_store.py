@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.sources.durable import KeyedTable
-from basketweave.staging import Staged, lookup, stage
+from basketweave.staging import Staged, stage
 
 
 class CellStore:
@@ -24,8 +24,9 @@ class CellStore:
         schema = ", ".join([*key_schema, "item STRING", "arrived_at TIMESTAMP_NTZ"])
         self._table = KeyedTable(spark, folder, schema, [*self.key, "item"])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return self._table.read(version)
+    def read(self, version: int | None = None, among: Staged | None = None) -> DataFrame:
+        """The stored cells; see :meth:`KeyedTable.read`."""
+        return self._table.read(version, among)
 
     def absorb(self, rows: DataFrame, version: int) -> Staged:
         """Merge rows that have a ``received_at``, and return all cells of the baskets they touch.
@@ -60,7 +61,7 @@ class CellStore:
             incoming.select(*self.key).distinct(), low=f"min({column})", high=f"max({column})"
         )
         in_range = F.col(column).between(touched.metrics["low"], touched.metrics["high"])
-        return lookup(self.read(version).where(in_range), touched, self.key, "left_semi")
+        return self.read(version, among=touched).where(in_range)
 
 
 def purchase_store(spark: SparkSession, folder: str) -> CellStore:

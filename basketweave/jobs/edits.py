@@ -45,7 +45,7 @@ class PairLedger:
         users = edits.view(edits.df.select("user_id").distinct())
         erasures = self._latest_erasures(edits, users, version)
 
-        stored = lookup(self._pairs.read(version - 1), users, ["user_id"], "left_semi")
+        stored = self._pairs.read(version - 1, among=users)
         claims = stored.selectExpr(*_PAIR, "stamp", "present", "false AS edited").union(
             edits.df.where("edit_kind != 'erase'").selectExpr(
                 *_PAIR, "stamp", "edit_kind = 'add'", "true"
@@ -72,7 +72,7 @@ class PairLedger:
         return state.select(*_PAIR, "was_present", "present")
 
     def _latest_erasures(self, edits: Staged, users: Staged, version: int) -> Staged:
-        stored = lookup(self._erasures.read(version - 1), users, ["user_id"], "left_semi")
+        stored = self._erasures.read(version - 1, among=users)
         erasures = stored.union(edits.df.where("edit_kind = 'erase'").select("user_id", "stamp"))
         return stage(erasures.groupBy("user_id").agg(F.expr("max(erased) AS erased")))
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketweave import limits
 from basketweave.jobs.edits import PairLedger
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.pairs import pair_supports, settle_pairs, wide_baskets_holding
-from basketweave.operators.supports import Measure, Tally, frequent_items
+from basketweave.operators.supports import Tally, frequent_items
 from basketweave.sources.durable import KeyedTable
 from basketweave.staging import Staged, lookup, stage
 
@@ -22,8 +23,12 @@ class PairSupportTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._ledger = PairLedger(spark, f"{folder}/ledger")
+        # Counts stored under one width limit would be wrong under another, so it names the folder.
         self.stored = KeyedTable(
-            spark, f"{folder}/supports", "first STRING, second STRING, support BIGINT", _PAIR
+            spark,
+            f"{folder}/supports-up-to-{limits.WIDE_BASKET_ITEMS}-items",
+            "first STRING, second STRING, support BIGINT",
+            _PAIR,
         )
 
     def load(self, visits: DataFrame) -> None:
@@ -32,27 +37,16 @@ class PairSupportTable:
         self.stored.merge(0, pair_supports(self._baskets(0).narrow, Tally()))
 
     def merge(self, edits: DataFrame, version: int) -> None:
-        """Apply edits as ``version``, from 1. Edits that were applied before change nothing.
+        """Apply edits as ``version``, from 1, and delete the pairs that fall to zero.
 
-        Each edited user's old basket is subtracted and the new one added; pairs at zero are
-        deleted.
+        Edits that were applied before change nothing.
         """
         if version in self.stored:
             return
-        pairs = self._ledger.merge(edits, version)
-        signed = pairs.selectExpr(
-            "user_id",
-            "business_id",
-            "explode(array(if(was_present, -1, NULL), if(present, 1, NULL))) AS sign",
-        )
-        baskets = Baskets.from_rows(signed, ["user_id", "sign"], "business_id", materialise=False)
-        tally = Tally(measures=[Measure("change", F.col("sign"), F.sum)])
-        changes = pair_supports(baskets.narrow, tally).where("change != 0")
-        changes = stage(changes.selectExpr(*_PAIR, "change AS support"))
-
-        affected = lookup(self.stored.read(version - 1), changes.select(*_PAIR), _PAIR, "left_semi")
-        totals = stage(Tally().total(affected.union(changes.df), *_PAIR)).df
-        self.stored.merge(version, totals.where("support > 0"), totals.where("support = 0"))
+        if version - 1 not in self.stored:
+            raise ValueError(f"version {version - 1} has to be stored before version {version}")
+        changes = _support_changes(self._ledger.merge(edits, version))
+        self.stored.add_counts(version, stage(changes))
 
     def compare(self, before: int, after: int, min_support: int) -> DataFrame:
         """The pairs ``first < second`` that are frequent in one of two versions and differ in them.
@@ -60,7 +54,7 @@ class PairSupportTable:
         Gives ``support_before``, ``support_after`` and a ``status``: 'entered', 'left' or
         'changed'.
         """
-        old, new = (_State(self.stored.read(v), self._baskets(v)) for v in (before, after))
+        old, new = (_Version(self.stored, v, self._baskets(v)) for v in (before, after))
         frequent = stage(old.frequent(min_support).union(new.frequent(min_support)).distinct())
         supports = (
             old.partial_supports(frequent)
@@ -82,25 +76,56 @@ class PairSupportTable:
         return Baskets.from_rows(pairs, ["user_id"], "business_id", materialise=False)
 
 
-class _State:
+def _support_changes(edited: DataFrame) -> DataFrame:
+    """By how much each stored pair changes. Only businesses that came or went are paired up."""
+    widths = edited.groupBy("user_id").agg(
+        F.expr(f"count_if(was_present) > {limits.WIDE_BASKET_ITEMS} AS was_wide"),
+        F.expr(f"count_if(present) > {limits.WIDE_BASKET_ITEMS} AS is_wide"),
+    )
+    wide = stage(widths.where("was_wide OR is_wide"))
+    # For the stored counts, a basket is empty while it is wide.
+    cells = lookup(edited, wide, ["user_id"], "left").selectExpr(
+        "user_id",
+        "business_id AS id",
+        "was_present AND was_wide IS NOT TRUE AS before",
+        "present AND is_wide IS NOT TRUE AS after",
+    )
+    return (
+        cells.where("before OR after")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(id, before, after)) AS basket"))
+        .selectExpr("basket", "explode(basket) AS moved")
+        .where("moved.before != moved.after")
+        .selectExpr("moved", "inline(basket)")
+        .where("before = after OR moved.id < id")
+        .groupBy(F.expr("least(moved.id, id) AS first"), F.expr("greatest(moved.id, id) AS second"))
+        .agg(F.expr("sum(int(moved.after AND after) - int(moved.before AND before)) AS support"))
+        .where("support != 0")
+    )
+
+
+class _Version:
     """One version of the stored counts, together with its wide baskets."""
 
-    def __init__(self, stored: DataFrame, baskets: Baskets):
+    def __init__(self, stored: KeyedTable, version: int, baskets: Baskets):
         self._stored = stored
+        self._version = version
         self._baskets = baskets
 
     def frequent(self, min_support: int) -> DataFrame:
+        stored = self._stored.read(self._version)
         if self._baskets.wide is None:
-            return self._stored.where(f"support >= {min_support}").select(*_PAIR)
+            return stored.where(f"support >= {min_support}").select(*_PAIR)
+        # The stored pairs name their businesses directly, so each business is its own id.
         items = frequent_items(self._baskets, min_support)
         items = items.view(items.df.withColumn("item_id", F.col("item")))
-        return settle_pairs(self._stored, self._baskets, items, Tally()).selectExpr(
+        return settle_pairs(stored, self._baskets, items, Tally()).selectExpr(
             "least(item, partner) AS first", "greatest(item, partner) AS second"
         )
 
     def partial_supports(self, pairs: Staged) -> DataFrame:
         """Rows whose ``support`` adds up to that of each pair."""
-        stored = lookup(self._stored, pairs, _PAIR, "left_semi")
+        stored = self._stored.read(self._version, among=pairs)
         if self._baskets.wide is None:
             return stored
         shared = wide_baskets_holding(pairs.df.toDF("item", "partner"), self._baskets)

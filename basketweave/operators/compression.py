@@ -1,8 +1,9 @@
 """Smaller descriptions of a basket collection: merged baskets, and a few sets that cover them."""
 
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
@@ -60,8 +61,8 @@ def _with_best(gains: DataFrame) -> Staged:
 def _lost_cells(merged: DataFrame, index: ItemsetIndex, picked: list[list[str]]) -> DataFrame:
     """Negative gains: for each candidate, its cells that the latest pick was the first to cover."""
 
-    def holds(itemset: list[str]):
-        return reduce(lambda a, b: a & b, (F.array_contains("items", item) for item in itemset))
+    def holds(itemset: list[str]) -> Column:
+        return reduce(and_, (F.array_contains("items", item) for item in itemset))
 
     *earlier, latest = picked
     fresh = F.lit(latest)

@@ -10,8 +10,8 @@ from basketweave.functions.arithmetic import ceil_div
 from basketweave.functions.itemsets import report_order
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex, count_supports
-from basketweave.operators.mining import mine
-from basketweave.operators.supports import Measure, Share, item_supports
+from basketweave.operators.mining import Miner, mine
+from basketweave.operators.supports import Measure, Share, Tally, item_supports
 from basketweave.sources.tables import constant_table
 from basketweave.staging import lookup, shuffle_join, stage
 
@@ -68,7 +68,7 @@ def mine_cohesive(baskets: Baskets, min_support: int, min_cohesion: Fraction) ->
     """
     above, below = min_cohesion.as_integer_ratio()
     threshold = F.greatest(F.lit(min_support), ceil_div(F.col("support") * above, below))
-    members = mine(baskets, threshold).where("size(items) >= 2")
+    members = Miner(Tally()).run(baskets, threshold).where("size(items) >= 2")
     members = members.withColumn("item", F.explode("items"))
     singles = item_supports(baskets).selectExpr("item", "support AS item_support")
     return (

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketweave import limits
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.pairs import count_pairs, wide_baskets_holding
-from basketweave.operators.supports import Measure, Tally, Threshold, frequent_items
+from basketweave.operators.supports import ItemThreshold, Measure, Tally, Threshold, frequent_items
 from basketweave.staging import Staged, lookup, spread, stage, stage_table
 
 logger = logging.getLogger(__name__)
@@ -43,8 +43,7 @@ def mine(
 
     Args:
         baskets: The baskets to mine.
-        min_support: An inclusive threshold. One that differs from item to item is enforced exactly
-            on pairs; larger sets are only known to reach the lowest threshold of their pairs.
+        min_support: The inclusive threshold: a count, a share, or a table with one per group.
         by: Key columns. Each of their values is mined on its own, all in the same pass.
         measures: Further figures to compute for each itemset.
         keep: A condition over ``items``, ``support`` and the measures. It prunes the search, so it
@@ -59,7 +58,12 @@ def mine(
 
 @dataclass(frozen=True)
 class Step:
-    """What one step found, and the frontier beyond its ``level``; None when the search is over."""
+    """What one step found, and the frontier beyond its ``level``; None when the search is over.
+
+    A frontier row stands for the baskets, ``support`` in number, that hold ``prefix`` and, of the
+    ``choices`` items that extend it, exactly ``tail``. The prefix with any one tail item has been
+    reported already, so only tails of two or more items are kept.
+    """
 
     found: DataFrame
     frontier: Staged | None
@@ -88,13 +92,18 @@ class Miner:
         self.keep = keep
         self.max_size = max_size
 
-    def run(self, baskets: Baskets, min_support: Threshold) -> DataFrame:
+    def run(self, baskets: Baskets, min_support: ItemThreshold) -> DataFrame:
+        """Everything that the steps find.
+
+        Thresholds that differ from item to item are enforced in full on pairs. Larger sets are only
+        known to reach the lowest threshold of their pairs, so the caller has to filter them.
+        """
         steps = [self.first_step(baskets, min_support)]
         while steps[-1].frontier is not None:
             steps.append(self.next_step(steps[-1].frontier, steps[-1].level))
         return reduce(DataFrame.union, (step.found for step in steps))
 
-    def first_step(self, baskets: Baskets, min_support: Threshold) -> Step:
+    def first_step(self, baskets: Baskets, min_support: ItemThreshold) -> Step:
         """Count items and pairs, and turn the baskets into the first frontier."""
         items = frequent_items(baskets, min_support, self.tally)
         items = items.view(self._kept(items.df, "array(item)"))
@@ -123,8 +132,8 @@ class Miner:
         logger.info("level %d left a frontier of %d rows: %s", level, frontier.rows, cost)
         budget = max(limits.FINISH_ROWS, limits.FINISH_LEVEL_MULTIPLE * cost["level_rows"])
         if cost["longest_tail"] <= limits.FINISH_TAIL_ITEMS and cost["subsets"] <= budget:
-            return Step(self._finish(spread(frontier.df, cost["subsets"])), None, level + 1)
-        return self._split(frontier.df, level + 1)
+            return Step(self._finish(spread(frontier, cost["subsets"])), None, level + 1)
+        return self._split(spread(frontier, cost["level_rows"]), level + 1)
 
     def _implied_items(self) -> str:
         """SQL for the ``members`` of a branch that join its prefix without being searched."""

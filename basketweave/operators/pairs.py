@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered
-from basketweave.operators.supports import Tally, Threshold, frequent_items
+from basketweave.operators.supports import ItemThreshold, Tally, frequent_items
 from basketweave.operators.tiling import member_pairs
 from basketweave.staging import Staged, lookup, stage
 
 _PAIR_COLUMNS = ("item", "partner", "item_support", "partner_support", "min_support")
 
 
-def frequent_pairs(baskets: Baskets, min_support: Threshold, by: Sequence[str] = ()) -> DataFrame:
+def frequent_pairs(
+    baskets: Baskets, min_support: ItemThreshold, by: Sequence[str] = ()
+) -> DataFrame:
     """The pairs that reach the threshold, per value of ``by``.
 
     Returns ``item_a < item_b``, the pair's ``support``, and the items' ``support_a`` and

@@ -52,8 +52,10 @@ def frequent_paths(
         counted = occurrences.groupBy(*occurrences.columns).agg(F.expr("count(*) AS support"))
         return counted.where(f"support >= {threshold}")
 
-    items = stage(frequent(spans.df.select("item")))
-    histories = _histories(lookup(spans.df, items, ["item"], "left_semi"))
+    # Items are searched for in histories over and over, which is much faster with numbers.
+    item_id = F.expr("monotonically_increasing_id() AS id")
+    items = stage(frequent(spans.df.select("item")).select("item", item_id))
+    histories = _histories(lookup(spans.df, items, ["item"]))
     starts = histories.selectExpr("*", "inline(arrays_zip(items, firsts)) AS (start, started)")
     steps = starts.selectExpr(
         "start", "started", "inline(arrays_zip(items, lasts)) AS (middle, last_day)"
@@ -72,26 +74,31 @@ def frequent_paths(
     triples = frequent(
         ends.where(f"reached < {_entry('lasts', 'finish')}").select("start", "middle", "finish")
     )
-    return pairs.df.selectExpr("array(start, middle) AS path", "support").union(
-        triples.selectExpr("array(start, middle, finish)", "support")
-    )
+    return _named_paths(pairs.df.unionByName(triples, allowMissingColumns=True), items)
+
+
+def _named_paths(paths: DataFrame, items: Staged) -> DataFrame:
+    for step in ("start", "middle", "finish"):
+        paths = lookup(paths, items.view(items.df.toDF(f"{step}_item", step)), [step], "left")
+    path = "array_compact(array(start_item, middle_item, finish_item)) AS path"
+    return paths.selectExpr(path, "support")
 
 
 def _histories(spans: DataFrame) -> DataFrame:
     """One row per actor with the aligned arrays ``items``, ``days``, ``firsts`` and ``lasts``."""
-    entry = "struct(item, days, days[0] AS first_day, element_at(days, -1) AS last_day)"
+    entry = "struct(id, days, days[0] AS first_day, element_at(days, -1) AS last_day)"
     histories = stage(
         spans.groupBy("actor")
         .agg(F.expr(f"collect_list({entry}) AS entries"))
         .selectExpr(
-            "entries.item AS items",
+            "entries.id AS items",
             "entries.days AS days",
             "entries.first_day AS firsts",
             "entries.last_day AS lasts",
         ),
         steps="coalesce(sum(pow(size(items), 2)), 0)",
     )
-    return spread(histories.df, histories.metrics["steps"])
+    return spread(histories, histories.metrics["steps"])
 
 
 def _entry(array: str, item: str) -> str:

@@ -33,12 +33,12 @@ class Share:
         return F.greatest(F.lit(self.at_least), ceil_div(F.col(baskets), self.one_in))
 
 
-# The ways to state a minimum support:
-#   int        a number of baskets;
-#   Share      a share of the baskets, taken per group when counting by groups;
-#   a table    ``min_support`` for each group;
-#   Column     an expression over an item's ``support``, which every set holding it must reach.
-Threshold = int | Share | DataFrame | Staged | Column
+# A minimum support: a number of baskets, a share of them (per group, when counting by groups), or
+# a table that gives each group its ``min_support``.
+Threshold = int | Share | DataFrame | Staged
+
+# Or an expression over an item's ``support``, which every set that holds the item has to reach.
+ItemThreshold = Threshold | Column
 
 
 def basket_threshold(min_support: int | Share, baskets: Baskets) -> int:
@@ -101,7 +101,9 @@ def item_supports(baskets: Baskets, tally: Tally | None = None) -> DataFrame:
     )
 
 
-def frequent_items(baskets: Baskets, min_support: Threshold, tally: Tally | None = None) -> Staged:
+def frequent_items(
+    baskets: Baskets, min_support: ItemThreshold, tally: Tally | None = None
+) -> Staged:
     """The rows of :func:`item_supports` that reach their ``min_support``, with an ``item_id``.
 
     The ids are numbers, which are much cheaper to pair up and count than text.

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from basketweave.sources.filesystem import FileSystem
 from basketweave.sources.tables import constant_table
+from basketweave.staging import Staged, lookup
 
 logger = logging.getLogger(__name__)
 
@@ -124,15 +125,24 @@ class KeyedTable(_VersionedTable):
         self.key = list(key)
         self._snapshot_every = snapshot_every
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``; by default the latest."""
+    def read(self, version: int | None = None, among: Staged | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest.
+
+        ``among`` lists the wanted values of some key columns; other rows are dropped at the scan.
+        """
+
+        def load(*names: str) -> DataFrame:
+            rows = self._saved.load(*names)
+            if among is None:
+                return rows
+            return lookup(rows, among, among.df.columns, "left_semi").select(*rows.columns)
+
         chain = self._since_snapshot(version)
         if not chain:
             return self._empty()
         # Insertions that directly follow the snapshot replace nothing, so they need no merging.
         base = list(takewhile(lambda name: self._saved.notes(name)["kind"] != "changes", chain))
-        changes = [self._saved.load(name) for name in chain[len(base) :]]
-        return self._merged(self._saved.load(*base), changes)
+        return self._merged(load(*base), [load(name) for name in chain[len(base) :]])
 
     def insert(self, version: int, rows: DataFrame) -> None:
         """Like :meth:`merge`, for keys that are known to be new. Such a version reads faster."""
@@ -146,6 +156,13 @@ class KeyedTable(_VersionedTable):
             changes = changes.unionByName(deleted, allowMissingColumns=True)
         self._commit(version, changes)
 
+    def add_counts(self, version: int, counts: Staged) -> None:
+        """Add to the table's one other column, which is a count. Rows that reach 0 are deleted."""
+        (count,) = (column for column in self.columns if column not in self.key)
+        stored = self.read(version - 1, among=counts.select(*self.key))
+        totals = stored.unionByName(counts.df).groupBy(*self.key).agg(F.sum(count).alias(count))
+        self._commit(version, totals.select(*self.columns, F.expr(f"`{count}` = 0 AS _deleted")))
+
     def restate(self, version: int, fresh: DataFrame, stale: DataFrame) -> None:
         """Write the differences by which ``fresh`` replaces the stored rows ``stale``."""
         both = fresh.select(*self.columns, F.expr("false AS _deleted")).union(

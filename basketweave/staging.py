@@ -28,10 +28,11 @@ _MOST_ROWS_PER_TASK = 20_000_000
 
 @dataclass(frozen=True)
 class Staged:
-    """A materialised table with its row count, in-memory size and any requested aggregates."""
+    """A materialised table with its counts, its bytes in memory and any requested aggregates."""
 
     df: DataFrame
     rows: int
+    partitions: int
     size: int
     metrics: Mapping[str, Any]
 
@@ -90,17 +91,17 @@ def shuffle_join(
     return left.join(right.hint("merge"), [*on, "_route"], how).drop("_route")
 
 
-def spread(df: DataFrame, output_rows: float) -> DataFrame:
-    """Repartition rows that are about to expand into roughly ``output_rows`` rows.
+def spread(table: Staged, output_rows: float) -> DataFrame:
+    """The table in enough partitions for its rows to expand into roughly ``output_rows`` rows.
 
     Spark sizes tasks by their input, which says nothing about work of this kind.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = table.df.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(cores, math.ceil(output_rows / _FEWEST_ROWS_PER_TASK)),
         math.ceil(output_rows / _MOST_ROWS_PER_TASK),
     )
-    return df.repartition(tasks) if tasks > 1 else df
+    return table.df.repartition(tasks) if tasks > table.partitions else table.df
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -127,7 +128,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _observed(df: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
-    aggregates = {"_rows": "count(*)", "_size": f"coalesce(sum({row_size}), 0)", **metrics}
+    aggregates = {
+        "_rows": "count(*)",
+        "_last_partition": "max(spark_partition_id())",
+        "_size": f"coalesce(sum({row_size}), 0)",
+        **metrics,
+    }
     observation = Observation()
     columns = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     return df.observe(observation, *columns), observation
@@ -135,7 +141,8 @@ def _observed(df: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Obs
 
 def _measured(df: DataFrame, observation: Observation) -> Staged:
     metrics = observation.get
-    return Staged(df, metrics.pop("_rows"), metrics.pop("_size"), metrics)
+    partitions = (metrics.pop("_last_partition") or 0) + 1
+    return Staged(df, metrics.pop("_rows"), partitions, metrics.pop("_size"), metrics)
 
 
 def _size_sql(value: str, kind: T.DataType) -> str:
@@ -149,6 +156,9 @@ def _size_sql(value: str, kind: T.DataType) -> str:
             size = f"16L * size({value})"
         case T.ArrayType(elementType=element):
             size = f"aggregate({value}, 0L, (total, part) -> total + {_size_sql('part', element)})"
+        case T.MapType(keyType=key, valueType=mapped):
+            keys = _size_sql(f"map_keys({value})", T.ArrayType(key))
+            size = f"{keys} + {_size_sql(f'map_values({value})', T.ArrayType(mapped))}"
         case T.StructType(fields=fields):
             size = " + ".join(_size_sql(f"{value}.`{f.name}`", f.dataType) for f in fields)
         case _:

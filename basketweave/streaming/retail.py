@@ -47,12 +47,8 @@ class RetailIngest(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         checked = check_scanned_retail_lines(batch)
         self.rejects.append(version, rejected_lines(checked))
-
-        key = self._pairs.key
-        added = stage(valid_sales(checked).groupBy(*key).agg(F.expr("count(*) AS line_count")))
-        stored = lookup(self._pairs.read(version - 1), added.select(*key), key, "left_semi")
-        totals = stored.union(added.df).groupBy(*key).agg(F.expr("sum(line_count) AS line_count"))
-        self._pairs.merge(version, totals)
+        pairs = valid_sales(checked).groupBy(*self._pairs.key)
+        self._pairs.add_counts(version, stage(pairs.agg(F.expr("count(*) AS line_count"))))
 
     def result(self) -> DataFrame:
         return self._pairs.read()
@@ -151,16 +147,18 @@ class WindowPairs(_PurchaseJob):
         gained = self._cells.absorb(batch, version).df.where("is_new")
         starts = window_starts("sold_on", self._days).alias("window_start")
         windows = stage(gained.select(starts).distinct(), first_day="min(window_start)")
-        stale = lookup(self._pairs.read(version - 1), windows, ["window_start"], "left_semi")
-        self._pairs.restate(version, self._count(windows, version), stale)
+        if windows.rows:
+            stale = self._pairs.read(version - 1, among=windows)
+            self._pairs.restate(version, self._count(windows, version), stale)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
     def _count(self, windows: Staged, version: int) -> DataFrame:
         days = stage(windows.df.select(window_days(self._days).alias("sold_on")).distinct())
-        cells = self._cells.read(version).where(F.col("sold_on") >= windows.metrics["first_day"])
-        cells = lookup(cells, days, ["sold_on"], "left_semi")
+        # The bound on the day lets the scan skip older files by their statistics.
+        recent = F.col("sold_on") >= windows.metrics["first_day"]
+        cells = self._cells.read(version, among=days).where(recent)
         baskets = Baskets.from_rows(cells, self._cells.key, "item")
         pairs = frequent_window_pairs(baskets, "sold_on", self._days, windows, self._min_support)
         return pairs.withColumnsRenamed(

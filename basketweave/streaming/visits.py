@@ -12,7 +12,7 @@ from basketweave.operators.mining import mine
 from basketweave.operators.ordering import top_per_group
 from basketweave.sources.durable import AppendTable, KeyedTable, SavedTables
 from basketweave.sources.tables import constant_table
-from basketweave.staging import lookup, shuffle_join, stage
+from basketweave.staging import shuffle_join, stage
 from basketweave.streaming.job import VISIT_SCHEMA, StreamJob, parquet_stream
 
 
@@ -43,7 +43,7 @@ class BusinessSets(StreamJob):
         affected = stage(touched.groupBy("item").agg(first_change), since="string(min(changed_at))")
         if (since := affected.metrics["since"]) is None:
             return
-        cells = lookup(self._cells.read(version), affected.select("item"), ["item"], "left_semi")
+        cells = self._cells.read(version, among=affected.select("item"))
         baskets = Baskets.from_rows(cells, self._cells.key, "item", value="arrived_at")
 
         # A time that precedes every change of this batch stands; the others are worked out anew.
@@ -107,18 +107,12 @@ class TimelySupports(StreamJob):
         return first_visits.drop("clock").union(late.drop("clock"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rows = stage(batch, first_day="min(if(is_late, NULL, visit_day))")
-        if not rows.rows:
-            return
-        self.late.append(version, rows.df.where("is_late"))
-
-        key = self._supports.key
-        added = rows.df.where("NOT is_late").groupBy(*key).agg(F.expr("count(*) AS support"))
-        stored = self._supports.read(version - 1)
-        stored = stored.where(F.col("visit_day") >= rows.metrics["first_day"])
-        stored = lookup(stored, rows.view(added.select(*key)), key, "left_semi")
-        totals = stored.union(added).groupBy(*key).agg(F.expr("sum(support) AS support"))
-        self._supports.merge(version, totals)
+        rows = stage(batch)
+        # Spark also runs batches without rows, only to drop closed days from its state.
+        if rows.rows:
+            self.late.append(version, rows.df.where("is_late"))
+            visitors = rows.df.where("NOT is_late").groupBy(*self._supports.key)
+            self._supports.add_counts(version, stage(visitors.agg(F.expr("count(*) AS support"))))
 
     def result(self) -> DataFrame:
         return self._supports.read()

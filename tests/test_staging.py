@@ -10,7 +10,7 @@ from tests.helpers import physical_plan
 
 @pytest.mark.parametrize("materialise", [stage, stage_table])
 def test_tables_are_measured(spark, materialise):
-    rows = spark.range(100).selectExpr("id", "array(struct(repeat('x', 1000) AS text)) AS nested")
+    rows = spark.range(100).selectExpr("id", "map(id, struct(repeat('x', 1000) AS text)) AS deep")
     staged = materialise(rows, largest="max(id)")
     assert (staged.rows, staged.df.count(), staged.metrics) == (100, 100, {"largest": 99})
     assert 100_000 < staged.size < 120_000
