@@ -21,7 +21,7 @@ def integer_text(text: Column | str, zero: str) -> Column:
 
     Ids stay text throughout because they can be longer than any numeric type.
     """
-    digits = F.ltrim(F.rtrim(text), F.lit(" +-0"))
+    digits = F.regexp_extract(text, "[1-9][0-9]*", 0)
     sign = F.when(F.contains(text, F.lit("-")), "-").otherwise("")
     return F.when(digits == "", zero).otherwise(F.concat(sign, digits))
 

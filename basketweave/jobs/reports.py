@@ -17,6 +17,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 
 from basketweave.operators.baskets import Baskets
+from basketweave.operators.mining import mine
 from basketweave.operators.son import chunked, two_pass
 from basketweave.operators.supports import Share, basket_threshold
 from basketweave.sources.lines import quarantine
@@ -100,8 +101,13 @@ def _mine_and_report(
     baskets: Baskets, min_support: int | Share, chunks: int, output_path: str
 ) -> DataFrame:
     threshold = basket_threshold(min_support, baskets)
-    candidates = two_pass(chunked(baskets, chunks, baskets.key[0]), threshold)
-    frequent = candidates.where("frequent").select("items", "support")
-    frequent = replace_table(frequent, f"{output_path}/itemsets")
+    table_path = f"{output_path}/itemsets"
+    if chunks == 1:
+        # A single chunk has the full threshold, so its candidates need no second pass.
+        candidates = frequent = replace_table(mine(baskets, threshold), table_path)
+    else:
+        candidates = two_pass(chunked(baskets, chunks, baskets.key[0]), threshold)
+        confirmed = candidates.where("frequent").select("items", "support")
+        frequent = replace_table(confirmed, table_path)
     Report(candidates, frequent).write(f"{output_path}/report")
     return frequent

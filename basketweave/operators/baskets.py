@@ -61,7 +61,8 @@ class Baskets:
         _check_key(key)
         values = [F.col(value).alias("value")] if value else []
         cells = rows.select(*key, F.col(item).cast("string").alias("item"), *values)
-        cells = cells.dropna(subset=[*key, "item"])
+        # Unlike ``dropna``, this condition reaches the file scan.
+        cells = cells.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*key, "item"]))
 
         ordinary, wide, wide_count = _separate_wide(cells, key)
         baskets = cls(key, _pack(ordinary, key), wide.df if wide else None)

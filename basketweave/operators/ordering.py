@@ -31,6 +31,7 @@ def number_slices(rows: DataFrame, slice_of: Column, within: Sequence[str]) -> D
     slices = rows.groupBy(*within, "_slice").agg(
         F.expr("max(_serial) AS _last"), F.expr("count(*) AS _length")
     )
+    # A group has at most one row per partition or file split here, so one task can take it.
     group = Window.partitionBy(*within)
     shifts = slices.select(
         *within,

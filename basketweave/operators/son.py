@@ -25,7 +25,7 @@ def chunked(baskets: Baskets, chunks: int, key_text: Column | str) -> Baskets:
     """Add the key column ``chunk_id``: a key's first 8 MD5 hex digits, modulo ``chunks``."""
     if chunks < 1:
         raise ValueError(f"chunks must be 1 or more, not {chunks}")
-    return baskets.labelled("chunk_id", _digest(key_text) % chunks if chunks > 1 else F.expr("0L"))
+    return baskets.labelled("chunk_id", _digest(key_text) % chunks)
 
 
 def local_thresholds(baskets: Baskets, min_support: int) -> Staged:

@@ -69,6 +69,16 @@ def test_baskets_grow_with_late_rows_but_not_with_resent_ones(spark, tmp_path):
     ]
 
 
+def test_one_run_can_take_several_batches(spark, tmp_path):
+    stream = Stream(spark, tmp_path, BasketAssembly)
+    for day, product in enumerate("abc", start=1):
+        stream.sell(at(day), {1: product})
+    job = stream.open()
+    job.catch_up(str(stream.landing), files_per_batch=1)
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
+    assert rows_of(job.result()) == [(DAY, 1, ("a", "b", "c"), at(3))]
+
+
 def test_an_alert_is_raised_once_by_the_batch_that_completes_it(spark, tmp_path):
     sets = [(1, ["a", "b"]), (2, ["b", "a", None]), (3, ["a", "a"])]
     watchlist = constant_table(spark, sets, "set_id BIGINT, product_ids ARRAY<STRING>")
