@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.sources.durable import KeyedTable
-from basketweave.staging import Staged, lookup, stage
+from basketweave.staging import Staged, checkpointed, lookup, stage
 
 _PAIR = ["user_id", "business_id"]
 _STAMP = "STRUCT<edited_at: TIMESTAMP_NTZ, edit_id: BIGINT>"
@@ -57,7 +57,7 @@ class PairLedger:
             F.expr("some(edited) AS edited"),
         )
         wiped = "coalesce(last.stamp < erased, erased IS NOT NULL)"
-        state = stage(
+        state = checkpointed(
             lookup(latest, erasures, ["user_id"], "left").selectExpr(
                 *_PAIR,
                 "last.stamp",
@@ -66,7 +66,7 @@ class PairLedger:
                 f"{wiped} AS wiped",
                 f"last.present AND NOT {wiped} AS present",
             )
-        ).df
+        )
         self._erasures.merge(version, erasures.df)
         self._pairs.merge(version, state.where("edited AND NOT wiped"), state.where("wiped"))
         return state.select(*_PAIR, "was_present", "present")

@@ -36,7 +36,7 @@ class IncrementalItemsets:
         """
         name = str(version)
         if name not in self._updates:
-            if version and str(version - 1) not in self._updates:
+            if version and version - 1 not in self.itemsets:
                 raise ValueError(f"load {version - 1} has to be added before load {version}")
             self._save_update(rows, version)
         update = self._updates.load(name)
@@ -50,11 +50,10 @@ class IncrementalItemsets:
         return update
 
     def _save_update(self, rows: DataFrame, version: int) -> None:
-        key = self._cells.key
-        cells = self._cells.absorb(rows, version)
-        touched = Baskets.from_rows(cells.df, key, "item", value="is_new")
-
         count_before = self._updates.notes(str(version - 1))["baskets"] if version else 0
+        cells = self._cells.absorb(rows, version)
+        novelty = "is_new" if count_before else None
+        touched = Baskets.from_rows(cells.df, self._cells.key, "item", value=novelty)
         count_after = count_before + touched.count - (self._extended(cells) if version else 0)
         before, after = self._min_support.of(count_before), self._min_support.of(count_after)
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.staging import lookup, stage
+from basketweave.staging import checkpointed, lookup, stage
 
 # Profiles are dense vectors with one entry per department, which suits only a coarse grouping.
 MAX_DEPARTMENTS = 1000
@@ -43,7 +43,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataF
 
     K-means runs on the distinct profiles, weighted by their number of rows.
     """
-    profiles = stage(profiles).df
+    profiles = checkpointed(profiles)
     distinct = stage(profiles.groupBy("profile").count(), width="max(size(profile))")
     if not distinct.rows:
         return profiles.selectExpr("*", "0L AS cluster", "0D AS squared_distance")

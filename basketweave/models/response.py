@@ -2,8 +2,10 @@
 
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import containing
 from basketweave.operators.mining import mine
 from basketweave.operators.supports import Share
-from basketweave.sources.tables import constant_table
-from basketweave.staging import lookup, shuffle_join, stage
+from basketweave.staging import shuffle_join, stage
 
 
 def itemset_features(baskets: Baskets, customer: str, min_support: Share) -> DataFrame:
@@ -43,23 +44,11 @@ def predict_response(customers: DataFrame, features: DataFrame, customer: str) -
     if not (0 < positive < labelled and rows.metrics["described"]):
         return customers.withColumn("probability", F.lit((positive + 1) / (labelled + 2)))
 
-    weights, intercept = _fit(rows.df.where("label IS NOT NULL"), labelled)
-    terms = rows.df.select(*customers.columns, F.expr("explode_outer(itemsets) AS name"))
-    logit = F.coalesce(F.sum("weight"), F.lit(0.0)) + intercept
-    return (
-        lookup(terms, stage(weights), ["name"], "left")
-        .groupBy(*customers.columns)
-        .agg((1 / (1 + F.exp(-logit))).alias("probability"))
-    )
-
-
-def _fit(training: DataFrame, labelled: int) -> tuple[DataFrame, float]:
-    """The ``weight`` of each itemset ``name``, and the intercept."""
-    encoder = CountVectorizer(inputCol="itemsets", outputCol="features", binary=True).fit(training)
     # The penalty follows the noise in a feature's correlation with the label.
     penalty = 0.6 / math.sqrt(labelled)
-    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4)
-    model = lasso.fit(encoder.transform(training))
-    weights = list(zip(encoder.vocabulary, model.coefficients.toArray(), strict=True))
-    table = constant_table(training.sparkSession, weights, "name STRING, weight DOUBLE")
-    return table, model.intercept
+    steps = [
+        CountVectorizer(inputCol="itemsets", outputCol="features", binary=True),
+        LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4),
+    ]
+    scored = Pipeline(stages=steps).fit(rows.df.where("label IS NOT NULL")).transform(rows.df)
+    return scored.select(*customers.columns, vector_to_array("probability")[1].alias("probability"))

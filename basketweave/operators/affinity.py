@@ -10,7 +10,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import count_supports
 from basketweave.operators.pairs import frequent_pairs
 from basketweave.operators.supports import item_supports
-from basketweave.staging import lookup, stage
+from basketweave.staging import checkpointed, lookup, stage
 
 
 def with_affinity(pairs: DataFrame, basket_count: int) -> DataFrame:
@@ -86,7 +86,7 @@ def avoiding_pairs(
         F.expr("sort_array(array(rarer.item, commoner.item)) AS items"),
         (exact("rarer.support") * exact("commoner.support")).alias("chance"),
     )
-    candidates = stage(pairs.where(F.col("chance") >= needed)).df
+    candidates = checkpointed(pairs.where(F.col("chance") >= needed))
     observed = exact(F.col("support") * times_rarer) * exact(baskets.count)
     return (
         count_supports(baskets, candidates, keep_absent=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketweave import limits
 from basketweave.functions.itemsets import canonical
-from basketweave.staging import Staged, lookup, stage
+from basketweave.staging import Staged, checkpointed, lookup, stage
 
 logger = logging.getLogger(__name__)
 
@@ -161,11 +161,11 @@ class Baskets:
         if self.has_values:
             unpack = "inline(arrays_zip(items, values)) AS (item, value)"
         cells = lookup(self.narrow.select(*self.key, F.expr(unpack)), wanted, on, "left_semi")
-        narrow = stage(_pack(cells, self.key)).df
+        narrow = checkpointed(_pack(cells, self.key))
         if self.wide is None:
             return Baskets(self.key, narrow)
         wide = lookup(self.wide, wanted, on, "left_semi").select(*self.wide.columns)
-        return Baskets(self.key, narrow, stage(wide).df)
+        return Baskets(self.key, narrow, checkpointed(wide))
 
     def _each_form(self, change: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> Baskets:
         return Baskets(key, change(self.narrow), None if self.wide is None else change(self.wide))

@@ -10,7 +10,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex
 from basketweave.operators.supports import Share, frequent_items
 from basketweave.sources.tables import constant_table
-from basketweave.staging import Staged, stage
+from basketweave.staging import Staged, checkpointed, stage
 
 
 def merge_baskets(baskets: Baskets, min_support: int | Share) -> DataFrame:
@@ -32,18 +32,18 @@ def greedy_cover(baskets: Baskets, candidates: DataFrame, picks: int) -> DataFra
     gains = _with_best(candidates.selectExpr("items", "support", "support * size(items) AS gain"))
     index = ItemsetIndex(gains.df.select("items", "support"), baskets)
     used = gains.view(gains.df.selectExpr("explode(items) AS item").distinct())
-    merged = stage(_merged(baskets, used)).df
+    merged = checkpointed(_merged(baskets, used))
 
     picked = []
     while (best := gains.metrics["best"]) and len(picked) < picks:
         picked.append(best)
         if len(picked) < picks:
-            losses = _lost_cells(merged, index, [pick.items for pick in picked])
+            losses = _lost_cells(merged, index, [pick["items"] for pick in picked])
             totals = gains.df.union(losses).groupBy("items", "support")
             gains = _with_best(totals.agg(F.expr("sum(gain) AS gain")).where("gain > 0"))
     return constant_table(
         candidates.sparkSession,
-        [(place, *pick) for place, pick in enumerate(picked, start=1)],
+        [(place, *pick.values()) for place, pick in enumerate(picked, start=1)],
         "place BIGINT, items ARRAY<STRING>, support BIGINT, new_cells BIGINT",
     )
 

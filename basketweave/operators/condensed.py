@@ -14,7 +14,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import count_supports
 from basketweave.operators.mining import Miner, Step
 from basketweave.operators.supports import Measure, Share, Tally
-from basketweave.staging import lookup, shuffle_join, stage
+from basketweave.staging import checkpointed, lookup, shuffle_join, stage
 
 
 def mine_closed(baskets: Baskets, min_support: int | Share) -> DataFrame:
@@ -43,7 +43,7 @@ def mine_maximal(
 
 def without_subsets(itemsets: DataFrame) -> DataFrame:
     """The rows whose ``items`` lie within those of no other row. The itemsets must be distinct."""
-    itemsets = stage(itemsets).df
+    itemsets = checkpointed(itemsets)
     # Most sets are one item short of another, which an equi-join shows cheaply.
     parts = itemsets.select(F.explode(drop_one_subsets("items")).alias("items")).distinct()
     survivors = stage(shuffle_join(itemsets, parts, ["items"], "left_anti"))

@@ -8,7 +8,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import count_supports
 from basketweave.operators.mining import mine
 from basketweave.operators.supports import Share, group_sizes, group_thresholds
-from basketweave.staging import lookup, stage
+from basketweave.staging import checkpointed, lookup, stage
 
 
 def mine_against_total(baskets: Baskets, group: str, min_support: Share) -> DataFrame:
@@ -17,7 +17,7 @@ def mine_against_total(baskets: Baskets, group: str, min_support: Share) -> Data
     The total covers all groups, also those in which the set is not frequent.
     """
     thresholds = group_thresholds(group_sizes(baskets, [group]), min_support)
-    local = stage(mine(baskets, thresholds, by=[group])).df
+    local = checkpointed(mine(baskets, thresholds, by=[group]))
     totals = stage(count_supports(baskets, local.select("items")).toDF("items", "total_support"))
     return lookup(lookup(local, totals, ["items"]), thresholds.select(group, "baskets"), [group])
 
@@ -34,7 +34,7 @@ def mine_emerging(baskets: Baskets, day: str, min_support: Share, min_growth: in
         F.expr("add_months(month_start, 1) AS month_start"), F.expr("baskets AS previous_baskets")
     )
     months = group_thresholds(lookup(sizes.df, earlier, ["month_start"]), min_support)
-    frequent = stage(mine(monthly, months, by=["month_start"])).df
+    frequent = checkpointed(mine(monthly, months, by=["month_start"]))
 
     month_before = baskets.labelled("month_start", F.add_months(F.trunc(day, "month"), 1))
     counted = count_supports(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import limits
-from basketweave.staging import Staged, lookup, shuffle_join, stage, stage_table
+from basketweave.staging import Staged, checkpointed, lookup, shuffle_join, stage, written
 
 # PageRank iterations that run as one job before the scores are checkpointed.
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     alternate until every component is a star, so even a long chain takes few iterations.
     """
     links = links.toDF("a", "b").where("a != b")
-    edges = stage(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")).df
+    edges = checkpointed(links.selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
     while True:
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         nodes = stage(
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return nodes.df.select("node", "component")
         large_star = lookup(both_ways.where("other > node"), nodes, ["node"])
         large_star = large_star.selectExpr("other AS node", "component AS other")
-        edges = stage_table(_small_star(large_star)).df
+        edges = written(_small_star(large_star))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     ``edges`` has the columns source, target and weight, and lists every link in both directions.
     """
-    edges = stage(edges.toDF("node", "target", "weight")).df
+    edges = checkpointed(edges.toDF("node", "target", "weight"))
     nodes = stage(
         edges.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
     )
@@ -90,12 +90,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     new_score = (1 - damping) * even_score + damping * F.expr("sum(score * share)")
 
     scores = nodes.df.select("node", F.lit(even_score).alias("score"))
-    with _repeated_join(stage(flows).df, nodes) as with_scores:
+    with _repeated_join(checkpointed(flows), nodes) as with_scores:
         for remaining in reversed(range(iterations)):
             received = with_scores(scores).groupBy(F.expr("target AS node"))
             scores = received.agg(new_score.alias("score"))
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = stage(scores).df
+                scores = checkpointed(scores)
     return lookup(scores, nodes, ["node"]).select("node", "degree", "score")
 
 

@@ -13,7 +13,7 @@ from basketweave.operators.containment import count_supports
 from basketweave.operators.mining import mine
 from basketweave.operators.supports import item_supports
 from basketweave.operators.tiling import member_pairs
-from basketweave.staging import shuffle_join, stage
+from basketweave.staging import checkpointed, shuffle_join
 
 
 def form_candidates(frequent: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def next_level(baskets: Baskets, frequent: DataFrame, min_support: int) -> DataF
 
     Pruned candidates are not counted; their support is null.
     """
-    candidates = stage(form_candidates(frequent)).df
+    candidates = checkpointed(form_candidates(frequent))
     counted = count_supports(baskets, candidates.where("survives"), keep_absent=True)
     level = counted.unionByName(candidates.where("NOT survives"), allowMissingColumns=True)
     return level.withColumn("frequent", F.expr(f"survives AND support >= {min_support}"))
@@ -55,9 +55,9 @@ def negative_border(baskets: Baskets, min_support: int) -> DataFrame:
 
     As long as none of them reaches the threshold, no set outside the mined result can.
     """
-    frequent = stage(mine(baskets, min_support)).df
+    frequent = checkpointed(mine(baskets, min_support))
     candidates = form_candidates(frequent).where("survives").select("items")
-    failed = stage(shuffle_join(candidates, frequent, ["items"], "left_anti")).df
+    failed = checkpointed(shuffle_join(candidates, frequent, ["items"], "left_anti"))
     rare_items = item_supports(baskets).where(f"support < {min_support}")
     return count_supports(baskets, failed, keep_absent=True).unionByName(
         rare_items.selectExpr("array(item) AS items", "support")
@@ -69,7 +69,7 @@ def level_statistics(baskets: Baskets, min_support: int) -> DataFrame:
 
     The sizes run from 1 to the first size without a frequent set.
     """
-    frequent = stage(mine(baskets, min_support)).df
+    frequent = checkpointed(mine(baskets, min_support))
 
     def figures(rows: DataFrame, size: str, formed: str, kept: str, found: str) -> DataFrame:
         return rows.selectExpr(

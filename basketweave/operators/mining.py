@@ -25,7 +25,7 @@ from basketweave import limits
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.pairs import count_pairs, wide_baskets_holding
 from basketweave.operators.supports import ItemThreshold, Measure, Tally, Threshold, frequent_items
-from basketweave.staging import Staged, lookup, spread, stage, stage_table
+from basketweave.staging import Staged, lookup, spread, stage, written
 
 logger = logging.getLogger(__name__)
 
@@ -218,7 +218,7 @@ class Miner:
             .where("support >= min_support")
             .withColumn("prefix_support", F.expr("if(item IS NULL, support, NULL)"))
         )
-        branches = stage_table(self._branches(extensions), longest="max(size(open))")
+        branches = stage(written(self._branches(extensions)), longest="max(size(open))")
         return self._descend(children.drop("min_support"), branches, level)
 
     def _finish(self, frontier: DataFrame) -> DataFrame:

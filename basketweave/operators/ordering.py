@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.staging import lookup, stage
+from basketweave.staging import checkpointed, lookup, stage
 
 
 def numbered(
@@ -27,7 +27,7 @@ def number_slices(rows: DataFrame, slice_of: Column, within: Sequence[str]) -> D
     other in one partition. Only the length of each slice is exchanged, not its rows.
     """
     serial = F.monotonically_increasing_id()
-    rows = stage(rows.withColumns({"_slice": slice_of, "_serial": serial})).df
+    rows = checkpointed(rows.withColumns({"_slice": slice_of, "_serial": serial}))
     slices = rows.groupBy(*within, "_slice").agg(
         F.expr("max(_serial) AS _last"), F.expr("count(*) AS _length")
     )

@@ -18,7 +18,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered
 from basketweave.operators.supports import ItemThreshold, Tally, frequent_items
 from basketweave.operators.tiling import member_pairs
-from basketweave.staging import Staged, lookup, stage
+from basketweave.staging import Staged, checkpointed, lookup
 
 _PAIR_COLUMNS = ("item", "partner", "item_support", "partner_support", "min_support")
 
@@ -79,7 +79,7 @@ def settle_pairs(partial: DataFrame, baskets: Baskets, items: Staged, tally: Tal
         return likely
     if least_narrow_support <= 0:
         likely = tally.total(likely, *_PAIR_COLUMNS)
-    likely = stage(likely).df
+    likely = checkpointed(likely)
     shared = wide_baskets_holding(likely.drop(*tally.names), baskets, tally.by)
     shared = shared.select(*tally.by, *_PAIR_COLUMNS, *tally.per_basket)
     return tally.total(likely.unionByName(shared), *_PAIR_COLUMNS).where("support >= min_support")

@@ -14,7 +14,7 @@ from basketweave.operators.containment import containing
 from basketweave.operators.mining import mine
 from basketweave.operators.pairs import frequent_pairs
 from basketweave.operators.supports import Share, item_supports
-from basketweave.staging import stage
+from basketweave.staging import checkpointed
 
 
 def size_profile(baskets: Baskets) -> DataFrame:
@@ -48,7 +48,7 @@ def sweep_thresholds(baskets: Baskets, shares: Sequence[Share]) -> DataFrame:
     ``itemsets`` and the ``baskets_covered`` by at least one of them.
     """
     thresholds = {share.one_in: share.of(baskets.count) for share in shares}
-    itemsets = stage(mine(baskets, min(thresholds.values()))).df
+    itemsets = checkpointed(mine(baskets, min(thresholds.values())))
     itemsets = itemsets.withColumn("set_size", F.expr("bigint(size(items))"))
     # A basket is covered at every threshold up to the support of its most frequent set.
     best_held = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import containing, count_supports
 from basketweave.operators.ordering import top_per_group
-from basketweave.staging import lookup, shuffle_join, stage
+from basketweave.staging import checkpointed, lookup, shuffle_join, stage
 
 
 def derive_rules(itemsets: DataFrame, basket_count: int, min_confidence: float) -> DataFrame:
@@ -44,7 +44,7 @@ def productive_only(rules: DataFrame) -> DataFrame:
     A rule is more general if its antecedent is a proper subset; the empty one is beaten by a lift
     above 1 (Bayardo et al., 1999). What is left says everything that the others did.
     """
-    rules = stage(rules.withColumn("rule", F.monotonically_increasing_id())).df
+    rules = checkpointed(rules.withColumn("rule", F.monotonically_increasing_id()))
     specific = Baskets.from_arrays(rules, ["rule", "consequent", "confidence"], "antecedent")
     general = rules.selectExpr(
         "consequent", "antecedent AS items", "rule AS rival", "confidence AS rival_confidence"
@@ -77,10 +77,9 @@ def complete_baskets(baskets: Baskets, rules: DataFrame, suggestions: int) -> Da
 def evaluate_rules(baskets: Baskets, rules: DataFrame) -> DataFrame:
     """Add how many baskets hold a rule's antecedent (``fired``) and its whole set (``hits``)."""
     whole = F.expr("sort_array(array_append(antecedent, consequent))")
-    rules = stage(rules.withColumn("whole", whole))
-    asked = rules.df.selectExpr("explode(array(antecedent, whole)) AS items")
+    scored = checkpointed(rules.withColumn("whole", whole))
+    asked = scored.selectExpr("explode(array(antecedent, whole)) AS items")
     supports = stage(count_supports(baskets, asked))
-    scored = rules.df
     for side, figure in (("antecedent", "fired"), ("whole", "hits")):
         scored = lookup(scored, supports.view(supports.df.toDF(side, figure)), [side], "left")
     return scored.fillna(0, ["fired", "hits"]).drop("whole")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.arithmetic import wall_clock_micros
 from basketweave.operators.supports import Share
-from basketweave.staging import Staged, lookup, shuffle_join, spread, stage
+from basketweave.staging import Staged, checkpointed, lookup, shuffle_join, spread, stage
 
 
 def with_sessions(events: DataFrame, actor: str, time: str, idle: timedelta) -> DataFrame:
@@ -45,8 +45,9 @@ def frequent_paths(
     calendar day.
     """
     rows = events.select(actor, day, item).toDF("actor", "day", "item").dropna()
-    spans = stage(rows.groupBy("actor", "item").agg(F.expr("sort_array(collect_set(day)) AS days")))
-    threshold = min_support.of(spans.df.select("actor").distinct().count())
+    days = F.expr("sort_array(collect_set(day)) AS days")
+    spans = checkpointed(rows.groupBy("actor", "item").agg(days))
+    threshold = min_support.of(spans.select("actor").distinct().count())
 
     def frequent(occurrences: DataFrame) -> DataFrame:
         counted = occurrences.groupBy(*occurrences.columns).agg(F.expr("count(*) AS support"))
@@ -54,8 +55,8 @@ def frequent_paths(
 
     # Items are searched for in histories over and over, which is much faster with numbers.
     item_id = F.expr("monotonically_increasing_id() AS id")
-    items = stage(frequent(spans.df.select("item")).select("item", item_id))
-    histories = _histories(lookup(spans.df, items, ["item"]))
+    items = stage(frequent(spans.select("item")).select("item", item_id))
+    histories = _histories(lookup(spans, items, ["item"]))
     starts = histories.selectExpr("*", "inline(arrays_zip(items, firsts)) AS (start, started)")
     steps = starts.selectExpr(
         "start", "started", "inline(arrays_zip(items, lasts)) AS (middle, last_day)"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex
-from basketweave.staging import lookup, stage
+from basketweave.staging import checkpointed, lookup, stage
 
 # The mean number of baskets in the random pools within which trading partners are drawn.
 _POOL_SIZE = 64
@@ -32,7 +32,7 @@ def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Bas
         lot = F.xxhash64(F.lit(seed), F.lit(trade), *copied.key)
         narrow = _traded(narrow, lot, pools)
     narrow = narrow.withColumn("items", F.sort_array("items"))
-    return Baskets(copied.key, stage(narrow).df, copied.wide)
+    return Baskets(copied.key, checkpointed(narrow), copied.wide)
 
 
 def _traded(narrow: DataFrame, lot: Column, pools: int) -> DataFrame:

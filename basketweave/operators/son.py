@@ -18,7 +18,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import count_supports
 from basketweave.operators.mining import mine
 from basketweave.operators.supports import group_sizes
-from basketweave.staging import Staged, stage
+from basketweave.staging import Staged, checkpointed, stage
 
 
 def chunked(baskets: Baskets, chunks: int, key_text: Column | str) -> Baskets:
@@ -58,7 +58,7 @@ def two_pass(baskets: Baskets, min_support: int) -> DataFrame:
     counted = counted.withColumnRenamed("local_support", "support")
     if candidates.metrics["to_recount"]:
         uncertain = candidates.df.where(partly_counted).select("items", "chunks")
-        counted = counted.unionByName(stage(count_supports(baskets, uncertain)).df)
+        counted = counted.unionByName(checkpointed(count_supports(baskets, uncertain)))
     return counted.withColumn("frequent", F.col("support") >= min_support)
 
 

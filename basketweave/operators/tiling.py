@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import limits
-from basketweave.staging import lookup, shuffle_join, stage
+from basketweave.staging import checkpointed, lookup, shuffle_join, stage
 
 
 def member_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -15,11 +15,11 @@ def member_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFram
     Callers prune the members first. A group that is still large is cut into blocks, and every
     combination of two blocks is a join key of its own, so its pairs spread over the cluster.
     """
-    members = stage(rows.select(*group, F.col(member).alias("_member")))
+    members = checkpointed(rows.select(*group, F.col(member).alias("_member")))
     block_count = F.expr(f"ceil(count(*) / {limits.TILE_SIDE}) AS _blocks")
-    blocks = members.df.groupBy(*group).agg(block_count)
+    blocks = members.groupBy(*group).agg(block_count)
     large = stage(blocks.where("_blocks > 1"))
-    tiles = lookup(members.df, large, group, "left").select(
+    tiles = lookup(members, large, group, "left").select(
         *group,
         "_member",
         F.expr("pmod(xxhash64(_member), coalesce(_blocks, 1)) AS _own"),

@@ -13,7 +13,7 @@ from basketweave.operators.supports import (
     item_supports,
     keep_frequent,
 )
-from basketweave.staging import Staged, lookup, stage
+from basketweave.staging import Staged, checkpointed, lookup, stage
 
 
 def window_starts(day: str, days: int) -> Column:
@@ -48,7 +48,7 @@ def frequent_window_pairs(
 
     # An item needs the same id in all windows, because their pairs are counted together.
     shared_id = F.min("item_id").over(Window.partitionBy("item"))
-    items = items.view(stage(items.df.withColumn("item_id", shared_id)).df)
+    items = items.view(checkpointed(items.df.withColumn("item_id", shared_id)))
     useful = stage(items.df.select("item", "item_id", window_days(days).alias(day)).distinct())
     daily_pairs = pair_supports(encoded(baskets, useful, daily.by), daily)
 

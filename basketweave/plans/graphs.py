@@ -9,7 +9,7 @@ from basketweave.operators.pairs import frequent_pairs
 from basketweave.plans import sql
 from basketweave.plans.inputs import businesses_by_user, users_by_business
 from basketweave.sources.tables import read_table
-from basketweave.staging import shuffle_join, stage
+from basketweave.staging import checkpointed, shuffle_join
 
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ SELECT basket AS user_id, item AS business_id, user_degree, business_degree FROM
 def user_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of users connected by links, where a link is 9 businesses in common."""
     linked = frequent_pairs(users_by_business(spark, data_dir), 9)
-    links = stage(linked.select("item_a", "item_b")).df
+    links = checkpointed(linked.select("item_a", "item_b"))
     members = connected_components(links)
     sizes = members.groupBy("component").agg(F.expr("count(*) AS circle_size"))
     ends = links.selectExpr("stack(2, item_a, item_b) AS node")

@@ -14,7 +14,7 @@ from basketweave.operators.sequences import with_sessions
 from basketweave.operators.supports import Measure
 from basketweave.plans import sql
 from basketweave.sources.tables import read_table
-from basketweave.staging import stage
+from basketweave.staging import checkpointed
 
 _TIMED = """
 timed AS (
@@ -33,7 +33,7 @@ def outing_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses visited together on at least 5 outings; over 3 idle hours end an outing."""
     idle = timedelta(hours=3)
     visits = with_sessions(_timed_visits(spark, data_dir), "user_id", "visited_at", idle)
-    visits = stage(visits.drop("visited_at")).df
+    visits = checkpointed(visits.drop("visited_at"))
     outings = Baskets.from_rows(visits, ["user_id", "session"], "business_id").larger_than(1)
     shared = mine(outings, 5).where("size(items) >= 2")
     return (

@@ -10,7 +10,6 @@ from basketweave.operators.profiles import sweep_thresholds
 from basketweave.operators.supports import Share
 from basketweave.plans import sql
 from basketweave.plans.inputs import USUAL_SUPPORT, customer_days
-from basketweave.staging import stage
 
 # A union of k items has all its subsets frequent when all k of them took part in forming it.
 _UNIONS = f"""
@@ -28,8 +27,8 @@ def candidate_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every union of two frequent product pairs, whether it survives pruning, and its support."""
     baskets = customer_days(spark, data_dir)
     support = USUAL_SUPPORT.of(baskets.count)
-    pairs = stage(frequent_pairs(baskets, support).selectExpr("array(item_a, item_b) AS items"))
-    triples = lattice.next_level(baskets, pairs.df, support)
+    pairs = frequent_pairs(baskets, support).selectExpr("array(item_a, item_b) AS items")
+    triples = lattice.next_level(baskets, pairs, support)
     return triples.select(as_text("items").alias("itemset"), "survives", "support", "frequent")
 
 

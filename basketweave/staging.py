@@ -1,13 +1,14 @@
 """Intermediate results in shared storage, and joins chosen by their measured size.
 
 Mining is iterative and reads its intermediate results several times. They are kept in the folder
-named by ``spark.checkpoint.dir``, so losing an executor never loses them. Each is measured while it
-is written, which costs no extra pass and tells later joins whether it may be broadcast.
+named by ``spark.checkpoint.dir``, so losing an executor never loses them. A staged one is measured
+while it is written, which costs no extra pass and tells later joins whether it may be broadcast.
 """
 
 from __future__ import annotations
 
 import atexit
+import json
 import math
 import shutil
 import tempfile
@@ -16,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,23 +53,41 @@ class Staged:
         return self.view(self.df.where(condition))
 
 
-def stage(df: DataFrame, **metrics: str) -> Staged:
-    """Compute ``df`` into a reliable checkpoint. ``metrics`` are SQL aggregates over its rows."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    observed, observation = _observed(df, metrics)
-    return _measured(observed.checkpoint(), observation)
+    return df.checkpoint()
+
+
+def stage(df: DataFrame, **metrics: str) -> Staged:
+    """Checkpoint and measure ``df``. ``metrics`` are SQL aggregates; they return as JSON values."""
+    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
+    aggregates = {
+        "_rows": "count(*)",
+        "_size": f"coalesce(sum({row_size}), 0)",
+        "_last_partition": "max(spark_partition_id())",
+        **metrics,
+    }
+    columns = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    observed = df.observe("stage", *columns)
+    table = checkpointed(observed)
+
+    # An ``Observation`` would deliver the same row, but through a listener event that can be
+    # dropped, and it leaves the session unserialisable, which breaks the caller's MLlib models.
+    values = json.loads(observed._jdf.queryExecution().observedMetrics().apply("stage").json())
+    partitions = (values.pop("_last_partition") or 0) + 1
+    return Staged(table, values.pop("_rows"), partitions, values.pop("_size"), values)
 
 
-def stage_table(df: DataFrame, **metrics: str) -> Staged:
-    """Like :func:`stage`, but through a Parquet table; meant for the state of a loop.
+def written(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into a Parquet table in the shared folder; for the state of a loop.
 
     A checkpoint inherits the optimiser's size estimate, which each self-join squares until planning
     stalls. A written table starts again from its real size.
     """
-    observed, observation = _observed(df, metrics)
     path = scratch_path(df.sparkSession, "table")
-    observed.write.parquet(path)
-    return _measured(df.sparkSession.read.schema(df.schema).parquet(path), observation)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def lookup(rows: DataFrame, table: Staged, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -126,25 +145,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _observed(df: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    row_size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in df.schema)
-    aggregates = {
-        "_rows": "count(*)",
-        "_last_partition": "max(spark_partition_id())",
-        "_size": f"coalesce(sum({row_size}), 0)",
-        **metrics,
-    }
-    observation = Observation()
-    columns = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
-    return df.observe(observation, *columns), observation
-
-
-def _measured(df: DataFrame, observation: Observation) -> Staged:
-    metrics = observation.get
-    partitions = (metrics.pop("_last_partition") or 0) + 1
-    return Staged(df, metrics.pop("_rows"), partitions, metrics.pop("_size"), metrics)
-
-
 def _size_sql(value: str, kind: T.DataType) -> str:
     """SQL for an upper estimate of the bytes that a value takes in a Spark row."""
     match kind:

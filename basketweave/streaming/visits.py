@@ -12,7 +12,7 @@ from basketweave.operators.mining import mine
 from basketweave.operators.ordering import top_per_group
 from basketweave.sources.durable import AppendTable, KeyedTable, SavedTables
 from basketweave.sources.tables import constant_table
-from basketweave.staging import shuffle_join, stage
+from basketweave.staging import checkpointed, shuffle_join, stage
 from basketweave.streaming.job import VISIT_SCHEMA, StreamJob, parquet_stream
 
 
@@ -49,7 +49,8 @@ class BusinessSets(StreamJob):
         # A time that precedes every change of this batch stands; the others are worked out anew.
         settled = self._itemsets.read(version - 1).where(f"frequent_at <= TIMESTAMP_NTZ '{since}'")
         settled = settled.withColumnRenamed("support", "stored_support")
-        found = stage(shuffle_join(mine(baskets, self._min_support), settled, ["items"], "left")).df
+        mined = mine(baskets, self._min_support)
+        found = checkpointed(shuffle_join(mined, settled, ["items"], "left"))
         grown = found.where("support != stored_support").select(*self._itemsets.columns)
         undated = found.where("frequent_at IS NULL").select("items", "support")
         self._itemsets.merge(version, grown.union(self._dated(undated, baskets)))

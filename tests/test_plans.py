@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from basketweave import staging
 from basketweave.plans import files, lists, mining, two_pass
 from tests.helpers import physical_plan
 from tests.odd_tables import write_tables
@@ -12,18 +11,19 @@ from tests.odd_tables import write_tables
 
 @pytest.fixture
 def plans_of(spark, tmp_path, monkeypatch):
-    """Runs an analysis and gives the plans of its result and of everything that it staged."""
-    plans, observed = [], staging._observed
+    """Runs an analysis and gives the plans of its result and of all its checkpoints."""
+    frame_class = type(spark.range(1))
+    plans, checkpoint = [], frame_class.checkpoint
 
-    def recording(df, metrics):
-        plans.append(physical_plan(df.select("*")))
-        return observed(df, metrics)
+    def recording(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
 
     def run(analysis):
         result = analysis(spark, write_tables(tmp_path))
         return "\n".join([*plans, physical_plan(result)])
 
-    monkeypatch.setattr(staging, "_observed", recording)
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
     return run
 
 

@@ -1,21 +1,29 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from basketweave import limits
-from basketweave.staging import lookup, shared_folder, shuffle_join, stage, stage_table
+from basketweave.staging import lookup, shared_folder, shuffle_join, stage
 from tests.helpers import physical_plan
 
 
-@pytest.mark.parametrize("materialise", [stage, stage_table])
-def test_tables_are_measured(spark, materialise):
+def test_tables_are_measured(spark):
     rows = spark.range(100).selectExpr("id", "map(id, struct(repeat('x', 1000) AS text)) AS deep")
-    staged = materialise(rows, largest="max(id)")
+    staged = stage(rows, largest="max(id)")
     assert (staged.rows, staged.df.count(), staged.metrics) == (100, 100, {"largest": 99})
     assert 100_000 < staged.size < 120_000
 
 
+def test_staging_leaves_the_session_fit_for_mllib_models(spark):
+    rows = stage(spark.range(10).selectExpr("int(id > 4) AS label"))
+    points = rows.df.select("label", array_to_vector(F.array("label")).alias("features"))
+    model = LogisticRegression(maxIter=2).fit(points)
+    assert model.transform(points).where("prediction = label").count() == 10
+
+
 def test_only_a_table_measured_small_is_broadcast(spark, monkeypatch):
     table = stage(spark.range(1000))
     assert "BroadcastHashJoin" in physical_plan(lookup(spark.range(10), table, ["id"]))
