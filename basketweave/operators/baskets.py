@@ -32,15 +32,23 @@ class Baskets:
         narrow: One row per ordinary basket: the key and ``items``, a canonical array of at most
             ``limits.WIDE_BASKET_ITEMS`` ids.
         wide: One row per item of every larger basket: the key and ``item``. None if there are none.
+        pair_rows: Roughly how many item pairs the narrow baskets hold; None if not measured.
 
     Baskets may carry one value per item, such as a price. ``narrow`` then has ``values``, an array
     aligned with ``items``, and ``wide`` has ``value``.
     """
 
-    def __init__(self, key: Sequence[str], narrow: DataFrame, wide: DataFrame | None = None):
+    def __init__(
+        self,
+        key: Sequence[str],
+        narrow: DataFrame,
+        wide: DataFrame | None = None,
+        pair_rows: float | None = None,
+    ):
         self.key = list(key)
         self.narrow = narrow
         self.wide = wide
+        self.pair_rows = pair_rows
 
     @classmethod
     def from_rows(
@@ -69,8 +77,9 @@ class Baskets:
         if wide:
             baskets.wide_table = wide
         if materialise:
-            narrow = stage(baskets.narrow)
-            baskets.narrow, baskets.count = narrow.df, narrow.rows + wide_count
+            narrow = stage(baskets.narrow, pair_rows="sum(size(items) * size(items)) / 2")
+            baskets.narrow, baskets.pair_rows = narrow.df, narrow.metrics["pair_rows"]
+            baskets.count = narrow.rows + wide_count
             logger.info("built %d baskets by %s, %d of them wide", baskets.count, key, wide_count)
         return baskets
 
@@ -147,11 +156,11 @@ class Baskets:
 
     def larger_than(self, size: float) -> Baskets:
         """The baskets with strictly more than ``size`` distinct items."""
-        narrow = self.narrow.where(F.size("items") > size)
-        if self.wide is None:
-            return Baskets(self.key, narrow)
-        large = self.wide_sizes.where(F.col("basket_size") > size)
-        return Baskets(self.key, narrow, lookup(self.wide, large, self.key, "left_semi"))
+        wide = self.wide
+        if wide is not None:
+            large = self.wide_sizes.where(F.col("basket_size") > size)
+            wide = lookup(wide, large, self.key, "left_semi")
+        return Baskets(self.key, self.narrow.where(F.size("items") > size), wide, self.pair_rows)
 
     def restricted_to(self, items: Staged, by: Sequence[str] = ()) -> Baskets:
         """Keep only the listed ``item`` values (per value of ``by``) and drop emptied baskets."""
@@ -161,14 +170,14 @@ class Baskets:
         if self.has_values:
             unpack = "inline(arrays_zip(items, values)) AS (item, value)"
         cells = lookup(self.narrow.select(*self.key, F.expr(unpack)), wanted, on, "left_semi")
-        narrow = checkpointed(_pack(cells, self.key))
-        if self.wide is None:
-            return Baskets(self.key, narrow)
-        wide = lookup(self.wide, wanted, on, "left_semi").select(*self.wide.columns)
-        return Baskets(self.key, narrow, checkpointed(wide))
+        wide = self.wide
+        if wide is not None:
+            wide = checkpointed(lookup(wide, wanted, on, "left_semi").select(*wide.columns))
+        return Baskets(self.key, checkpointed(_pack(cells, self.key)), wide, self.pair_rows)
 
     def _each_form(self, change: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> Baskets:
-        return Baskets(key, change(self.narrow), None if self.wide is None else change(self.wide))
+        wide = None if self.wide is None else change(self.wide)
+        return Baskets(key, change(self.narrow), wide, self.pair_rows)
 
 
 def _check_key(key: Sequence[str]) -> None:

@@ -93,7 +93,7 @@ def mine_valuable(baskets: Baskets, min_support: int, min_value: int) -> DataFra
         totals = wide.groupBy(*baskets.key).agg(F.expr("sum(value) AS worth"))
         wide = lookup(wide, stage(totals), baskets.key)
     candidates = mine(
-        Baskets([*baskets.key, "worth"], narrow, wide),
+        Baskets([*baskets.key, "worth"], narrow, wide, baskets.pair_rows),
         min_support,
         measures=[Measure("bound", F.col("worth"), F.sum)],
         keep=F.col("bound") >= min_value,

@@ -18,7 +18,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered
 from basketweave.operators.supports import ItemThreshold, Tally, frequent_items
 from basketweave.operators.tiling import member_pairs
-from basketweave.staging import Staged, checkpointed, lookup
+from basketweave.staging import Staged, checkpointed, lookup, tasks_for
 
 _PAIR_COLUMNS = ("item", "partner", "item_support", "partner_support", "min_support")
 
@@ -43,14 +43,17 @@ def count_pairs(baskets: Baskets, items: Staged, tally: Tally) -> DataFrame:
 
 
 def encoded(baskets: Baskets, items: Staged, by: Sequence[str]) -> DataFrame:
-    """The narrow baskets with only the listed items, each replaced by its ``item_id``."""
+    """The narrow baskets with only the listed items, each replaced by its ``item_id``.
+
+    They are partitioned for the pairs that they are about to yield, not for their own small size.
+    """
     cells = baskets.narrow.where("size(items) >= 2")
     cells = cells.select(*baskets.key, F.expr("explode(items) AS item"))
-    return (
-        lookup(cells, items.select(*by, "item", "item_id"), [*by, "item"])
-        .groupBy(*baskets.key)
-        .agg(F.expr("sort_array(collect_list(item_id)) AS items"))
-    )
+    cells = lookup(cells, items.select(*by, "item", "item_id"), [*by, "item"])
+    if baskets.pair_rows:
+        tasks = tasks_for(cells.sparkSession, baskets.pair_rows)
+        cells = cells.repartition(tasks, *baskets.key)
+    return cells.groupBy(*baskets.key).agg(F.expr("sort_array(collect_list(item_id)) AS items"))
 
 
 def pair_supports(narrow: DataFrame, tally: Tally) -> DataFrame:

@@ -110,16 +110,19 @@ def shuffle_join(
     return left.join(right.hint("merge"), [*on, "_route"], how).drop("_route")
 
 
-def spread(table: Staged, output_rows: float) -> DataFrame:
-    """The table in enough partitions for its rows to expand into roughly ``output_rows`` rows.
+def tasks_for(spark: SparkSession, output_rows: float) -> int:
+    """How many tasks should share a step that expands its input into roughly ``output_rows`` rows.
 
     Spark sizes tasks by their input, which says nothing about work of this kind.
     """
-    cores = table.df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(output_rows / _FEWEST_ROWS_PER_TASK)),
-        math.ceil(output_rows / _MOST_ROWS_PER_TASK),
-    )
+    cores = spark.sparkContext.defaultParallelism
+    worth_using = min(cores, math.ceil(output_rows / _FEWEST_ROWS_PER_TASK))
+    return max(1, worth_using, math.ceil(output_rows / _MOST_ROWS_PER_TASK))
+
+
+def spread(table: Staged, output_rows: float) -> DataFrame:
+    """The table in at least as many partitions as :func:`tasks_for` asks for."""
+    tasks = tasks_for(table.df.sparkSession, output_rows)
     return table.df.repartition(tasks) if tasks > table.partitions else table.df
 
 
