@@ -13,6 +13,7 @@ def unquoted_field(fields: Column | str, position: int) -> Column:
 
 
 def is_integer(text: Column | str) -> Column:
+    """Whether the text is a whole number; null for null."""
     return F.rlike(text, F.lit(_INTEGER))
 
 

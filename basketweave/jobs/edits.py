@@ -37,6 +37,7 @@ class PairLedger:
         )
 
     def pairs(self, version: int | None = None) -> DataFrame:
+        """The pairs that exist as of ``version``, by default the latest."""
         return self._pairs.read(version).where("present").select(*_PAIR)
 
     def merge(self, edits: DataFrame, version: int) -> DataFrame:

@@ -34,6 +34,7 @@ class Orientation(Enum):
     BY_BUSINESS = "business"
 
     def baskets(self, pairs: DataFrame) -> Baskets:
+        """Group a table of ``user_id`` and ``business_id`` by this side."""
         if self is Orientation.BY_USER:
             return Baskets.from_rows(pairs, ["user_id"], "business_id")
         return Baskets.from_rows(pairs, ["business_id"], "user_id")

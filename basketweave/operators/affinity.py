@@ -73,10 +73,11 @@ def avoiding_pairs(
     member = "struct(support, item)"
 
     # Supports are tiered by powers of two, and an item meets only the tiers that are high enough.
-    lowest_tier = f"length(bin(greatest(support, {needed} div support)))"
-    rarer = members.df.selectExpr(
-        "item_class", f"{member} AS rarer", f"explode(sequence({lowest_tier}, 64)) AS tier"
-    ).where(f"tier <= {baskets.count.bit_length()}")
+    lowest = f"length(bin(greatest(support, {needed} div support)))"
+    highest = baskets.count.bit_length()
+    rarer = members.df.where(f"{lowest} <= {highest}").selectExpr(
+        "item_class", f"{member} AS rarer", f"explode(sequence({lowest}, {highest})) AS tier"
+    )
     tiered = members.select(
         "item_class", F.expr(f"{member} AS commoner"), F.expr("length(bin(support)) AS tier")
     )

@@ -35,6 +35,7 @@ def users_by_business(spark: SparkSession, data_dir: str) -> Baskets:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The caller's folder, or else a fresh one in the checkpoint folder."""
     return output or scratch_path(spark, "output")
 
 

@@ -98,6 +98,7 @@ lists AS (SELECT *, list_sort(list_distinct({column})) AS items FROM {table} WHE
 
 
 def chunk_of(key: str, chunks: int | str) -> str:
+    """The chunk of a basket key."""
     return f"('0x' || substr(md5({key}), 1, 8))::BIGINT % {chunks}"
 
 

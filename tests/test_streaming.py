@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from basketweave import Share
 from basketweave.sources.tables import constant_table
 from basketweave.streaming.job import PURCHASE_SCHEMA, VISIT_SCHEMA
+from basketweave.streaming.replay import replay_rows
 from basketweave.streaming.retail import BasketAssembly, RetailIngest, WatchlistAlerts, WindowPairs
 from basketweave.streaming.visits import BusinessSets, HeavyBusinesses, TimelySupports
 from tests.helpers import failing_save, rows_of
@@ -79,6 +80,17 @@ def test_one_run_can_take_several_batches(spark, tmp_path):
     assert rows_of(job.result()) == [(DAY, 1, ("a", "b", "c"), at(3))]
 
 
+@pytest.mark.parametrize(
+    "job", [(BasketAssembly,), (WindowPairs, Share(one_in=2))], ids=["baskets", "windows"]
+)
+def test_a_backfill_passes_over_a_quiet_period(spark, tmp_path, job):
+    job_class, *arguments = job
+    rows = constant_table(spark, [(DAY, 1, "a", at(1)), (DAY, 1, "b", at(30))], PURCHASE_SCHEMA)
+    result = replay_rows(job_class(spark, str(tmp_path), *arguments), rows, PURCHASE_SCHEMA)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
+    assert result.count() == (7 if job_class is WindowPairs else 1)
+
+
 def test_an_alert_is_raised_once_by_the_batch_that_completes_it(spark, tmp_path):
     sets = [(1, ["a", "b"]), (2, ["b", "a", None]), (3, ["a", "a"])]
     watchlist = constant_table(spark, sets, "set_id BIGINT, product_ids ARRAY<STRING>")
