@@ -5,7 +5,7 @@ mostly repetition. For the others, :mod:`basketweave.llm.risk` picks cutoffs per
 labelled documents, such that few good documents are lost in any of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -113,26 +113,31 @@ def assess(
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, in n log n steps however long it is."""
-    starts = positions(F.lit(0), F.size(tokens) - (_REPEAT_WINDOW - 1))
+    """Sorting puts equal windows side by side, in n log n steps however long the text is.
+
+    All windows are sorted as plain numbers, half hash and half position. Only the few that share
+    their hash are sorted again by their words.
+    """
 
     def window(at: Column) -> list[Column]:
         return [tokens[at + step] for step in range(_REPEAT_WINDOW)]
 
-    def entry(code: Column, at: Column) -> Column:
-        return record(code=code, text=F.concat_ws(" ", *window(at)), at=at)
+    def twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def among(held: Column) -> Column:
+            def has_twin(own: Column, i: Column) -> Column:
+                return (key(own) == key(F.get(held, i - 1))) | (key(own) == key(F.get(held, i + 1)))
 
-    def repeated_starts(entries: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            before, after = F.get(entries, i - 1), F.get(entries, i + 1)
-            return (own["text"] == before["text"]) | (own["text"] == after["text"])
+            return F.filter(held, has_twin)
 
-        return F.filter(entries, has_twin)["at"]
+        return bind(F.sort_array(entries), among)
 
-    def count(codes: Column) -> Column:
-        found = bind(F.sort_array(F.transform(codes, entry)), repeated_starts)
-        places = F.flatten(F.transform(found, lambda at: positions(at, at + _REPEAT_WINDOW)))
-        all_differ = F.size(F.array_distinct(codes)) == F.size(codes)
-        return F.when(all_differ, 0).otherwise(F.size(F.array_distinct(places)))
+    def spelt(code: Column) -> Column:
+        at = code.bitwiseAND(2**32 - 1).cast("int")
+        return record(text=F.concat_ws(" ", *window(at)), at=at)
 
-    return bind(F.transform(starts, lambda at: F.xxhash64(*window(at))), count)
+    starts = positions(F.lit(0), F.size(tokens) - (_REPEAT_WINDOW - 1))
+    codes = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at))
+    suspects = twins(codes, lambda code: F.shiftright(code, 32))
+    found = twins(F.transform(suspects, spelt), lambda entry: entry["text"])["at"]
+    places = F.flatten(F.transform(found, lambda at: positions(at, at + _REPEAT_WINDOW)))
+    return F.size(F.array_distinct(places))
