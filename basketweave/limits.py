@@ -13,6 +13,13 @@ WIDE_BASKET_ITEMS = 1024
 # Members of one group are paired in square tiles of about this side, one join key per tile.
 TILE_SIDE = 512
 
+# A stored table that is partitioned by a hash gets this many buckets when it is created, and keeps
+# them. Raise it for large tables, so that a bucket holds a few gigabytes.
+TABLE_BUCKETS = 8
+
+# The search for identifying sets first pairs up this many of a basket's items, then ever more.
+FIRST_PAIR_BLOCK = 64
+
 # A graph node with more edges than this is split into blocks that join separately.
 HUB_BLOCK_EDGES = 100_000
 

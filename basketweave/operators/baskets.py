@@ -96,6 +96,14 @@ class Baskets:
         baskets.count = arrays.rows
         return baskets
 
+    @classmethod
+    def only_wide(cls, cells: DataFrame, key: Sequence[str]) -> Baskets:
+        """Baskets that all stay one row per item, from distinct rows of the key and ``item``."""
+        wide = stage(cells.select(*key, "item"))
+        baskets = cls(key, _pack(wide.df.limit(0), key), wide.df if wide.rows else None)
+        baskets.wide_table = wide
+        return baskets
+
     @cached_property
     def count(self) -> int:
         """The number of baskets."""
@@ -162,6 +170,14 @@ class Baskets:
             wide = lookup(wide, large, self.key, "left_semi")
         return Baskets(self.key, self.narrow.where(F.size("items") > size), wide, self.pair_rows)
 
+    def narrowed(self, width: int) -> Baskets:
+        """The same baskets, which must carry no values, with all above ``width`` items as wide."""
+        is_wide = F.size("items") > width
+        moved = Baskets(self.key, self.narrow.where(is_wide), self.wide)
+        baskets = Baskets.only_wide(moved.cells(), self.key)
+        baskets.narrow = self.narrow.where(~is_wide)
+        return baskets
+
     def restricted_to(self, items: Staged, by: Sequence[str] = ()) -> Baskets:
         """Keep only the listed ``item`` values (per value of ``by``) and drop emptied baskets."""
         on = [*by, "item"]

@@ -7,6 +7,8 @@ threshold:
 * a pair seen in narrow baskets, if the wide baskets of its items could make up the shortfall;
 * a pair that needs ``s`` wide baskets and nothing else. It must meet in a basket that is not among
   the ``s - 1`` widest of either item, so those, the costly ones, are skipped (prefix filtering).
+  Skipping one fewer, it must meet in two. Far fewer items share two given baskets than one, so
+  items are paired by such *signatures* whenever listing these is the smaller job.
 """
 
 from collections.abc import Sequence
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered
 from basketweave.operators.supports import ItemThreshold, Tally, frequent_items
-from basketweave.operators.tiling import member_pairs
+from basketweave.operators.tiling import fanned_join, member_pairs
 from basketweave.staging import Staged, checkpointed, lookup, tasks_for
 
 _PAIR_COLUMNS = ("item", "partner", "item_support", "partner_support", "min_support")
@@ -103,7 +105,7 @@ def in_item_order(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def wide_baskets_holding(pairs: DataFrame, baskets: Baskets, by: Sequence[str] = ()) -> DataFrame:
     """Each row of ``pairs`` with the key of every wide basket that has ``item`` and ``partner``."""
     cells = baskets.wide_table
-    with_item = lookup(pairs, cells.select(*baskets.key, "item"), [*by, "item"])
+    with_item = fanned_join(pairs, cells.select(*baskets.key, "item"), [*by, "item"])
     partners = cells.select(*baskets.key, F.expr("item AS partner"))
     return lookup(with_item, partners, [*baskets.key, "partner"], "left_semi")
 
@@ -132,5 +134,21 @@ def _wide_only_candidates(baskets: Baskets, items: Staged, by: Sequence[str]) ->
     able = items.where("wide_support >= min_support").select(*by, "item", "item_id", "min_support")
     cells = lookup(baskets.sized_wide_cells(), able, [*by, "item"])
     widest_first = numbered(cells, [F.desc("basket_size"), *baskets.key], within=[*by, "item_id"])
-    pairs = member_pairs(widest_first.where("place >= min_support"), baskets.key, "item_id")
-    return pairs.select(*by, "first", "second")
+    prefixes = widest_first.where("place >= min_support")
+
+    members = prefixes.groupBy(*baskets.key).agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(place - min_support + 1) AS signatures"),
+        F.expr("min(min_support) AS least"),
+    )
+    costs = "sum(n / 2 * (n - 1)) > sum(signatures) AND min(least) >= 2"
+    if not members.selectExpr(costs).first()[0]:
+        return member_pairs(prefixes, baskets.key, "item_id").select(*by, "first", "second")
+
+    # Two baskets may share a hash; the place keeps them apart, and the clash only adds candidates.
+    basket = F.struct(F.xxhash64(*baskets.key).alias("code"), "place").alias("basket")
+    longer = widest_first.where("place >= min_support - 1").select(*by, "item_id", basket)
+    signatures = member_pairs(longer, [*by, "item_id"], "basket").select(
+        *by, "item_id", F.expr("xxhash64(first.code, second.code) AS signature")
+    )
+    return member_pairs(signatures, [*by, "signature"], "item_id").select(*by, "first", "second")

@@ -1,4 +1,7 @@
-"""A self-join for the few steps whose candidates are, by definition, pairs of group members."""
+"""Joins that can return far more rows than they read, cut into tiles.
+
+Adaptive execution splits a key with much input, but it cannot see one with much output.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import limits
-from basketweave.staging import checkpointed, lookup, shuffle_join, stage
+from basketweave.staging import Staged, checkpointed, lookup, shuffle_join, stage
+
+
+def fanned_join(rows: DataFrame, table: Staged, on: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` for keys that may be hot on both sides.
+
+    Unless the table is broadcast, its rows of a hot key are cut into blocks, and ``rows`` meets
+    each block under a join key of its own.
+    """
+    if table.small:
+        return lookup(rows, table, on)
+    large = _large_groups(table.df, on)
+    own = F.pmod(F.xxhash64(*table.df.columns), F.coalesce("_blocks", F.lit(1)))
+    every = F.expr("explode(sequence(0, coalesce(_blocks, 1) - 1))")
+    left, right = (
+        lookup(side, large, on, "left").withColumn("_block", block).drop("_blocks")
+        for side, block in ((rows, every), (table.df, own))
+    )
+    return shuffle_join(left, right, [*on, "_block"]).drop("_block")
 
 
 def member_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -16,10 +37,7 @@ def member_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFram
     combination of two blocks is a join key of its own, so its pairs spread over the cluster.
     """
     members = checkpointed(rows.select(*group, F.col(member).alias("_member")))
-    block_count = F.expr(f"ceil(count(*) / {limits.TILE_SIDE}) AS _blocks")
-    blocks = members.groupBy(*group).agg(block_count)
-    large = stage(blocks.where("_blocks > 1"))
-    tiles = lookup(members, large, group, "left").select(
+    tiles = lookup(members, _large_groups(members, group), group, "left").select(
         *group,
         "_member",
         F.expr("pmod(xxhash64(_member), coalesce(_blocks, 1)) AS _own"),
@@ -29,3 +47,8 @@ def member_pairs(rows: DataFrame, group: Sequence[str], member: str) -> DataFram
     seconds = tiles.withColumnsRenamed({"_member": "second", "_own": "_column", "_other": "_row"})
     pairs = shuffle_join(firsts, seconds, [*group, "_row", "_column"])
     return pairs.where("first < second").select(*group, "first", "second")
+
+
+def _large_groups(rows: DataFrame, group: Sequence[str]) -> Staged:
+    blocks = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {limits.TILE_SIDE}) AS _blocks"))
+    return stage(blocks.where("_blocks > 1"))

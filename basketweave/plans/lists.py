@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.itemsets import itemset_columns, report_order, size_of
 from basketweave.operators.containment import as_itemsets, containing, count_supports
 from basketweave.operators.ordering import numbered
+from basketweave.operators.tiling import fanned_join
 from basketweave.plans import sql
 from basketweave.plans.inputs import USUAL_SUPPORT, businesses_by_user, customer_days
 from basketweave.sources.tables import read_table
@@ -36,7 +37,7 @@ def saved_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved list with each user who visited all of it. Equal lists are matched only once."""
     lists = stage(as_itemsets(read_table(spark, data_dir, "saved_lists"), "business_ids"))
     matches = containing(businesses_by_user(spark, data_dir), lists.df.select("items").distinct())
-    return lookup(matches, lists, ["items"]).select(
+    return fanned_join(matches, lists, ["items"]).select(
         "list_id",
         "user_id",
         size_of("items").alias("set_size"),

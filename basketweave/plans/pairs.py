@@ -103,7 +103,9 @@ FROM pairs p JOIN singles s ON s.item = a WHERE p.support >= 2 QUALIFY place <=
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of users of 9 or more businesses whose Jaccard similarity is at least 0.5."""
-    pairs = similar_items(users_by_business(spark, data_dir), Fraction(1, 2), min_support=9)
+    # As wide baskets, all but small businesses are paired only after prefix filtering.
+    visitors = users_by_business(spark, data_dir).narrowed(64)
+    pairs = similar_items(visitors, Fraction(1, 2), min_support=9)
     return pairs.selectExpr(
         "item_a AS user_a", "item_b AS user_b", "support AS shared_businesses", "jaccard"
     )

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,6 +7,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from basketweave import Measure, Share, frequent_pairs, limits, mine
+from basketweave.operators.pairs import _wide_only_candidates
+from basketweave.operators.supports import frequent_items
 from tests.helpers import (
     FIVE_USERS,
     ODD_IDS,
@@ -97,3 +101,15 @@ def test_huge_baskets_count_without_being_expanded(spark):
     contents |= {f"alone {item}": [item] for item in everything}
     mined = mine(make_baskets(spark, contents), 3).where("size(items) > 1")
     assert supports_of(mined) == dict.fromkeys(subsets("123", sizes=[2, 3]), 3)
+
+
+def test_many_users_on_few_occasions_are_not_all_paired(spark, monkeypatch):
+    monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 4)
+    chance = random.Random(8)
+    occasions = {f"user {n}": chance.sample(range(100), 6) for n in range(3000)}
+    occasions["friend"] = occasions["user 7"]
+    contents = {str(n): [user for user in occasions if n in occasions[user]] for n in range(100)}
+    baskets = make_baskets(spark, contents)
+    assert rows_of(frequent_pairs(baskets, 6), "item_a", "item_b") == [("friend", "user 7")]
+    all_pairs = sum(len(users) * (len(users) - 1) // 2 for users in contents.values())
+    assert _wide_only_candidates(baskets, frequent_items(baskets, 6), []).count() < all_pairs / 100
