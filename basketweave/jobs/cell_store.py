@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.sources.durable import KeyedTable
+from basketweave.sources.partitioning import by_days, by_hash
 from basketweave.staging import Staged, stage
 
 
@@ -13,8 +14,9 @@ class CellStore:
     """One stored row per basket and ``item``, with the time it first ``arrived_at``.
 
     Args:
-        key_schema: The key columns of a basket with their types, as DDL. If a batch covers a short
-            range of the first, such as a day, stored files outside that range are skipped.
+        key_schema: The key columns of a basket with their types, as DDL. The first partitions the
+            store, by week if it is a date and otherwise by its hash. If a batch covers a short
+            range of it, such as a day, stored files outside that range are skipped too.
         item: The column of incoming rows that holds the item.
     """
 
@@ -22,7 +24,8 @@ class CellStore:
         self.key = [field.split()[0] for field in key_schema]
         self._item = item
         schema = ", ".join([*key_schema, "item STRING", "arrived_at TIMESTAMP_NTZ"])
-        self._table = KeyedTable(spark, folder, schema, [*self.key, "item"])
+        partitioning = (by_days if key_schema[0].endswith(" DATE") else by_hash)(self.key[0])
+        self._table = KeyedTable(spark, folder, schema, [*self.key, "item"], partitioning)
 
     def read(self, version: int | None = None, among: Staged | None = None) -> DataFrame:
         """The stored cells; see :meth:`KeyedTable.read`."""

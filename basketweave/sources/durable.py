@@ -8,18 +8,18 @@ at a time may write to a table.
 import json
 import logging
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from itertools import takewhile
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketweave.sources.filesystem import FileSystem
+from basketweave.sources.partitioning import Partitioning, by_hash
 from basketweave.sources.tables import constant_table
-from basketweave.staging import Staged, lookup
+from basketweave.staging import Staged, lookup, stage
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,10 @@ class SavedTables:
             return
         data = f"data/{name}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder}/{data}")
-        manifest = {"data": data, "schema": rows.schema.jsonValue(), "notes": notes}
+        self.publish(name, data=data, schema=rows.schema.jsonValue(), notes=notes)
+
+    def publish(self, name: str, **manifest: Any) -> None:
+        """Make written data count, by creating the manifest that points to it."""
         self._files.publish_text(self._manifest_path(name), json.dumps(manifest))
         self._manifests[name] = manifest
         logger.info("saved %s in %s", name, self._folder)
@@ -72,13 +75,20 @@ class SavedTables:
 
 
 class _VersionedTable:
-    """A table written in numbered versions. Writing a version again changes nothing."""
+    """A table written in numbered versions. Writing a version again changes nothing.
+
+    A version adds one Parquet folder, a *piece*, to each partition that it touches. The table keeps
+    the partitioning that it was created with.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partitioning: Partitioning):
         self._spark = spark
+        self._folder = folder
         self._schema = schema
+        self._files = FileSystem(spark)
         self._saved = SavedTables(spark, folder)
         self.columns = StructType.fromDDL(schema).names
+        self._partitioning = Partitioning(**self.notes().get("partitioning", asdict(partitioning)))
 
     def __contains__(self, version: int) -> bool:
         return self._name(version) in self._saved
@@ -87,8 +97,49 @@ class _VersionedTable:
         versions = map(int, self._saved.names())
         return [version for version in versions if up_to is None or version <= up_to]
 
-    def _empty(self) -> DataFrame:
-        return constant_table(self._spark, [], self._schema)
+    def notes(self, up_to: int | None = None) -> dict[str, Any]:
+        """What the last version up to that number recorded; nothing if there is none."""
+        versions = self.versions(up_to)
+        return self._saved.notes(self._name(versions[-1])) if versions else {}
+
+    def _partition(self) -> Column:
+        return F.expr(f"string({self._partitioning.expression})")
+
+    def _touched(self, partitions: Iterable[str], among: Staged | None) -> set[str]:
+        """Those of the partitions that can hold rows of ``among``."""
+        partitions = set(partitions)
+        if partitions and among is not None and self._partitioning.column in among.df.columns:
+            partitions &= set(among.df.agg(F.collect_set(self._partition())).first()[0])
+        return partitions
+
+    def _load(self, pieces: Sequence[str], schema: str, among: Staged | None) -> DataFrame:
+        if not pieces:
+            return constant_table(self._spark, [], schema)
+        rows = self._spark.read.schema(schema).parquet(*(f"{self._folder}/{p}" for p in pieces))
+        if among is None:
+            return rows.drop("partition")
+        wanted = lookup(rows, among, among.df.columns, "left_semi")
+        return wanted.select(*rows.drop("partition").columns)
+
+    def _write(self, version: int, rows: DataFrame) -> dict[str, str]:
+        """Write rows, sorted so that file statistics narrow a read further; return their pieces."""
+        data = f"data/{self._name(version)}-{uuid.uuid4().hex}"
+        fields = StructType.fromDDL(self._schema)
+        declared = {field.name: F.col(field.name).cast(field.dataType) for field in fields}
+        (
+            rows.withColumns(declared)
+            .withColumn("partition", self._partition())
+            .hint("rebalance", "partition")
+            .sortWithinPartitions("partition", self._partitioning.column)
+            .write.partitionBy("partition")
+            .parquet(f"{self._folder}/{data}")
+        )
+        written = self._files.names(f"{self._folder}/{data}")
+        return {name.removeprefix("partition="): f"{data}/{name}" for name in written}
+
+    def _publish(self, version: int, **notes: Any) -> None:
+        notes["partitioning"] = asdict(self._partitioning)
+        self._saved.publish(self._name(version), notes=notes)
 
     @staticmethod
     def _name(version: int) -> str:
@@ -96,21 +147,33 @@ class _VersionedTable:
 
 
 class AppendTable(_VersionedTable):
-    """A table that only grows."""
+    """A table that only grows. By default it is one partition."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, partitioning: Partitioning | None = None
+    ):
+        first = StructType.fromDDL(schema).names[0]
+        super().__init__(spark, folder, schema, partitioning or Partitioning(first, "0"))
 
     def append(self, version: int, rows: DataFrame) -> None:
-        self._saved.save(self._name(version), rows.select(*self.columns))
+        if version not in self:
+            self._publish(version, added=self._write(version, rows.select(*self.columns)))
 
-    def read(self) -> DataFrame:
-        names = self._saved.names()
-        return self._saved.load(*names) if names else self._empty()
+    def read(self, version: int | None = None, among: Staged | None = None) -> DataFrame:
+        """The table as of ``version``; see :meth:`KeyedTable.read`."""
+        added = [self._saved.notes(self._name(v))["added"] for v in self.versions(version)]
+        wanted = self._touched((partition for pieces in added for partition in pieces), among)
+        pieces = [pieces[partition] for pieces in added for partition in wanted & pieces.keys()]
+        return self._load(pieces, self._schema, among)
 
 
 class KeyedTable(_VersionedTable):
     """A table with one row per non-null key, kept up to date by upserts and deletions.
 
-    A version stores only its changes, so its cost follows the batch and not the table. Every
-    ``snapshot_every`` versions the whole table is written, which bounds what a read has to merge.
+    A version stores only its changes, so its cost follows the batch and not the table. By default
+    the first key column is hashed into partitions. One that has ``compact_after`` pieces is
+    rewritten as a single piece by the next version that touches it, which bounds what a read has
+    to merge and sheds deleted rows. The last ``keep_versions`` versions stay readable.
     """
 
     def __init__(
@@ -119,34 +182,46 @@ class KeyedTable(_VersionedTable):
         folder: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 16,
+        partitioning: Partitioning | None = None,
+        compact_after: int = 16,
+        keep_versions: int = 16,
     ):
-        super().__init__(spark, folder, schema)
+        if keep_versions < 2:
+            raise ValueError("repeating a batch needs the version before it, so keep at least two")
+        super().__init__(spark, folder, schema, partitioning or by_hash(key[0]))
         self.key = list(key)
-        self._snapshot_every = snapshot_every
+        self._compact_after = compact_after
+        self._keep_versions = keep_versions
+        self._own_pieces: set[str] = set()
 
     def read(self, version: int | None = None, among: Staged | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest.
 
-        ``among`` lists the wanted values of some key columns; other rows are dropped at the scan.
+        ``among`` lists the wanted values of some key columns. If the partitioning column is one of
+        them, only the partitions of those values are opened.
         """
+        versions = self.versions()
+        if version is not None and versions and versions[0] <= version < self._kept(versions)[0]:
+            raise ValueError(f"version {version} has expired")
+        layout = self.notes(version).get("layout", {})
+        return self._merged([layout[partition] for partition in self._touched(layout, among)], among)
 
-        def load(*names: str) -> DataFrame:
-            rows = self._saved.load(*names)
-            if among is None:
-                return rows
-            return lookup(rows, among, among.df.columns, "left_semi").select(*rows.columns)
+    def expired(self) -> list[str]:
+        """The folders that no kept version needs and that earlier runs wrote.
 
-        chain = self._since_snapshot(version)
-        if not chain:
-            return self._empty()
-        # Insertions that directly follow the snapshot replace nothing, so they need no merging.
-        base = list(takewhile(lambda name: self._saved.notes(name)["kind"] != "changes", chain))
-        return self._merged(load(*base), [load(name) for name in chain[len(base) :]])
+        The table deletes such a folder only if it wrote it itself; these are for its owner to remove.
+        """
+        versions = self.versions()
+        unused = self._pieces(versions) - self._pieces(self._kept(versions))
+        return sorted(filter(self._files.exists, (f"{self._folder}/{piece}" for piece in unused)))
 
-    def insert(self, version: int, rows: DataFrame) -> None:
-        """Like :meth:`merge`, for keys that are known to be new. Such a version reads faster."""
-        self._commit(version, rows.select(*self.columns, F.expr("false AS _deleted")), "insertions")
+    def insert(self, version: int, rows: DataFrame, first_partition: int | None = None) -> None:
+        """Like :meth:`merge`, for keys that are known to be new. Such a version reads faster.
+
+        With ``first_partition``, which goes into the notes, all lower partitions are dropped.
+        """
+        rows = rows.select(*self.columns, F.expr("false AS _deleted"))
+        self._commit(version, rows, only_new=True, first_partition=first_partition)
 
     def merge(self, version: int, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
         """Write a version that inserts or updates some rows and deletes the rows of other keys."""
@@ -178,33 +253,62 @@ class KeyedTable(_VersionedTable):
         )
         self._commit(version, changes)
 
-    def _commit(self, version: int, changes: DataFrame, kind: str = "changes") -> None:
+    def _commit(
+        self,
+        version: int,
+        changes: DataFrame,
+        only_new: bool = False,
+        first_partition: int | None = None,
+    ) -> None:
+        """The layout lists each partition's ``base`` pieces, with distinct keys, and its ``changes``."""
         if version in self:
             return
-        chain = self._since_snapshot(None)
-        if chain and int(chain[-1]) > version:
-            raise ValueError(f"version {version} is older than the stored version {int(chain[-1])}")
-        if 0 < len(chain) < self._snapshot_every:
-            self._saved.save(self._name(version), changes, kind=kind)
-        else:
-            whole = self._merged(self.read(), [changes])
-            self._saved.save(self._name(version), whole, kind="snapshot")
-
-    def _since_snapshot(self, up_to: int | None) -> list[str]:
-        chain: list[str] = []
-        for version in reversed(self.versions(up_to)):
-            chain.insert(0, self._name(version))
-            if self._saved.notes(chain[0])["kind"] == "snapshot":
-                break
-        return chain
-
-    def _merged(self, snapshot: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        if not changes:
-            return snapshot
-        aged = (rows.withColumn("_age", F.lit(-order)) for order, rows in enumerate(changes))
-        latest = changed = reduce(DataFrame.union, aged)
-        if len(changes) > 1:
-            recency = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-            latest = changed.withColumn("_recency", recency).where("_recency = 1")
-        untouched = snapshot.join(changed.select(*self.key), self.key, "left_anti")
-        return latest.where("NOT _deleted").select(*self.columns).unionByName(untouched)
+        if (latest := max(self.versions(), default=version)) > version:
+            raise ValueError(f"version {version} is older than the stored version {latest}")
+        layout = dict(self.notes().get("layout", {}))
+        rows = changes.withColumn("_version", F.lit(version).cast("long"))
+
+        full = [p for p, held in layout.items() if sum(map(len, held.values())) >= self._compact_after]
+        if full:
+            staged = stage(rows)
+            due = self._touched(full, staged)
+            is_due = self._partition().isin(*due)
+            whole = self._merged([layout.pop(p) for p in due], None, staged.df.where(is_due))
+            whole = whole.selectExpr("*", "false AS _deleted", f"{version}L AS _version")
+            rows = staged.df.where(~is_due).unionByName(whole)
+
+        for partition, piece in self._write(version, rows).items():
+            held = layout.get(partition, {"base": [], "changes": []})
+            kind = "base" if not held["changes"] and (only_new or not held["base"]) else "changes"
+            layout[partition] = held | {kind: [*held[kind], piece]}
+            self._own_pieces.add(piece)
+        if first_partition is not None:
+            layout = {p: held for p, held in layout.items() if int(p) >= first_partition}
+        self._publish(version, layout=layout, first_partition=first_partition)
+
+        for piece in self._own_pieces - self._pieces(self._kept(self.versions())):
+            self._files.delete(f"{self._folder}/{piece}")
+            self._own_pieces.remove(piece)
+
+    def _kept(self, versions: list[int]) -> list[int]:
+        return versions[-self._keep_versions :]
+
+    def _pieces(self, versions: Iterable[int]) -> set[str]:
+        layouts = (self._saved.notes(self._name(version))["layout"] for version in versions)
+        partitions = (held for layout in layouts for held in layout.values())
+        return {piece for held in partitions for piece in held["base"] + held["changes"]}
+
+    def _merged(
+        self, partitions: list[dict], among: Staged | None, newest: DataFrame | None = None
+    ) -> DataFrame:
+        def load(kind: str) -> DataFrame:
+            pieces = [piece for held in partitions for piece in held[kind]]
+            return self._load(pieces, f"{self._schema}, _deleted BOOLEAN, _version BIGINT", among)
+
+        rows = load("base")
+        if newest is not None or any(held["changes"] for held in partitions):
+            changed = load("changes") if newest is None else load("changes").unionByName(newest)
+            recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            latest = changed.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+            rows = latest.unionByName(rows.join(changed.select(*self.key), self.key, "left_anti"))
+        return rows.where("NOT _deleted").select(*self.columns)

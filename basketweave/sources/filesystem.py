@@ -34,6 +34,10 @@ class FileSystem:
         if not system.rename(self._path_class(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def delete(self, folder: str) -> None:
+        system, location = self._resolve(folder)
+        system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         stream = system.open(location)

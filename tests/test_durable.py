@@ -1,11 +1,16 @@
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
 from basketweave.sources.durable import AppendTable, KeyedTable, SavedTables
+from basketweave.sources.partitioning import Partitioning
 from basketweave.sources.tables import constant_table
+from basketweave.staging import stage
 from tests.helpers import rows_of
 
 SCHEMA = "name STRING, amount INT"
+BY_LETTER = Partitioning("name", "ascii(name) - 97")
 
 
 @pytest.fixture
@@ -33,9 +38,9 @@ def test_appending_a_version_again_changes_nothing(spark, tmp_path, amounts):
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_every_version_of_a_keyed_table_can_be_read(spark, tmp_path, amounts, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], snapshot_every)
+@pytest.mark.parametrize("compact_after", [2, 16])
+def test_every_version_of_a_keyed_table_can_be_read(spark, tmp_path, amounts, compact_after):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=compact_after)
     table.merge(0, amounts(a=1, b=1))
     table.insert(1, amounts(c=None))
     table.merge(2, amounts(a=2), deletions=amounts(b=0, unknown=0))
@@ -53,3 +58,38 @@ def test_every_version_of_a_keyed_table_can_be_read(spark, tmp_path, amounts, sn
     ]
     with pytest.raises(ValueError, match="older"):
         table.merge(3, amounts(a=3))
+
+
+def pieces(paths):
+    """The version and partition of the folders that hold the files."""
+    found = (re.search(r"data/(\d+)-\w+/partition=(\d+)/", str(path)) for path in paths)
+    return sorted({tuple(map(int, match.groups())) for match in found})
+
+
+def test_a_batch_reads_and_compacts_only_its_own_partitions(spark, tmp_path, amounts):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], BY_LETTER).merge(0, amounts(a=1, b=1, c=1))
+    # Reopened without a partitioning, the table keeps its own.
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], compact_after=2)
+    table.add_counts(1, stage(amounts(a=1, b=1)))
+    only_b = stage(amounts(b=0).select("name"))
+    assert pieces(table.read(among=only_b).inputFiles()) == [(0, 1), (1, 1)]
+
+    table.add_counts(2, stage(amounts(b=1)))
+    assert pieces(table.read().inputFiles()) == [(0, 0), (0, 2), (1, 0), (2, 1)]
+    assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
+
+
+def test_expired_versions_leave_the_disk(spark, tmp_path, amounts):
+    def reopen():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], BY_LETTER, 1, keep_versions=2)
+
+    reopen().merge(0, amounts(a=0, b=0))
+    table = reopen()
+    for version in range(1, 5):
+        table.merge(version, amounts(a=version))
+    assert rows_of(table.read(3)) == [("a", 3), ("b", 0)]
+    with pytest.raises(ValueError, match="expired"):
+        table.read(2)
+    # What an earlier run wrote is only listed.
+    assert pieces(tmp_path.rglob("part-*")) == [(0, 0), (0, 1), (3, 0), (4, 0)]
+    assert pieces(f"{folder}/" for folder in table.expired()) == [(0, 0)]
