@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave import limits
 from basketweave.jobs.edits import PairLedger
-from basketweave.operators.baskets import Baskets
-from basketweave.operators.pairs import pair_supports, settle_pairs, wide_baskets_holding
-from basketweave.operators.supports import Tally, frequent_items
+from basketweave.operators.pair_changes import pair_changes
 from basketweave.sources.durable import KeyedTable
-from basketweave.staging import Staged, lookup, stage
+from basketweave.staging import stage
 
 _PAIR = ["first", "second"]
 
@@ -17,24 +14,20 @@ _PAIR = ["first", "second"]
 class PairSupportTable:
     """Keeps, under ``folder``, how many users have both businesses of each pair.
 
-    The stored counts cover users with narrow baskets. The pairs of a wide basket would be too many
-    to store, so such users stay in the ledger and are added in, exactly, when the table is read.
+    ``stored`` holds every pair that any user has, however many businesses that user has.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._ledger = PairLedger(spark, f"{folder}/ledger")
-        # Counts stored under one width limit would be wrong under another, so it names the folder.
         self.stored = KeyedTable(
-            spark,
-            f"{folder}/supports-up-to-{limits.WIDE_BASKET_ITEMS}-items",
-            "first STRING, second STRING, support BIGINT",
-            _PAIR,
+            spark, f"{folder}/supports", "first STRING, second STRING, support BIGINT", _PAIR
         )
 
     def load(self, visits: DataFrame) -> None:
         """Write the initial table as version 0."""
         self._ledger.load(visits)
-        self.stored.merge(0, pair_supports(self._baskets(0).narrow, Tally()))
+        added = self._ledger.pairs(0).selectExpr("*", "false AS was_present", "true AS present")
+        self.stored.insert(0, _support_changes(added))
 
     def merge(self, edits: DataFrame, version: int) -> None:
         """Apply edits as ``version``, from 1, and delete the pairs that fall to zero.
@@ -54,12 +47,12 @@ class PairSupportTable:
         Gives ``support_before``, ``support_after`` and a ``status``: 'entered', 'left' or
         'changed'.
         """
-        old, new = (_Version(self.stored, v, self._baskets(v)) for v in (before, after))
-        frequent = stage(old.frequent(min_support).union(new.frequent(min_support)).distinct())
+        either = self.stored.read(before).union(self.stored.read(after))
+        frequent = stage(either.where(f"support >= {min_support}").select(*_PAIR).distinct())
+        old, new = (self.stored.read(version, among=frequent) for version in (before, after))
         supports = (
-            old.partial_supports(frequent)
-            .selectExpr(*_PAIR, "support AS before", "0L AS after")
-            .union(new.partial_supports(frequent).selectExpr(*_PAIR, "0L", "support"))
+            old.selectExpr(*_PAIR, "support AS before", "0L AS after")
+            .union(new.selectExpr(*_PAIR, "0L", "support"))
             .groupBy(*_PAIR)
             .agg(F.expr("sum(before) AS support_before"), F.expr("sum(after) AS support_after"))
         )
@@ -71,62 +64,7 @@ class PairSupportTable:
         changed = supports.where("support_before != support_after")
         return changed.withColumn("status", F.expr(status))
 
-    def _baskets(self, version: int) -> Baskets:
-        pairs = self._ledger.pairs(version)
-        return Baskets.from_rows(pairs, ["user_id"], "business_id", materialise=False)
-
 
 def _support_changes(edited: DataFrame) -> DataFrame:
-    """By how much each stored pair changes. Only businesses that came or went are paired up."""
-    widths = edited.groupBy("user_id").agg(
-        F.expr(f"count_if(was_present) > {limits.WIDE_BASKET_ITEMS} AS was_wide"),
-        F.expr(f"count_if(present) > {limits.WIDE_BASKET_ITEMS} AS is_wide"),
-    )
-    wide = stage(widths.where("was_wide OR is_wide"))
-    # For the stored counts, a basket is empty while it is wide.
-    cells = lookup(edited, wide, ["user_id"], "left").selectExpr(
-        "user_id",
-        "business_id AS id",
-        "was_present AND was_wide IS NOT TRUE AS before",
-        "present AND is_wide IS NOT TRUE AS after",
-    )
-    return (
-        cells.where("before OR after")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(id, before, after)) AS basket"))
-        .selectExpr("basket", "explode(basket) AS moved")
-        .where("moved.before != moved.after")
-        .selectExpr("moved", "inline(basket)")
-        .where("before = after OR moved.id < id")
-        .groupBy(F.expr("least(moved.id, id) AS first"), F.expr("greatest(moved.id, id) AS second"))
-        .agg(F.expr("sum(int(moved.after AND after) - int(moved.before AND before)) AS support"))
-        .where("support != 0")
-    )
-
-
-class _Version:
-    """One version of the stored counts, together with its wide baskets."""
-
-    def __init__(self, stored: KeyedTable, version: int, baskets: Baskets):
-        self._stored = stored
-        self._version = version
-        self._baskets = baskets
-
-    def frequent(self, min_support: int) -> DataFrame:
-        stored = self._stored.read(self._version)
-        if self._baskets.wide is None:
-            return stored.where(f"support >= {min_support}").select(*_PAIR)
-        # The stored pairs name their businesses directly, so each business is its own id.
-        items = frequent_items(self._baskets, min_support)
-        items = items.view(items.df.withColumn("item_id", F.col("item")))
-        return settle_pairs(stored, self._baskets, items, Tally()).selectExpr(
-            "least(item, partner) AS first", "greatest(item, partner) AS second"
-        )
-
-    def partial_supports(self, pairs: Staged) -> DataFrame:
-        """Rows whose ``support`` adds up to that of each pair."""
-        stored = self._stored.read(self._version, among=pairs)
-        if self._baskets.wide is None:
-            return stored
-        shared = wide_baskets_holding(pairs.df.toDF("item", "partner"), self._baskets)
-        return stored.union(shared.selectExpr("item", "partner", "1L"))
+    names = {"business_id": "item", "was_present": "before", "present": "after"}
+    return pair_changes(edited.withColumnsRenamed(names), ["user_id"])

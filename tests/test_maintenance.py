@@ -68,7 +68,9 @@ def test_pairs_that_fall_to_zero_are_deleted_and_edits_count_once(spark, tmp_pat
         assert rows_of(table.stored.read()) == [("a", "b", 2), ("a", "d", 1), ("b", "d", 1)]
 
 
-def test_pair_supports_follow_baskets_across_the_width_limit(spark, tmp_path, monkeypatch):
+def test_pair_supports_follow_baskets_across_the_width_limit(
+    spark, tmp_path, either_limits, monkeypatch
+):
     monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 3)
     before = {"grows": "abc", "shrinks": "abcd", "wide": "abcde", "narrow": "de"}
     after = {"grows": "abce", "shrinks": "bcd", "wide": "bcde", "narrow": "de"}
@@ -78,6 +80,8 @@ def test_pair_supports_follow_baskets_across_the_width_limit(spark, tmp_path, mo
     table.merge(edits(spark, *((1, number, *edit) for number, edit in enumerate(changes))), 1)
 
     old, new = brute_supports(before, sizes=[2]), brute_supports(after, sizes=[2])
+    for version, expected in enumerate([old, new]):
+        assert {(a, b): n for a, b, n in rows_of(table.stored.read(version))} == expected
     supports = [(*pair, old.get(pair, 0), new.get(pair, 0)) for pair in sorted(old | new)]
     compared = table.compare(0, 1, min_support=2).drop("status")
     assert rows_of(compared) == [row for row in supports if row[2] != row[3] and max(row[2:]) >= 2]
