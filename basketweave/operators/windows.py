@@ -1,10 +1,17 @@
-"""Frequent pairs over sliding windows of days."""
+"""Frequent pairs over sliding windows of days, summed from counts per day.
 
-from pyspark.sql import Column, DataFrame, Window
+A row of *daily counts* has the day, ``first``, ``second`` and ``support``. It counts a pair, or an
+item if ``second`` is null, or baskets if both are. Several rows for the same thing add up.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.pairs import encoded, in_item_order, pair_supports, settle_pairs
+from basketweave.operators.pair_changes import pair_changes
+from basketweave.operators.pairs import in_item_order, settle_pairs
 from basketweave.operators.supports import (
     Share,
     Tally,
@@ -13,7 +20,7 @@ from basketweave.operators.supports import (
     item_supports,
     keep_frequent,
 )
-from basketweave.staging import Staged, checkpointed, lookup, stage
+from basketweave.staging import Staged, lookup
 
 
 def window_starts(day: str, days: int) -> Column:
@@ -26,36 +33,42 @@ def window_days(days: int) -> Column:
     return F.explode(F.array(*(F.date_add("window_start", ahead) for ahead in range(days))))
 
 
+def daily_changes(cells: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """What changed baskets add to the daily counts; ``cells`` is as for ``pair_changes``."""
+    items = cells.groupBy(day, F.expr("item AS first"))
+    items = items.agg(F.expr("sum(int(after) - int(before)) AS support"))
+    baskets = cells.groupBy(*key).agg(F.expr("int(some(after)) - int(some(before)) AS change"))
+    baskets = baskets.groupBy(day).agg(F.expr("sum(change) AS support"))
+    smaller = items.unionByName(baskets, allowMissingColumns=True).where("support != 0")
+    return pair_changes(cells, key, [day]).unionByName(smaller, allowMissingColumns=True)
+
+
 def frequent_window_pairs(
-    baskets: Baskets, day: str, days: int, windows: Staged, min_support: Share
+    counts: DataFrame, wide: Baskets, day: str, days: int, windows: Staged, min_support: Share
 ) -> DataFrame:
     """``frequent_pairs`` for each ``window_start`` in ``windows``, with the window's ``baskets``.
 
-    Everything is counted once per day, and only the daily counts are copied to their windows.
+    The daily ``counts`` leave out the ``wide`` baskets, which are asked only about likely pairs.
     """
-    daily, windowed = Tally([day]), Tally(["window_start"])
-    starts = window_starts(day, days)
+    windowed, starts = Tally(["window_start"]), window_starts(day, days)
 
-    def per_window(counts: DataFrame, key: list[str], *figures: str) -> DataFrame:
-        copies = counts.withColumn("window_start", starts)
-        wanted = lookup(copies, windows, windowed.by, "left_semi")
+    def per_window(daily: DataFrame, key: list[str], *figures: str) -> DataFrame:
+        wanted = lookup(daily.withColumn("window_start", starts), windows, windowed.by, "left_semi")
         return wanted.groupBy(*windowed.by, *key).agg(*(F.sum(n).alias(n) for n in figures))
 
-    sizes = per_window(group_sizes(baskets, daily.by), [], "baskets")
-    thresholds = group_thresholds(sizes, min_support)
-    supports = per_window(item_supports(baskets, daily), ["item"], "support", "wide_support")
+    sizes = group_sizes(wide, [day]).union(counts.where("first IS NULL").select(day, "support"))
+    thresholds = group_thresholds(per_window(sizes, [], "baskets"), min_support)
+    singles = counts.where("first IS NOT NULL AND second IS NULL")
+    singles = singles.select(day, "first", "support", F.lit(0))
+    supports = item_supports(wide, Tally([day])).union(singles)
+    supports = per_window(supports, ["item"], "support", "wide_support")
     items = keep_frequent(supports, thresholds, windowed.by)
+    # The counts name their items directly, so each item is its own id.
+    items = items.view(items.df.withColumn("item_id", F.col("item")))
 
-    # An item needs the same id in all windows, because their pairs are counted together.
-    shared_id = F.min("item_id").over(Window.partitionBy("item"))
-    items = items.view(checkpointed(items.df.withColumn("item_id", shared_id)))
-    useful = stage(items.df.select("item", "item_id", window_days(days).alias(day)).distinct())
-    daily_pairs = pair_supports(encoded(baskets, useful, daily.by), daily)
-
-    # Most pairs miss every threshold even over all days, and need not be copied at all.
-    overall = F.sum("support").over(Window.partitionBy("first", "second"))
-    least = items.metrics["least_narrow_support"]
-    hopeful = daily_pairs.withColumn("overall", overall).where(f"overall >= {least}")
-    partial = per_window(hopeful, ["first", "second"], "support")
-    pairs = settle_pairs(partial, baskets.labelled("window_start", starts), items, windowed)
+    for side in ("first", "second"):
+        frequent = items.view(items.df.selectExpr(f"item AS {side}").distinct())
+        counts = lookup(counts, frequent, [side], "left_semi")
+    partial = per_window(counts, ["first", "second"], "support")
+    pairs = settle_pairs(partial, wide.labelled("window_start", starts), items, windowed)
     return lookup(in_item_order(pairs, windowed.by), thresholds, windowed.by).drop("min_support")

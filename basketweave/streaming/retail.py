@@ -1,21 +1,28 @@
 """Streaming jobs over retail sales.
 
 No sale is too late to count, so no watermark could ever release state. These jobs keep their state
-in tables, where it costs storage instead of executor memory, and a batch reads only what it
-touches.
+in tables, where it costs storage instead of executor memory, and a batch opens only the partitions
+that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from basketweave import limits
 from basketweave.jobs.cell_store import purchase_store
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import as_itemsets, containing
 from basketweave.operators.supports import Share
-from basketweave.operators.windows import frequent_window_pairs, window_days, window_starts
+from basketweave.operators.windows import (
+    daily_changes,
+    frequent_window_pairs,
+    window_days,
+    window_starts,
+)
 from basketweave.sources.durable import AppendTable, KeyedTable
 from basketweave.sources.lines import rejected_lines, scan_lines
+from basketweave.sources.partitioning import Partitioning, by_days
 from basketweave.sources.retail_files import check_scanned_retail_lines, valid_sales
 from basketweave.staging import Staged, lookup, stage
 from basketweave.streaming.job import PURCHASE_SCHEMA, StreamJob, parquet_stream
@@ -39,6 +46,8 @@ class RetailIngest(StreamJob):
             f"{folder}/pairs",
             "basket_id STRING, product_id STRING, line_count BIGINT",
             ["basket_id", "product_id"],
+            # A basket id starts with its date, so a day's file touches one bucket.
+            Partitioning("basket_id", f"pmod(xxhash64(left(basket_id, 8)), {limits.TABLE_BUCKETS})"),
         )
 
     def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
@@ -75,6 +84,7 @@ class BasketAssembly(_PurchaseJob):
             f"{folder}/baskets",
             "sold_on DATE, customer_id BIGINT, items ARRAY<STRING>, changed_at TIMESTAMP_NTZ",
             self._cells.key,
+            by_days("sold_on"),
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -127,40 +137,68 @@ class WatchlistAlerts(_PurchaseJob):
 class WindowPairs(_PurchaseJob):
     """The frequent product pairs of every window of ``days`` days; one starts on each day.
 
-    A batch restates the windows in which a basket gained a product. That can also raise a window's
-    threshold, so pairs may leave the table.
+    A batch pairs only the products that baskets gained, appends that to counts per day, and sums
+    those for the windows that it touches. It can also raise a window's threshold, so pairs may
+    leave the table. Wide baskets are listed instead of counted, and are added in exactly.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_support: Share, days: int = 7):
         super().__init__(spark, folder)
         self._min_support = min_support
         self._days = days
+        self.daily = AppendTable(
+            spark,
+            f"{folder}/daily",
+            "sold_on DATE, first STRING, second STRING, support BIGINT",
+            by_days("sold_on"),
+        )
+        self._wide = AppendTable(
+            spark, f"{folder}/wide", "sold_on DATE, customer_id BIGINT", by_days("sold_on")
+        )
         self._pairs = KeyedTable(
             spark,
             f"{folder}/pairs",
             "window_start DATE, product_a STRING, product_b STRING, support BIGINT,"
             " window_baskets BIGINT",
             ["window_start", "product_a", "product_b"],
+            by_days("window_start"),
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        gained = self._cells.absorb(batch, version).df.where("is_new")
+        cells = self._cells.absorb(batch, version).df
         starts = window_starts("sold_on", self._days).alias("window_start")
-        windows = stage(gained.select(starts).distinct(), first_day="min(window_start)")
-        if windows.rows:
-            stale = self._pairs.read(version - 1, among=windows)
-            self._pairs.restate(version, self._count(windows, version), stale)
+        windows = stage(cells.where("is_new").select(starts).distinct())
+        if not windows.rows:
+            return
+        days = stage(windows.df.select(window_days(self._days).alias("sold_on")).distinct())
+        wide = self._count_changes(cells, days, version)
+        pairs = frequent_window_pairs(
+            self.daily.read(version, among=days),
+            Baskets.only_wide(self._cells.read(version, among=wide), self._cells.key),
+            "sold_on",
+            self._days,
+            windows,
+            self._min_support,
+        )
+        names = {"item_a": "product_a", "item_b": "product_b", "baskets": "window_baskets"}
+        stale = self._pairs.read(version - 1, among=windows)
+        self._pairs.restate(version, pairs.withColumnsRenamed(names), stale)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
-    def _count(self, windows: Staged, version: int) -> DataFrame:
-        days = stage(windows.df.select(window_days(self._days).alias("sold_on")).distinct())
-        # The bound on the day lets the scan skip older files by their statistics.
-        recent = F.col("sold_on") >= windows.metrics["first_day"]
-        cells = self._cells.read(version, among=days).where(recent)
-        baskets = Baskets.from_rows(cells, self._cells.key, "item")
-        pairs = frequent_window_pairs(baskets, "sold_on", self._days, windows, self._min_support)
-        return pairs.withColumnsRenamed(
-            {"item_a": "product_a", "item_b": "product_b", "baskets": "window_baskets"}
+    def _count_changes(self, cells: DataFrame, days: Staged, version: int) -> Staged:
+        """Bring the daily counts up to date, and return the keys of those days' wide baskets."""
+        key = self._cells.key
+        known = self._wide.read(version - 1, among=days).withColumn("was_wide", F.lit(True))
+        grown = cells.groupBy(*key).count().where(F.col("count") > limits.WIDE_BASKET_ITEMS)
+        wide = known.union(grown.select(*key, F.lit(False))).groupBy(*key)
+        wide = stage(wide.agg(F.expr("some(was_wide) AS was_wide")), new="count_if(NOT was_wide)")
+        if wide.metrics["new"]:
+            self._wide.append(version, wide.df.where("NOT was_wide"))
+        # For the daily counts, a basket is empty from the batch that makes it wide.
+        counted = lookup(cells, wide, key, "left").selectExpr(
+            *key, "item", "NOT is_new AND was_wide IS NOT TRUE AS before", "was_wide IS NULL AS after"
         )
+        self.daily.append(version, daily_changes(counted, key, "sold_on"))
+        return wide.select(*key)

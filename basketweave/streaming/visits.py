@@ -1,62 +1,120 @@
 """Streaming jobs over visits of users to businesses."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from basketweave.functions.arithmetic import wall_clock_micros
 from basketweave.jobs.cell_store import CellStore
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import containing
 from basketweave.operators.mining import mine
-from basketweave.operators.ordering import top_per_group
+from basketweave.operators.ordering import numbered, top_per_group
 from basketweave.sources.durable import AppendTable, KeyedTable, SavedTables
+from basketweave.sources.partitioning import by_days
 from basketweave.sources.tables import constant_table
-from basketweave.staging import checkpointed, shuffle_join, stage
+from basketweave.staging import checkpointed, lookup, shuffle_join, stage
 from basketweave.streaming.job import VISIT_SCHEMA, StreamJob, parquet_stream
 
 
 class BusinessSets(StreamJob):
     """All business sets that ``min_support`` users completed, and when each became frequent.
 
-    A set can change only if some user of the batch has all its businesses. A batch therefore mines
-    the stored baskets cut down to those users' businesses, and upserts the sets that differ.
+    A batch adds its users' new completions to the stored supports. To find new sets, each of these
+    users' businesses are ranked from most to least visited. As far as the leading ones form a
+    stored set, all their subsets are stored too, so any new set holds one of the businesses after
+    them, an *anchor*. Only the visitors of anchors are read and mined, and a big chain, which leads
+    every ranking, is not one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_support: int):
         super().__init__(spark, folder)
         self._min_support = min_support
         self._cells = CellStore(spark, f"{folder}/cells", ["user_id STRING"], "business_id")
+        self._visitors = KeyedTable(
+            spark, f"{folder}/visitors", "item STRING, user_id STRING", ["item", "user_id"]
+        )
+        # A set is filed under its first item.
         self._itemsets = KeyedTable(
             spark,
             f"{folder}/itemsets",
-            "items ARRAY<STRING>, support BIGINT, frequent_at TIMESTAMP_NTZ",
-            ["items"],
+            "item STRING, items ARRAY<STRING>, support BIGINT, frequent_at TIMESTAMP_NTZ",
+            ["item", "items"],
         )
 
     def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return parquet_stream(reader, landing, VISIT_SCHEMA)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        touched = self._cells.absorb(batch, version).df
-        first_change = F.expr("min(if(is_changed, arrived_at, NULL)) AS changed_at")
-        affected = stage(touched.groupBy("item").agg(first_change), since="string(min(changed_at))")
-        if (since := affected.metrics["since"]) is None:
+        touched = self._cells.absorb(batch, version)
+        if not touched.rows:
             return
-        cells = self._cells.read(version, among=affected.select("item"))
-        baskets = Baskets.from_rows(cells, self._cells.key, "item", value="arrived_at")
-
-        # A time that precedes every change of this batch stands; the others are worked out anew.
-        settled = self._itemsets.read(version - 1).where(f"frequent_at <= TIMESTAMP_NTZ '{since}'")
-        settled = settled.withColumnRenamed("support", "stored_support")
-        mined = mine(baskets, self._min_support)
-        found = checkpointed(shuffle_join(mined, settled, ["items"], "left"))
-        grown = found.where("support != stored_support").select(*self._itemsets.columns)
-        undated = found.where("frequent_at IS NULL").select("items", "support")
-        self._itemsets.merge(version, grown.union(self._dated(undated, baskets)))
+        self._visitors.insert(version, touched.df.where("is_new"))
+        if self._itemsets.versions(up_to=version - 1):
+            changed = self._changed_sets(touched.df, version)
+        else:
+            baskets = self._baskets(touched.df, "arrived_at")
+            changed = self._dated(mine(baskets, self._min_support), baskets)
+        self._itemsets.merge(version, changed.withColumn("item", F.col("items")[0]))
 
     def result(self) -> DataFrame:
-        return self._itemsets.read()
+        return self._itemsets.read().drop("item")
+
+    def _changed_sets(self, touched: DataFrame, version: int) -> DataFrame:
+        businesses = stage(touched.select("item").distinct())
+        stored = stage(self._itemsets.read(version - 1, among=businesses).drop("item"))
+        visits = stored.where("size(items) = 1").select(F.expr("items[0] AS item"), "support")
+        ranked = lookup(touched, visits, ["item"], "left")
+        ranked = numbered(ranked, [F.desc("support"), "item"], within=["user_id"])
+        facts = F.struct("place", "is_new", F.expr("if(is_changed, arrived_at, NULL) AS changed_at"))
+        baskets = self._baskets(ranked.withColumn("facts", facts), "facts")
+        held = checkpointed(
+            containing(baskets, stored.df).selectExpr(
+                "user_id",
+                *stored.df.columns,
+                "array_max(values.place) AS last_place",
+                "array_contains(values.is_new, true) AS is_new",
+                # A row out of order can move the time at which a set became frequent.
+                "(array_min(values.changed_at) < frequent_at) IS TRUE AS is_early",
+            )
+        )
+        grown = held.groupBy(*stored.df.columns).agg(
+            F.expr("count_if(is_new) AS gain"), F.expr("some(is_early) AS is_early")
+        )
+        settled = stage(grown.where("NOT is_early"))
+        changed = settled.df.where("gain > 0")
+        changed = changed.selectExpr("items", "support + gain AS support", "frequent_at")
+
+        anchors = stage(self._anchors(ranked, held))
+        visitors = checkpointed(self._visitors.read(version, among=anchors))
+        anchors = stage(visitors.groupBy("item").count().where(F.col("count") >= self._min_support))
+        if not anchors.rows:
+            return changed
+        users = stage(lookup(visitors, anchors, ["item"], "left_semi").select("user_id").distinct())
+        cells = lookup(self._cells.read(version, among=users), businesses, ["item"], "left_semi")
+        around = self._baskets(cells, "arrived_at")
+        # Only the sets that hold an anchor have all their users in these baskets.
+        members = mine(around, self._min_support).withColumn("item", F.explode("items"))
+        complete = lookup(members, anchors, ["item"], "left_semi").drop("item")
+        return changed.union(self._dated(lookup(complete, settled, ["items"], "left_anti"), around))
+
+    @staticmethod
+    def _anchors(ranked: DataFrame, held: DataFrame) -> DataFrame:
+        """The businesses that can come last in a new or misdated set of a user of the batch."""
+        leading = held.groupBy("user_id").agg(
+            F.expr("max(last_place) FILTER (WHERE last_place = size(items)) AS stored_to"),
+            F.expr("min(last_place) FILTER (WHERE is_early) AS misdated_from"),
+        )
+        changes = ranked.where("is_changed").groupBy("user_id").agg(F.expr("min(place) AS changed"))
+        start = "greatest(changed, least(coalesce(stored_to, 0) + 1, misdated_from)) AS start"
+        starts = shuffle_join(changes, leading, ["user_id"], "left").selectExpr("user_id", start)
+        anchors = lookup(ranked, stage(starts), ["user_id"]).where("place >= start")
+        return anchors.select("item").distinct()
+
+    def _baskets(self, cells: DataFrame, value: str) -> Baskets:
+        return Baskets.from_rows(cells, self._cells.key, "item", value=value)
 
     def _dated(self, itemsets: DataFrame, baskets: Baskets) -> DataFrame:
         completions = containing(baskets, itemsets).selectExpr(
@@ -69,51 +127,53 @@ class BusinessSets(StreamJob):
 class TimelySupports(StreamJob):
     """Distinct visitors per day and business, from rows that arrive within ``hours`` of the visit.
 
-    Later rows go to ``late``. Spark's state remembers who was counted, and forgets a day once rows
-    have arrived so long after it that any further one would be late. Files must land in the order
-    of ``received_at``.
+    ``visitors`` remembers who was counted, and forgets a day once a row has arrived so long after
+    it that any further one would be late. Every usable row is either counted or goes to ``late``.
+    So does a row that was received in time but whose file lands after its day was closed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
         super().__init__(spark, folder)
-        self._hours = hours
+        self._grace = f"INTERVAL {hours} HOURS"
         self.late = AppendTable(spark, f"{folder}/late", VISIT_SCHEMA)
+        self.visitors = KeyedTable(
+            spark,
+            f"{folder}/visitors",
+            "visit_day DATE, business_id STRING, user_id STRING",
+            ["visit_day", "business_id", "user_id"],
+            by_days("visit_day", 1),
+            keep_versions=2,
+        )
         self._supports = KeyedTable(
             spark,
             f"{folder}/supports",
             "visit_day DATE, business_id STRING, support BIGINT",
             ["visit_day", "business_id"],
+            by_days("visit_day"),
         )
 
     def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        visits = parquet_stream(reader, landing, VISIT_SCHEMA).dropna()
-        visits = visits.selectExpr(
-            "*",
-            "date(visited_at) AS visit_day",
-            f"received_at > visited_at + INTERVAL {self._hours} HOURS AS is_late",
-        )
-        # Spark follows the lower of the two watermarks. The one on arrival keeps a visit that is
-        # dated in the future from closing days that are still open.
-        open_for = f"{24 + self._hours} hours"
-
-        def watermarked(rows: DataFrame, time: str) -> DataFrame:
-            clock = F.timestamp_micros(wall_clock_micros(time))
-            return rows.withColumn("clock", clock).withWatermark("clock", open_for)
-
-        first_visits = watermarked(visits.where("NOT is_late"), "visit_day").dropDuplicates(
-            ["clock", "business_id", "user_id"]
-        )
-        # Naming the clock keeps the filter above the watermark, which has to see every arrival.
-        late = watermarked(visits, "received_at").where("is_late OR clock IS NULL")
-        return first_visits.drop("clock").union(late.drop("clock"))
+        return parquet_stream(reader, landing, VISIT_SCHEMA).dropna()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rows = stage(batch)
-        # Spark also runs batches without rows, only to drop closed days from its state.
-        if rows.rows:
-            self.late.append(version, rows.df.where("is_late"))
-            visitors = rows.df.where("NOT is_late").groupBy(*self._supports.key)
-            self._supports.add_counts(version, stage(visitors.agg(F.expr("count(*) AS support"))))
+        # Days are numbered from 1970, like the partitions of the visitors.
+        first_open = self.visitors.notes(version - 1).get("first_partition", -(2**31))
+        is_late = f"received_at > visited_at + {self._grace} OR unix_date(visit_day) < {first_open}"
+        dated = batch.withColumn("visit_day", F.expr("date(visited_at)"))
+        rows = stage(
+            dated.withColumn("is_late", F.expr(is_late)),
+            first_open=f"unix_date(date(max(received_at) - {self._grace}))",
+        )
+        if not rows.rows:
+            return
+        self.late.append(version, rows.df.where("is_late"))
+        visits = stage(rows.df.where("NOT is_late").select(*self.visitors.key).distinct())
+        known = visits.view(self.visitors.read(version - 1, among=visits))
+        new = lookup(visits.df, known, self.visitors.key, "left_anti")
+        counts = new.groupBy(*self._supports.key).agg(F.expr("count(*) AS support"))
+        self._supports.add_counts(version, stage(counts))
+        first_open = max(first_open, rows.metrics["first_open"])
+        self.visitors.insert(version, new.where(f"unix_date(visit_day) >= {first_open}"), first_open)
 
     def result(self) -> DataFrame:
         return self._supports.read()
@@ -133,7 +193,7 @@ class HeavyBusinesses(StreamJob):
         super().__init__(spark, folder)
         if share * (counters + 1) <= 1:
             raise ValueError(f"{counters} counters cannot track a share of {share}")
-        self._share = share
+        self._share = Fraction(str(share))
         self._counters = counters
         self.summaries = SavedTables(spark, f"{folder}/summaries")
 
@@ -171,5 +231,5 @@ class HeavyBusinesses(StreamJob):
         if latest is None:
             return constant_table(self.spark, [], self._SCHEMA)
         totals = self.summaries.notes(latest)
-        needed = int(self._share * totals["seen"]) - totals["undercount"]
+        needed = math.ceil(self._share * totals["seen"]) - totals["undercount"]
         return self.summaries.load(latest).where(F.col("estimated_rows") >= needed)

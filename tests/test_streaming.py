@@ -2,18 +2,19 @@
 
 import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from basketweave import Share
+from basketweave import Share, limits, mine
 from basketweave.sources.tables import constant_table
 from basketweave.streaming.job import PURCHASE_SCHEMA, VISIT_SCHEMA
 from basketweave.streaming.replay import replay_rows
 from basketweave.streaming.retail import BasketAssembly, RetailIngest, WatchlistAlerts, WindowPairs
 from basketweave.streaming.visits import BusinessSets, HeavyBusinesses, TimelySupports
-from tests.helpers import failing_save, rows_of
+from tests.helpers import brute_supports, failing_save, random_contents, rows_of
 
 DAY = date(2024, 1, 1)
 
@@ -112,6 +113,53 @@ def test_late_baskets_push_a_pair_out_of_its_windows(spark, tmp_path, either_lim
     assert stream.run(failing_once_at="/pairs/") == [(start, "c", "d", 3, 5) for start in windows]
 
 
+def test_window_pairs_equal_brute_force_and_a_late_row_pairs_only_its_basket(spark, tmp_path):
+    job = WindowPairs(spark, str(tmp_path), Share(one_in=12, at_least=2), days=2)
+    contents = {}
+    loads = [random_contents(seed=1), random_contents(seed=2, count=70), {"3": ["late"]}]
+    for version, load in enumerate(loads):
+        rows = [(DAY + timedelta(int(k) % 3), int(k), i, at(9)) for k in load for i in load[k]]
+        # Some baskets become wide in the second batch, and stay so under the third's limit.
+        with mock.patch.object(limits, "WIDE_BASKET_ITEMS", 100 if version == 2 else 7):
+            job.apply(constant_table(spark, rows, PURCHASE_SCHEMA), version)
+        contents = {k: {*contents.get(k, []), *load.get(k, [])} for k in contents | load}
+        expected = []
+        for start in range(-1, 3):
+            inside = {k: items for k, items in contents.items() if 0 <= int(k) % 3 - start < 2}
+            pairs = brute_supports(inside, max(2, -(-len(inside) // 12)), sizes=[2])
+            expected += [(DAY + timedelta(start), *p, n, len(inside)) for p, n in pairs.items()]
+        assert rows_of(job.result()) == sorted(expected)
+    assert job.daily.read(2).count() - job.daily.read(1).count() <= len(contents["3"])
+
+
+def test_business_sets_equal_brute_force_after_each_batch(spark, tmp_path):
+    job, chance, arrivals = BusinessSets(spark, str(tmp_path), 4), random.Random(4), {}
+    for version, count in enumerate([30, 45, 6]):
+        load = random_contents(seed=version, count=count, largest=4)
+        rows = [(u, b, None, at(chance.randint(1, 9) + 5 * version)) for u in load for b in load[u]]
+        job.apply(constant_table(spark, rows, VISIT_SCHEMA), version)
+        for user, business, _, time in rows:
+            known = arrivals.setdefault(user, {})
+            known[business] = min(time, known.get(business, time))
+        expected = []
+        for items, support in brute_supports(arrivals, 4).items():
+            holders = (known for known in arrivals.values() if known.keys() >= set(items))
+            expected.append((items, support, sorted(max(map(k.get, items)) for k in holders)[3]))
+        assert rows_of(job.result()) == sorted(expected)
+
+
+def test_a_visit_to_a_chain_does_not_mine_its_other_visitors(spark, tmp_path):
+    job = BusinessSets(spark, str(tmp_path), 3)
+    history = [(str(user), "chain") for user in range(1, 200)] + [(user, "pub") for user in "012"]
+    with mock.patch("basketweave.streaming.visits.mine", wraps=mine) as miner:
+        for version, pairs in enumerate([history, [("0", "chain")]]):
+            rows = [(*pair, None, at(version + 1)) for pair in pairs]
+            job.apply(constant_table(spark, rows, VISIT_SCHEMA), version)
+    assert [call.args[0].count for call in miner.call_args_list] == [200, 3]
+    found = [(("chain",), 200, at(1)), (("chain", "pub"), 3, at(2)), (("pub",), 3, at(1))]
+    assert rows_of(job.result()) == found
+
+
 def test_business_sets_are_current_after_each_batch(spark, tmp_path):
     def visit(day, *pairs):
         stream.land([(user, business, None, at(day)) for user, business in pairs], VISIT_SCHEMA)
@@ -139,7 +187,29 @@ def test_timely_supports_set_late_rows_aside_and_forget_closed_days(spark, tmp_p
 
     assert stream.run() == [(DAY, "a", 2), (date(2024, 1, 9), "a", 1), (date(2024, 1, 30), "a", 1)]
     assert rows_of(stream.open().late.read()) == [late]
-    assert spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint").count() == 2
+    assert stream.open().visitors.read().count() == 2
+
+
+def test_every_usable_visit_is_counted_or_set_aside(spark, tmp_path):
+    stream = Stream(spark, tmp_path, TimelySupports)
+    times = [datetime(1969, 12, 31, 9), datetime(1970, 1, 1), at(9)]
+    for time in times:
+        stream.land([("1", "a", time, time)], VISIT_SCHEMA)
+        stream.run()
+    closed, still_open = ("2", "a", at(7, 23), at(7, 23)), ("2", "a", at(8), at(8))
+    stream.land([closed, still_open], VISIT_SCHEMA)
+    counted = sorted((time.date(), "a", 1) for time in [*times, at(8)])
+    assert stream.run(failing_once_at="/visitors/") == counted
+    assert rows_of(stream.open().late.read()) == [closed]
+
+
+@pytest.mark.parametrize("total", [300, 550, 780])
+def test_heavy_businesses_of_a_short_stream(spark, tmp_path, total):
+    counts = Counter({f"{rows} rows": rows for rows in (2, 3, 4)})
+    counts.update(f"single {number}" for number in range(total - counts.total()))
+    stream = Stream(spark, tmp_path, HeavyBusinesses, 0.005, 2000)
+    stream.land([(business,) for business in counts.elements()], "business_id STRING")
+    assert dict(stream.run()) == {name: n for name, n in counts.items() if 200 * n >= total}
 
 
 def test_heavy_businesses_stay_within_their_bounds_in_fixed_state(spark, tmp_path):
