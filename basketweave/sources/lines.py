@@ -6,7 +6,7 @@ and knows no line numbers, while a job here has to account for every line.
 
 import logging
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,6 +17,10 @@ logger = logging.getLogger(__name__)
 
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "raw_line")
 
+# The end of the path of a piece that ``write_line_files`` wrote, and what Spark puts for no name.
+_PIECE_PATH = r"/restored_from=([^/]*)/lines_skipped=(\d+)/[^/]*$"
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MalformedInput(ValueError):
     """An input line cannot be used, and the job was told not to go on without it."""
@@ -35,51 +39,78 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1, to lines that were not filtered or shuffled since the scan.
+def number_lines(scanned: DataFrame, quoted: str = "true") -> DataFrame:
+    """Add ``line_no``, from 1, and a ``file_id`` to lines not filtered or shuffled since the scan.
 
-    A large file is still read by many tasks, and its lines are not shuffled.
+    A large file is still read by many tasks, and its lines are not shuffled. They are stored on
+    the way, with ``file_name`` and ``raw_line`` only where the condition ``quoted`` holds.
     """
-    numbered = number_slices(scanned, F.col("split_start"), ["file_name"])
+    kept = {name: F.when(F.expr(quoted), F.col(name)) for name in ("file_name", "raw_line")}
+    slim = scanned.withColumn("file_id", F.xxhash64("file_name")).withColumns(kept)
+    numbered = number_slices(slim, F.col("split_start"), ["file_id"])
     return numbered.withColumnRenamed("place", "line_no").drop("split_start", "group_size")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a file, or of all files under a folder."""
-    return number_lines(scan_lines(spark.read, path))
+    lines = at_origin(number_lines(scan_lines(spark.read, path)))
+    return lines.select("file_name", "line_no", "raw_line")
 
 
 def write_line_files(lines: DataFrame, path: str, lines_per_file: int = 2_000_000) -> None:
     """Restore a table of lines to text files, each in a folder of its own under the new ``path``.
 
     A longer file is cut into pieces that each start with its header, so no task writes it alone.
+    The folder names record where a piece comes from, for :func:`at_origin`.
     """
-    piece = f"greatest(line_no - 2, 0) div {lines_per_file}"
+    skipped = f"greatest(line_no - 2, 0) div {lines_per_file} * {lines_per_file}"
     headers = (
         lines.groupBy("file_name")
         .agg(
             F.expr("max(raw_line) FILTER (WHERE line_no = 1) AS raw_line"),
-            F.expr(f"max({piece}) AS last_piece"),
+            F.expr(f"max({skipped}) AS last"),
         )
-        .selectExpr("file_name", "explode(sequence(0, last_piece))", "1", "raw_line")
+        .selectExpr("file_name", f"explode(sequence(0, last, {lines_per_file}))", "1", "raw_line")
     )
     body = lines.where("line_no > 1").selectExpr(
-        "file_name", f"{piece} AS piece", "line_no", "raw_line"
+        "file_name AS restored_from", f"{skipped} AS lines_skipped", "line_no", "raw_line"
     )
+    piece = ["restored_from", "lines_skipped"]
     (
         body.union(headers)
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no")
+        .repartition(*piece)
+        .sortWithinPartitions(*piece, "line_no")
         .drop("line_no")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_name", "piece")
+        .partitionBy(*piece)
         .text(path)
     )
 
 
+def at_origin(lines: DataFrame) -> DataFrame:
+    """Give lines of restored pieces their first ``file_name`` and ``line_no`` again.
+
+    The headers that were added to later pieces go. Lines of other files stay as they are.
+    """
+    folder, skipped = (F.regexp_extract("file_name", _PIECE_PATH, group) for group in (1, 2))
+    # The name was escaped as a folder name, and again as part of a URI.
+    name = F.when(folder == _NO_NAME, "").otherwise(_unescaped(_unescaped(folder)))
+    traced = lines.withColumn("_skipped", skipped.try_cast("long"))
+    return (
+        traced.where("line_no > 1 OR coalesce(_skipped, 0) = 0")
+        .withColumn("file_name", F.when(F.isnull("_skipped"), F.col("file_name")).otherwise(name))
+        .withColumn("line_no", F.expr("line_no + coalesce(_skipped, 0)"))
+        .drop("_skipped")
+    )
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines that were given a ``reason``."""
-    return checked.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+    """The lines that were given a ``reason``, under their own file names and line numbers."""
+    return at_origin(checked.where("reason IS NOT NULL")).select(*REJECT_COLUMNS)
 
 
 def quarantine(checked: DataFrame, path: str, strict: bool = False) -> DataFrame:

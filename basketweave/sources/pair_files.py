@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.sources.lines import read_lines
+from basketweave.sources.lines import number_lines, scan_lines
 from basketweave.staging import lookup, stage
 
 
@@ -14,14 +14,37 @@ def check_pair_lines(lines: DataFrame) -> DataFrame:
     comma and otherwise 'pair'. ``user_id`` and ``business_id`` are the first two fields exactly as
     they stand: nothing is trimmed or unquoted, and the empty string is an id.
     """
-    headers = stage(lines.where("line_no = 1").selectExpr("file_name", "raw_line AS header"))
-    status = """
-        CASE WHEN raw_line = header THEN 'header'
-             WHEN contains(raw_line, ',') THEN 'pair'
+    return _judged(_split(lines), "file_name")
+
+
+def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
+    """The checked lines of a file or folder. Only rejected ones keep their text and file name."""
+    fields = _split(scan_lines(spark.read, path))
+    return _judged(number_lines(fields, quoted="business_id IS NULL"), "file_id")
+
+
+def valid_pairs(checked: DataFrame) -> DataFrame:
+    """``user_id`` and ``business_id`` of every usable line, repeats kept."""
+    return checked.where("status = 'pair'").select("user_id", "business_id")
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    """Add the first two fields and a digest of the rest, which together tell equal lines."""
+    fields = F.split("raw_line", ",", 3)
+    first, second, rest = (F.get(fields, index) for index in range(3))
+    return lines.withColumns({"user_id": first, "business_id": second, "rest": F.sha2(rest, 256)})
+
+
+def _judged(lines: DataFrame, file: str) -> DataFrame:
+    fields = "array(user_id, business_id, rest)"
+    headers = stage(lines.where("line_no = 1").selectExpr(file, f"{fields} AS header"))
+    status = f"""
+        CASE WHEN user_id = header[0] AND {fields} = header THEN 'header'
+             WHEN business_id IS NOT NULL THEN 'pair'
              ELSE 'rejected' END
     """
     return (
-        lookup(lines, headers, ["file_name"], "left")
+        lookup(lines, headers, [file], "left")
         .withColumn("status", F.expr(status))
         .selectExpr(
             "file_name",
@@ -29,18 +52,7 @@ def check_pair_lines(lines: DataFrame) -> DataFrame:
             "raw_line",
             "status",
             "if(status = 'rejected', 'no_comma', NULL) AS reason",
-            "if(status = 'pair', substring_index(raw_line, ',', 1), NULL) AS user_id",
-            "if(status = 'pair', substring_index(substring_index(raw_line, ',', 2), ',', -1), NULL)"
-            " AS business_id",
+            "if(status = 'pair', user_id, NULL) AS user_id",
+            "if(status = 'pair', business_id, NULL) AS business_id",
         )
     )
-
-
-def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
-    """The checked lines of a file, or of all files under a folder."""
-    return check_pair_lines(read_lines(spark, path))
-
-
-def valid_pairs(checked: DataFrame) -> DataFrame:
-    """``user_id`` and ``business_id`` of every usable line, repeats kept."""
-    return checked.where("status = 'pair'").select("user_id", "business_id")

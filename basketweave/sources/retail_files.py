@@ -31,7 +31,7 @@ def check_retail_lines(lines: DataFrame) -> DataFrame:
 
 def check_scanned_retail_lines(scanned: DataFrame) -> DataFrame:
     """:func:`check_retail_lines` for ``scan_lines`` output; it is parsed once and materialised."""
-    return number_lines(_parsed(scanned)).where("line_no > 1")
+    return number_lines(_parsed(scanned), quoted="reason IS NOT NULL").where("line_no > 1")
 
 
 def read_retail_files(spark: SparkSession, path: str) -> DataFrame:

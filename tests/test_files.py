@@ -1,14 +1,16 @@
 """Reading and writing text files. All lines, the broken ones too, are made up for the tests."""
 
-from basketweave.sources.lines import read_lines, write_line_files
-from basketweave.sources.pair_files import check_pair_lines
-from basketweave.sources.retail_files import check_retail_lines
+import pytest
+
+from basketweave.sources.lines import read_lines, rejected_lines, write_line_files
+from basketweave.sources.pair_files import check_pair_lines, read_pair_files
+from basketweave.sources.retail_files import check_retail_lines, read_retail_files
 from basketweave.sources.tables import constant_table
 from tests.helpers import rows_of
 
 
-def line_table(spark, lines):
-    rows = [("input.csv", *numbered) for numbered in enumerate(lines, start=1)]
+def line_table(spark, lines, name="input.csv"):
+    rows = [(name, *numbered) for numbered in enumerate(lines, start=1)]
     return constant_table(spark, rows[::-1], "file_name STRING, line_no BIGINT, raw_line STRING")
 
 
@@ -32,6 +34,18 @@ def test_a_long_file_is_restored_in_headed_pieces(spark, tmp_path):
     assert pieces == ["head\ne\n\nc\n", "head\nb\na\n"]
 
 
+@pytest.mark.parametrize("name", ["a.csv", "", "_r=2/a+b %41 \u00e9.csv"])
+def test_a_reject_in_a_later_piece_keeps_its_own_file_and_line(spark, tmp_path, name):
+    lines = line_table(spark, ["head", *["1/2/24,7,,,,5"] * 4, "broken", "1/2/24,7,,,,6"], name)
+    write_line_files(lines, f"{tmp_path}/out", 3)
+    assert rows_of(read_lines(spark, f"{tmp_path}/out")) == rows_of(lines)
+    for read in (read_pair_files, read_retail_files):
+        checked = read(spark, f"{tmp_path}/out")
+        assert rows_of(rejected_lines(checked).drop("reason")) == [(name, 6, "broken")]
+        # The text of valid lines is not stored on the way.
+        assert checked.where("raw_line LIKE '1/2/24%'").count() == 0
+
+
 def test_pair_fields_are_taken_as_they_stand(spark):
     expected = {
         "user,business": ("header", None, None),
