@@ -6,13 +6,15 @@ exactly.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex
-from basketweave.staging import checkpointed, lookup, stage
+from basketweave.operators.ordering import numbered
+from basketweave.staging import checkpointed, lookup, stage, written
 
 # The mean number of baskets in the random pools within which trading partners are drawn.
 _POOL_SIZE = 64
@@ -23,28 +25,75 @@ def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Bas
 
     Every basket takes part in about ``trades`` trades, and each separates about half of the items
     that are still together. Chance comes from hashes, so a task that runs twice trades the same
-    way. Wide baskets do not trade and appear unchanged in each copy.
+    way. Every other trade is between baskets of like size, since a small one can change little in a
+    large one. Wide baskets trade by the same rule, row by row, so their form changes nothing.
     """
     copied = baskets.labelled("copy", F.expr(f"explode(sequence(1, {copies}))"))
-    pools = max(1, baskets.count // _POOL_SIZE)
-    narrow = copied.narrow.select(*copied.key, "items")
+    key, wide = copied.key, copied.wide
+    size_class = F.expr("length(bin(basket_size)) div 2")
+    members = dict(baskets.sizes().groupBy(size_class).count().collect())
+    pools = [max(1, members.get(number, 0) // _POOL_SIZE) for number in range(33)]
+
+    narrow = copied.narrow.select(*key, "items")
     for trade in range(trades):
-        lot = F.xxhash64(F.lit(seed), F.lit(trade), *copied.key)
-        narrow = _traded(narrow, lot, pools)
-    narrow = narrow.withColumn("items", F.sort_array("items"))
-    return Baskets(copied.key, checkpointed(narrow), copied.wide)
-
-
-def _traded(narrow: DataFrame, lot: Column, pools: int) -> DataFrame:
-    """Let baskets that drew neighbouring lots trade. The odd one out in a pool stays as it is."""
-    pool = Window.partitionBy("copy", F.expr(f"pmod(lot, {pools})")).orderBy("lot")
-    couples = (
-        narrow.select("copy", lot.alias("lot"), F.expr("struct(*) AS one"))
-        .withColumns({"two": F.lead("one").over(pool), "seat": F.row_number().over(pool)})
+        lot = F.xxhash64(F.lit(seed), F.lit(trade), *key)
+        league, count = (size_class, F.lit(pools)[size_class]) if trade % 2 else (F.lit(0), sum(pools))
+        seats = narrow.withColumn("basket_size", F.size("items"))
+        if wide is not None:
+            seats = seats.unionByName(copied.wide_sizes.df, allowMissingColumns=True)
+        couples = _couples(seats, key, lot, F.array(league, F.pmod(lot, count)))
+        if wide is None:
+            narrow = _traded(couples, key)
+        else:
+            couples = checkpointed(couples)
+            in_rows = F.expr("one.items IS NULL OR (two IS NOT NULL AND two.items IS NULL)")
+            partners, wide = _traded_in_rows(couples.where(in_rows), wide, key)
+            narrow = _traded(couples.where(~in_rows), key).union(partners)
+    return Baskets(key, checkpointed(narrow.withColumn("items", F.sort_array("items"))), wide)
+
+
+def _couples(seats: DataFrame, key: Sequence[str], lot: Column, pool: Column) -> DataFrame:
+    """Baskets ``one`` and ``two`` with neighbouring lots in a pool; the odd one out has no two."""
+    order = Window.partitionBy("copy", "pool").orderBy("lot")
+    return (
+        seats.select("copy", lot.alias("lot"), pool.alias("pool"), F.struct(*key, "items").alias("one"))
+        .withColumns({"two": F.lead("one").over(order), "seat": F.row_number().over(order)})
         .where("seat % 2 = 1")
-        .withColumn("offered", F.expr("coalesce(two.items, array())"))
-        .withColumn("shared", F.expr("array_intersect(one.items, offered)"))
     )
+
+
+def _traded_in_rows(
+    couples: DataFrame, wide: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`_traded` for couples with a wide basket. Returns the narrow and the wide form."""
+    sides = couples.withColumn("couple", F.monotonically_increasing_id()).selectExpr(
+        "couple", "lot", "stack(2, true, one, false, two) AS (is_one, side)"
+    )
+    sides = stage(sides.where("side IS NOT NULL").select("couple", "lot", "is_one", "side.*"))
+    trader = ["couple", "lot", "is_one"]
+    cells = sides.df.select(*trader, F.expr("explode(items) AS item")).union(
+        lookup(wide, sides.select(*key, *trader), key).select(*trader, "item")
+    )
+    held = checkpointed(
+        cells.groupBy("couple", "lot", "item").agg(
+            F.expr("count(*) = 2 AS shared"), F.expr("some(is_one) AS is_one")
+        )
+    )
+    unshared = held.where("NOT shared")
+    cuts = stage(unshared.groupBy("couple").agg(F.expr("count_if(is_one) AS cut")))
+    drawn = numbered(unshared, [F.xxhash64("item", "lot"), "item"], within=["couple"])
+    dealt = lookup(drawn, cuts, ["couple"]).selectExpr("couple", "item", "place <= cut AS is_one")
+    kept = held.where("shared").selectExpr("couple", "item", "explode(array(true, false))")
+    owners = sides.select("couple", "is_one", *key, F.expr("items IS NULL AS is_wide"))
+    hands = written(lookup(dealt.union(kept), owners, ["couple", "is_one"]))
+    partners = hands.where("NOT is_wide").groupBy(*key).agg(F.expr("collect_list(item) AS items"))
+    return partners, hands.where("is_wide").select(*key, "item")
+
+
+def _traded(couples: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let the two baskets of each couple keep what they share and deal out the rest anew."""
+    couples = couples.withColumn("offered", F.expr("coalesce(two.items, array())"))
+    couples = couples.withColumn("shared", F.expr("array_intersect(one.items, offered)"))
     unshared = "array_except(concat(one.items, offered), shared)"
     drawn = f"transform({unshared}, id -> struct(xxhash64(id, lot), id AS item))"
     dealt = couples.withColumns(
@@ -57,8 +106,8 @@ def _traded(narrow: DataFrame, lot: Column, pools: int) -> DataFrame:
         stack(2, one, concat(shared, slice(stack, 1, cut)),
                  two, concat(shared, slice(stack, cut + 1, size(stack)))) AS (basket, items)
     """
-    key = [f"basket.`{column}`" for column in narrow.columns if column != "items"]
-    return dealt.selectExpr(hands).where("basket IS NOT NULL").select(*key, "items")
+    owner = [f"basket.`{column}`" for column in key]
+    return dealt.selectExpr(hands).where("basket IS NOT NULL").select(*owner, "items")
 
 
 def significant_sets(

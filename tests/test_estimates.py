@@ -105,6 +105,20 @@ def test_randomising_keeps_basket_sizes_and_item_counts(spark, monkeypatch):
         assert all(len(set(shuffled[key])) == len(items) for key, items in contents.items())
         assert Counter(sum(shuffled.values(), ())) == Counter(sum(contents.values(), []))
         assert sum(list(shuffled[key]) != contents[key] for key in contents) > 200
+        assert any(list(shuffled[key]) != items for key, items in contents.items() if len(items) > 6)
+
+    monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 1024)
+    all_narrow = randomised(make_baskets(spark, contents), copies=2, trades=4)
+    assert rows_of(all_narrow.arrays(), "copy", "basket", "items") == rows
+
+
+def test_a_bundle_planted_only_in_wide_baskets_is_significant(spark, monkeypatch):
+    monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 8)
+    contents = {str(n): [f"{n}.{i}" for i in range(2 if n % 3 else 10)] for n in range(900)}
+    contents |= {str(n): [*contents[str(n)], "x", "y"] for n in range(0, 180, 3)}
+    baskets = make_baskets(spark, contents)
+    significant = significant_sets(baskets, mine(baskets, 40), trades=4)
+    assert rows_of(significant, "items", "support") == [(("x", "y"), 60)]
 
 
 def test_a_planted_bundle_is_significant_and_merely_popular_sets_are_not(spark):
