@@ -1,63 +1,15 @@
-"""Mining for other aims than plain frequency: rank, cohesion, value and a taxonomy."""
+"""Mining for other aims than plain frequency: cohesion and a taxonomy."""
 
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.arithmetic import ceil_div
-from basketweave.functions.itemsets import report_order
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.containment import ItemsetIndex, count_supports
 from basketweave.operators.mining import Miner, mine
-from basketweave.operators.supports import Measure, Share, Tally, item_supports
-from basketweave.sources.tables import constant_table
-from basketweave.staging import lookup, shuffle_join, stage
-
-# By how much the search for the most frequent sets lowers its threshold after finding too few.
-_THRESHOLD_DECAY = 3
-
-_SUM_OF_VALUES = "aggregate(values, 0L, (total, value) -> total + value)"
-
-
-def mine_top(baskets: Baskets, count: int, min_size: int) -> DataFrame:
-    """The ``count`` most frequent ``items`` of ``min_size`` or more, by ``support`` and ``place``.
-
-    Ties go to the smaller set, then by ids. A set ranks after all its subsets, so the best sets of
-    exactly ``min_size`` are found first; they leave only a few larger ones to count. No more than
-    ``count`` rows are ever collected.
-    """
-    order = [F.desc("support"), *report_order()]
-    leaders = item_supports(baskets).orderBy(F.desc("support")).limit(count)
-    threshold = leaders.agg(F.min("support")).first()[0] or 1
-    while True:
-        threshold = max(1, threshold // _THRESHOLD_DECAY)
-        level = mine(baskets, threshold, max_size=min_size).where(f"size(items) = {min_size}")
-        best = level.orderBy(*order).take(count)
-        if len(best) == count or threshold == 1:
-            break
-
-    spark = baskets.narrow.sparkSession
-    if larger := _supersets_within({tuple(row.items) for row in best}):
-        candidates = constant_table(spark, [(items,) for items in larger], "items ARRAY<STRING>")
-        best += count_supports(baskets, candidates).orderBy(*order).take(count)
-    best.sort(key=lambda row: (-row.support, len(row.items), row.items))
-    return constant_table(
-        spark,
-        [(place, *row) for place, row in enumerate(best[:count], start=1)],
-        "place BIGINT, items ARRAY<STRING>, support BIGINT",
-    )
-
-
-def _supersets_within(level: set[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    """The larger sets that have all their subsets of the level's size in ``level``."""
-    found: list[tuple[str, ...]] = []
-    while level:
-        joined = (a + b[-1:] for a, b in combinations(sorted(level), 2) if a[:-1] == b[:-1])
-        level = {items for items in joined if level.issuperset(combinations(items, len(items) - 1))}
-        found += sorted(level)
-    return found
+from basketweave.operators.supports import Share, Tally, item_supports
+from basketweave.staging import shuffle_join
 
 
 def mine_cohesive(baskets: Baskets, min_support: int, min_cohesion: Fraction) -> DataFrame:
@@ -80,29 +32,6 @@ def mine_cohesive(baskets: Baskets, min_support: int, min_cohesion: Fraction) ->
     )
 
 
-def mine_valuable(baskets: Baskets, min_support: int, min_value: int) -> DataFrame:
-    """The ``items`` whose own values sum to ``min_value`` over the baskets that hold them all.
-
-    The baskets carry positive whole values. Returns ``support`` and the sum as ``value``. That sum
-    can grow with the set, so the search prunes by a bound that cannot, the value of the whole
-    baskets (Liu et al., the two-phase algorithm), and a second pass works out the exact sums.
-    """
-    narrow = baskets.narrow.withColumn("worth", F.expr(_SUM_OF_VALUES))
-    wide = baskets.wide
-    if wide is not None:
-        totals = wide.groupBy(*baskets.key).agg(F.expr("sum(value) AS worth"))
-        wide = lookup(wide, stage(totals), baskets.key)
-    candidates = mine(
-        Baskets([*baskets.key, "worth"], narrow, wide, baskets.pair_rows),
-        min_support,
-        measures=[Measure("bound", F.col("worth"), F.sum)],
-        keep=F.col("bound") >= min_value,
-    )
-    value = F.expr(f"sum({_SUM_OF_VALUES}) AS value")
-    counted = ItemsetIndex(candidates.select("items"), baskets).supports(baskets, value)
-    return counted.where(F.col("value") >= min_value)
-
-
 def mine_with_parents(
     rows: DataFrame, key: list[str], item: str, parent: str, min_support: int | Share
 ) -> DataFrame:

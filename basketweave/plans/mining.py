@@ -6,9 +6,9 @@ from basketweave.functions.itemsets import itemset_columns
 from basketweave.jobs.resumable import ResumableMining
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.condensed import mine_closed, mine_maximal
-from basketweave.operators.constrained import mine_top
 from basketweave.operators.mining import mine
 from basketweave.operators.supports import Share
+from basketweave.operators.top_sets import mine_top
 from basketweave.plans import sql
 from basketweave.plans.inputs import (
     CUSTOMER_DAY,
@@ -19,7 +19,7 @@ from basketweave.plans.inputs import (
     output_folder,
 )
 from basketweave.sources.tables import read_table, replace_table, table_path
-from basketweave.staging import lookup, stage
+from basketweave.staging import checkpointed, lookup, stage
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,6 +61,8 @@ def order_brand_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of brands that appear together in at least 0.4% of warehouse orders."""
     parts = read_table(spark, data_dir, "part").selectExpr("p_partkey AS l_partkey", "p_brand")
     lines = lookup(read_table(spark, data_dir, "lineitem"), stage(parts), ["l_partkey"])
+    # Baskets read their rows twice, and the join should run once.
+    lines = checkpointed(lines.select("l_orderkey", "p_brand"))
     orders = Baskets.from_rows(lines, ["l_orderkey"], "p_brand")
     return flat_supports(mine(orders, Share(one_in=250)))
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import as_text, itemset_columns, size_of
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.constrained import mine_cohesive, mine_valuable, mine_with_parents
+from basketweave.operators.constrained import mine_cohesive, mine_with_parents
 from basketweave.operators.contrast import mine_against_total, mine_emerging
 from basketweave.operators.mining import mine
 from basketweave.operators.sequences import frequent_paths
 from basketweave.operators.supports import Measure, Share
+from basketweave.operators.valuable import mine_valuable
 from basketweave.plans import sql
 from basketweave.plans.inputs import CUSTOMER_DAY, USUAL_SUPPORT, customer_days, flat_supports
 from basketweave.sources.tables import read_table

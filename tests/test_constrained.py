@@ -7,7 +7,9 @@ import pytest
 from basketweave import Baskets, mine
 from basketweave.operators.affinity import similar_items
 from basketweave.operators.compression import greedy_cover
-from basketweave.operators.constrained import mine_cohesive, mine_top, mine_valuable
+from basketweave.operators.constrained import mine_cohesive
+from basketweave.operators.top_sets import mine_top
+from basketweave.operators.valuable import mine_valuable
 from basketweave.sources.tables import constant_table
 from tests.helpers import brute_supports, make_baskets, random_contents, rows_of, subsets
 
@@ -17,13 +19,36 @@ from tests.helpers import brute_supports, make_baskets, random_contents, rows_of
     [random_contents(seed=7), {"1": "abcde", "2": "abcde", "3": "uvwxyz"}, {"1": "abcd", "2": "a"}],
     ids=["varied", "ties", "fewer than asked"],
 )
-def test_top_sets_agree_with_brute_force(spark, contents):
+def test_top_sets_agree_with_brute_force(spark, contents, either_limits):
     large = [entry for entry in brute_supports(contents).items() if len(entry[0]) >= 3]
     best = sorted(large, key=lambda entry: (-entry[1], len(entry[0]), entry[0]))[:25]
     top = mine_top(make_baskets(spark, contents), count=25, min_size=3)
     assert rows_of(top) == [(place, *entry) for place, entry in enumerate(best, start=1)]
 
 
+def test_top_sets_of_items_that_are_not_among_the_most_common(spark):
+    contents = {f"{i}": [f"hit {i % 9}", f"rare {i}", f"rarer {i}"] for i in range(90)}
+    contents |= {"hits": [f"hit {i}" for i in range(9)], "x": "abcd", "y": "abcd", "z": "bcd"}
+    top = mine_top(make_baskets(spark, contents), count=2, min_size=3)
+    assert rows_of(top) == [(1, ("b", "c", "d"), 3), (2, ("a", "b", "c"), 2)]
+
+
+def test_top_sets_of_a_huge_basket_are_found_without_listing_its_triples(spark):
+    huge = [f"{number:04}" for number in range(2000)]
+    top = mine_top(make_baskets(spark, {"huge": huge, "small": huge[-3:]}), count=100, min_size=3)
+    ties = [((*huge[:2], third), 1) for third in huge[2:101]]
+    assert [row[1:] for row in rows_of(top)] == [(tuple(huge[-3:]), 2), *ties]
+
+
+def test_cheap_items_in_valuable_baskets_are_not_searched(spark):
+    # Each basket is worth far more than the threshold, but only with an item of its own.
+    prices = {f"cheap {number}": 1 for number in range(40)} | {"dear": 500}
+    rows = [(key, *priced) for key in "12345" for priced in (prices | {key: 10**6}).items()]
+    table = constant_table(spark, rows, "basket STRING, thing STRING, price BIGINT")
+    baskets = Baskets.from_rows(table, ["basket"], "thing", value="price")
+    assert rows_of(mine_valuable(baskets, 5, 5 * 540 + 1)) == []
+
+
 def test_cohesive_sets_agree_with_brute_force(spark, either_limits):
     contents = random_contents(seed=8, largest=12)
     supports = brute_supports(contents, 2)

@@ -27,6 +27,11 @@ def plans_of(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_the_fact_table_is_read_and_joined_once(plans_of):
+    scans = [line for line in plans_of(mining.order_brand_itemsets).splitlines() if "FileScan" in line]
+    assert sum("l_orderkey" in scan for scan in scans) == 1
+
+
 @pytest.mark.parametrize("analysis", [files.user_sets_job, two_pass.son_candidates])
 def test_every_step_is_equi_joins_inside_the_jvm(plans_of, analysis):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plans_of(analysis))
