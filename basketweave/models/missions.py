@@ -3,65 +3,64 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.functions.vectors import sparse_vector
+from basketweave.operators.ordering import numbered
 from basketweave.staging import checkpointed, lookup, stage
 
-# Profiles are dense vectors with one entry per department, which suits only a coarse grouping.
-MAX_DEPARTMENTS = 1000
-
 
 def department_profiles(cells: DataFrame, key: Sequence[str], departments: DataFrame) -> DataFrame:
-    """Per basket, its ``kept_items`` and its ``profile``, the share of them in each department.
+    """Per basket, its ``kept_items`` and its ``profile``: each ``department`` with its ``share``.
 
     ``cells`` has the key and ``item``, and ``departments`` gives each ``item`` one ``department``.
-    Items without a department are left out.
+    Items without a department are left out. A profile lists only the departments of its basket, so
+    there may be any number of them.
     """
-    departments = stage(departments.dropna())
-    names = departments.df.select("department").distinct().take(MAX_DEPARTMENTS + 1)
-    if len(names) > MAX_DEPARTMENTS:
-        raise ValueError(f"profiles need a grouping into at most {MAX_DEPARTMENTS} departments")
-    positions = F.lit(sorted(row.department for row in names)).cast("array<string>")
-    slot_of = F.array_position(positions, F.col("department"))
-    slots = departments.select("item", slot_of.alias("slot"))
-
-    shares = ", ".join(f"count_if(slot = {slot + 1}) / count(*)" for slot in range(len(names)))
+    placed = lookup(cells.dropna().distinct(), stage(departments.dropna()), ["item"])
+    counts = placed.groupBy(*key, "department").count()
+    shares = "transform(counts, c -> struct(c.department AS department, c.count / kept_items AS share))"
     return (
-        lookup(cells.dropna().distinct(), slots, ["item"])
-        .groupBy(*key)
+        counts.groupBy(*key)
         .agg(
-            F.expr("count(*) AS kept_items"),
-            F.expr(f"cast(array({shares}) AS ARRAY<DOUBLE>) AS profile"),
+            F.expr("sum(count) AS kept_items"),
+            F.expr("sort_array(collect_list(struct(department, count))) AS counts"),
         )
+        .select(*key, "kept_items", F.expr(f"{shares} AS profile"))
     )
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add each row's ``cluster`` and its ``squared_distance`` to the cluster's mean ``profile``.
 
-    K-means runs on the distinct profiles, weighted by their number of rows.
+    K-means runs on sparse vectors of the distinct profiles, weighted by their number of rows.
     """
-    profiles = checkpointed(profiles)
-    distinct = stage(profiles.groupBy("profile").count(), width="max(size(profile))")
-    if not distinct.rows:
+    rows = checkpointed(profiles.withColumn("_digest", F.unhex(F.sha2(F.to_json("profile"), 256))))
+    distinct = checkpointed(rows.groupBy("_digest", "profile").count())
+    entries = distinct.select("_digest", "count", F.inline("profile"))
+    sold = numbered(entries.select("department").distinct(), ["department"])
+    slots = stage(sold.selectExpr("department", "int(place - 1) AS slot"))
+    if not slots.rows:
         return profiles.selectExpr("*", "0L AS cluster", "0D AS squared_distance")
 
-    features = array_to_vector("profile")
+    coded = lookup(entries, slots, ["department"]).groupBy("_digest", "count")
+    coded = coded.agg(F.expr("sort_array(collect_list(struct(slot, share))) AS entries"))
+    vector = sparse_vector(slots.rows, F.col("entries.slot"), F.col("entries.share"))
+    points = checkpointed(coded.withColumn("features", vector))
     k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=15, seed=seed)
-    points = distinct.df.withColumn("features", features)
-    model = k_means.fit(points)
+    assigned = k_means.fit(points).transform(points)
 
     # K-means stops before its centres are exactly the means of their members, so take the means.
-    slots = range(distinct.metrics["width"])
-    means = (f"sum(profile[{slot}] * count) / sum(count)" for slot in slots)
-    centres = model.transform(points).groupBy("cluster")
-    centres = stage(centres.agg(F.expr(f"array({', '.join(means)}) AS centre")))
-    assigned = model.transform(profiles.withColumn("features", features))
-    squares = "zip_with(profile, centre, (share, mean) -> (share - mean) * (share - mean))"
-    return lookup(assigned, centres, ["cluster"]).select(
-        *profiles.columns,
-        F.expr("bigint(cluster) AS cluster"),
-        F.expr(f"aggregate({squares}, 0D, (a, b) -> a + b) AS squared_distance"),
+    members = stage(assigned.groupBy("cluster").agg(F.expr("sum(count) AS members")))
+    shares = assigned.select("_digest", "cluster", "count", F.inline("entries"))
+    means = lookup(shares, members, ["cluster"]).groupBy("cluster", "slot")
+    means = stage(means.agg(F.expr("sum(share * count / members) AS mean")))
+    norms = stage(means.df.groupBy("cluster").agg(F.expr("sum(mean * mean) AS norm")))
+    # The distance from the empty profile, corrected for the departments that a profile has.
+    distance = "greatest(0D, norm + sum(share * (share - 2 * mean))) AS squared_distance"
+    compared = lookup(lookup(shares, means, ["cluster", "slot"]), norms, ["cluster"])
+    distances = stage(compared.groupBy("_digest", "cluster", "norm").agg(F.expr(distance)))
+    return lookup(rows, distances, ["_digest"]).select(
+        *profiles.columns, F.expr("bigint(cluster) AS cluster"), "squared_distance"
     )

@@ -2,19 +2,19 @@
 
 import math
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import as_text
+from basketweave.functions.vectors import sparse_vector
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import containing
 from basketweave.operators.mining import mine
+from basketweave.operators.ordering import numbered
 from basketweave.operators.supports import Share
-from basketweave.staging import shuffle_join, stage
+from basketweave.staging import checkpointed, lookup, shuffle_join, stage
 
 
 def itemset_features(baskets: Baskets, customer: str, min_support: Share) -> DataFrame:
@@ -31,14 +31,20 @@ def predict_response(customers: DataFrame, features: DataFrame, customer: str) -
     """Add the ``probability`` that ``label`` is 1 to every row of ``customers``.
 
     A sparse logistic regression learns from the rows whose ``label`` is 0 or 1; the others have
-    null. Without both labels, or without features, everyone gets the smoothed share of 1s.
+    null. Every itemset is a feature, numbered in a table, however many there are. Without both
+    labels, or without features, everyone gets the smoothed share of 1s.
     """
-    rows = shuffle_join(customers, features, [customer], "left")
+    held = checkpointed(features).select(customer, F.expr("explode(itemsets) AS name"))
+    names = numbered(held.select("name").distinct(), ["name"])
+    slots = stage(names.selectExpr("name", "int(place - 1) AS slot"))
+    coded = lookup(held, slots, ["name"]).groupBy(customer)
+    coded = coded.agg(F.expr("sort_array(collect_set(slot)) AS slots"))
+    rows = shuffle_join(customers, coded, [customer], "left")
     rows = stage(
-        rows.withColumn("itemsets", F.expr("coalesce(itemsets, array())")),
+        rows.withColumn("slots", F.expr("coalesce(slots, array())")),
         labelled="count(label)",
         positive="count_if(label = 1)",
-        described="count_if(label IS NOT NULL AND size(itemsets) > 0)",
+        described="count_if(label IS NOT NULL AND size(slots) > 0)",
     )
     labelled, positive = rows.metrics["labelled"], rows.metrics["positive"]
     if not (0 < positive < labelled and rows.metrics["described"]):
@@ -46,9 +52,8 @@ def predict_response(customers: DataFrame, features: DataFrame, customer: str) -
 
     # The penalty follows the noise in a feature's correlation with the label.
     penalty = 0.6 / math.sqrt(labelled)
-    steps = [
-        CountVectorizer(inputCol="itemsets", outputCol="features", binary=True),
-        LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4),
-    ]
-    scored = Pipeline(stages=steps).fit(rows.df.where("label IS NOT NULL")).transform(rows.df)
+    learner = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4)
+    vector = sparse_vector(slots.rows, F.col("slots"), F.expr("array_repeat(1, size(slots))"))
+    points = rows.df.withColumn("features", vector)
+    scored = learner.fit(points.where("label IS NOT NULL")).transform(points)
     return scored.select(*customers.columns, vector_to_array("probability")[1].alias("probability"))
