@@ -1,9 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from basketweave import limits
+from tests.helpers import scalable
 
 
 @pytest.fixture(scope="session")
@@ -39,12 +40,29 @@ def large_data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="module")
+def scalable_steps(spark):
+    """Check the plan of everything that is checkpointed or written on the way to a result."""
+    frame_class = type(spark.range(1))
+    checkpoint, parquet = frame_class.checkpoint, DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        scalable(writer._df)
+        parquet(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", lambda df: checkpoint(scalable(df)))
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 @pytest.fixture
 def tight_limits(monkeypatch):
     """Make small inputs take the paths meant for wide baskets, big tables and deep searches."""
     monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 4)
     monkeypatch.setattr(limits, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(limits, "TILE_SIDE", 3)
+    monkeypatch.setattr(limits, "FIRST_PAIR_BLOCK", 1)
     monkeypatch.setattr(limits, "HUB_BLOCK_EDGES", 2)
     monkeypatch.setattr(limits, "FINISH_TAIL_ITEMS", 2)
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -95,6 +96,13 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scalable(df):
+    """``df`` itself, whose plan must hold no cross join, nested loop or Python."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), plan
+    return df
+
+
 def duckdb_over(data_dir):
     """A DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -104,14 +112,25 @@ def duckdb_over(data_dir):
 
 
 def assert_matches_sql(df, data_dir, statement):
-    """The same columns and rows, in any order; floating-point values up to rounding error."""
+    """Compare a result with a statement's, and return its number of rows."""
+    return checked_by_sql(df, data_dir, statement).num_rows
+
+
+def checked_by_sql(df, data_dir, statement):
+    """The result as an Arrow table, which must have the statement's columns and rows."""
     actual, expected = df.toArrow(), duckdb_over(data_dir).sql(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
-    for ours, theirs in zip(_arrow_rows(actual), _arrow_rows(expected), strict=True):
-        assert all(map(_same_value, ours, theirs)), (ours, theirs)
-    return actual.num_rows
+    assert_same_rows(actual, _arrow_rows(expected))
+    return actual
+
+
+def assert_same_rows(table, expected):
+    """An Arrow table holds the given tuples, in any order and up to rounding error."""
+    expected = _in_order(expected)
+    assert table.num_rows == len(expected)
+    for ours, theirs in zip(_arrow_rows(table), expected, strict=True):
+        assert len(ours) == len(theirs) and all(map(_same_value, ours, theirs)), (ours, theirs)
 
 
 def _arrow_rows(table):

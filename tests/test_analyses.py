@@ -1,4 +1,7 @@
-"""Every analysis that has a defining SQL statement agrees with it, on odd and on empty tables."""
+"""Every analysis that has a defining SQL statement agrees with it, on odd and on empty tables.
+
+Those that ``brute_force`` works out agree with that too.
+"""
 
 import importlib
 import pkgutil
@@ -7,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from basketweave import plans
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.brute_force import Shop
+from tests.helpers import assert_same_rows, checked_by_sql, scalable
 from tests.odd_tables import write_tables
 
 
@@ -21,7 +25,7 @@ def stated_analyses():
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, tmp_path_factory):
+def comparisons(request, spark, scalable_steps, tmp_path_factory):
     """The selected comparisons, started side by side: on tiny tables each keeps one core busy."""
     folders = {
         tables: write_tables(tmp_path_factory.mktemp(tables), empty=tables == "empty")
@@ -29,8 +33,8 @@ def comparisons(request, spark, tmp_path_factory):
     }
 
     def compare(tables, analysis, statement):
-        result = analysis(spark, folders[tables])
-        return assert_matches_sql(result, folders[tables], statement), physical_plan(result)
+        result = scalable(analysis(spark, folders[tables]))
+        return checked_by_sql(result, folders[tables], statement), folders[tables]
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -41,7 +45,7 @@ def comparisons(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("analysis, statement", list(stated_analyses()))
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_analysis_agrees_with_its_statement(request, comparisons, tables, analysis, statement):
-    rows, plan = comparisons[request.node].result()
-    assert rows > 0 or tables == "empty"
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+    table, folder = comparisons[request.node].result()
+    assert table.num_rows > 0 or tables == "empty"
+    if tables == "odd" and hasattr(Shop, analysis.__name__):
+        assert_same_rows(table, getattr(Shop(folder), analysis.__name__)())
