@@ -15,10 +15,16 @@ def parsed(ids: Column | str) -> Column:
     """The items of what :func:`rendered` puts between its brackets, if no id holds a comma."""
     quoted = F.split(ids, ", ")
     unquoted = F.transform(quoted, lambda text: F.substring(text, 2, F.length(text) - 2))
-    unescaped = F.transform(unquoted, lambda text: F.regexp_replace(text, r"\\([\\'])", "$1"))
+    unescaped = F.transform(unquoted, lambda text: F.regexp_replace(text, r"(?s)\\(.)", "$1"))
     return F.when(F.contains(ids, F.lit(",")), unescaped).otherwise(unquoted)
 
 
+def is_rendered(text: Column) -> Column:
+    """Whether a text is one set in the form of :func:`rendered`, with no comma in an id."""
+    literal = "|".join(rf"{quote}(?:[^,{quote}\\]++|\\[^,])*+{quote}" for quote in "'\"")
+    return text.rlike(rf"\A\((?:'[^,]*'|(?:{literal})(?:, (?:{literal}))++)\)\z")
+
+
 def _string_literal(item: Column) -> Column:
     """An id quoted as Python would: in double quotes if that avoids escaping an apostrophe."""
     escaped = F.replace(item, F.lit("\\"), F.lit("\\\\"))

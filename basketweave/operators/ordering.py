@@ -46,6 +46,16 @@ def number_slices(rows: DataFrame, slice_of: Column, within: Sequence[str]) -> D
     )
 
 
+def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
+    """Add ``total_before``, the sum of ``amount`` over the earlier rows, slice by slice."""
+    rows = checkpointed(rows.orderBy(*order).withColumn("_slice", F.spark_partition_id()))
+    slices = rows.groupBy("_slice").agg(F.sum(amount).alias("_sum"))
+    shifts = stage(slices.selectExpr("_slice", "sum(_sum) OVER (ORDER BY _slice) - _sum AS _shift"))
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_shift") + F.sum(amount).over(so_far) - F.col(amount)
+    return lookup(rows, shifts, ["_slice"]).withColumn("total_before", total).drop("_slice", "_shift")
+
+
 def top_per_group(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

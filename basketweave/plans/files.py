@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from basketweave.jobs.reports import Orientation, export_retail_pairs, run_pair_job, run_retail_job
 from basketweave.operators.supports import Share
 from basketweave.plans import sql
-from basketweave.plans.inputs import flat_supports, output_folder
-from basketweave.sources.lines import quarantine, write_line_files
+from basketweave.plans.inputs import flat_supports, output_folder, restored_files
+from basketweave.sources.lines import quarantine
 from basketweave.sources.pair_files import check_pair_lines, valid_pairs
 from basketweave.sources.retail_files import check_retail_lines
 from basketweave.sources.tables import read_table, replace_table
-from basketweave.staging import scratch_path
 
 _PAIR_LINES = """
 pair_lines AS (
@@ -50,15 +49,9 @@ sales AS (
 """
 
 
-def _restored_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    folder = scratch_path(spark, table)
-    write_line_files(read_table(spark, data_dir, table), folder)
-    return folder
-
-
 def business_sets_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the business sets shared by one user in 1,000, and by at least 10."""
-    files = _restored_files(spark, data_dir, "review_lines")
+    files = restored_files(spark, data_dir, "review_lines")
     support = Share(one_in=1000, at_least=10)
     folder = output_folder(spark, output)
     return flat_supports(run_pair_job(spark, Orientation.BY_USER, support, files, folder))
@@ -76,7 +69,7 @@ SELECT {sql.ITEMSET}, support FROM frequent
 
 def user_sets_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the user sets that share at least 9 businesses."""
-    files = _restored_files(spark, data_dir, "review_lines")
+    files = restored_files(spark, data_dir, "review_lines")
     folder = output_folder(spark, output)
     return flat_supports(run_pair_job(spark, Orientation.BY_BUSINESS, 9, files, folder))
 
@@ -93,7 +86,7 @@ SELECT {sql.ITEMSET}, support FROM frequent
 
 def retail_sets_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report the product sets in one in 200, and at least 5, of the baskets of over 5 products."""
-    files = _restored_files(spark, data_dir, "till_lines")
+    files = restored_files(spark, data_dir, "till_lines")
     support = Share(one_in=200, at_least=5)
     return flat_supports(run_retail_job(spark, 5, support, files, output_folder(spark, output)))
 
@@ -123,7 +116,7 @@ REVIEW_PAIRS_LOAD_SQL = f"WITH {_PAIR_LINES} FROM pair_lines"
 
 def retail_pairs_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalise the till files into a CSV of ``basket_id`` and ``product_id``, and read it back."""
-    files = _restored_files(spark, data_dir, "till_lines")
+    files = restored_files(spark, data_dir, "till_lines")
     return export_retail_pairs(spark, files, output_folder(spark, output))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketweave.functions.itemsets import itemset_columns
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.supports import Share
+from basketweave.sources.lines import write_line_files
 from basketweave.sources.tables import read_table
 from basketweave.staging import scratch_path
 
@@ -34,6 +35,13 @@ def users_by_business(spark: SparkSession, data_dir: str) -> Baskets:
     return Baskets.from_rows(read_table(spark, data_dir, "visits"), ["business_id"], "user_id")
 
 
+def restored_files(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A fresh folder with the text files that a table of lines has archived."""
+    folder = scratch_path(spark, table)
+    write_line_files(read_table(spark, data_dir, table), folder)
+    return folder
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The caller's folder, or else a fresh one in the checkpoint folder."""
     return output or scratch_path(spark, "output")

@@ -11,6 +11,7 @@ from basketweave.models.response import itemset_features, predict_response
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.compression import greedy_cover
 from basketweave.operators.mining import mine
+from basketweave.operators.zoning import assign_zones
 from basketweave.plans.inputs import CUSTOMER_DAY, CUTOFF_DAY, USUAL_SUPPORT, customer_days
 from basketweave.sources.tables import read_table
 from basketweave.staging import lookup, stage
@@ -71,6 +72,12 @@ def basket_missions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def picking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's zone, one of eight equally busy ones, such that baskets need few stops."""
+    zones = assign_zones(customer_days(spark, data_dir), zones=8)
+    return zones.selectExpr("item AS product_id", "support", "bigint(zone) AS zone_id")
+
+
 def product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unit vector of 32 numbers for each product found in at least 20 baskets."""
     vectors = item_vectors(customer_days(spark, data_dir), min_support=20, dimensions=32)

@@ -16,11 +16,13 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.functions.rendering import parsed, rendered
+from basketweave.functions.itemsets import canonical
+from basketweave.functions.rendering import is_rendered, parsed, rendered
 from basketweave.operators.ordering import number_slices
 from basketweave.sources.filesystem import FileSystem
 from basketweave.sources.lines import MalformedInput, scan_lines
 from basketweave.sources.tables import constant_table
+from basketweave.staging import lookup, stage
 
 # The headings of the two sections, in order.
 HEADINGS = ("Candidates:", "Frequent Itemsets:")
@@ -113,3 +115,29 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
         F.when(in_second_section, HEADINGS[1]).otherwise(HEADINGS[0]).alias("heading"),
         parsed(ids).alias("items"),
     )
+
+
+def check_report_lines(lines: DataFrame) -> DataFrame:
+    """Give the numbered lines of untrusted reports their ``heading`` and ``sets``, or a ``reason``.
+
+    A line belongs to the nearest heading above it in its file. It is rejected whole if it has
+    'no_heading', or has 'bad_sets': anything but sets joined by bare commas. Headings and empty
+    lines give no row.
+    """
+    is_heading = F.col("raw_line").isin(*HEADINGS)
+    outline = F.expr("collect_list(struct(line_no, raw_line)) AS outline")
+    outlines = stage(lines.where(is_heading).groupBy("file_name").agg(outline))
+    bodies = lookup(lines.where(~is_heading & (F.col("raw_line") != "")), outlines, ["file_name"], "left")
+    nearest = F.expr("array_max(filter(outline, above -> above.line_no < line_no)).raw_line")
+    # Inside a set, every comma is followed by a space.
+    described = bodies.withColumns({"heading": nearest, "sets": F.split("raw_line", r",(?=\()")})
+    reason = F.when(F.isnull("heading"), "no_heading").when(~F.forall("sets", is_rendered), "bad_sets")
+    return described.withColumn("reason", reason).drop("outline")
+
+
+def listed_sets(checked: DataFrame) -> DataFrame:
+    """``file_name``, ``heading`` and canonical ``items`` of every set in the usable lines."""
+    sets = checked.where("reason IS NULL").select("file_name", "heading", F.explode("sets").alias("text"))
+    items = canonical(parsed(F.expr("substring(text, 2, length(text) - 2)")))
+    # One line may hold a large share of all sets, so they are spread out before they are parsed.
+    return sets.hint("rebalance").withColumn("items", items).drop("text")

@@ -34,6 +34,7 @@ _SCHEMAS = {
     },
     "saved_lists": {"list_id": _LONG, "owner_id": _TEXT, "business_ids": pyarrow.list_(_TEXT)},
     "review_lines": _LINES,
+    "report_lines": _LINES,
     "lineitem": {"l_orderkey": _LONG, "l_partkey": _LONG},
     "part": {"p_partkey": _LONG, "p_brand": _TEXT},
 }
@@ -60,6 +61,7 @@ def write_tables(folder, empty=False):
             for number, ids in enumerate(_lists(chance, _BUSINESSES))
         ],
         "review_lines": _review_lines(chance, visits),
+        "report_lines": _report_lines(random.Random(8)),
         "lineitem": [(chance.randrange(40), chance.choice([None, *range(12)])) for _ in range(160)],
         "part": list(enumerate([None, "a", "a", *ODD_IDS[:7]])),
     }
@@ -171,6 +173,18 @@ def _review_lines(chance, visits):
     return _as_files(chance, {"r.csv": "user_id,business_id", "_r=2/%.csv": "u;b"}, lines)
 
 
+def _report_lines(chance):
+    def some_set():
+        ids = _skewed(chance, [*_BUSINESSES, "(gone)"], chance.randint(1, 3))
+        return repr(tuple(ids)) if len(ids) > 1 else f"('{ids[0]}')"
+
+    lines = [",".join(some_set() for _ in range(6)) for _ in range(24)]
+    lines += ["", "Duration:3", "('a'), ('7')", "('a', '7'", "('a','7')", "('7'),", '("7")']
+    lines += ["Candidates:", "Frequent Itemsets:"] * 3
+    chance.shuffle(lines)
+    return _as_files(chance, {"a.txt": "Candidates:", "cut+ %.txt": "('a')"}, lines)
+
+
 def _till_lines(chance):
     lines = []
     for _ in range(900):

@@ -6,8 +6,10 @@ from itertools import combinations
 import numpy
 import pytest
 
+from basketweave.models.missions import cluster_profiles, department_profiles
 from basketweave.models.recommend import recommend_new_items
-from basketweave.plans import estimates, learning
+from basketweave.models.response import predict_response
+from basketweave.plans import estimates, learning, streams
 from basketweave.plans.inputs import CUTOFF_DAY
 from tests.helpers import duckdb_over, make_baskets, rows_of
 from tests.odd_tables import write_tables
@@ -150,13 +152,32 @@ def test_products_bought_together_get_close_vectors(spark, data_dir, baskets):
         learning.offer_response_model,
         learning.basket_missions,
         learning.product_vectors,
+        learning.picking_zones,
         estimates.sampled_itemsets,
         estimates.watchlist_support_estimates,
         estimates.approx_item_reach,
         estimates.significant_itemsets,
+        streams.stream_heavy_businesses,
     ],
 )
-def test_awkward_tables_give_complete_rows(spark, tmp_path, analysis, empty):
+def test_awkward_tables_give_complete_rows(spark, scalable_steps, tmp_path, analysis, empty):
     rows = analysis(spark, write_tables(tmp_path, empty)).toPandas()
     assert rows.empty == empty
     assert not rows.isna().to_numpy().any()
+
+
+def test_any_number_of_departments(spark):
+    cells = spark.range(3003).selectExpr("id div 3 AS basket", "string(id % 1500) AS item")
+    departments = spark.range(2000).selectExpr("string(id) AS item", "string(-id) AS department")
+    missions = cluster_profiles(department_profiles(cells, ["basket"], departments), clusters=2)
+    rows = rows_of(missions, "kept_items", "squared_distance")
+    assert len(rows) == 1001 and all(kept == 3 and 0 <= d < 1 / 3 for kept, d in rows)
+
+
+def test_no_itemset_feature_is_dropped(spark):
+    # Two customers share very many sets, so the one set that tells the labels apart is the rarest.
+    common = "transform(sequence(1, 270000), n -> string(n))"
+    features = spark.range(3).selectExpr("id", f"if(id = 2, array('telling'), {common}) AS itemsets")
+    customers = spark.range(4).selectExpr("id", "int(id = 2) AS label")
+    chances = dict(rows_of(predict_response(customers, features, "id"), "id", "probability"))
+    assert chances[2] > chances[3] + 0.1
