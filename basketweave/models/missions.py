@@ -20,14 +20,14 @@ def department_profiles(cells: DataFrame, key: Sequence[str], departments: DataF
     """
     placed = lookup(cells.dropna().distinct(), stage(departments.dropna()), ["item"])
     counts = placed.groupBy(*key, "department").count()
-    shares = "transform(counts, c -> struct(c.department AS department, c.count / kept_items AS share))"
+    share = "struct(c.department AS department, c.count / kept_items AS share)"
     return (
         counts.groupBy(*key)
         .agg(
             F.expr("sum(count) AS kept_items"),
             F.expr("sort_array(collect_list(struct(department, count))) AS counts"),
         )
-        .select(*key, "kept_items", F.expr(f"{shares} AS profile"))
+        .select(*key, "kept_items", F.expr(f"transform(counts, c -> {share}) AS profile"))
     )
 
 

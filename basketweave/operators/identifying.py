@@ -37,7 +37,7 @@ def identifying_sets(baskets: Baskets) -> DataFrame:
 
 
 class _Search:
-    """Rows that are *stuck* hold a basket's key, ``items`` that do not identify it, and a ``rival``."""
+    """*Stuck* rows hold a basket's key, ``items`` that do not identify it, and a ``rival``."""
 
     def __init__(self, baskets: Baskets):
         (self._key,) = baskets.key
@@ -66,7 +66,7 @@ class _Search:
         return stage(self.unsolved(reduce(DataFrame.union, (part.df for part in parts))))
 
     def grow(self, stuck: DataFrame) -> Staged:
-        """Add each item that the rival lacks. A set keeps its first item, so smaller ones are out."""
+        """Add each item that the rival lacks and that sorts after the set's first."""
         theirs = self._cells.select(F.col(self._key).alias("rival"), "item")
         options = fanned_join(stuck, self._cells, [self._key]).where("item > items[0]")
         options = lookup(options, theirs, ["rival", "item"], "left_anti")
@@ -97,6 +97,7 @@ def _crowds(baskets: Baskets, asked: Staged) -> DataFrame:
     if baskets.wide is None:
         return crowds
     theirs = baskets.wide_table.select(F.col(key).alias("rival"), "item")
-    shared = fanned_join(lookup(baskets.sized_wide_cells(), asked, [key], "left_semi"), theirs, ["item"])
+    own = lookup(baskets.sized_wide_cells(), asked, [key], "left_semi")
+    shared = fanned_join(own, theirs, ["item"])
     whole = shared.groupBy(key, "basket_size", "rival").count().where("count = basket_size")
     return crowds.union(whole.groupBy(key).count())

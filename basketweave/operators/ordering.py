@@ -53,7 +53,8 @@ def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: st
     shifts = stage(slices.selectExpr("_slice", "sum(_sum) OVER (ORDER BY _slice) - _sum AS _shift"))
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_shift") + F.sum(amount).over(so_far) - F.col(amount)
-    return lookup(rows, shifts, ["_slice"]).withColumn("total_before", total).drop("_slice", "_shift")
+    shifted = lookup(rows, shifts, ["_slice"])
+    return shifted.withColumn("total_before", total).drop("_slice", "_shift")
 
 
 def top_per_group(

@@ -29,10 +29,11 @@ def pair_changes(cells: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -
         moved = moved.withColumnsRenamed({"item": "moved", "value": "change"})
         pairs = pairs.union(fanned_join(moved, baskets.wide_table, key).select(*pairs.columns))
 
+    pair = F.expr("least(moved, item) AS first"), F.expr("greatest(moved, item) AS second")
     change = "int(change.after AND value.after) - int(change.before AND value.before)"
     return (
         pairs.where("value.before = value.after OR moved < item")
-        .groupBy(*by, F.expr("least(moved, item) AS first"), F.expr("greatest(moved, item) AS second"))
+        .groupBy(*by, *pair)
         .agg(F.expr(f"sum({change}) AS support"))
         .where("support != 0")
     )

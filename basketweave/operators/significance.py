@@ -37,11 +37,12 @@ def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Bas
     narrow = copied.narrow.select(*key, "items")
     for trade in range(trades):
         lot = F.xxhash64(F.lit(seed), F.lit(trade), *key)
-        league, count = (size_class, F.lit(pools)[size_class]) if trade % 2 else (F.lit(0), sum(pools))
+        alike = F.array(size_class, F.pmod(lot, F.lit(pools)[size_class]))
+        anyone = F.pmod(lot, max(1, baskets.count // _POOL_SIZE))
         seats = narrow.withColumn("basket_size", F.size("items"))
         if wide is not None:
             seats = seats.unionByName(copied.wide_sizes.df, allowMissingColumns=True)
-        couples = _couples(seats, key, lot, F.array(league, F.pmod(lot, count)))
+        couples = _couples(seats, key, lot, alike if trade % 2 else anyone)
         if wide is None:
             narrow = _traded(couples, key)
         else:
@@ -55,8 +56,9 @@ def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Bas
 def _couples(seats: DataFrame, key: Sequence[str], lot: Column, pool: Column) -> DataFrame:
     """Baskets ``one`` and ``two`` with neighbouring lots in a pool; the odd one out has no two."""
     order = Window.partitionBy("copy", "pool").orderBy("lot")
+    basket = F.struct(*key, "items")
     return (
-        seats.select("copy", lot.alias("lot"), pool.alias("pool"), F.struct(*key, "items").alias("one"))
+        seats.select("copy", lot.alias("lot"), pool.alias("pool"), basket.alias("one"))
         .withColumns({"two": F.lead("one").over(order), "seat": F.row_number().over(order)})
         .where("seat % 2 = 1")
     )

@@ -57,7 +57,8 @@ def _best_of_size(baskets: Baskets, count: int, size: int) -> list[Row]:
         return best
 
     support, last = F.col("support"), best[-1]
-    ahead = (support > last.support) | ((support == last.support) & (F.col("items") <= F.lit(last.items)))
+    wins_tie = (support == last.support) & (F.col("items") <= F.lit(last.items))
+    ahead = (support > last.support) | wins_tie
     items = singles.where(support >= last.support)
     return _ranked(_extend(baskets, items, size, lambda sets: stage(sets.where(ahead)))).take(count)
 
@@ -65,7 +66,7 @@ def _best_of_size(baskets: Baskets, count: int, size: int) -> list[Row]:
 def _beam_search(
     baskets: Baskets, singles: DataFrame, count: int, size: int, width: int
 ) -> tuple[list[Row], list[Row]]:
-    """The best sets from ``width`` prefixes per level, and per cut the best that it may have lost."""
+    """The best sets from ``width`` prefixes per level, and a bound on what each cut lost."""
     dropped = []
 
     def leading(sets: DataFrame) -> Staged:
@@ -102,8 +103,8 @@ def _extend(
         )
         found = narrow.select("items")
         if wide is not None:
-            wide = fanned_join(lookup(wide, prefixes, ["items"], "left_semi"), baskets.wide_table, key)
-            wide = wide.where("item > element_at(items, -1)")
+            wide = lookup(wide, prefixes, ["items"], "left_semi")
+            wide = fanned_join(wide, baskets.wide_table, key).where("item > element_at(items, -1)")
             wide = wide.select(*key, F.expr("array_append(items, item) AS items"))
             found = found.union(wide.select("items"))
         counted = found.groupBy("items").agg(F.expr("count(*) AS support"))

@@ -38,13 +38,16 @@ def mine_valuable(baskets: Baskets, min_support: int, min_value: int) -> DataFra
         pairs = lookup(pairs.withColumn("item", F.col("items")[side]), order, ["item"]).drop("item")
     frontier = _first_frontier(containing(baskets, pairs), baskets.key)
 
+    promising = f"support >= {min_support} AND whole >= {min_value}"
+    can_grow = f"onward >= {min_value} AND onward > value"
+    itemset = F.expr("sort_array(array_append(prefix, item))")
     while True:
         frontier = written(frontier)
-        counted = stage(_extensions(frontier).where(f"support >= {min_support} AND whole >= {min_value}"))
-        levels.append(counted.df.selectExpr("sort_array(array_append(prefix, item))", "support", "value"))
+        counted = stage(_extensions(frontier).where(promising))
+        levels.append(counted.df.select(itemset, "support", "value"))
         branches = counted.df.groupBy("prefix").agg(
             F.expr("collect_list(item) AS open"),
-            F.expr(f"collect_list(item) FILTER (WHERE onward >= {min_value} AND onward > value) AS heads"),
+            F.expr(f"collect_list(item) FILTER (WHERE {can_grow}) AS heads"),
         )
         branches = stage(branches.where("size(open) >= 2 AND size(heads) > 0"))
         if not branches.rows:
@@ -73,12 +76,13 @@ def _promising_pairs(baskets: Baskets, min_support: int, min_value: int) -> Data
 
 
 def _first_frontier(matches: DataFrame, key: list[str]) -> DataFrame:
-    """Per basket and item: that ``prefix``, its value ``earned``, and its later partners as ``tail``."""
-    members = ", ".join(
-        f"struct(order_{side} AS rank, items[{side}] AS item, values[{side}] AS value)" for side in (0, 1)
-    )
+    """Each item of a basket as a ``prefix`` that ``earned`` a value, with its later partners."""
+    pair = [
+        F.expr(f"struct(order_{side} AS rank, items[{side}] AS item, values[{side}] AS value)")
+        for side in (0, 1)
+    ]
     return (
-        matches.select(*key, F.expr(f"least({members}) AS head"), F.expr(f"greatest({members}) AS partner"))
+        matches.select(*key, F.least(*pair).alias("head"), F.greatest(*pair).alias("partner"))
         .groupBy(*key, "head")
         .agg(F.expr("sort_array(collect_list(partner)) AS tail"))
         .selectExpr("array(head.item) AS prefix", "head.value AS earned", "tail")
@@ -87,7 +91,8 @@ def _first_frontier(matches: DataFrame, key: list[str]) -> DataFrame:
 
 def _extensions(frontier: DataFrame) -> DataFrame:
     """Each prefix with each tail item: its ``support``, its ``value`` and the two bounds."""
-    rows = frontier.selectExpr("*", "tail.value AS values", f"earned + {_sum('tail.value')} AS whole")
+    whole = f"earned + {_sum('tail.value')} AS whole"
+    rows = frontier.selectExpr("*", "tail.value AS values", whole)
     rows = rows.selectExpr("*", "posexplode(tail) AS (position, next)")
     return rows.groupBy("prefix", F.expr("next.item AS item")).agg(
         F.expr("count(*) AS support"),
@@ -98,7 +103,7 @@ def _extensions(frontier: DataFrame) -> DataFrame:
 
 
 def _descend(frontier: DataFrame) -> DataFrame:
-    """Cut tails down to the ``open`` items, and move each of the ``heads`` in turn to the prefix."""
+    """Cut tails down to the ``open`` items, and extend the prefix by each of the ``heads``."""
     return (
         frontier.withColumn("tail", F.expr("filter(tail, next -> array_contains(open, next.item))"))
         .selectExpr("*", "posexplode(tail) AS (position, next)")

@@ -38,8 +38,8 @@ def _pulls(baskets: Baskets, placed: Staged, zones: int) -> DataFrame:
     counts = F.expr(f"array({counts}) AS counts")
     zone_of = placed.select("item", "zone")
     narrow = lookup(Baskets(baskets.key, baskets.narrow).cells(), zone_of, ["item"])
-    narrow = narrow.groupBy(*baskets.key).agg(counts, F.expr("collect_list(struct(item, zone)) AS held"))
-    cells = narrow.select("counts", F.inline("held"))
+    held = F.expr("collect_list(struct(item, zone)) AS held")
+    cells = narrow.groupBy(*baskets.key).agg(counts, held).select("counts", F.inline("held"))
     if baskets.wide is not None:
         wide = lookup(baskets.wide, zone_of, ["item"])
         wide = lookup(wide, stage(wide.groupBy(*baskets.key).agg(counts)), baskets.key)
@@ -51,7 +51,7 @@ def _pulls(baskets: Baskets, placed: Staged, zones: int) -> DataFrame:
 
 
 def _wishes(pulls: DataFrame, zones: int, number: int) -> DataFrame:
-    """The ``zone`` whose pull on an item most exceeds its usual pull, and the item's ``keenness``."""
+    """The ``zone`` whose pull on an item most exceeds its usual pull, with a ``keenness``."""
     usual = ", ".join(f"sum(pulls[{zone}] * support) / sum(support)" for zone in range(zones))
     measured = stage(pulls, usual=f"array({usual})")
     gains = F.zip_with("pulls", F.lit(measured.metrics["usual"]), lambda own, mean: own - mean)

@@ -23,7 +23,8 @@ from basketweave.staging import stage
 def report_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sets in archived reports that have since fallen below, or risen to, 6 users."""
     files = restored_files(spark, data_dir, "report_lines")
-    found = audit_reports(businesses_by_user(spark, data_dir), 6, files, output_folder(spark, output))
+    folder = output_folder(spark, output)
+    found = audit_reports(businesses_by_user(spark, data_dir), 6, files, folder)
     return found.select("file_name", *itemset_columns(), "support", "finding")
 
 
@@ -38,14 +39,16 @@ lines AS (
     FROM report_lines
 ),
 written AS (
-    SELECT file_name, heading, string_split(unnest(string_split(raw_line[2:-2], '),(')), ', ') AS ids
+    SELECT file_name, heading,
+           string_split(unnest(string_split(raw_line[2:-2], '),(')), ', ') AS ids
     FROM lines WHERE heading IS NOT NULL
     AND regexp_full_match(raw_line || ',', '(\((''[^,]*''|{_LITERAL}(, {_LITERAL})+)\),)+')
 ),
 claims AS (
     SELECT file_name, bool_or(heading != 'Candidates:') AS was_frequent,
            list_sort(list_distinct([
-               if(len(ids) = 1, id[2:-2], regexp_replace(id[2:-2], '\\(.)', '\1', 'g')) FOR id IN ids
+               if(len(ids) = 1, id[2:-2], regexp_replace(id[2:-2], '\\(.)', '\1', 'g'))
+               FOR id IN ids
            ])) AS items
     FROM written GROUP BY file_name, items
 ),
@@ -83,7 +86,8 @@ def basket_typicality(spark: SparkSession, data_dir: str) -> DataFrame:
 BASKET_TYPICALITY_SQL = f"""
 WITH RECURSIVE {sql.PURCHASE_CELLS}, {sql.mined(sql.USUAL_THRESHOLD)},
 scored AS (
-    SELECT basket, count(*) AS sets_held, sum(f.support) / (SELECT sum(support) FROM frequent) AS share
+    SELECT basket, count(*) AS sets_held,
+           sum(f.support) / (SELECT sum(support) FROM frequent) AS share
     FROM frequent_hits JOIN frequent f USING (items) GROUP BY basket
 )
 SELECT sold_on, customer_id, count(*) AS basket_size, coalesce(max(sets_held), 0) AS sets_held,

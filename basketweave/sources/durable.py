@@ -150,7 +150,11 @@ class AppendTable(_VersionedTable):
     """A table that only grows. By default it is one partition."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partitioning: Partitioning | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
     ):
         first = StructType.fromDDL(schema).names[0]
         super().__init__(spark, folder, schema, partitioning or Partitioning(first, "0"))
@@ -204,12 +208,12 @@ class KeyedTable(_VersionedTable):
         if version is not None and versions and versions[0] <= version < self._kept(versions)[0]:
             raise ValueError(f"version {version} has expired")
         layout = self.notes(version).get("layout", {})
-        return self._merged([layout[partition] for partition in self._touched(layout, among)], among)
+        return self._merged([layout[name] for name in self._touched(layout, among)], among)
 
     def expired(self) -> list[str]:
         """The folders that no kept version needs and that earlier runs wrote.
 
-        The table deletes such a folder only if it wrote it itself; these are for its owner to remove.
+        The table deletes such a folder only if it wrote it itself; its owner may remove these.
         """
         versions = self.versions()
         unused = self._pieces(versions) - self._pieces(self._kept(versions))
@@ -260,7 +264,7 @@ class KeyedTable(_VersionedTable):
         only_new: bool = False,
         first_partition: int | None = None,
     ) -> None:
-        """The layout lists each partition's ``base`` pieces, with distinct keys, and its ``changes``."""
+        """The layout lists each partition's ``base`` pieces, whose keys differ, and ``changes``."""
         if version in self:
             return
         if (latest := max(self.versions(), default=version)) > version:
@@ -268,8 +272,8 @@ class KeyedTable(_VersionedTable):
         layout = dict(self.notes().get("layout", {}))
         rows = changes.withColumn("_version", F.lit(version).cast("long"))
 
-        full = [p for p, held in layout.items() if sum(map(len, held.values())) >= self._compact_after]
-        if full:
+        lengths = {name: len(held["base"] + held["changes"]) for name, held in layout.items()}
+        if full := [name for name, length in lengths.items() if length >= self._compact_after]:
             staged = stage(rows)
             due = self._touched(full, staged)
             is_due = self._partition().isin(*due)

@@ -13,9 +13,10 @@ class Partitioning:
     expression: str
 
 
-def by_hash(column: str) -> Partitioning:
-    """``limits.TABLE_BUCKETS`` buckets of a column's values."""
-    return Partitioning(column, f"pmod(xxhash64(`{column}`), {limits.TABLE_BUCKETS})")
+def by_hash(column: str, prefix: int | None = None) -> Partitioning:
+    """``limits.TABLE_BUCKETS`` buckets of a column's values, or of their first characters."""
+    value = f"`{column}`" if prefix is None else f"left(`{column}`, {prefix})"
+    return Partitioning(column, f"pmod(xxhash64({value}), {limits.TABLE_BUCKETS})")
 
 
 def by_days(column: str, days: int = 7) -> Partitioning:

@@ -127,17 +127,20 @@ def check_report_lines(lines: DataFrame) -> DataFrame:
     is_heading = F.col("raw_line").isin(*HEADINGS)
     outline = F.expr("collect_list(struct(line_no, raw_line)) AS outline")
     outlines = stage(lines.where(is_heading).groupBy("file_name").agg(outline))
-    bodies = lookup(lines.where(~is_heading & (F.col("raw_line") != "")), outlines, ["file_name"], "left")
+    bodies = lines.where(~is_heading & (F.col("raw_line") != ""))
+    bodies = lookup(bodies, outlines, ["file_name"], "left")
     nearest = F.expr("array_max(filter(outline, above -> above.line_no < line_no)).raw_line")
     # Inside a set, every comma is followed by a space.
     described = bodies.withColumns({"heading": nearest, "sets": F.split("raw_line", r",(?=\()")})
-    reason = F.when(F.isnull("heading"), "no_heading").when(~F.forall("sets", is_rendered), "bad_sets")
+    well_formed = F.forall("sets", is_rendered)
+    reason = F.when(F.isnull("heading"), "no_heading").when(~well_formed, "bad_sets")
     return described.withColumn("reason", reason).drop("outline")
 
 
 def listed_sets(checked: DataFrame) -> DataFrame:
     """``file_name``, ``heading`` and canonical ``items`` of every set in the usable lines."""
-    sets = checked.where("reason IS NULL").select("file_name", "heading", F.explode("sets").alias("text"))
+    usable = checked.where("reason IS NULL")
+    sets = usable.select("file_name", "heading", F.explode("sets").alias("text"))
     items = canonical(parsed(F.expr("substring(text, 2, length(text) - 2)")))
     # One line may hold a large share of all sets, so they are spread out before they are parsed.
     return sets.hint("rebalance").withColumn("items", items).drop("text")

@@ -22,7 +22,7 @@ from basketweave.operators.windows import (
 )
 from basketweave.sources.durable import AppendTable, KeyedTable
 from basketweave.sources.lines import rejected_lines, scan_lines
-from basketweave.sources.partitioning import Partitioning, by_days
+from basketweave.sources.partitioning import by_days, by_hash
 from basketweave.sources.retail_files import check_scanned_retail_lines, valid_sales
 from basketweave.staging import Staged, lookup, stage
 from basketweave.streaming.job import PURCHASE_SCHEMA, StreamJob, parquet_stream
@@ -47,7 +47,7 @@ class RetailIngest(StreamJob):
             "basket_id STRING, product_id STRING, line_count BIGINT",
             ["basket_id", "product_id"],
             # A basket id starts with its date, so a day's file touches one bucket.
-            Partitioning("basket_id", f"pmod(xxhash64(left(basket_id, 8)), {limits.TABLE_BUCKETS})"),
+            by_hash("basket_id", prefix=len("MM/DD/YY")),
         )
 
     def source(self, reader: DataStreamReader, landing: str) -> DataFrame:
@@ -198,7 +198,10 @@ class WindowPairs(_PurchaseJob):
             self._wide.append(version, wide.df.where("NOT was_wide"))
         # For the daily counts, a basket is empty from the batch that makes it wide.
         counted = lookup(cells, wide, key, "left").selectExpr(
-            *key, "item", "NOT is_new AND was_wide IS NOT TRUE AS before", "was_wide IS NULL AS after"
+            *key,
+            "item",
+            "NOT is_new AND was_wide IS NOT TRUE AS before",
+            "was_wide IS NULL AS after",
         )
         self.daily.append(version, daily_changes(counted, key, "sold_on"))
         return wide.select(*key)

@@ -68,7 +68,7 @@ class BusinessSets(StreamJob):
         visits = stored.where("size(items) = 1").select(F.expr("items[0] AS item"), "support")
         ranked = lookup(touched, visits, ["item"], "left")
         ranked = numbered(ranked, [F.desc("support"), "item"], within=["user_id"])
-        facts = F.struct("place", "is_new", F.expr("if(is_changed, arrived_at, NULL) AS changed_at"))
+        facts = F.expr("struct(place, is_new, if(is_changed, arrived_at, NULL) AS changed_at)")
         baskets = self._baskets(ranked.withColumn("facts", facts), "facts")
         held = checkpointed(
             containing(baskets, stored.df).selectExpr(
@@ -173,7 +173,8 @@ class TimelySupports(StreamJob):
         counts = new.groupBy(*self._supports.key).agg(F.expr("count(*) AS support"))
         self._supports.add_counts(version, stage(counts))
         first_open = max(first_open, rows.metrics["first_open"])
-        self.visitors.insert(version, new.where(f"unix_date(visit_day) >= {first_open}"), first_open)
+        still_open = new.where(f"unix_date(visit_day) >= {first_open}")
+        self.visitors.insert(version, still_open, first_partition=first_open)
 
     def result(self) -> DataFrame:
         return self._supports.read()

@@ -60,12 +60,14 @@ class Shop:
 
     def association_rules(self):
         for (a, c), (n, confidence) in rules(self._all).items():
-            yield ",".join(a), c, n, confidence, confidence * len(self._all) / support([c], self._all)
+            lift = confidence * len(self._all) / support([c], self._all)
+            yield ",".join(a), c, n, confidence, lift
 
     def productive_rules(self):
         for text, c, n, confidence, lift in self.association_rules():
             general = [(), *subsets(text.split(","))[:-1]]
-            if all(confidence > support([*g, c], self._all) / support(g, self._all) for g in general):
+            rivals = (support([*g, c], self._all) / support(g, self._all) for g in general)
+            if confidence > max(rivals):
                 yield text, c, n, confidence, lift
 
     def basket_completions(self):
@@ -101,7 +103,8 @@ class Shop:
             for s, n in frequent(now, threshold(now, 500)).items() if before else ():
                 was = support(s, before)
                 if n * len(before) >= 2 * was * len(now):
-                    yield start, ",".join(s), n, was, n * len(before) / (was * len(now)) if was else None
+                    growth = n * len(before) / (was * len(now)) if was else None
+                    yield start, ",".join(s), n, was, growth
 
     def taxonomy_itemsets(self):
         parent = {f"p:{p}": f"s:{name}" for p, name in self._subclass.items() if name is not None}

@@ -14,7 +14,8 @@ def test_reports_are_recounted_and_bad_lines_set_aside(spark, tmp_path):
     lines = ["('97')", "Candidates:", "('99'),('98'),('100')", "", "('101', \"100\", '1\\01')"]
     lines += ["Frequent Itemsets:", "('100'),('it's\\'),('99', '97')", "('103'), ('105')", "Done"]
     (tmp_path / "old.txt").write_text("\n".join(lines))
-    found = audit_reports(make_baskets(spark, FIVE_USERS), 3, f"{tmp_path}/old.txt", f"{tmp_path}/out")
+    baskets = make_baskets(spark, FIVE_USERS)
+    found = audit_reports(baskets, 3, f"{tmp_path}/old.txt", f"{tmp_path}/out")
     assert rows_of(found.drop("file_name")) == [
         (("100", "101"), 3, "now_frequent"),
         (("97", "99"), 2, "no_longer_frequent"),
@@ -34,10 +35,10 @@ def test_identifying_sets_agree_with_brute_force(spark, scalable_steps, either_l
     def holders(items):
         return sum(set(items) <= set(held) for held in contents.values())
 
-    expected = [
-        (key, len(items), holders(items), next((s for s in subsets(items) if holders(s) == 1), None))
-        for key, items in sorted(contents.items())
-    ]
+    def smallest(items):
+        return next((subset for subset in subsets(items) if holders(subset) == 1), None)
+
+    expected = sorted((key, len(s), holders(s), smallest(s)) for key, s in contents.items())
     assert rows_of(identifying_sets(make_baskets(spark, contents))) == expected
 
 

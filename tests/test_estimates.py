@@ -105,7 +105,7 @@ def test_randomising_keeps_basket_sizes_and_item_counts(spark, monkeypatch):
         assert all(len(set(shuffled[key])) == len(items) for key, items in contents.items())
         assert Counter(sum(shuffled.values(), ())) == Counter(sum(contents.values(), []))
         assert sum(list(shuffled[key]) != contents[key] for key in contents) > 200
-        assert any(list(shuffled[key]) != items for key, items in contents.items() if len(items) > 6)
+        assert any(list(shuffled[key]) != own for key, own in contents.items() if len(own) > 6)
 
     monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 1024)
     all_narrow = randomised(make_baskets(spark, contents), copies=2, trades=4)

@@ -177,7 +177,8 @@ def test_any_number_of_departments(spark):
 def test_no_itemset_feature_is_dropped(spark):
     # Two customers share very many sets, so the one set that tells the labels apart is the rarest.
     common = "transform(sequence(1, 270000), n -> string(n))"
-    features = spark.range(3).selectExpr("id", f"if(id = 2, array('telling'), {common}) AS itemsets")
+    itemsets = f"if(id = 2, array('telling'), {common}) AS itemsets"
+    features = spark.range(3).selectExpr("id", itemsets)
     customers = spark.range(4).selectExpr("id", "int(id = 2) AS label")
     chances = dict(rows_of(predict_response(customers, features, "id"), "id", "probability"))
     assert chances[2] > chances[3] + 0.1

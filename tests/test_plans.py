@@ -28,8 +28,8 @@ def plans_of(spark, tmp_path, monkeypatch):
 
 
 def test_the_fact_table_is_read_and_joined_once(plans_of):
-    scans = [line for line in plans_of(mining.order_brand_itemsets).splitlines() if "FileScan" in line]
-    assert sum("l_orderkey" in scan for scan in scans) == 1
+    steps = plans_of(mining.order_brand_itemsets).splitlines()
+    assert sum("FileScan" in step and "l_orderkey" in step for step in steps) == 1
 
 
 @pytest.mark.parametrize("analysis", [files.user_sets_job, two_pass.son_candidates])
