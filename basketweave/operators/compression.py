@@ -10,7 +10,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex
 from basketweave.operators.supports import Share, frequent_items
 from basketweave.sources.tables import constant_table
-from basketweave.staging import Staged, checkpointed, stage
+from basketweave.staging import Staged, checkpointed, lookup, stage
 
 
 def merge_baskets(baskets: Baskets, min_support: int | Share) -> DataFrame:
@@ -18,7 +18,7 @@ def merge_baskets(baskets: Baskets, min_support: int | Share) -> DataFrame:
 
     The weights of the rows that contain a set of frequent items add up to its support.
     """
-    return _merged(baskets, frequent_items(baskets, min_support))
+    return _merged(baskets.restricted_to(frequent_items(baskets, min_support)).arrays())
 
 
 def greedy_cover(baskets: Baskets, candidates: DataFrame, picks: int) -> DataFrame:
@@ -32,13 +32,14 @@ def greedy_cover(baskets: Baskets, candidates: DataFrame, picks: int) -> DataFra
     gains = _with_best(candidates.selectExpr("items", "support", "support * size(items) AS gain"))
     index = ItemsetIndex(gains.df.select("items", "support"), baskets)
     used = gains.view(gains.df.selectExpr("explode(items) AS item").distinct())
-    merged = checkpointed(_merged(baskets, used))
+    baskets = baskets.restricted_to(used)
+    merged = checkpointed(_merged(baskets.narrow))
 
     picked = []
     while (best := gains.metrics["best"]) and len(picked) < picks:
         picked.append(best)
         if len(picked) < picks:
-            losses = _lost_cells(merged, index, [pick["items"] for pick in picked])
+            losses = _lost_cells(baskets, merged, index, [pick["items"] for pick in picked])
             totals = gains.df.union(losses).groupBy("items", "support")
             gains = _with_best(totals.agg(F.expr("sum(gain) AS gain")).where("gain > 0"))
     return constant_table(
@@ -48,8 +49,7 @@ def greedy_cover(baskets: Baskets, candidates: DataFrame, picks: int) -> DataFra
     )
 
 
-def _merged(baskets: Baskets, items: Staged) -> DataFrame:
-    contents = baskets.restricted_to(items).arrays()
+def _merged(contents: DataFrame) -> DataFrame:
     return contents.groupBy("items").agg(F.expr("count(*) AS weight"))
 
 
@@ -58,7 +58,9 @@ def _with_best(gains: DataFrame) -> Staged:
     return stage(gains, best=f"min_by(struct(items, support, gain), {order})")
 
 
-def _lost_cells(merged: DataFrame, index: ItemsetIndex, picked: list[list[str]]) -> DataFrame:
+def _lost_cells(
+    baskets: Baskets, merged: DataFrame, index: ItemsetIndex, picked: list[list[str]]
+) -> DataFrame:
     """Negative gains: for each candidate, its cells that the latest pick was the first to cover."""
 
     def holds(itemset: list[str]) -> Column:
@@ -70,7 +72,19 @@ def _lost_cells(merged: DataFrame, index: ItemsetIndex, picked: list[list[str]])
         if not set(itemset).isdisjoint(latest):
             covered = F.when(holds(itemset), F.lit(itemset)).otherwise(F.array())
             fresh = F.array_except(fresh, covered)
-    affected = merged.where(holds(latest)).withColumn("fresh", fresh)
-    return index.matches(Baskets(["weight", "fresh"], affected)).selectExpr(
-        "items", "support", "-weight * size(array_intersect(items, fresh))"
-    )
+
+    def affected(contents: DataFrame) -> DataFrame:
+        return contents.where(holds(latest)).withColumn("fresh", fresh)
+
+    def losses(holders: Baskets, weight: str) -> DataFrame:
+        lost = f"-{weight} * size(array_intersect(items, fresh))"
+        return index.matches(holders).selectExpr("items", "support", lost)
+
+    in_narrow = losses(Baskets(["weight", "fresh"], affected(merged)), "weight")
+    if baskets.wide is None:
+        return in_narrow
+    # Only the picked items of a wide basket are gathered.
+    shown = baskets.wide.where(F.col("item").isin(*set().union(*picked))).groupBy(*baskets.key)
+    marks = stage(affected(shown.agg(F.expr("collect_list(item) AS items"))).drop("items"))
+    wide = Baskets.only_wide(lookup(baskets.wide, marks, baskets.key), [*baskets.key, "fresh"])
+    return in_narrow.union(losses(wide, "1"))

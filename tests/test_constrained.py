@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from basketweave import Baskets, mine
+from basketweave import Baskets, limits, mine
 from basketweave.operators.affinity import similar_items
 from basketweave.operators.compression import greedy_cover
 from basketweave.operators.constrained import mine_cohesive
@@ -85,8 +85,13 @@ def test_similar_items_agree_with_brute_force(spark, either_limits):
     assert expected and rows_of(similar, "item_a", "item_b") == expected
 
 
-@pytest.mark.parametrize("min_support, picks", [(3, 6), (12, 50)], ids=["full", "stops early"])
-def test_greedy_cover_agrees_with_brute_force(spark, min_support, picks):
+@pytest.mark.parametrize(
+    "min_support, picks, widest",
+    [(3, 6, 1024), (3, 4, 4), (12, 50, 1024)],
+    ids=["full", "wide baskets", "stops early"],
+)
+def test_greedy_cover_agrees_with_brute_force(spark, monkeypatch, min_support, picks, widest):
+    monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", widest)
     contents = random_contents(seed=11)
     candidates = {s: n for s, n in brute_supports(contents, min_support).items() if len(s) > 1}
     cells = {
