@@ -59,12 +59,14 @@ class Baskets:
         *,
         value: str | None = None,
         materialise: bool = True,
+        few_items: bool = False,
     ) -> Baskets:
         """Group rows into baskets.
 
         Rows with a null key or item are ignored, repeats do not matter, and items become text. With
         ``value``, the rows must hold one value per basket and item. Turn ``materialise`` off for
-        baskets that will be read only once.
+        baskets that will be read only once. A first pass over the keys looks for wide baskets,
+        unless ``few_items`` says that there are too few different items to make one.
         """
         _check_key(key)
         values = [F.col(value).alias("value")] if value else []
@@ -72,7 +74,7 @@ class Baskets:
         # Unlike ``dropna``, this condition reaches the file scan.
         cells = cells.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*key, "item"]))
 
-        ordinary, wide, wide_count = _separate_wide(cells, key)
+        ordinary, wide, wide_count = (cells, None, 0) if few_items else _separate_wide(cells, key)
         baskets = cls(key, _pack(ordinary, key), wide.df if wide else None)
         if wide:
             baskets.wide_table = wide

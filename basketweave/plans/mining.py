@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketweave import limits
 from basketweave.functions.itemsets import itemset_columns
 from basketweave.jobs.resumable import ResumableMining
 from basketweave.operators.baskets import Baskets
@@ -60,10 +61,13 @@ SELECT {sql.ITEMSET}, support FROM frequent
 def order_brand_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of brands that appear together in at least 0.4% of warehouse orders."""
     parts = read_table(spark, data_dir, "part").selectExpr("p_partkey AS l_partkey", "p_brand")
-    lines = lookup(read_table(spark, data_dir, "lineitem"), stage(parts), ["l_partkey"])
-    # Baskets read their rows twice, and the join should run once.
-    lines = checkpointed(lines.select("l_orderkey", "p_brand"))
-    orders = Baskets.from_rows(lines, ["l_orderkey"], "p_brand")
+    parts = stage(parts, brands="approx_count_distinct(p_brand)")
+    lines = lookup(read_table(spark, data_dir, "lineitem"), parts, ["l_partkey"])
+    few_brands = parts.metrics["brands"] <= limits.WIDE_BASKET_ITEMS // 2
+    if not few_brands:
+        # Looking for wide orders takes a pass of its own, and the join should run once.
+        lines = checkpointed(lines.select("l_orderkey", "p_brand"))
+    orders = Baskets.from_rows(lines, ["l_orderkey"], "p_brand", few_items=few_brands)
     return flat_supports(mine(orders, Share(one_in=250)))
 
 

@@ -27,7 +27,7 @@ def plans_of(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_the_fact_table_is_read_and_joined_once(plans_of):
+def test_the_fact_table_is_read_and_joined_once(plans_of, either_limits):
     steps = plans_of(mining.order_brand_itemsets).splitlines()
     assert sum("FileScan" in step and "l_orderkey" in step for step in steps) == 1
 
