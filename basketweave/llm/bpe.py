@@ -7,25 +7,25 @@ a million letters costs about as much per byte as a word does.
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketweave.llm.batches import use_small_batches, utf8
+from basketweave.llm.frames import with_fields
 from basketweave.llm.rank_queue import RankQueue, merge_bytes
 
 # The pre-tokens of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the ids of this many pre-tokens, of at most this many characters each.
-_REMEMBERED_PIECES = 400_000
+# A worker remembers the ids of this many short pre-tokens, which takes about 100 MB.
+_REMEMBERED_PIECES = 650_000
 _REMEMBERED_LENGTH = 32
 
 
@@ -47,23 +47,13 @@ def encode(
     are independent, so repeated rows, null ids and empty tables need no care. Other columns are
     kept, except that the two results replace columns of their names.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-    use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    to_ids = _encoder(docs.sparkSession, ranks, pattern, packed)
 
-    @F.arrow_udf("BINARY" if packed else "ARRAY<INT>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(pattern).findall, _PieceIds(shared.value).__getitem__
-        for texts in batches:
-            pieces = (split(text.decode(errors="replace")) for text in texts.to_pylist())
-            ids = [b"".join(map(ids_of, of_text)) for of_text in pieces]
-            yield pa.array(ids, pa.binary()) if packed else _unpack(ids)
+    @F.arrow_udf(_id_fields(packed))
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return _as_struct(to_ids(texts))
 
-    count = F.expr("octet_length(token_ids) div 4" if packed else "bigint(size(token_ids))")
-    # Declared non-deterministic only so that the optimiser never copies the call.
-    encoded = docs.withColumn("token_ids", token_ids.asNondeterministic()(utf8("text")))
-    return encoded.withColumn("n_tokens", count)
+    return with_fields(docs, token_ids(utf8("text")))
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -73,37 +63,80 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     decode to no bytes; a sequence with a null or unknown id decodes to null. Other columns are
     kept, except one named ``decoded``.
     """
-    return rows.withColumn("decoded", _decoded(rows, ranks))
+    to_bytes = _decoder(rows.sparkSession, ranks)
+    return rows.withColumn("decoded", F.arrow_udf(to_bytes, "BINARY")("token_ids"))
 
 
-def check_round_trip(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add or replace ``round_trip``: whether ``token_ids`` decode to exactly the ``text``."""
-    return rows.withColumn("round_trip", _decoded(rows, ranks).eqNullSafe(utf8("text")))
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, packed: bool = False
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    spark = docs.sparkSession
+    to_ids, to_bytes = _encoder(spark, ranks, pattern, packed), _decoder(spark, ranks)
 
+    @F.arrow_udf(f"{_id_fields(packed)}, decoded BINARY")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        encoded = to_ids(texts)
+        return _as_struct(encoded | {"decoded": to_bytes(encoded["token_ids"])})
 
-def _decoded(rows: DataFrame, ranks: Mapping[bytes, int]) -> Column:
-    use_small_batches(rows.sparkSession)
-    packed = isinstance(rows.schema["token_ids"].dataType, T.BinaryType)
+    return with_fields(docs, token_ids(utf8("text")))
+
+
+def _encoder(
+    spark: SparkSession, ranks: Mapping[bytes, int], pattern: str, packed: bool
+) -> Callable[[pa.Array], dict[str, pa.Array]]:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+    use_small_batches(spark)
+    # Each worker keeps its own copy of a broadcast value, so its memo there outlasts a task.
+    shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
+
+    def to_ids(texts: pa.Array) -> dict[str, pa.Array]:
+        if "memo" not in shared.value:
+            shared.value["memo"] = _PieceIds(shared.value["ranks"])
+        split, ids_of = regex.compile(pattern).findall, shared.value["memo"].__getitem__
+        strings = (raw.decode(errors="replace") for raw in texts.to_pylist())
+        ids = [b"".join(map(ids_of, split(text, concurrent=False))) for text in strings]
+        return {
+            "token_ids": pa.array(ids, pa.binary()) if packed else _unpack(ids),
+            "n_tokens": pa.array([len(sequence) // 4 for sequence in ids], pa.int64()),
+        }
+
+    return to_ids
+
+
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    use_small_batches(spark)
     by_id = {rank: token for token, rank in ranks.items()}
     # The last entry is null and stands for every id outside the table.
-    table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+    unknown = max(by_id) + 1
+    table = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+    shared = spark.sparkContext.broadcast(table)
 
-    @F.arrow_udf("BINARY")
-    def decoded(sequences: pa.Array) -> pa.Array:
-        if packed:
+    def to_bytes(sequences: pa.Array) -> pa.Array:
+        if not pa.types.is_list(sequences.type):
             sequences = _unpack(sequences.fill_null(b"").to_pylist())
-        unknown = len(shared.value) - 1
         ids = sequences.flatten().fill_null(-1).to_numpy()
         tokens = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        lists = _lists(sequences.value_lengths().fill_null(0).to_numpy(), tokens)
-        return pc.binary_join(lists, b"")
+        lengths = sequences.value_lengths().fill_null(0).to_numpy()
+        return pc.binary_join(_lists(lengths, tokens), b"")
+
+    return to_bytes
+
+
+def _id_fields(packed: bool) -> str:
+    return f"token_ids {'BINARY' if packed else 'ARRAY<INT>'}, n_tokens LONG"
 
-    return decoded("token_ids")
+
+def _as_struct(columns: dict[str, pa.Array]) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
 class _PieceIds(dict):
-    """The packed ids of pre-tokens, merged on first use. It starts afresh when it is full."""
+    """The packed ids of pre-tokens, merged on first use.
+
+    When it is full it forgets the newest quarter, since common pre-tokens are met early.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
@@ -116,7 +149,8 @@ class _PieceIds(dict):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_PIECES:
-                self.clear()
+                for _ in range(_REMEMBERED_PIECES // 4):
+                    self.popitem()
             self[piece] = packed
         return packed
 

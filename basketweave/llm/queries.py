@@ -57,9 +57,8 @@ FROM scored QUALIFY rank <= 10
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of what they decode to."""
-    ranks = vocabulary()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, ranks, packed=True), ranks).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, vocabulary(), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

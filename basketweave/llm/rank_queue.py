@@ -2,56 +2,51 @@
 
 from collections.abc import Iterator, Mapping
 
+# A word of the bitmap covers 256 ranks, the lowest in its highest bit.
+_BITS = [1 << 255 - offset for offset in range(256)]
+
 
 class RankQueue:
     """Positions by rank, lowest rank first and leftmost position first within it.
 
-    A bit marks each filled bucket, and on every further level a bit marks each non-zero 64-bit
-    word of the level below. One find-first-set per level leads to the lowest filled bucket.
+    A bit marks each filled bucket, and a bit of the summary above marks each non-zero word of
+    these bits. One find-first-set per level, here ``bit_length``, leads to the lowest rank.
     """
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
         self._unsorted: set[int] = set()
-        self._levels: list[list[int]] = []
-        while not self._levels or ranks > 1:
-            ranks = (ranks + 63) // 64
-            self._levels.append([0] * ranks)
+        self._words = [0] * ((ranks + 255) // 256)
+        self._word_bits = [1 << place for place in reversed(range(len(self._words)))]
+        self._summary = 0
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
+        bucket = self._buckets[rank]
+        if bucket:
             self._unsorted.add(rank)
-            return
-        self._buckets[rank] = [position]
-        for level in self._levels:
-            level[rank >> 6] |= 1 << (rank & 63)
-            rank >>= 6
+        elif self._words[index := rank >> 8]:
+            self._words[index] |= _BITS[rank & 255]
+        else:
+            self._words[index] = _BITS[rank & 255]
+            self._summary |= self._word_bits[index]
+        bucket.append(position)
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out ``(rank, position)`` until none is left, those pushed meanwhile included."""
-        downwards = self._levels[::-1]
-        while downwards[0][0]:
-            rank = 0
-            for level in downwards:
-                word = level[rank]
-                rank = (rank << 6) + (word & -word).bit_length() - 1
-            bucket = self._buckets[rank]
-            if rank in self._unsorted:
-                self._unsorted.remove(rank)
+        buckets, words, unsorted = self._buckets, self._words, self._unsorted
+        while self._summary:
+            index = len(words) - self._summary.bit_length()
+            offset = 256 - words[index].bit_length()
+            rank = 256 * index + offset
+            bucket = buckets[rank]
+            if len(bucket) == 1:
+                words[index] ^= _BITS[offset]
+                if not words[index]:
+                    self._summary ^= self._word_bits[index]
+            elif rank in unsorted:
+                unsorted.remove(rank)
                 bucket.sort(reverse=True)
-            position = bucket.pop()
-            if not bucket:
-                self._close(rank)
-            yield rank, position
-
-    def _close(self, rank: int) -> None:
-        del self._buckets[rank]
-        for level in self._levels:
-            level[rank >> 6] ^= 1 << (rank & 63)
-            rank >>= 6
-            if level[rank]:
-                break
+            yield rank, bucket.pop()
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
@@ -60,28 +55,28 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> l
     The parts form a doubly linked list, each named by its first byte. A merge leaves the entries
     of the pairs that it destroys in the queue; they are skipped when their turn comes.
     """
-    end = len(piece)
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    pair_rank: list[int | None] = [None] * end
-
-    def offer(part: int) -> None:
-        stop = following[following[part]]
-        rank = pair_rank[part] = ranks.get(piece[part:stop]) if stop <= end else None
+    end, rank_of, push = len(piece), ranks.get, queue.push
+    following, preceding = list(range(1, end + 1)), list(range(-1, end))
+    pair_rank = [rank_of(piece[part : part + 2]) for part in range(end - 1)] + [None]
+    for part, rank in enumerate(pair_rank):
         if rank is not None:
-            queue.push(rank, part)
+            push(rank, part)
 
-    for part in range(end - 1):
-        offer(part)
     for rank, part in queue.drain():
         if pair_rank[part] != rank:
             continue
         absorbed = following[part]
+        stop = following[part] = following[absorbed]
+        preceding[stop] = part
         pair_rank[absorbed] = None
-        following[part] = following[absorbed]
-        preceding[following[part]] = part
-        offer(part)
+        right = pair_rank[part] = rank_of(piece[part : following[stop]]) if stop < end else None
+        if right is not None:
+            push(right, part)
         if part:
-            offer(preceding[part])
+            before = preceding[part]
+            left = pair_rank[before] = rank_of(piece[before:stop])
+            if left is not None:
+                push(left, before)
 
     ids, part = [], 0
     while part < end:

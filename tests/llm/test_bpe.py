@@ -72,8 +72,9 @@ def test_agrees_with_tiktoken_and_decodes_back(spark, ranks, packed):
 
 def test_repeated_rows_null_ids_and_no_rows(spark, ranks):
     docs = documents(spark, [(1, "the"), (1, "the"), (None, "the")])
-    checked = bpe.check_round_trip(bpe.encode(docs, ranks), ranks)
-    assert rows_of(checked, "n_tokens", "round_trip") == [(1, True)] * 3
+    both = bpe.round_trip(docs, ranks)
+    assert physical_plan(both).count("token_ids(") == 1
+    assert rows_of(both, "token_ids", "n_tokens", "decoded") == [((ranks[b"the"],), 1, b"the")] * 3
     assert bpe.decode(bpe.encode(docs.limit(0), ranks), ranks).collect() == []
 
 
