@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm import bpe
+from basketweave.llm.batches import utf8
 from basketweave.llm.frames import settled
 from basketweave.llm.line_dedup import drop_repeated_lines
 from basketweave.llm.mixing import cycled_weights, mix
@@ -58,8 +59,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens. The results replace columns of their names.
     """
-    ranks = vocabulary()
-    return bpe.check_round_trip(bpe.encode(docs, ranks), ranks).drop("text")
+    tokens = bpe.round_trip(docs, vocabulary())
+    return tokens.withColumn("round_trip", F.col("decoded") == utf8("text")).drop("text", "decoded")
 
 
 STAGES = [
