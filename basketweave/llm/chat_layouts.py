@@ -127,7 +127,7 @@ def as_records(table: DataFrame) -> DataFrame:
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
-    """One ``record`` per ``conv_id``, from a table with a row per ``turn``, ``role`` and ``text``.
+    """Each ``conv_id`` with its ``turns``, from rows of ``turn``, ``role`` and ``text``.
 
     Turns are ordered by number, null last, and ties by role and text. Null roles and texts are
     empty, repeated rows are repeated turns, and rows with a null id form one conversation. Other
@@ -136,7 +136,7 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     spoken = record(role=or_empty("role"), text=or_empty("text"))
     placed = record(unnumbered=F.isnull("turn"), number=F.col("turn"), spoken=spoken)
     turns = F.sort_array(F.collect_list(placed))["spoken"]
-    return rows.groupBy("conv_id").agg(F.to_json(record(turns=turns)).alias("record"))
+    return rows.groupBy("conv_id").agg(turns.alias("turns"))
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm import bpe, language
-from basketweave.llm.chat_layouts import canonical_turns, gather_turns
+from basketweave.llm.chat_layouts import canonical_turns
 from basketweave.llm.chat_template import Template, format_turns
 from basketweave.llm.line_dedup import dedup_lines
 from basketweave.llm.mixing import Recipe, cycled_weights, plan_mix
@@ -49,9 +49,8 @@ WITH vectors AS (
          coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.levels, c.levels)]), 0)::BIGINT AS score
   FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-       vec_id, score
-FROM scored QUALIFY rank <= 10
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score FROM scored
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 10
 """
 
 
@@ -93,7 +92,8 @@ WITH lines AS (
   SELECT DISTINCT doc_id, unnest(generate_series(start, last)) AS number, true AS gone FROM later
 )
 SELECT doc_id, count(line) AS n_lines, count(gone) AS n_removed,
-       coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), left(d.text, 0)) AS text
+       coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL),
+                left(d.text, 0)) AS text
 FROM documents d LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number)
 GROUP BY doc_id, d.text
 """
@@ -120,10 +120,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turn_rows: DataFrame) -> DataFrame:
-    """Format a table of turns, and digest the turns and the trained text read back from that."""
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format each ``conv_id``'s JSON ``record``; digest the turns and trained text read back."""
     template = Template()
-    chats = format_turns(canonical_turns(gather_turns(turn_rows)), template)
+    chats = format_turns(canonical_turns(records), template)
     read_back = chats.select(
         "conv_id",
         template.parse("formatted").alias("turns"),
@@ -178,7 +178,8 @@ WITH words AS (
   SELECT DISTINCT doc_id, unnest(range(number, number + 50)) AS number, true AS gone FROM later
 )
 SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY number) FILTER (gone IS NULL), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY number) FILTER (gone IS NULL), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, number)
 GROUP BY doc_id
 """

@@ -63,7 +63,8 @@ def test_layouts_become_the_same_turns(spark):
 
 
 def test_fingerprints_follow_paths_not_values_or_order(spark):
-    records = [{"a": [{"b": 1}], "c": 2}, {"c": None, "a": [{}, {"b": "x"}]}, {"a": {"b": 1}, "c": 2}]
+    records = [{"a": [{"b": 1}], "c": 2}, {"c": None, "a": [{}, {"b": "x"}]}]
+    records.append({"a": {"b": 1}, "c": 2})
     first, second, third = (row["fingerprint"] for row in converted(spark, records))
     assert first == second != third
 
@@ -76,20 +77,22 @@ def test_a_declared_layout_with_nested_fields(spark):
 
 def test_typed_tables(spark):
     table = constant_table(spark, [("Q", "A")] * 2, "question STRING, answer STRING")
-    assert [pairs(row.turns) for row in canonical_turns(as_records(table)).collect()] == [EXCHANGE] * 2
+    rows = canonical_turns(as_records(table)).collect()
+    assert [pairs(row.turns) for row in rows] == [EXCHANGE] * 2
 
 
 def test_turn_rows_with_nulls_ties_and_repeats(spark):
     rows = [(1, None, "user", "last"), (1, 2, "b", "x"), (1, 2, "a", None), (1, 2, "b", "x")]
     rows += [(1, 0, None, "first"), (None, 0, "user", "stray")]
     table = with_clashing_columns(constant_table(spark, rows, TURN_ROWS))
-    found = by_id(canonical_turns(gather_turns(table)), "conv_id")
+    found = by_id(canonical_turns(as_records(gather_turns(table))), "conv_id")
     in_order = [("", "first"), ("a", ""), ("b", "x"), ("b", "x"), ("user", "last")]
     assert {i: pairs(row["turns"]) for i, row in found.items()} == {
         1: in_order,
         None: [("user", "stray")],
     }
-    assert format_turns(canonical_turns(gather_turns(table.limit(0))), Template()).collect() == []
+    no_records = as_records(gather_turns(table.limit(0)))
+    assert format_turns(canonical_turns(no_records), Template()).collect() == []
 
 
 def test_exact_text_and_mask(spark):
@@ -116,8 +119,10 @@ def test_hostile_texts_round_trip(spark, template):
     ]
     chats += [[("assistant", "\\</s>" * 100_000)], [("assistant", "\u00e9")] * 20_000, None]
     table = with_clashing_columns(constant_table(spark, list(enumerate(chats)), CHATS))
-    read_back = format_turns(table, template).withColumns(
-        {"back": template.parse("formatted"), "loss": template.trained_text("formatted", "loss_mask")}
+    read_back = (
+        format_turns(table, template)
+        .withColumn("back", template.parse("formatted"))
+        .withColumn("loss", template.trained_text("formatted", "loss_mask"))
     )
     for conv_id, row in by_id(read_back, "conv_id").items():
         turns = chats[conv_id]
@@ -128,7 +133,9 @@ def test_hostile_texts_round_trip(spark, template):
             assert not any(control in row["formatted"] for control in template.reserved)
 
 
-@pytest.mark.parametrize("markers", [("<a>", "\n", "<b>"), ("##", "<a>", "<b>"), ("<a>", "<a>", "<b>")])
+@pytest.mark.parametrize(
+    "markers", [("<a>", "\n", "<b>"), ("##", "<a>", "<b>"), ("<a>", "<a>", "<b>")]
+)
 def test_ambiguous_markers_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)

@@ -8,6 +8,8 @@ import pytest
 
 import corpus_pipeline
 from basketweave.llm import queries
+from basketweave.llm.chat_layouts import as_records, gather_turns
+from basketweave.llm.quality import assess
 from basketweave.sources.tables import constant_table, read_table
 from basketweave.staging import written
 from tests.helpers import assert_matches_sql, duckdb_over, rows_of
@@ -15,6 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, prose, untouched, with_clashing_
 from tests.llm.test_suffix_dedup import brute_force as brute_bytes
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
+LABELS = "doc_id LONG, quality INT"
 
 
 @pytest.mark.parametrize(
@@ -41,8 +44,8 @@ def test_chat_digests_equal_those_of_the_input(spark, data_dir):
                  string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn) AS turns,
                  string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn) AS trained
           FROM conversations GROUP BY conv_id) ORDER BY conv_id""")
-    digests = queries.chat_digests(read_table(spark, data_dir, "conversations"))
-    assert rows_of(digests.drop("formatted_chars")) == expected.fetchall()
+    records = as_records(gather_turns(read_table(spark, data_dir, "conversations")))
+    assert rows_of(queries.chat_digests(records).drop("formatted_chars")) == expected.fetchall()
 
 
 def test_held_out_languages_are_recognised(spark, data_dir):
@@ -55,7 +58,7 @@ def test_held_out_languages_are_recognised(spark, data_dir):
 
 def test_quality_rules_on_labels_that_they_have_not_seen(spark, large_data_dir):
     docs, labels = (read_table(spark, large_data_dir, name) for name in ("documents", "labels"))
-    verdicts = queries.assess(docs, labels.where("doc_id % 5 != 0")).verdicts
+    verdicts = assess(docs, labels.where("doc_id % 5 != 0")).verdicts
     unseen = verdicts.where("doc_id % 5 = 0 AND NOT base_failed").join(labels, "doc_id")
     counts = Counter(rows_of(unseen, "quality", "kept"))
     assert counts[1, False] < 0.01 * counts[1, True] and counts[0, True] < 0.1 * counts[0, False]
@@ -69,7 +72,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts |= {13: text(2), 14: text(2).upper(), 15: text(3, 300), None: text(4)}
     rows = [(i, body, None, None, len(body or "")) for i, body in texts.items()]
     docs = with_clashing_columns(constant_table(spark, [*rows, rows[6]], DOCUMENTS))
-    constant_table(spark, [], "doc_id LONG, quality INT").write.parquet(f"{tmp_path}/labels.parquet")
+    constant_table(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
 
     results, columns = [], docs.columns
     for _, apply_stage in corpus_pipeline.STAGES:
@@ -87,6 +90,6 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 
 def test_pipeline_on_empty_tables(spark, tmp_path):
-    for name, schema in [("documents", DOCUMENTS), ("labels", "doc_id LONG, quality INT")]:
+    for name, schema in [("documents", DOCUMENTS), ("labels", LABELS)]:
         constant_table(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
