@@ -53,7 +53,7 @@ class NGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted ``languages``, their ``log_priors``, and one row of ``log_probabilities`` per bucket."""
+    """Sorted ``languages``, their ``log_priors``, and ``log_probabilities`` by bucket."""
 
     ngrams: NGrams
     languages: Sequence[str]

@@ -88,7 +88,7 @@ def assess(
     Null and empty texts fail the base rules, and a score equal to its cutoff passes. A null
     stratum is a stratum. Null labels are ignored, and rows with a null id are judged but not
     labelled. Repeated rows each get their verdict. Copies of a text are one observation, good if
-    any label says so. Texts count whole, empty ``docs`` give no rows, and other columns are ignored.
+    any label says so. Texts count whole, other columns are ignored, and no ``docs`` give no rows.
     """
     # In an array, a null stratum joins like any other.
     keys = ["doc_id", variant(), F.array(stratum).alias("stratum")]

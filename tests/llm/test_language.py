@@ -33,7 +33,8 @@ def brute_force(text):
     for lang, texts in Counter(lang for lang, _ in EXAMPLES).items():
         counts = Counter(g for own, known in EXAMPLES if own == lang for g in ngrams(known))
         total = counts.total() + 0.1 * 2**18
-        joint[lang] = math.log(texts) + sum(math.log((counts[g] + 0.1) / total) for g in ngrams(text))
+        evidence = sum(math.log((counts[gram] + 0.1) / total) for gram in ngrams(text))
+        joint[lang] = math.log(texts) + evidence
     best = max(joint, key=joint.get)
     return best, 1 / sum(math.exp(value - joint[best]) for value in joint.values())
 
@@ -43,7 +44,8 @@ def test_agrees_with_plain_naive_bayes(spark):
     model = train(examples(spark, EXAMPLES + useless))
     assert model.languages == ["de", "el", "en"]
     # The last text changes its language only after a long start.
-    texts = ["THE", "und", "d", "a e", "\u0393\u0386", "\u4e2d", "the " * 5000 + "und die " * 20_000]
+    texts = ["THE", "und", "d", "a e", "\u0393\u0386", "\u4e2d"]
+    texts.append("the " * 5000 + "und die " * 20_000)
     found = by_id(identify(with_clashing_columns(documents(spark, texts)), model))
     for doc_id, (lang, score) in enumerate(map(brute_force, texts)):
         row = found[doc_id]

@@ -1,7 +1,7 @@
 import pytest
 
 from basketweave.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tests.helpers import rows_of
+from tests.helpers import rows_of, scalable
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -12,6 +12,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
+pytestmark = pytest.mark.usefixtures("scalable_steps")
+
 
 def brute_force(texts, window):
     seen = set()
@@ -44,7 +46,7 @@ def test_agrees_with_brute_force(spark, window):
 def test_repeated_and_null_ids(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "e\na\nb\nc"), (None, "a\nb\nc")]
     docs = with_clashing_columns(documents(spark, [*rows, (3, "a\nb\nc\n \n"), (4, ""), (5, None)]))
-    kept = drop_repeated_lines(docs)
+    kept = scalable(drop_repeated_lines(docs))
     assert kept.columns == docs.columns
     assert all(map(untouched, kept.collect()))
     expected = [*rows[:2], (2, "d"), (2, "e"), (4, ""), (5, None), rows[-1]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketweave.llm.quality import assess, measures
 from basketweave.llm.risk import Rule, binomial_tail, certify
 from basketweave.sources.tables import constant_table
-from tests.helpers import rows_of
+from tests.helpers import rows_of, scalable
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -20,6 +20,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
+pytestmark = pytest.mark.usefixtures("scalable_steps")
+
 DOCUMENTS, LABELS = "doc_id LONG, text STRING, lang STRING", "doc_id LONG, quality INT"
 
 
@@ -45,7 +47,8 @@ def test_measures(spark):
     texts = [*ODD_TEXTS, *map("".join, patchwork(9, 60, lambda chance: chance.choice(parts)))]
     texts += ["a a a", "a a a a", " ".join(prose(1, 100_000, vocabulary=60))]
     found = by_id(documents(spark, texts).select("doc_id", measures("text").alias("counts")))
-    assert [found[i]["counts"] for i in range(len(texts))] == [brute_measures(t or "") for t in texts]
+    for doc_id, text in enumerate(texts):
+        assert found[doc_id]["counts"] == brute_measures(text or "")
 
 
 def test_binomial_tail_is_exact(spark):
@@ -91,7 +94,7 @@ def test_each_stratum_gets_its_own_rules(spark):
     rejected = rows_of(outcome.verdicts.where("NOT kept"), "doc_id", "base_failed", "failed_rules")
     by_symbols = [(i, False, ("symbols",)) for i in sorted([*range(0, 400, 10), 10, 801])]
     assert rejected == by_symbols + [(i, True, ()) for i in (803, 804, 805)]
-    kept = outcome.kept().collect()
+    kept = scalable(outcome.kept()).collect()
     assert len(kept) == len(rows) - len(rejected) and all(map(untouched, kept))
 
 

@@ -59,4 +59,5 @@ def test_scores_never_wrap_around(spark):
 
 def test_empty_sides(spark):
     some, none = table(spark, {1: {0: 1}}), table(spark, {})
-    assert [top_k(*sides).count() for sides in [(some, none), (none, some), (some, some)]] == [0] * 3
+    for sides in [(some, none), (none, some), (some, some)]:
+        assert top_k(*sides).count() == 0

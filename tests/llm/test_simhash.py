@@ -43,7 +43,8 @@ def clustered_prints(seed, count):
     """Distinct fingerprints, most of them a few bits away from an earlier one."""
     chance, prints = random.Random(seed), [0, 2**64 - 1]
     while len(prints) < count:
-        flips = sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 1, 2, 2, 3, 30])))
+        steps = chance.choice([1, 1, 2, 2, 3, 30])
+        flips = sum(1 << bit for bit in chance.sample(range(64), steps))
         prints = list(dict.fromkeys([*prints, chance.choice(prints) ^ flips]))
     return [signed(bits) for bits in prints]
 
@@ -79,7 +80,8 @@ def test_components_of_edited_copies_and_odd_texts(spark):
     texts += [texts[-1].upper().replace(" ", "\t\n")] * 20 + [" ".join(prose(5, 20_000))]
     prints = [brute_fingerprint(text) for text in texts]
     ids = range(len(texts))
-    least = components(ids, (p for p in combinations(ids, 2) if distance(*(prints[i] for i in p)) < 3))
+    links = [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) <= 2]
+    least = components(ids, links)
     assert any(distance(prints[i], prints[least[i]]) > 2 for i in ids)
 
     docs = with_clashing_columns(documents(spark, [*texts, (3, texts[3]), (None, "one")]))
@@ -87,8 +89,8 @@ def test_components_of_edited_copies_and_odd_texts(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (2, "other"), (7, None), (8, ""), (None, "x")]
-    docs = with_clashing_columns(documents(spark, rows))
+    rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (2, "other"), (7, None), (8, "")]
+    docs = with_clashing_columns(documents(spark, [*rows, (None, "x")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(2, "A  b c"), (2, "other"), (7, None), (None, "x")]

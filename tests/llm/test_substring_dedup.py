@@ -57,7 +57,7 @@ def test_every_shift_of_a_passage_of_just_one_window(spark):
     # The first text lacks one word, so the anchors' first occurrence is not the passage's.
     texts = [passage[:49], long_text, long_text[7:]]
     for shift in range(22):
-        texts += [[*prose(100 + shift, shift), *passage], [*prose(200 + shift, shift), *passage[1:]]]
+        texts += [prose(100 + shift, shift) + passage, prose(200 + shift, shift) + passage[1:]]
     assert_agrees(spark, [" ".join(words) for words in texts], 50)
 
 
