@@ -90,7 +90,15 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _join(docs, unwanted.select(*DOCUMENT), private_name(), "left_anti")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep a table that grows with the corpus from being broadcast.
+
+    Spark would judge it by its Parquet files, which can be many times smaller than its rows.
+    """
+    return table.hint("merge")
+
+
 def _join(docs: DataFrame, table: DataFrame, name: str, how: str) -> DataFrame:
     other = F.col(name)
     same = F.col("doc_id").eqNullSafe(other["doc_id"]) & (variant() == other["variant"])
-    return docs.join(table.select(F.struct("*").alias(name)), same, how)
+    return docs.join(shuffled(table.select(F.struct("*").alias(name))), same, how)

@@ -15,18 +15,10 @@ from basketweave.llm.frames import (
     record,
     rewriting_text,
     settled,
+    shuffled,
     with_findings,
 )
-from basketweave.llm.text import (
-    WORD,
-    bind,
-    covered,
-    merge_spans,
-    outside,
-    positions,
-    spans_or_none,
-    wide_hash,
-)
+from basketweave.llm.text import WORD, bind, covered, merge_spans, outside, positions, spans_or_none
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -50,7 +42,7 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     place = F.struct(*DOCUMENT, "start")
     seen = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = settled(seen.where("n > 1").drop("n"))
-    later = windows.join(repeated, ["high", "low"]).where(place != F.col("first"))
+    later = windows.join(shuffled(repeated), ["high", "low"]).where(place != F.col("first"))
 
     def results(finding: Column) -> Column:
         spans, text = spans_or_none(finding["spans"]), F.col("text")
@@ -76,26 +68,24 @@ def _lines() -> Column:
 
 
 def _windows(window: int) -> Column:
-    """The hash and the span of lines of each window of a text."""
+    """The span of lines of each window of a text, and a hash of 96 bits in two fields."""
 
     def hashed(line: Column, number: Column) -> Column:
         return F.when(line != "", record(number=number, content=F.xxhash64(line)))
 
-    def windows(numbers: Column, contents: Column) -> Column:
-        return F.transform(
-            positions(F.lit(0), F.size(numbers) - window + 1),
-            lambda i: record(
-                **wide_hash(F.slice(contents, i + 1, window)),
-                start=numbers[i],
-                stop=numbers[i + window - 1] + 1,
-            ),
+    def window_at(filled: Column, first: Column) -> Column:
+        lines = [filled[first + step] for step in range(window)]
+        contents = [line["content"] for line in lines]
+        return record(
+            high=F.xxhash64(*contents),
+            low=F.hash(*contents),
+            start=lines[0]["number"],
+            stop=lines[-1]["number"] + 1,
         )
 
+    def windows(filled: Column) -> Column:
+        firsts = positions(F.lit(0), F.size(filled) - window + 1)
+        return F.transform(firsts, lambda first: window_at(filled, first))
+
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_PADDING)))
-    return bind(
-        F.array_compact(F.transform(trimmed, hashed)),
-        lambda filled: bind(
-            record(numbers=filled["number"], contents=filled["content"]),
-            lambda lines: windows(lines["numbers"], lines["contents"]),
-        ),
-    )
+    return bind(F.array_compact(F.transform(trimmed, hashed)), windows)
