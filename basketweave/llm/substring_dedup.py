@@ -13,23 +13,18 @@ sides and compared across the corpus, which also finds what two later documents
 first one's text.
 """
 
+from collections.abc import Callable, Iterator
 from itertools import combinations, count
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.llm.frames import DOCUMENT, identified, record, settled, with_findings
-from basketweave.llm.text import (
-    bind,
-    covered,
-    merge_spans,
-    outside,
-    positions,
-    spaced_words,
-    spans_or_none,
-    wide_hash,
-    words,
-)
+from basketweave.llm.batches import use_small_batches, utf8
+from basketweave.llm.frames import DOCUMENT, identified, record, settled, shuffled, with_findings
+from basketweave.llm.text import bind, covered, merge_spans, outside, spaced_words, spans_or_none
 
 # Periods q * q + q + 1, whose covers need only q + 1 remainders.
 _PERIODS = (1, 3, 7, 13, 21, 31)
@@ -55,7 +50,8 @@ def dedup_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     period = max(period for period in _PERIODS if 2 * period <= window + 1)
-    texts = identified(docs)
+    use_small_batches(docs.sparkSession)
+    texts = identified(docs).select(*DOCUMENT, utf8("text").alias("bytes"))
     chains = settled(_chains(texts, period, window - period + 1))
     inner = chains.where(f"first_id < doc_id AND stop - start >= {window}")
     ends = _repeated_windows(texts, _overhangs(chains, period, window), window)
@@ -78,21 +74,39 @@ def dedup_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return with_findings(docs, settled(merge_spans(spans, DOCUMENT)), results)
 
 
-def _word_hashes() -> Column:
-    return F.transform(words("text"), lambda word: F.xxhash64(word))
+def _hashed_windows(
+    texts: DataFrame, length: int, choose: Callable[[dict, int], np.ndarray]
+) -> DataFrame:
+    """The ``start`` and the 128-bit hash, ``high`` and ``low``, of windows of ``length`` words.
 
+    ``choose`` gets a row and its number of windows, and marks those that are wanted.
+    """
 
-def _chains(texts: DataFrame, period: int, length: int) -> DataFrame:
-    """Spans of words that equal those ``shift`` words further on in the document ``first_id``."""
+    def of_row(row: dict) -> tuple[np.ndarray, bytes]:
+        plain = b" ".join([b"", *row["bytes"].split(), b""])
+        spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" "))
+        starts = np.flatnonzero(choose(row, max(0, len(spaces) - length)))
+        bounds = zip(spaces[starts].tolist(), spaces[starts + length].tolist(), strict=True)
+        return starts, b"".join([xxhash.xxh128_digest(plain[a:b]) for a, b in bounds])
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            starts, digests = zip(*map(of_row, batch.to_pylist()), strict=True)
+            rows = np.repeat(np.arange(len(batch)), [len(of_one) for of_one in starts])
+            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+            found = {"start": np.concatenate(starts).astype(np.int32), "high": high, "low": low}
+            yield pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT} | found)
 
-    def anchors_of(hashes: Column) -> Column:
-        stop = F.size(hashes) - length + 1
-        starts = F.concat(*(positions(F.lit(r), stop, period) for r in difference_cover(period)))
-        return F.transform(
-            starts, lambda at: record(anchor=F.xxhash64(F.slice(hashes, at + 1, length)), start=at)
-        )
+    schema = "doc_id LONG, variant INT, start INT, high LONG, low LONG"
+    return texts.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(of_batches, schema)
 
-    anchors = settled(texts.select(*DOCUMENT, F.inline(bind(_word_hashes(), anchors_of))))
+
+def _chains(texts: DataFrame, period: int, length: int) -> DataFrame:
+    """Spans of words that equal those ``shift`` words further on in the document ``first_id``."""
+    on_cover = np.isin(np.arange(period), difference_cover(period))
+    hashed = _hashed_windows(texts, length, lambda _, total: on_cover[np.arange(total) % period])
+    # Half the hash is enough here, because it takes several aligned anchors to remove a passage.
+    anchors = settled(hashed.select(*DOCUMENT, "start", F.col("high").alias("anchor")))
     # Variant and position share a long, which keeps this a hash aggregation. Any occurrence in the
     # first document will do, and writing the table fixes the choice.
     firsts = anchors.groupBy("anchor").agg(
@@ -101,7 +115,7 @@ def _chains(texts: DataFrame, period: int, length: int) -> DataFrame:
         F.expr("min_by(shiftleft(bigint(variant), 32) | start, doc_id) AS place"),
     )
     shared = settled(firsts.where("first_id < last_id").drop("last_id"))
-    matches = anchors.join(shared, "anchor").selectExpr(
+    matches = anchors.join(shuffled(shared), "anchor").selectExpr(
         *DOCUMENT,
         "start",
         f"start + {length} AS stop",
@@ -129,23 +143,16 @@ def _overhangs(chains: DataFrame, period: int, window: int) -> DataFrame:
 def _repeated_windows(texts: DataFrame, zones: DataFrame, window: int) -> DataFrame:
     """Of the windows that start in ``zones``, those that equal one in a document of smaller id."""
 
-    def windows_of(hashes: Column) -> Column:
-        last = F.size(hashes) - window + 1
-        starts = F.transform(
-            "spans", lambda z: positions(F.greatest(z["start"], F.lit(0)), F.least(z["stop"], last))
-        )
-        return F.transform(
-            F.flatten(starts),
-            lambda at: bind(
-                F.slice(hashes, at + 1, window), lambda held: record(start=at, **wide_hash(held))
-            ),
-        )
-
-    hashed = F.inline(bind(_word_hashes(), windows_of))
-    windows = settled(texts.join(zones, DOCUMENT).select(*DOCUMENT, hashed))
+    def in_zones(row: dict, windows: int) -> np.ndarray:
+        wanted = np.zeros(windows, bool)
+        for zone in row["spans"]:
+            wanted[max(0, zone["start"]) : max(0, zone["stop"])] = True
+        return wanted
+
+    windows = settled(_hashed_windows(texts.join(shuffled(zones), DOCUMENT), window, in_zones))
     firsts = windows.groupBy("high", "low").agg(
         F.expr("min(doc_id) AS first_id"), F.expr("max(doc_id) AS last_id")
     )
     shared = settled(firsts.where("first_id < last_id").drop("last_id"))
-    later = windows.join(shared, ["high", "low"]).where("doc_id > first_id")
+    later = windows.join(shuffled(shared), ["high", "low"]).where("doc_id > first_id")
     return later.selectExpr(*DOCUMENT, "start", f"start + {window} AS stop")
