@@ -8,8 +8,9 @@ No machine can index a whole corpus, so the text is dealt to shards such that eq
    same home are cut out as one *piece*, so a copied passage travels once, to its original.
 3. Equal pieces are merged, and the pieces of each home are indexed together:
    :mod:`basketweave.llm.bwt` finds the suffixes that share a whole window.
-4. A home too large for one shard is salted into several. Each of these passes on one hash per
-   distinct window, which finds the repeats between them.
+4. A home too large for one shard is salted into several. Each of these passes on a hash of every
+   distinct window, at most one per byte. Bundled by hash into as many buckets as the home has
+   shards, they show the repeats between the shards.
 """
 
 from collections.abc import Iterator
@@ -17,18 +18,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.batches import run_starts, use_small_batches, utf8, whole_groups
 from basketweave.llm.bwt import common_prefixes, suffix_array
-from basketweave.llm.frames import DOCUMENT, identified, record, settled, with_findings
-from basketweave.llm.text import SPANS, bind, covered, gaps, merge_spans, spans_or_none, wide_hash
+from basketweave.llm.frames import DOCUMENT, identified, record, settled, shuffled, with_findings
+from basketweave.llm.text import SPANS, bind, covered, gaps, merge_spans, spans_or_none
 from basketweave.staging import lookup, shuffle_join, stage
 
 # Texts are read in stretches of this many windows; no piece is longer.
 _STRETCH = 2**14
 _SEPARATOR = 256
+_PIECES_PER_BUNDLE = 64
 # The base of the rolling hash: 2**64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -80,7 +83,7 @@ def _homed_spans(texts: DataFrame, length: int) -> DataFrame:
     totals = runs.groupBy("minimizer").agg(F.min(place).alias("home"), F.sum("seen").alias("seen"))
     homes = settled(totals.where("seen > 1").drop("seen"))
 
-    homed = runs.join(homes, "minimizer").withColumn("stop", F.expr("start + windows"))
+    homed = runs.join(shuffled(homes), "minimizer").withColumn("stop", F.expr("start + windows"))
     merged = merge_spans(homed.repartition(*DOCUMENT), [*DOCUMENT, "stretch", "home"])
     cut = record(home=F.col("home"), start=F.col("start"), stop=F.col("stop") + (length - 1))
     spans = merged.select(*DOCUMENT, "home", F.inline("spans"))
@@ -88,10 +91,13 @@ def _homed_spans(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, cuts: DataFrame) -> DataFrame:
-    def piece(cut: Column) -> Column:
-        return record(home=cut["home"], offset=cut["start"], piece=_part(F.col("bytes"), cut))
+    def cut_out(raw: Column) -> Column:
+        return F.transform(
+            "cuts", lambda cut: record(home=cut["home"], offset=cut["start"], piece=_part(raw, cut))
+        )
 
-    pieces = texts.join(cuts, DOCUMENT).select(*DOCUMENT, F.inline(F.transform("cuts", piece)))
+    marked = texts.join(shuffled(cuts), DOCUMENT)
+    pieces = marked.select(*DOCUMENT, F.inline(bind(F.col("bytes"), cut_out)))
     return pieces.withColumn("digest", F.unhex(F.substring(F.sha2("piece", 256), 1, 32)))
 
 
@@ -110,17 +116,16 @@ def _repeats(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         .sortWithinPartitions("home", "salt", "digest")
         .mapInArrow(
             partial(_index_shards, length=length, shard_bytes=shard_bytes),
-            f"digest BINARY, repeated {SPANS}, piece BINARY, passed_on ARRAY<INT>",
+            f"home LONG, shards LONG, digest BINARY, repeated {SPANS}, piece BINARY,"
+            " passed_on ARRAY<INT>",
         )
     )
-
-    def hashed(start: Column) -> Column:
-        return record(start=start, **wide_hash(F.substring("piece", start + 1, length)))
-
-    windows = indexed.select("digest", F.inline(F.transform("passed_on", hashed)))
-    # A hash has one row per shard, however often its window occurs.
-    between = windows.withColumn("shards", F.count("*").over(Window.partitionBy("high", "low")))
-    between = between.where("shards > 1").selectExpr("digest", "start", "start + 1 AS stop")
+    bundles = indexed.where("shards > 1").mapInArrow(
+        partial(_bundle_windows, length=length),
+        "home LONG, bucket LONG, windows ARRAY<STRUCT<code: LONG, digest: BINARY, start: INT>>",
+    )
+    between = bundles.groupBy("home", "bucket").applyInArrow(_met, "digest BINARY, start INT")
+    between = between.withColumn("stop", F.col("start") + 1)
     starts = indexed.select("digest", F.inline("repeated")).unionByName(between)
     return merge_spans(starts.withColumn("stop", F.col("stop") + (length - 1)), ["digest"])
 
@@ -187,7 +192,7 @@ def _minimizer_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
 def _index_shards(
     batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per piece, the spans of ``repeated`` window starts and those ``passed_on`` to other shards."""
+    """Per piece, the spans of ``repeated`` window starts and the starts ``passed_on``."""
     for shard in whole_groups(batches, ["home", "salt"], shard_bytes, weight="size"):
         sizes, pieces = shard["size"].to_numpy(), shard["piece"].to_pylist()
         symbols = np.frombuffer(b"".join(pieces), np.uint8).astype(np.uint16)
@@ -209,7 +214,7 @@ def _index_shards(
         spans = pa.StructArray.from_arrays([starts.values, stops.values], ["start", "stop"])
         yield pa.record_batch(
             {
-                "digest": shard["digest"].combine_chunks(),
+                **{name: shard[name].combine_chunks() for name in ("home", "shards", "digest")},
                 "repeated": pa.ListArray.from_arrays(starts.offsets, spans),
                 "piece": pa.array(pieces, pa.binary(), mask=~salted),
                 "passed_on": _per_piece(np.flatnonzero(passed_on), bounds),
@@ -217,6 +222,33 @@ def _index_shards(
         )
 
 
+def _bundle_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Hash the windows passed on: one half of the hash is their bucket, the other their code."""
+    for batch in batches:
+        for first in range(0, len(batch), _PIECES_PER_BUNDLE):
+            pieces = batch.slice(first, _PIECES_PER_BUNDLE)
+            listed = zip(pieces["piece"].to_pylist(), pieces["passed_on"].to_pylist(), strict=True)
+            hashes = (xxhash.xxh128_digest(p[at : at + length]) for p, ats in listed for at in ats)
+            code, route = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+            owner = np.repeat(np.arange(len(pieces)), pieces["passed_on"].value_lengths())
+            home, shards = (pieces[name].to_numpy()[owner] for name in ("home", "shards"))
+            columns = [pa.array(code), pieces["digest"].take(owner), pieces["passed_on"].flatten()]
+            windows = pa.StructArray.from_arrays(columns, ["code", "digest", "start"])
+
+            order = np.lexsort([route % shards, home])
+            home, bucket = home[order], (route % shards)[order]
+            heads = run_starts(home, bucket)
+            lists = pa.ListArray.from_arrays([*heads, len(order)], windows.take(order))
+            yield pa.record_batch({"home": home[heads], "bucket": bucket[heads], "windows": lists})
+
+
+def _met(bundles: pa.Table) -> pa.Table:
+    """The windows of a bucket whose code came from more than one shard."""
+    windows = pa.Table.from_struct_array(bundles["windows"].combine_chunks().flatten())
+    _, kind, counts = np.unique(windows["code"].to_numpy(), return_inverse=True, return_counts=True)
+    return windows.select(["digest", "start"]).filter(counts[kind] > 1)
+
+
 def _per_piece(places: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Ascending places in a shard, as one list per piece that counts from the piece's start."""
     offsets = np.searchsorted(places, bounds)
