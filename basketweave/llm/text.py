@@ -42,11 +42,6 @@ def positions(start: Column, stop: Column, step: int = 1) -> Column:
     return F.when(start < stop, F.sequence(start, stop - 1, F.lit(step))).otherwise(none)
 
 
-def wide_hash(value: Column) -> dict[str, Column]:
-    """96 bits in two fields: even 10**13 different values are unlikely to hold a collision."""
-    return {"high": F.xxhash64(value), "low": F.hash(value)}
-
-
 def merge_spans(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the sorted maximal ``spans`` that the rows' ``start`` and ``stop`` cover.
 
@@ -83,7 +78,9 @@ def gaps(spans: Column, length: Column) -> Column:
 
 
 def inside(items: Column, span: Column) -> Column:
-    return F.slice(items, span["start"] + 1, span["stop"] - span["start"])
+    """The elements in a span. Within a lambda, ``slice`` would copy the whole array each time."""
+    places = positions(span["start"], span["stop"])
+    return bind(items, lambda held: F.transform(places, lambda place: held[place]))
 
 
 def outside(items: Column, spans: Column) -> Column:
