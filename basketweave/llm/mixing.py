@@ -27,7 +27,7 @@ from basketweave.llm.text import (
     words,
 )
 from basketweave.operators.ordering import numbered
-from basketweave.staging import Staged, lookup, stage
+from basketweave.staging import Staged, checkpointed, lookup, stage
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def _quotas(shards: Staged, weights: DataFrame, recipe: Recipe) -> Staged:
 
     house = round(volume / recipe.block_words)
     parties = ("0 AS contest", "key AS party", "target AS votes", f"{house}L AS house")
-    by_source = stage(sainte_lague(targets.df.selectExpr(*parties)))
+    by_source = stage(sainte_lague(checkpointed(targets.df.selectExpr(*parties))))
     houses = by_source.select(F.expr("party AS contest"), F.expr("seats AS house"))
     parties = shards.df.selectExpr("key AS contest", "shard AS party", "ring AS votes")
     by_shard = sainte_lague(lookup(parties, houses, ["contest"])).toDF("key", "shard", "blocks")
