@@ -13,12 +13,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.batches import use_small_batches, utf8
 from basketweave.llm.frames import with_fields
+from basketweave.llm.pretokens import split_texts
 from basketweave.llm.rank_queue import RankQueue, merge_bytes
 
 # The pre-tokens of the common byte-level vocabularies.
@@ -94,9 +94,8 @@ def _encoder(
     def to_ids(texts: pa.Array) -> dict[str, pa.Array]:
         if "memo" not in shared.value:
             shared.value["memo"] = _PieceIds(shared.value["ranks"])
-        split, ids_of = regex.compile(pattern).findall, shared.value["memo"].__getitem__
-        strings = (raw.decode(errors="replace") for raw in texts.to_pylist())
-        ids = [b"".join(map(ids_of, split(text, concurrent=False))) for text in strings]
+        ids_of = shared.value["memo"].__getitem__
+        ids = [b"".join(map(ids_of, pieces)) for pieces in split_texts(texts, pattern)]
         return {
             "token_ids": pa.array(ids, pa.binary()) if packed else _unpack(ids),
             "n_tokens": pa.array([len(sequence) // 4 for sequence in ids], pa.int64()),

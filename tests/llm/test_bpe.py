@@ -1,12 +1,14 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketweave.llm import bpe
+from basketweave.llm.pretokens import split_texts
 from basketweave.llm.queries import vocabulary
 from basketweave.llm.rank_queue import RankQueue, merge_bytes
 from basketweave.sources.tables import constant_table
@@ -48,12 +50,30 @@ def test_merging_also_when_longer_tokens_rank_first(tokens, piece):
     assert merged == merge_by_scanning(piece.encode(), ranks)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(pattern):
+    characters = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    judge = tiktoken.Encoding("t", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    found = split_texts(pa.array(list(characters)).cast(pa.binary()), pattern)
+    assert set("".join(map("".join, found))) == set(judge.decode(judge.encode_ordinary(characters)))
+
+
+def test_bytes_that_are_not_utf8_split_as_replacement_characters():
+    # Deliberately corrupted for the test.
+    texts = pa.array([b"a\xffb", b"\xffb" + "\u0558".encode()])
+    found = list(split_texts(texts, bpe.SPLIT_PATTERN))
+    assert found == [["a", "\ufffd", "b"], ["\ufffd", "b", "\u0558"]]
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_agrees_with_tiktoken_and_decodes_back(spark, ranks, packed):
     chance = random.Random(2)
     alphabet = "ab 'sdl\n\t\r19.\x1c\x85\u00a0\u00e9\u0301\u2003\u4e2d\u0663\U0001f35c"
     texts = [*ODD_TEXTS, "It's  <|endoftext|> they'll   go\n\n", "a" * 3000, " " * 3000 + "x"]
     texts += ["".join(chance.choices(alphabet, k=200)) for _ in range(40)]
+    texts += ["".join(chance.choices(alphabet + "\u0558\U00011de0", k=200)) for _ in range(40)]
+    texts.append("\u0558's \U000323b0'll 1\U00011de0'd")
     texts.append("".join(chance.choices("etaoinshr", k=100_000)))
     judge = tiktoken.Encoding(
         "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
