@@ -48,8 +48,9 @@ def top_k(
 
     A query never finds its own id, ties go to the smaller id, and with fewer than ``k`` candidates
     all are returned. Vectors with no term in common, empty ones too, score 0. Scores beyond 64
-    bits stop at the end of that range. Rows with a null take no part. Rows of one id count once;
-    if they differ, that with the smallest hash stands. An empty table on either side gives no rows.
+    bits stop at the end of that range. Rows with a null, also inside an array, or with arrays of
+    unequal length take no part. Rows of one id count once; if they differ, that with the smallest
+    hash stands. An empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -78,7 +79,10 @@ def _blocked(vectors: DataFrame, name: str, block_entries: int) -> tuple[DataFra
         "bigint(vec_id) AS vec_id",
         "cast(terms AS ARRAY<LONG>) AS terms",
         "cast(weights AS ARRAY<LONG>) AS weights",
-    ).where("vec_id IS NOT NULL")
+    ).where(
+        "vec_id IS NOT NULL AND size(terms) = size(weights)"
+        " AND size(array_compact(concat(terms, weights))) = 2 * size(terms)"
+    )
     entries = vectors.agg(F.sum(F.size("weights") + 1)).first()[0] or 0
     count = max(1, math.ceil(entries / block_entries))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
@@ -111,7 +115,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _sparse_rows(vectors: pa.Table) -> tuple[np.ndarray, ...]:
     """Ascending distinct ids, the bounds of their entries, and the entries' terms and weights."""
-    vectors = vectors.drop_null().sort_by([("vec_id", "ascending"), ("content", "ascending")])
+    vectors = vectors.sort_by([("vec_id", "ascending"), ("content", "ascending")])
     vectors = vectors.take(run_starts(vectors["vec_id"].to_numpy()))
     terms, weights = vectors["terms"].combine_chunks(), vectors["weights"].combine_chunks()
     bounds = np.append(0, np.cumsum(terms.value_lengths().to_numpy()))

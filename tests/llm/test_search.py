@@ -48,6 +48,12 @@ def test_odd_embeddings(spark):
     assert rows_of(top_k(vectors, vectors)) == brute_force(usable, usable, 10)
 
 
+def test_sparse_rows_with_nulls_or_unequal_arrays_take_no_part(spark):
+    rows = [(1, [0], [2]), (2, [0], [3]), (3, [0], [None]), (4, [None], [1]), (5, None, [1])]
+    vectors = constant_table(spark, [*rows, (6, [0], None), (0, [0, 1], [9])], SPARSE)
+    assert rows_of(top_k(vectors, vectors)) == [(1, 1, 2, 6), (2, 1, 1, 6)]
+
+
 def test_scores_never_wrap_around(spark):
     vectors = table(spark, {1: {0: 2**40, 1: 1}, 2: {0: 2**40}, 3: {0: -(2**40)}, 4: {1: 5}})
     assert rows_of(top_k(vectors.where("vec_id = 1"), vectors)) == [
