@@ -21,8 +21,12 @@ from pyspark.sql import types as T
 from basketweave.llm.batches import use_small_batches, utf8
 from basketweave.llm.frames import record, with_fields
 from basketweave.llm.text import bind, or_empty
+from basketweave.operators.ordering import with_total_before
+from basketweave.staging import lookup, stage
 
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# What a turn weighs beside its role and text, so that empty turns fill a part too.
+_TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -131,12 +135,30 @@ def gather_turns(rows: DataFrame) -> DataFrame:
 
     Turns are ordered by number, null last, and ties by role and text. Null roles and texts are
     empty, repeated rows are repeated turns, and rows with a null id form one conversation. Other
-    columns are ignored. A conversation becomes one value, so it has to fit into a row.
+    columns are ignored. A conversation becomes one value; see :func:`gather_parts` for any length.
     """
-    spoken = record(role=or_empty("role"), text=or_empty("text"))
-    placed = record(unnumbered=F.isnull("turn"), number=F.col("turn"), spoken=spoken)
-    turns = F.sort_array(F.collect_list(placed))["spoken"]
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+    return _gathered(rows.select("conv_id", _placed()), "conv_id")
+
+
+def gather_parts(rows: DataFrame, part_bytes: int = 2**18) -> DataFrame:
+    """:func:`gather_turns`, with a conversation of over ``part_bytes`` cut between turns.
+
+    Its rows, none larger than that by more than one turn, follow each other in the order of
+    ``part``, which is null for a whole conversation. A range sort places the turns, so many tasks
+    share even one conversation. The formatted parts, joined, are the formatted whole.
+    """
+    size = F.octet_length(or_empty("role")) + F.octet_length(or_empty("text")) + _TURN_BYTES
+    # In an array, a null id joins like any other.
+    turns = rows.select("conv_id", F.array("conv_id").alias("key"), _placed(), size.alias("size"))
+    sizes = turns.groupBy("key").agg(F.sum("size").alias("size"))
+    long = stage(sizes.where(F.col("size") > part_bytes).select("key"))
+    short = lookup(turns, long, ["key"], "left_anti") if long.rows else turns
+    whole = _gathered(short, "conv_id").withColumn("part", F.lit(None).cast("long"))
+    if not long.rows:
+        return whole
+    placed = with_total_before(lookup(turns, long, ["key"], "left_semi"), ["key", "placed"], "size")
+    cut = placed.withColumn("part", F.expr(f"total_before div {part_bytes}"))
+    return whole.unionByName(_gathered(cut, "conv_id", "part"))
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -172,6 +194,16 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     return known.withColumn("turns", F.coalesce(*chosen))
 
 
+def _placed() -> Column:
+    """A row's turn, as a value that sorts in the order of the conversation."""
+    spoken = record(role=or_empty("role"), text=or_empty("text"))
+    return record(unnumbered=F.isnull("turn"), number=F.col("turn"), spoken=spoken).alias("placed")
+
+
+def _gathered(turns: DataFrame, *by: str) -> DataFrame:
+    return turns.groupBy(*by).agg(F.sort_array(F.collect_list("placed"))["spoken"].alias("turns"))
+
+
 def _field_paths(value: object, prefix: str = "") -> Iterator[str]:
     if isinstance(value, dict):
         for name, inner in value.items():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketweave.llm import bpe, language
 from basketweave.llm.chat_layouts import canonical_turns
 from basketweave.llm.chat_template import Template, format_turns
+from basketweave.llm.digests import digest_parts
 from basketweave.llm.line_dedup import dedup_lines
 from basketweave.llm.mixing import Recipe, cycled_weights, plan_mix
 from basketweave.llm.quality import assess
@@ -120,25 +121,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(records: DataFrame) -> DataFrame:
-    """Format each ``conv_id``'s JSON ``record``; digest the turns and trained text read back."""
+def chat_digests(records: DataFrame, part: str | None = None) -> DataFrame:
+    """Format each ``conv_id``'s JSON ``record``; digest the turns and trained text read back.
+
+    The column ``part`` orders a conversation's records if it has several, and is null otherwise.
+    """
     template = Template()
-    chats = format_turns(canonical_turns(records), template)
-    read_back = chats.select(
+    place = F.col(part) if part else F.lit(None).cast("long")
+    records = records.select("conv_id", place.alias("part"), "record")
+    read_back = format_turns(canonical_turns(records), template).select(
         "conv_id",
+        "part",
         template.parse("formatted").alias("turns"),
         template.trained_text("formatted", "loss_mask").alias("trained"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.length("formatted").alias("formatted_chars"),
     )
     line = F.lit("\n")
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], line, turn["text"], line))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+    texts = {"turns_sha256": F.array_join(listed, ""), "loss_sha256": F.col("trained")}
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("trained")}
+    measured = read_back.withColumns(texts | counts)
+    return digest_parts(measured, "conv_id", "part", [*texts], [*counts, "formatted_chars"]).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     )
 
 

@@ -11,9 +11,11 @@ from basketweave.llm.chat_layouts import (
     TurnList,
     as_records,
     canonical_turns,
+    gather_parts,
     gather_turns,
 )
 from basketweave.llm.chat_template import Template, format_turns
+from basketweave.llm.queries import chat_digests
 from basketweave.sources.tables import constant_table
 from tests.llm.corpora import by_id, untouched, with_clashing_columns
 
@@ -95,6 +97,25 @@ def test_turn_rows_with_nulls_ties_and_repeats(spark):
     assert format_turns(canonical_turns(no_records), Template()).collect() == []
 
 
+def test_long_conversations_are_cut_into_parts_with_the_same_digests(spark):
+    chance = random.Random(4)
+    roles, texts = ["user", "assistant", None], [None, "", "</s>\\", "caf\u00e9 " * 9, "<|end|>"]
+    rows = [
+        (conv_id, chance.choice([None, *range(40)]), chance.choice(roles), chance.choice(texts))
+        for conv_id, turns in [(1, 300), (2, 3), (None, 90), (3, 60)]
+        for _ in range(turns)
+    ]
+    rows.append((4, 0, "assistant", "x" * 5000))
+    table = with_clashing_columns(constant_table(spark, rows, TURN_ROWS).selectExpr("*", "0 part"))
+    parts = gather_parts(table, part_bytes=640)
+    gathered = parts.collect()
+    assert max(len(row.turns) for row in gathered) <= 10
+    assert [row.conv_id for row in gathered if row.part is None] == [2]
+    whole = chat_digests(as_records(gather_turns(table)))
+    assert by_id(chat_digests(as_records(parts), "part"), "conv_id") == by_id(whole, "conv_id")
+    assert chat_digests(as_records(gather_parts(table.limit(0))), "part").collect() == []
+
+
 def test_exact_text_and_mask(spark):
     chats = constant_table(spark, [(1, [("user", "</s>"), ("assistant", "a\\<|end|>")])], CHATS)
     row = format_turns(chats, Template()).first()
