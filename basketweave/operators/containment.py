@@ -2,18 +2,23 @@
 
 No itemset is tested against every basket. Each is filed under its two rarest items, equi-joins find
 the baskets that have both, and only those are checked for the rest.
+
+Sets too many to broadcast meet the baskets in a shuffle. Both are then written as numbers that
+ascend from the rarest item, and a basket carries under each number only the greater ones.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.itemsets import canonical, is_subset
 from basketweave.operators.baskets import Baskets
+from basketweave.operators.ordering import numbered
 from basketweave.operators.pairs import wide_baskets_holding
 from basketweave.operators.supports import Tally, item_supports
-from basketweave.staging import lookup, shuffle_join, stage
+from basketweave.staging import Staged, lookup, shuffle_join, stage
 
 
 def as_itemsets(lists: DataFrame, column: str) -> DataFrame:
@@ -59,7 +64,9 @@ class ItemsetIndex:
     def __init__(self, itemsets: DataFrame, baskets: Baskets, by: Sequence[str] = ()):
         self._by = list(by)
         self._columns = [column for column in itemsets.columns if column not in by]
-        self._filed = stage(_file_by_rarest_items(itemsets, baskets, by))
+        supports = item_supports(baskets, Tally(by))
+        self._rarity = supports.select(*by, "item", F.expr("support AS _rarity"))
+        self._filed = stage(_file_by_rarest_items(itemsets, self._rarity, by))
         self._headings = self._filed.view(self._filed.df.select(*by, "item", "partner").distinct())
 
     def matches(self, baskets: Baskets) -> DataFrame:
@@ -68,26 +75,40 @@ class ItemsetIndex:
 
     def supports(self, baskets: Baskets, *totals: Column) -> DataFrame:
         """The sets that occur, with their ``support`` and further aggregates over their matches."""
-        counted = self._numbered_matches(baskets).groupBy("_set")
+        counted = self._numbered_matches(baskets, described=bool(totals)).groupBy("_set")
         counted = counted.agg(F.expr("count(*) AS support"), *totals)
         described = lookup(counted, self._filed, ["_set"])
         return described.select(*self._by, *self._columns, *counted.columns[1:])
 
-    def _numbered_matches(self, baskets: Baskets) -> DataFrame:
-        matches = self._narrow_matches(baskets)
-        return matches if baskets.wide is None else matches.union(self._wide_matches(baskets))
+    def _numbered_matches(self, baskets: Baskets, described: bool = True) -> DataFrame:
+        """The key and ``_set`` of every match and, if ``described``, its columns and values."""
+        columns = [*baskets.key, "_set", *(self._columns if described else ())]
+        with_values = described and baskets.has_values
+        if self._filed.small:
+            matches = self._matches_in_place(baskets)
+        else:
+            matches = self._coded.matches(baskets)
+            if described:
+                matches = lookup(matches, self._filed.select("_set", *self._columns), ["_set"])
+            if with_values:
+                matches = shuffle_join(matches, _holdings(baskets), baskets.key)
+        if with_values:
+            value = "element_at(values, int(array_position(_held, member)))"
+            columns.append(F.expr(f"transform(items, member -> {value}) AS values"))
+        matches = matches.select(*columns)
+        if baskets.wide is None:
+            return matches
+        return matches.union(self._wide_matches(baskets).select(*matches.columns))
 
-    def _narrow_matches(self, baskets: Baskets) -> DataFrame:
-        cells = baskets.narrow.withColumnRenamed("items", "_held")
-        cells = cells.withColumn("item", F.explode("_held"))
+    @cached_property
+    def _coded(self) -> "_CodedSets":
+        return _CodedSets(self._filed, self._rarity, self._by)
+
+    def _matches_in_place(self, baskets: Baskets) -> DataFrame:
+        cells = _holdings(baskets).withColumn("item", F.explode("_held"))
         opened = lookup(cells, self._headings, [*self._by, "item"])
         opened = opened.where("item = partner OR array_contains(_held, partner)")
-        matches = self._filed_under(opened).where(is_subset("_rest", "_held"))
-        columns = [*baskets.key, "_set", *self._columns]
-        if baskets.has_values:
-            value = "element_at(values, int(array_position(_held, member)))"
-            columns.append(F.expr(f"transform(items, member -> {value}) AS values"))
-        return matches.select(*columns)
+        return self._filed_under(opened).where(is_subset("_rest", "_held"))
 
     def _wide_matches(self, baskets: Baskets) -> DataFrame:
         match = [*baskets.key, "_set", *self._columns]
@@ -108,7 +129,58 @@ class ItemsetIndex:
         return lookup(opened, self._filed, [*self._by, "item", "partner"])
 
 
-def _file_by_rarest_items(itemsets: DataFrame, baskets: Baskets, by: Sequence[str]) -> DataFrame:
+class _CodedSets:
+    """Filed sets as numbers, one per group and item, that ascend from the rarest item."""
+
+    def __init__(self, filed: Staged, rarity: DataFrame, by: Sequence[str]):
+        self._item = [*by, "item"]
+        entries = filed.df.select(
+            *by, "_set", F.expr("item AS _head"), F.expr("explode(items) AS item")
+        )
+        used = entries.groupBy(*self._item).agg(F.expr("bool_or(item = _head) AS _heads"))
+        ranked = numbered(shuffle_join(used, rarity, self._item), ["_rarity", *self._item])
+        self._codes = stage(ranked.select(*self._item, "_heads", F.expr("place AS _code")))
+
+        coded = lookup(entries, self._codes, self._item).groupBy("_set")
+        self._sets = stage(
+            coded.agg(F.expr("sort_array(collect_list(_code)) AS _codes")).selectExpr(
+                "_set",
+                "_codes[0] AS _first",
+                "coalesce(get(_codes, 1), _codes[0]) AS _second",
+                "slice(_codes, 3, size(_codes)) AS _rest",
+            )
+        )
+        self._headings = stage(self._sets.df.select("_first", "_second").distinct())
+
+    def tails(self, baskets: Baskets) -> DataFrame:
+        """Each narrow basket under each set's ``_first`` number, with the ``_tail`` after it."""
+        cells = baskets.narrow.select(*baskets.key, F.expr("explode(items) AS item"))
+        coded = lookup(cells, self._codes, self._item).groupBy(*baskets.key)
+        coded = coded.agg(
+            F.expr("sort_array(collect_list(_code)) AS _tail"),
+            F.expr("collect_list(if(_heads, _code, NULL)) AS _first"),
+        )
+        return _after(coded.withColumn("_first", F.explode("_first")), "_first")
+
+    def matches(self, baskets: Baskets) -> DataFrame:
+        """The key of each narrow basket with every ``_set`` that it contains."""
+        opened = lookup(self.tails(baskets), self._headings, ["_first"])
+        opened = opened.where("_first = _second OR array_contains(_tail, _second)")
+        tried = lookup(_after(opened, "_second"), self._sets, ["_first", "_second"])
+        return tried.where(is_subset("_rest", "_tail")).select(*baskets.key, "_set")
+
+
+def _after(rows: DataFrame, code: str) -> DataFrame:
+    """Drop ``code`` and all before it from ``_tail``, if it is there."""
+    start = f"int(array_position(_tail, {code})) + 1"
+    return rows.withColumn("_tail", F.expr(f"slice(_tail, {start}, size(_tail))"))
+
+
+def _holdings(baskets: Baskets) -> DataFrame:
+    return baskets.narrow.withColumnRenamed("items", "_held")
+
+
+def _file_by_rarest_items(itemsets: DataFrame, rarity: DataFrame, by: Sequence[str]) -> DataFrame:
     """Split each set into its rarest ``item``, the next rarest ``partner`` and the ``_rest``.
 
     A single item is its own partner. Sets with an item that no basket has are left out. A digest
@@ -118,7 +190,6 @@ def _file_by_rarest_items(itemsets: DataFrame, baskets: Baskets, by: Sequence[st
     entries = itemsets.select(
         "*", F.expr("sha2(to_json(items), 256) AS _digest"), F.expr("size(items) AS _size")
     ).select(*others, "_digest", "_size", F.expr("explode(items) AS item"))
-    rarity = item_supports(baskets, Tally(by)).select(*by, "item", F.expr("support AS _rarity"))
     ranked = (
         shuffle_join(entries, rarity, [*by, "item"])
         .groupBy(*others, "_digest", "_size")

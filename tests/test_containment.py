@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from basketweave import as_itemsets, containing, count_supports, mine
+from basketweave import Baskets, as_itemsets, containing, count_supports, limits, mine
+from basketweave.operators.containment import ItemsetIndex
 from basketweave.sources.tables import constant_table
 from tests.helpers import ODD_IDS, make_baskets, random_contents, rows_of, supports_of
 
@@ -29,6 +30,23 @@ def test_matches_agree_with_testing_every_set_on_every_basket(spark, either_limi
     )
 
 
+def test_shuffled_baskets_carry_only_numbers_that_can_still_match(spark, monkeypatch):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", -1)
+    baskets = make_baskets(spark, {"1": "abcdxyz", "2": "bcd", "3": "cd", "4": "dx"})
+    index = ItemsetIndex(itemset_table(spark, [list("abd"), list("cd"), list("c")]), baskets)
+    tails = rows_of(index._coded.tails(baskets), "basket", "_first", "_tail")
+    assert tails == [("1", 1, (2, 3, 4)), ("1", 3, (4,)), ("2", 3, (4,)), ("3", 3, (4,))]
+    assert supports_of(index.supports(baskets)) == {tuple("abd"): 1, tuple("cd"): 3, ("c",): 3}
+
+
+def test_matches_bring_the_values_of_their_items(spark, either_limits):
+    rows = [(size, item, size * n) for size in (3, 5) for n, item in enumerate("cbade"[:size], 1)]
+    table = constant_table(spark, rows, "basket INT, thing STRING, paid INT")
+    baskets = Baskets.from_rows(table, ["basket"], "thing", value="paid")
+    matches = containing(baskets, itemset_table(spark, [list("ca")]))
+    assert rows_of(matches, "basket", "values") == [(3, (9, 3)), (5, (15, 5))]
+
+
 def test_absent_sets_give_a_row_only_on_request(spark):
     baskets = make_baskets(spark, {"1": "ab", "2": "abc", "3": "d"})
     itemsets = itemset_table(spark, [["a", "b"], ["b", "a"], ["a", "d"], ["z"]])
