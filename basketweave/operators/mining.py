@@ -14,9 +14,9 @@ short enough, one aggregation over their subsets counts all remaining levels at
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from basketweave import limits
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.pairs import count_pairs, wide_baskets_holding
 from basketweave.operators.supports import ItemThreshold, Measure, Tally, Threshold, frequent_items
-from basketweave.staging import Staged, lookup, spread, stage, written
+from basketweave.staging import Staged, lookup, shuffle_join, spread, stage, written
 
 logger = logging.getLogger(__name__)
 
@@ -120,10 +120,7 @@ class Miner:
             F.expr("item_support AS prefix_support"),
         )
         branches = stage(self._branches(extensions), longest="max(size(open))")
-        if not branches.small:
-            # The baskets are about to be shuffled once per item, so shed what cannot matter.
-            baskets = baskets.restricted_to(items, self.by)
-        step = self._descend(self._project(baskets, branches), branches, 2)
+        step = self._descend(partial(self._project, baskets, items), branches, 2)
         return Step(singles.union(step.found), step.frontier, step.level)
 
     def next_step(self, frontier: Staged, level: int) -> Step:
@@ -161,45 +158,88 @@ class Miner:
             .withColumn("open", F.expr("array_except(members.item, stem)"))
         )
 
-    def _project(self, baskets: Baskets, branches: Staged) -> DataFrame:
-        """Each basket once under each of its items. Wide baskets show only that item's partners."""
+    def _project(self, baskets: Baskets, items: Staged, growing: Staged) -> DataFrame:
+        """Each basket once under each of its items, cut down to that item's partners."""
         figures = [*self.by, *self.tally.per_basket]
-        tails = baskets.narrow.select(
-            *figures, F.expr("items AS tail"), F.expr("explode(items) AS item")
+        if growing.small:
+            cells = baskets.narrow.withColumn("item", F.explode("items"))
+            tails = cells.select(*figures, F.expr("items AS tail"), F.expr("array(item) AS prefix"))
+            rows = self._trim(tails, growing)
+        else:
+            rows = self._trim_by_id(self._id_tails(baskets, items), items, growing)
+        if baskets.wide is None:
+            return rows
+
+        pairs = growing.df.select(
+            *self.by, F.expr("prefix[0] AS item"), F.expr("explode(open) AS partner")
         )
-        if baskets.wide is not None:
-            pairs = branches.df.where("size(open) >= 2").select(
-                *self.by, F.expr("prefix[0] AS item"), F.expr("explode(open) AS partner")
-            )
-            wide_tails = (
-                wide_baskets_holding(pairs, baskets, self.by)
-                .groupBy(*baskets.key, "item")
-                .agg(F.expr("collect_list(partner) AS tail"))
-            )
-            tails = tails.union(wide_tails.select(*figures, "tail", "item"))
-        return tails.withColumn("prefix", F.array("item")).drop("item")
+        wide_tails = (
+            wide_baskets_holding(pairs, baskets, self.by)
+            .groupBy(*baskets.key, "item")
+            .agg(F.expr("collect_list(partner) AS tail"))
+            .select(*figures, "tail", F.expr("array(item) AS prefix"))
+        )
+        return rows.union(self._trim(wide_tails, growing))
 
-    def _descend(self, tails: DataFrame, branches: Staged, level: int) -> Step:
-        """Report the level held by ``branches``, and cut ``tails`` down to the next frontier."""
-        members = branches.df.select(*self.by, "stem", F.inline("members"))
-        found = self._itemsets(members, "array_union(stem, array(item))")
-        if level == self.max_size or (branches.metrics["longest"] or 0) < 2:
-            return Step(found, None, level)
+    def _id_tails(self, baskets: Baskets, items: Staged) -> DataFrame:
+        """Narrow baskets made light for a shuffle: each frequent item's id with commoner ones."""
+        cells = baskets.narrow.where("size(items) >= 3")
+        cells = cells.select(*baskets.key, F.expr("explode(items) AS item"))
+        known = items.select(*self.by, "item", "item_id", "support")
+        return (
+            lookup(cells, known, [*self.by, "item"])
+            .groupBy(*baskets.key)
+            .agg(F.expr("sort_array(collect_list(struct(support, item, item_id))).item_id AS tail"))
+            .select("*", F.expr("posexplode(tail) AS (position, item_id)"))
+            .withColumn("tail", F.expr("slice(tail, position + 2, size(tail))"))
+            .where("size(tail) >= 2")
+            .select(*self.tally.per_basket, "item_id", "tail")
+        )
 
-        growing = branches.where("size(open) >= 2").select(
-            *self.by, "prefix", "stem", "open", "min_support"
+    def _trim_by_id(self, tails: DataFrame, items: Staged, growing: Staged) -> DataFrame:
+        """:meth:`_trim` for :meth:`_id_tails`. Only the ids that remain become items again."""
+        on = [*self.by, "item"]
+        ids = items.select(*on, "item_id")
+        branch = [*self.by, "prefix", "stem", "min_support"]
+        members = growing.df.select(*branch, F.expr("posexplode(open) AS (position, item)"))
+        in_order = "sort_array(collect_list(struct(position, item, item_id)))"
+        coded = (
+            lookup(members, ids, on)
+            .groupBy(*branch)
+            .agg(F.expr(f"{in_order}.item AS open"), F.expr(f"{in_order}.item_id AS _open_ids"))
+            .withColumn("item", F.expr("prefix[0]"))
         )
-        trimmed = lookup(tails.where("size(tail) >= 2"), growing, [*self.by, "prefix"]).select(
+        met = shuffle_join(tails, lookup(coded, ids, on), ["item_id"])
+        name = "element_at(open, int(array_position(_open_ids, _id)))"
+        return self._cut(met, f"transform(array_intersect(_open_ids, tail), _id -> {name})")
+
+    def _trim(self, tails: DataFrame, growing: Staged) -> DataFrame:
+        """Keep in each ``tail`` the items that extend its ``prefix``, in the branch's order."""
+        met = lookup(tails.where("size(tail) >= 2"), growing, [*self.by, "prefix"])
+        return self._cut(met, "array_intersect(open, tail)")
+
+    def _cut(self, met: DataFrame, tail: str) -> DataFrame:
+        return met.select(
             *self.by,
             *self.tally.names,
             "min_support",
             F.expr("stem AS prefix"),
             F.expr("size(open) AS choices"),
-            F.expr("array_intersect(open, tail) AS tail"),
+            F.expr(f"{tail} AS tail"),
         )
-        merged = self.tally.total(
-            trimmed.where("size(tail) >= 2"), "min_support", "prefix", "choices", "tail"
+
+    def _descend(self, trim: Callable[[Staged], DataFrame], branches: Staged, level: int) -> Step:
+        """Report the level held by ``branches``, and ``trim`` the tails to those that grow on."""
+        members = branches.df.select(*self.by, "stem", F.inline("members"))
+        found = self._itemsets(members, "array_union(stem, array(item))")
+        if level == self.max_size or (branches.metrics["longest"] or 0) < 2:
+            return Step(found, None, level)
+
+        growing = branches.where("size(open) >= 2").select(
+            *self.by, "prefix", "stem", "open", "min_support"
         )
+        trimmed = trim(growing).where("size(tail) >= 2")
+        merged = self.tally.total(trimmed, "min_support", "prefix", "choices", "tail")
         return Step(found, stage_frontier(merged), level)
 
     def _split(self, frontier: DataFrame, level: int) -> Step:
@@ -219,7 +259,7 @@ class Miner:
             .withColumn("prefix_support", F.expr("if(item IS NULL, support, NULL)"))
         )
         branches = stage(written(self._branches(extensions)), longest="max(size(open))")
-        return self._descend(children.drop("min_support"), branches, level)
+        return self._descend(partial(self._trim, children.drop("min_support")), branches, level)
 
     def _finish(self, frontier: DataFrame) -> DataFrame:
         """Count every subset of two or more tail items, each chosen by the bits of a number."""

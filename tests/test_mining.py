@@ -7,8 +7,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from basketweave import Measure, Share, frequent_pairs, limits, mine
+from basketweave.operators.mining import Miner
 from basketweave.operators.pairs import _wide_only_candidates
-from basketweave.operators.supports import frequent_items
+from basketweave.operators.supports import Tally, frequent_items
 from tests.helpers import (
     FIVE_USERS,
     ODD_IDS,
@@ -49,6 +50,21 @@ def test_agrees_with_brute_force_on_generated_baskets(spark, lists, min_support)
     assert supports_of(mined) == brute_supports(contents, min_support)
 
 
+def test_shuffled_baskets_carry_only_the_ids_of_commoner_frequent_items(spark):
+    baskets = make_baskets(spark, {"1": "abcdz", "2": "abcd", "3": "bcd", "4": "cd", "5": "d"})
+    items = frequent_items(baskets, 2)
+    name = dict(rows_of(items.df, "item_id", "item"))
+    tails = rows_of(Miner(Tally())._id_tails(baskets, items), "item_id", "tail")
+    spelt = sorted("".join(name[number] for number in (head, *tail)) for head, tail in tails)
+    assert spelt == ["abcd"] * 2 + ["bcd"] * 3
+
+
+def test_narrow_baskets_agree_with_brute_force_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", -1)
+    contents = random_contents(seed=3, largest=12)
+    assert supports_of(mine(make_baskets(spark, contents), 3)) == brute_supports(contents, 3)
+
+
 def test_agrees_with_fp_growth(spark):
     baskets = make_baskets(spark, random_contents(seed=2, count=200))
     grown = FPGrowth(minSupport=6.5 / 200).fit(baskets.arrays()).freqItemsets
