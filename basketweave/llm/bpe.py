@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A worker remembers the ids of this many short pre-tokens, which takes about 100 MB.
 _REMEMBERED_PIECES = 650_000
 _REMEMBERED_LENGTH = 32
+_UNKNOWN_ID = struct.pack("<i", -1)
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -60,8 +61,8 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for, in either form of :func:`encode`.
 
     They are bytes because a part of a token sequence need not be valid UTF-8. Null ``token_ids``
-    decode to no bytes; a sequence with a null or unknown id decodes to null. Other columns are
-    kept, except one named ``decoded``.
+    decode to no bytes; a sequence with a null, unknown or incomplete id decodes to null. Other
+    columns are kept, except one named ``decoded``.
     """
     to_bytes = _decoder(rows.sparkSession, ranks)
     return rows.withColumn("decoded", F.arrow_udf(to_bytes, "BINARY")("token_ids"))
@@ -114,7 +115,8 @@ def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Ar
 
     def to_bytes(sequences: pa.Array) -> pa.Array:
         if not pa.types.is_list(sequences.type):
-            sequences = _unpack(sequences.fill_null(b"").to_pylist())
+            packed = sequences.fill_null(b"").to_pylist()
+            sequences = _unpack([_UNKNOWN_ID if len(ids) % 4 else ids for ids in packed])
         ids = sequences.flatten().fill_null(-1).to_numpy()
         tokens = shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         lengths = sequences.value_lengths().fill_null(0).to_numpy()

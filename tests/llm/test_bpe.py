@@ -105,6 +105,15 @@ def test_unknown_ids_decode_to_null(spark, ranks):
     assert decoded == [b"", b"", b"a", None, None, None, None]
 
 
+def test_packed_ids_that_are_cut_short_decode_to_null_and_spoil_no_other_row(spark, ranks):
+    whole = struct.pack("<I", ranks[b"the"])
+    # The cut values are made up for the test.
+    rows = enumerate([whole[:1], whole, whole + whole[:3], None, whole])
+    sequences = constant_table(spark, list(rows), "doc_id LONG, token_ids BINARY").coalesce(1)
+    decoded = [value for _, value in rows_of(bpe.decode(sequences, ranks), "doc_id", "decoded")]
+    assert decoded == [None, b"the", None, b"", b"the"]
+
+
 def test_vocabulary_must_hold_every_byte(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.encode(documents(spark, ["a"]), {b"a": 0})
