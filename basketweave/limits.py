@@ -10,6 +10,9 @@ BROADCAST_BYTES = 64 * 2**20
 # A basket with more distinct items than this is kept as one row per item, never as an array.
 WIDE_BASKET_ITEMS = 1024
 
+# An item with more frequent partners than this is mined on its own baskets, not as one row.
+BRANCH_ITEMS = 4096
+
 # Members of one group are paired in square tiles of about this side, one join key per tile.
 TILE_SIDE = 512
 

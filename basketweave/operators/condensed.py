@@ -60,10 +60,17 @@ class _ClosureMiner(Miner):
     def _implied_items(self) -> str:
         return "filter(members, member -> member.support = prefix_support).item"
 
+    def _counts_as_partner(self) -> str:
+        return "support < item_support"
+
 
 class _LookaheadMiner(_ClosureMiner):
     """Also ends a branch that is frequent as a whole: nothing smaller in it can be maximal."""
 
+    def _counts_as_partner(self) -> str:
+        # A branch has to stay whole for that, however long it is.
+        return "false"
+
     def _split(self, frontier: DataFrame, level: int) -> Step:
         whole = stage(frontier.where("size(tail) = choices AND support >= min_support"))
         on = [*self.by, "prefix"]

@@ -9,6 +9,10 @@ not with their number, and deeper levels never read the baskets again.
 
 Each step counts one more level and splits every prefix into longer ones. As soon as the tails are
 short enough, one aggregation over their subsets counts all remaining levels at once.
+
+The extensions of a prefix, its *branch*, share one row and only get fewer as the prefix grows. An
+item with too many for that is set apart: its baskets, cut down to its partners, become a group of
+their own, and all such groups are mined together by the same method.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from basketweave import limits
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.pairs import count_pairs, wide_baskets_holding
 from basketweave.operators.supports import ItemThreshold, Measure, Tally, Threshold, frequent_items
-from basketweave.staging import Staged, lookup, shuffle_join, spread, stage, written
+from basketweave.staging import Staged, checkpointed, lookup, shuffle_join, spread, stage, written
 
 logger = logging.getLogger(__name__)
 
@@ -82,15 +86,25 @@ def stage_frontier(rows: DataFrame) -> Staged | None:
 
 
 class Miner:
-    """The steps of one search. :func:`mine` runs them all; a job may save them one by one."""
+    """The steps of one search. :func:`mine` runs them all; a job may save them one by one.
+
+    ``heads`` are those ``by`` columns that hold an item which ``keep`` is to see in every set.
+    """
 
-    def __init__(self, tally: Tally, keep: Column | None = None, max_size: int | None = None):
+    def __init__(
+        self,
+        tally: Tally,
+        keep: Column | None = None,
+        max_size: int | None = None,
+        heads: Sequence[str] = (),
+    ):
         if max_size is not None and max_size < 1:
             raise ValueError(f"max_size must be 1 or more, not {max_size}")
         self.tally = tally
         self.by = tally.by
         self.keep = keep
         self.max_size = max_size
+        self.heads = list(heads)
 
     def run(self, baskets: Baskets, min_support: ItemThreshold) -> DataFrame:
         """Everything that the steps find.
@@ -107,11 +121,19 @@ class Miner:
         """Count items and pairs, and turn the baskets into the first frontier."""
         items = frequent_items(baskets, min_support, self.tally)
         items = items.view(self._kept(items.df, "array(item)"))
-        singles = self._itemsets(items.df, "array(item)")
+        found = self._itemsets(items.df, "array(item)")
         if self.max_size == 1 or not items.rows:
-            return Step(singles, None, 1)
+            return Step(found, None, 1)
 
-        extensions = count_pairs(baskets, items, self.tally).select(
+        pairs = count_pairs(baskets, items, self.tally)
+        if items.rows > limits.BRANCH_ITEMS:
+            pairs = checkpointed(self._kept(pairs, "array(item, partner)"))
+            crowded = self._crowded_items(pairs)
+            if crowded.rows:
+                found = found.union(self._mine_apart(baskets, pairs, crowded))
+                pairs = lookup(pairs, crowded, [*self.by, "item"], "left_anti")
+
+        extensions = pairs.select(
             *self.by,
             *self.tally.names,
             "min_support",
@@ -121,7 +143,7 @@ class Miner:
         )
         branches = stage(self._branches(extensions), longest="max(size(open))")
         step = self._descend(partial(self._project, baskets, items), branches, 2)
-        return Step(singles.union(step.found), step.frontier, step.level)
+        return Step(found.union(step.found), step.frontier, step.level)
 
     def next_step(self, frontier: Staged, level: int) -> Step:
         """Count the level after ``level``, or all that remain if that costs about the same."""
@@ -136,6 +158,44 @@ class Miner:
         """SQL for the ``members`` of a branch that join its prefix without being searched."""
         return "array()"
 
+    def _counts_as_partner(self) -> str:
+        """SQL for whether a frequent pair counts against ``limits.BRANCH_ITEMS``."""
+        return "true"
+
+    def _crowded_items(self, pairs: DataFrame) -> Staged:
+        """Each ``item`` with too many partners for one row, and their lowest ``min_support``."""
+        heads = pairs.groupBy(*self.by, "item").agg(
+            F.expr("min(min_support) AS min_support"),
+            F.expr(f"count_if({self._counts_as_partner()}) AS choices"),
+        )
+        return stage(heads.where(f"choices > {limits.BRANCH_ITEMS}").drop("choices"))
+
+    def _mine_apart(self, baskets: Baskets, pairs: DataFrame, crowded: Staged) -> DataFrame:
+        """The sets of two or more items whose rarest is a ``crowded`` one."""
+        on = [*self.by, "item"]
+        partners = stage(lookup(pairs, crowded, on, "left_semi").select(*on, "partner"))
+        cells = baskets.narrow.withColumn("item", F.explode("items"))
+        cells = lookup(cells, crowded, on, "left_semi")
+        cells = cells.select(*baskets.key, "item", F.expr("explode(items) AS partner"))
+        cells = lookup(cells, partners, [*on, "partner"], "left_semi")
+        if baskets.wide is not None:
+            wide = wide_baskets_holding(partners.df, baskets, self.by)
+            cells = cells.union(wide.select(*cells.columns))
+
+        head = f"_head_{len(self.heads)}"
+        cells = checkpointed(cells.withColumnRenamed("item", head))
+        miner = type(self)(
+            Tally([*self.by, head], self.tally.measures),
+            self.keep,
+            self.max_size and self.max_size - 1,
+            [*self.heads, head],
+        )
+        rests = miner.run(
+            Baskets.from_rows(cells, [*baskets.key, head], "partner"),
+            crowded.view(crowded.df.withColumnRenamed("item", head)),
+        )
+        return self._itemsets(rests, f"array_append(items, {head})")
+
     def _branches(self, extensions: DataFrame) -> DataFrame:
         """One row per prefix: its frequent extensions as ``members``, rarest first.
 
@@ -278,7 +338,8 @@ class Miner:
     def _kept(self, counted: DataFrame, items: str) -> DataFrame:
         if self.keep is None:
             return counted
-        candidates = counted.withColumn("items", F.expr(f"array_compact({items})"))
+        whole = F.concat(F.array(*self.heads), F.expr(items))
+        candidates = counted.withColumn("items", F.array_compact(whole))
         return candidates.where(self.keep).drop("items")
 
     def _itemsets(self, counted: DataFrame, items: str) -> DataFrame:

@@ -65,6 +65,7 @@ class Tally:
 
     def __init__(self, by: Sequence[str] = (), measures: Sequence[Measure] = ()):
         self.by = list(by)
+        self.measures = list(measures)
         self.names = ["support", *(measure.name for measure in measures)]
         self.per_basket = [F.expr("1L AS support"), *(m.value.alias(m.name) for m in measures)]
         self.totals = [

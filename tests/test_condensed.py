@@ -1,4 +1,4 @@
-from basketweave import mine_closed, mine_maximal
+from basketweave import limits, mine_closed, mine_maximal
 from tests.helpers import brute_supports, make_baskets, random_contents, supports_of
 
 FORTY = tuple(f"{number:02d}" for number in range(40))
@@ -31,6 +31,14 @@ def test_a_long_closed_set_is_found_without_its_subsets(spark):
     assert supports_of(mine_closed(make_baskets(spark, contents), 3)) == {FORTY: 3, FORTY[:25]: 4}
 
 
+def test_closed_sets_of_items_that_are_mined_apart(spark, monkeypatch):
+    monkeypatch.setattr(limits, "BRANCH_ITEMS", 2)
+    contents = {"1": "abwxyz", "2": "abwxyz", "3": "ab", "4": "wxyz", "5": "wxyz", "6": "yz"}
+    closed = {"abwxyz": 2, "ab": 3, "wxyz": 4, "yz": 5}
+    mined = supports_of(mine_closed(make_baskets(spark, contents), 2))
+    assert {"".join(items): support for items, support in mined.items()} == closed
+
+
 def test_a_long_maximal_set_is_found_although_all_its_subsets_are_closed(spark):
     contents = {f"without {gap}": [item for item in FORTY if item != gap] for gap in FORTY}
     contents |= {"1": FORTY, "2": FORTY, "3": FORTY}

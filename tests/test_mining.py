@@ -101,6 +101,38 @@ def test_a_condition_prunes_every_level(spark, either_limits):
     assert supports_of(mine(make_baskets(spark, contents), 2, keep=not_both)) == expected
 
 
+@pytest.mark.parametrize("max_size", [2, None])
+def test_no_branch_outgrows_its_limit(spark, monkeypatch, max_size):
+    monkeypatch.setattr(limits, "BRANCH_ITEMS", 2)
+    descend, longest = Miner._descend, []
+
+    def measured(miner, trim, branches, level):
+        longest.append(branches.metrics["longest"] or 0)
+        return descend(miner, trim, branches, level)
+
+    monkeypatch.setattr(Miner, "_descend", measured)
+    contents = {"1": "abcde", "2": "abcde", "3": "bcdf", "4": "cef", "5": "df"}
+    mined = mine(make_baskets(spark, contents), 2, max_size=max_size)
+    assert supports_of(mined) == brute_supports(contents, 2, sizes=range(1, (max_size or 5) + 1))
+    assert max(longest) == 2
+
+
+def test_items_mined_apart_keep_groups_measures_and_conditions(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(limits, "BRANCH_ITEMS", 3)
+    contents = {"1": "abcde", "2": "abcde", "3": "abc", "4": "bcde", "5": "de", "10": "ab"}
+    baskets = make_baskets(spark, contents).labelled("digits", F.length("basket"))
+    latest = Measure("latest", F.col("basket"), F.max)
+    not_all_three = F.size(F.array_intersect("items", F.lit(list("abd")))) < 3
+    mined = mine(baskets, 2, by=["digits"], measures=[latest], keep=not_all_three)
+
+    del contents["10"]
+    assert rows_of(mined) == [
+        (1, itemset, support, max(key for key in contents if set(itemset) <= set(contents[key])))
+        for itemset, support in sorted(brute_supports(contents, 2).items())
+        if not set("abd") <= set(itemset)
+    ]
+
+
 def test_pairs_come_with_their_items_supports(spark, either_limits):
     contents = random_contents(seed=5, largest=12)
     singles = brute_supports(contents, sizes=[1])
