@@ -11,11 +11,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.batches import run_starts
-from basketweave.llm.text import positions
+from basketweave.llm.frames import record
+from basketweave.llm.text import bind, positions
 from basketweave.operators.ordering import top_per_group
 
 _TILE = ["query_block", "candidate_block"]
@@ -30,12 +31,15 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     A component x becomes floor(scale * x), and zeros are left out. A null vector, or one with a
     null or non-finite component, gives no row. Other columns are ignored.
     """
+
+    def sparse(levels: Column) -> Column:
+        terms = F.filter(positions(F.lit(0), F.size(levels)), lambda term: levels[term] != 0)
+        return record(terms=terms, weights=F.filter(levels, lambda level: level != 0))
+
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     levels = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    dense = embeddings.where(finite).select("vec_id", levels.alias("levels"))
-    terms = F.filter(positions(F.lit(0), F.size("levels")), lambda i: F.get("levels", i) != 0)
-    weights = F.filter("levels", lambda level: level != 0)
-    return dense.select("vec_id", terms.alias("terms"), weights.alias("weights"))
+    # A later filter on a generator's output stays above it and does not repeat the quantising.
+    return embeddings.where(finite).select("vec_id", F.inline(F.array(bind(levels, sparse))))
 
 
 def top_k(

@@ -5,7 +5,8 @@ import pytest
 
 from basketweave.llm.search import quantize, top_k
 from basketweave.sources.tables import constant_table
-from tests.helpers import rows_of
+from basketweave.staging import written
+from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import with_clashing_columns
 
 SPARSE = "vec_id LONG, terms ARRAY<INT>, weights ARRAY<LONG>"
@@ -48,6 +49,12 @@ def test_odd_embeddings(spark):
     assert rows_of(top_k(vectors, vectors)) == brute_force(usable, usable, 10)
 
 
+def test_a_filter_on_sparse_vectors_does_not_repeat_the_quantising(spark):
+    embeddings = constant_table(spark, [(1, [0.5])], "vec_id LONG, embedding ARRAY<FLOAT>")
+    vectors = quantize(written(embeddings)).where("size(terms) = size(weights)")
+    assert physical_plan(vectors).count("FLOOR(") == 1
+
+
 def test_sparse_rows_with_nulls_or_unequal_arrays_take_no_part(spark):
     rows = [(1, [0], [2]), (2, [0], [3]), (3, [0], [None]), (4, [None], [1]), (5, None, [1])]
     vectors = constant_table(spark, [*rows, (6, [0], None), (0, [0, 1], [9])], SPARSE)
