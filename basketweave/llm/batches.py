@@ -1,5 +1,6 @@
-"""Keeping the Arrow batches of Python workers small, whatever the size of a partition."""
+"""Keeping the working memory of Python workers small, whatever the size of a partition or text."""
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
+_STRETCH_BYTES = 2**18
+_SPACE = re.compile(rb"\s")
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -23,6 +26,16 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """All of a text in parts of about 256 KB, cut only before ASCII white space."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + _STRETCH_BYTES)
+        stop = space.start() if space else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``arange(start, start + length)`` of every pair, one after the other."""
     shifts = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -7,7 +7,7 @@ same way on its remaining bits, which bounds every bucket and loses no link. Tas
 forests instead of pairs, and Spark joins these into components.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import repeat
 
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.llm.batches import run_starts, use_small_batches, utf8, whole_groups
+from basketweave.llm.batches import run_starts, stretches, use_small_batches, utf8, whole_groups
 from basketweave.llm.bit_slices import close_pairs
 from basketweave.llm.frames import DOCUMENT, identified, private_name, settled, without_documents
 from basketweave.operators.graph import connected_components
@@ -135,14 +135,23 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
+    votes, total = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
+    return int(np.packbits(votes > total // 2).view("<i8")[0])
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """For each stretch of a text, the shingles that end in it."""
+    words, too_short = [], True
+    for stretch in stretches(text):
+        words = words[max(0, len(words) - size + 1) :] + stretch.lower().split()
+        too_short &= len(words) < size
+        yield map(b" ".join, zip(*(words[shift:] for shift in range(size)), strict=False))
+    if words and too_short:
+        yield [b" ".join(words)]
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,14 @@ import numpy as np
 import pytest
 import xxhash
 
+from basketweave.llm import batches
 from basketweave.llm.bit_slices import close_pairs
-from basketweave.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
+from basketweave.llm.simhash import (
+    _simhash,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicates,
+)
 from basketweave.sources.tables import constant_table
 from tests.helpers import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, untouched, with_clashing_columns
@@ -99,3 +105,12 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 4, 30])
+def test_shingles_reach_across_the_stretches_of_a_text(monkeypatch, stretch_bytes):
+    monkeypatch.setattr(batches, "_STRETCH_BYTES", stretch_bytes)
+    chance = random.Random(stretch_bytes)
+    for length in [*range(12)] * 20 + [*range(200)]:
+        text = "".join(chance.choices("aB\u00c9\u00a0\x1c  \n\x0b", k=length))
+        assert _simhash(text.encode(), 3) == brute_fingerprint(text)
