@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.llm.batches import run_starts, use_small_batches, utf8
+from basketweave.llm.batches import run_starts, stretches, use_small_batches, utf8
 from basketweave.llm.frames import with_fields
 
 UNDETERMINED = "und"
@@ -37,16 +37,31 @@ class NGrams:
     bits: int
 
     def count(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of a lower-cased text and their counts; none if it has no letter."""
-        text = b" ".join(raw.translate(_LETTERS_ONLY).split()).decode(errors="replace")
-        if not any(map(str.isalpha, text)):
+        """The buckets of a lower-cased text and their counts; none if it has no letter.
+
+        A long text is counted stretch by stretch, so it can list a bucket several times.
+        """
+        parts, counted, has_letter = [], "", False
+        for stretch in stretches(raw.translate(_LETTERS_ONLY)):
+            if text := b" ".join(stretch.split()).decode(errors="replace"):
+                has_letter |= any(map(str.isalpha, text))
+                padded = f"{counted or ' '}{text.lower()} "
+                parts.append(self._count_after(padded, len(counted)))
+                counted = padded[-self.longest :]
+        if not has_letter:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
-        points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+        buckets, counts = zip(*parts, strict=True)
+        return np.concatenate(buckets), np.concatenate(counts)
+
+    def _count_after(self, text: str, counted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Count the n-grams that end after the first ``counted`` characters."""
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         hashes = [points * _MIX]
         for extra in range(1, self.longest):
             shorter = hashes[-1][:-1]
             hashes.append(((shorter ^ shorter >> 15) + points[extra:]) * _MIX)
-        buckets = np.sort(np.concatenate(hashes) >> (32 - self.bits))
+        new = [grams[max(0, counted - extra) :] for extra, grams in enumerate(hashes)]
+        buckets = np.sort(np.concatenate(new) >> (32 - self.bits))
         starts = run_starts(buckets)
         return buckets[starts], np.diff(starts, append=len(buckets))
 
@@ -151,7 +166,7 @@ def _count_ngrams(
     for batch in batches:
         for lang, raw in zip(batch["lang"].to_pylist(), batch["raw"].to_pylist(), strict=True):
             buckets, counts = ngrams.count(raw)
-            row_of[lang][buckets] += counts
+            np.add.at(row_of[lang], buckets, counts)
             row_of[lang][-1] += len(buckets) > 0
     cells = np.flatnonzero(table)
     yield pa.record_batch({"cell": cells, "n": table.flat[cells]})

@@ -1,9 +1,12 @@
 import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from basketweave.llm.language import identify, train
+from basketweave.llm import batches
+from basketweave.llm.language import NGrams, identify, train
 from basketweave.sources.tables import constant_table
 from tests.helpers import rows_of
 from tests.llm.corpora import by_id, documents, untouched, with_clashing_columns
@@ -60,6 +63,25 @@ def test_ties_repeated_rows_and_texts_without_letters(spark):
     assert found == [*((i, "und", 0) for i in range(3)), *((i, "a", 0.5) for i in (3, 3, None))]
 
 
+@pytest.mark.parametrize("longest", [1, 3, 6])
+def test_counts_do_not_depend_on_the_stretches_of_a_text(monkeypatch, longest):
+    chance = random.Random(longest)
+    texts = ["".join(chance.choices("aB\u03a3\u0130\u2026 1\n", k=length)) for length in range(200)]
+
+    def totals():
+        return [np.bincount(*NGrams(longest, 10).count(text.encode())).tolist() for text in texts]
+
+    at_once = totals()
+    monkeypatch.setattr(batches, "_STRETCH_BYTES", 2)
+    assert totals() == at_once
+
+
+def test_every_stretch_of_a_long_example_is_learnt(spark):
+    model = train(examples(spark, [("en", "a " * 300_000 + "b")]), longest=1, smoothing=1e-9)
+    rarest, commoner, _ = np.sort(model.log_probabilities[:, 0])[-3:]
+    assert math.exp(commoner - rarest) == pytest.approx(300_000, rel=1e-4)
+
+
 def test_many_languages_share_a_bounded_matrix(spark):
     model = train(examples(spark, [(f"l{i}", chr(0x4E00 + i) * 9) for i in range(300)]))
     assert model.log_probabilities.size <= 2**23
