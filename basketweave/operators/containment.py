@@ -73,9 +73,13 @@ class ItemsetIndex:
         """See :func:`containing`."""
         return self._numbered_matches(baskets).drop("_set")
 
-    def supports(self, baskets: Baskets, *totals: Column) -> DataFrame:
-        """The sets that occur, with their ``support`` and further aggregates over their matches."""
-        counted = self._numbered_matches(baskets, described=bool(totals)).groupBy("_set")
+    def supports(self, baskets: Baskets, *totals: Column, keys_only: bool = False) -> DataFrame:
+        """The sets that occur, with their ``support`` and further aggregates over their matches.
+
+        ``keys_only`` says that these read only the baskets' keys, which spares the matches a join.
+        """
+        matches = self._numbered_matches(baskets, described=bool(totals) and not keys_only)
+        counted = matches.groupBy("_set")
         counted = counted.agg(F.expr("count(*) AS support"), *totals)
         described = lookup(counted, self._filed, ["_set"])
         return described.select(*self._by, *self._columns, *counted.columns[1:])

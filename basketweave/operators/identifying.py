@@ -4,19 +4,34 @@ A set identifies a basket when no *rival* holds it too, so this is a smallest hi
 grow one item at a time, and only by items that one of their rivals lacks: any identifying superset
 has to add such an item. A near twin thus leaves one or two branches instead of all subsets. Equal
 sets of different baskets are counted once, and their holders are never listed.
+
+One or two items settle most baskets. Those are found by counting items and numbered pairs, so the
+search, which is far costlier per set, starts only from wide baskets and the few that need more.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave import limits
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex, count_supports
 from basketweave.operators.ordering import numbered
+from basketweave.operators.pairs import encoded, pair_supports, wide_baskets_holding
+from basketweave.operators.supports import Measure, Tally, item_supports
 from basketweave.operators.tiling import fanned_join
-from basketweave.staging import Staged, lookup, shuffle_join, stage, written
+from basketweave.staging import (
+    Staged,
+    checkpointed,
+    lookup,
+    shuffle_join,
+    stage,
+    tasks_holding,
+    written,
+)
+
+_PAIR = ["first", "second"]
 
 
 def identifying_sets(baskets: Baskets) -> DataFrame:
@@ -26,10 +41,13 @@ def identifying_sets(baskets: Baskets) -> DataFrame:
     if there are others, ``items`` is null. Among equally small sets the first by ids is taken.
     """
     search, key = _Search(baskets), baskets.key
-    stuck = search.pairs(search.singles())
     # Pairs settle most baskets, so only the rest have to be compared whole.
+    wide = [] if baskets.wide is None else [search.pairs(search.singles(baskets.wide)).df]
     crowds = stage(_crowds(baskets, stage(search.unsolved(baskets.sizes().select(*key)))))
-    stuck = stage(lookup(stuck.df, crowds.where("crowd = 1"), key, "left_semi"))
+    alone = crowds.where("crowd = 1").select(*key)
+    narrow = Baskets(key, lookup(baskets.narrow, alone, key, "left_semi"))
+    starts = [search.singles(narrow.cells()), *(lookup(w, alone, key, "left_semi") for w in wide)]
+    stuck = stage(reduce(DataFrame.union, starts))
     while stuck.rows:
         stuck = search.grow(stuck.df)
     known = shuffle_join(lookup(baskets.sizes(), crowds, key, "left"), search.found(), key, "left")
@@ -42,20 +60,29 @@ class _Search:
     def __init__(self, baskets: Baskets):
         (self._key,) = baskets.key
         self._baskets = baskets
-        self._cells = stage(baskets.cells())
-        self._holders = [F.min(self._key).alias("lowest"), F.max(self._key).alias("highest")]
-        self._found: list[DataFrame] = []
+        own = F.col(self._key)
+        self._holders = [F.min(own).alias("lowest"), F.max(own).alias("highest")]
+        holders = Tally(measures=[Measure("lowest", own, F.min), Measure("highest", own, F.max)])
+        items = numbered(item_supports(baskets, holders), ["item"]).drop("group_size")
+        self._items = stage(items.withColumnRenamed("place", "item_id"))
+        lone = self._items.df.where("support = 1").groupBy(F.col("lowest").alias(self._key))
+        self._found = [checkpointed(lone.agg(F.expr("array(min(item)) AS items")))]
+        pairs = _first_lone_pairs(baskets, self._items.where("support > 1"))
+        self._found.append(checkpointed(self.unsolved(pairs)))
 
     def found(self) -> DataFrame:
         return reduce(DataFrame.union, self._found)
 
-    def singles(self) -> Staged:
-        sets = self._cells.df.select(self._key, F.array("item").alias("items"))
-        return self._judge(sets, sets.groupBy("items").agg(*self._holders))
+    def singles(self, cells: DataFrame) -> DataFrame:
+        """A stuck row for each of the cells whose item another basket holds too."""
+        shared = self._items.where("support > 1").select("item", "lowest", "highest")
+        held = lookup(cells, shared, ["item"])
+        return held.select(self._key, F.array("item").alias("items"), self._rival())
 
-    def pairs(self, singles: Staged) -> Staged:
+    def pairs(self, singles: DataFrame) -> Staged:
         """Grow single items in blocks, so that a large basket stops at its first good pair."""
-        ranked = stage(numbered(singles.df, ["items"], [self._key]), most="coalesce(max(place), 0)")
+        ranked = numbered(self.unsolved(singles), ["items"], [self._key])
+        ranked = stage(ranked, most="coalesce(max(place), 0)")
         parts, done, block = [], 0, limits.FIRST_PAIR_BLOCK
         while not parts or done < ranked.metrics["most"]:
             heads = ranked.df.where(F.col("place").between(done + 1, block))
@@ -67,18 +94,28 @@ class _Search:
 
     def grow(self, stuck: DataFrame) -> Staged:
         """Add each item that the rival lacks and that sorts after the set's first."""
-        theirs = self._cells.select(F.col(self._key).alias("rival"), "item")
-        options = fanned_join(stuck, self._cells, [self._key]).where("item > items[0]")
+        involved = F.explode(F.array(self._key, "rival")).alias(self._key)
+        cells = self._cells_of(stuck.select(involved))
+        theirs = cells.select(F.col(self._key).alias("rival"), "item")
+        options = fanned_join(stuck, cells, [self._key]).where("item > items[0]")
         options = lookup(options, theirs, ["rival", "item"], "left_anti")
         grown = F.expr("sort_array(array_append(items, item)) AS items")
         sets = written(options.select(self._key, grown).distinct())
         index = ItemsetIndex(sets.select("items").distinct(), self._baskets)
-        return self._judge(sets, index.supports(self._baskets, *self._holders))
+        return self._judge(sets, index.supports(self._baskets, *self._holders, keys_only=True))
 
-    def _judge(self, sets: DataFrame, holders: DataFrame) -> Staged:
+    def _cells_of(self, keys: DataFrame) -> Staged:
+        key, wanted = [self._key], stage(keys.distinct())
+        forms = (self._baskets.narrow, self._baskets.wide)
+        kept = (lookup(form, wanted, key, "left_semi") for form in forms if form is not None)
+        return stage(Baskets(key, *kept).cells())
+
+    def _rival(self) -> Column:
         own, lowest, highest = F.col(self._key), F.col("lowest"), F.col("highest")
-        rival = F.when(lowest != own, lowest).when(highest != own, highest).alias("rival")
-        judged = lookup(sets, stage(holders), ["items"]).select(self._key, "items", rival)
+        return F.when(lowest != own, lowest).when(highest != own, highest).alias("rival")
+
+    def _judge(self, sets: DataFrame, holders: DataFrame) -> Staged:
+        judged = lookup(sets, stage(holders), ["items"]).select(self._key, "items", self._rival())
         best = judged.where("rival IS NULL").groupBy(self._key).agg(F.min("items").alias("items"))
         best = stage(best)
         self._found.append(best.df)
@@ -88,6 +125,40 @@ class _Search:
         return shuffle_join(rows, self.found().select(self._key), [self._key], "left_anti")
 
 
+def _first_lone_pairs(baskets: Baskets, items: Staged) -> DataFrame:
+    """For each narrow basket, the first two of the ``items`` that no other holds together.
+
+    Their ``item_id`` must ascend in the order of the items.
+    """
+    coded = encoded(baskets, items, [])
+    if baskets.pair_rows:
+        tasks = tasks_holding(coded.sparkSession, baskets.pair_rows)
+        coded = coded.repartition(tasks, *baskets.key)
+    coded = checkpointed(coded.withColumn("_basket", F.monotonically_increasing_id()))
+    holder = Tally(measures=[Measure("_basket", F.col("_basket"), F.min)])
+    lone = pair_supports(coded, holder).where("support = 1").drop("support")
+    if baskets.wide is not None:
+        lone = _in_no_wide_basket(checkpointed(lone), baskets, items)
+    firsts = lone.groupBy("_basket").agg(F.expr("min(array(first, second)) AS _ids"))
+    firsts = shuffle_join(firsts, coded.drop("items"), ["_basket"])
+    ids = firsts.select(*baskets.key, F.expr("explode(_ids) AS item_id"))
+    named = lookup(ids, items.select("item_id", "item"), ["item_id"])
+    return named.groupBy(*baskets.key).agg(F.expr("sort_array(collect_list(item)) AS items"))
+
+
+def _in_no_wide_basket(pairs: DataFrame, baskets: Baskets, items: Staged) -> DataFrame:
+    """Drop the id pairs that a wide basket holds, asking those with the rarer of the two items."""
+    asked, in_wide = pairs.select(*_PAIR), items.where("wide_support > 0")
+    for side in _PAIR:
+        facts = F.expr(f"struct(wide_support, item) AS _{side}")
+        asked = lookup(asked, in_wide.select(F.col("item_id").alias(side), facts), [side])
+    asked = asked.selectExpr(
+        *_PAIR, "least(_first, _second).item AS item", "greatest(_first, _second).item AS partner"
+    )
+    held = wide_baskets_holding(asked, baskets).select(*_PAIR).distinct()
+    return shuffle_join(pairs, held, _PAIR, "left_anti")
+
+
 def _crowds(baskets: Baskets, asked: Staged) -> DataFrame:
     """How many baskets hold all of each ``asked`` one. Only wide baskets can hold a wide one."""
     (key,) = baskets.key

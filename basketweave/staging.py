@@ -25,6 +25,7 @@ from basketweave import limits
 
 _FEWEST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 20_000_000
+_MOST_ROWS_HELD_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,11 @@ def tasks_for(spark: SparkSession, output_rows: float) -> int:
     return max(1, worth_using, math.ceil(output_rows / _MOST_ROWS_PER_TASK))
 
 
+def tasks_holding(spark: SparkSession, rows: float) -> int:
+    """:func:`tasks_for` a step that keeps its rows in memory, like a count of rare keys."""
+    return max(tasks_for(spark, rows), math.ceil(rows / _MOST_ROWS_HELD_PER_TASK))
+
+
 def spread(table: Staged, output_rows: float) -> DataFrame:
     """The table in at least as many partitions as :func:`tasks_for` asks for."""
     tasks = tasks_for(table.df.sparkSession, output_rows)

@@ -1,7 +1,9 @@
 import random
 from collections import Counter
+from unittest import mock
 
 from basketweave.jobs.audit import audit_reports
+from basketweave.operators.containment import ItemsetIndex
 from basketweave.operators.identifying import identifying_sets
 from basketweave.operators.zoning import assign_zones
 from basketweave.plans.inputs import customer_days
@@ -42,6 +44,15 @@ def test_identifying_sets_agree_with_brute_force(spark, scalable_steps, either_l
     assert rows_of(identifying_sets(make_baskets(spark, contents))) == expected
 
 
+def test_baskets_that_a_pair_identifies_need_no_search(spark):
+    contents = {"1": "abc", "2": "ade", "3": "bdf", "4": "cef", "5": "ab"}
+    with mock.patch("basketweave.operators.identifying.ItemsetIndex", wraps=ItemsetIndex) as index:
+        found = rows_of(identifying_sets(make_baskets(spark, contents)), "basket", "crowd", "items")
+    pairs = {"1": "ac", "2": "ad", "3": "bd", "4": "ce"}
+    assert found == [*((key, 1, tuple(pair)) for key, pair in pairs.items()), ("5", 2, None)]
+    assert not index.called
+
+
 def test_no_baskets_have_no_identifying_sets(spark):
     assert identifying_sets(make_baskets(spark, {})).count() == 0
 
