@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketweave.jobs.edits import PairLedger
 from basketweave.operators.pair_changes import pair_changes
 from basketweave.sources.durable import KeyedTable
-from basketweave.staging import stage
+from basketweave.staging import checkpointed, stage
 
 _PAIR = ["first", "second"]
 
@@ -27,7 +27,7 @@ class PairSupportTable:
         """Write the initial table as version 0."""
         self._ledger.load(visits)
         added = self._ledger.pairs(0).selectExpr("*", "false AS was_present", "true AS present")
-        self.stored.insert(0, _support_changes(added))
+        self.stored.insert(0, _support_changes(added), rebalance=False)
 
     def merge(self, edits: DataFrame, version: int) -> None:
         """Apply edits as ``version``, from 1, and delete the pairs that fall to zero.
@@ -47,22 +47,28 @@ class PairSupportTable:
         Gives ``support_before``, ``support_after`` and a ``status``: 'entered', 'left' or
         'changed'.
         """
-        either = self.stored.read(before).union(self.stored.read(after))
-        frequent = stage(either.where(f"support >= {min_support}").select(*_PAIR).distinct())
-        old, new = (self.stored.read(version, among=frequent) for version in (before, after))
-        supports = (
-            old.selectExpr(*_PAIR, "support AS before", "0L AS after")
-            .union(new.selectExpr(*_PAIR, "0L", "support"))
-            .groupBy(*_PAIR)
-            .agg(F.expr("sum(before) AS support_before"), F.expr("sum(after) AS support_after"))
-        )
+        versions = (before, after)
+        frequent = [self.stored.read(v).where(f"support >= {min_support}") for v in versions]
+        differing = checkpointed(_side_by_side(*frequent).where("support_before != support_after"))
+        # Only a pair that crossed the threshold has to be looked up among the many rare ones.
+        has_crossed = F.expr("support_before = 0 OR support_after = 0")
+        crossed = stage(differing.where(has_crossed).select(*_PAIR))
+        looked_up = _side_by_side(*(self.stored.read(v, among=crossed) for v in versions))
         status = f"""
             CASE WHEN support_before < {min_support} THEN 'entered'
                  WHEN support_after < {min_support} THEN 'left'
                  ELSE 'changed' END
         """
-        changed = supports.where("support_before != support_after")
-        return changed.withColumn("status", F.expr(status))
+        return differing.where(~has_crossed).union(looked_up).withColumn("status", F.expr(status))
+
+
+def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    return (
+        old.selectExpr(*_PAIR, "support AS before", "0L AS after")
+        .union(new.selectExpr(*_PAIR, "0L", "support"))
+        .groupBy(*_PAIR)
+        .agg(F.expr("sum(before) AS support_before"), F.expr("sum(after) AS support_after"))
+    )
 
 
 def _support_changes(edited: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.grouping import clustered_totals
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.tiling import fanned_join
+from basketweave.staging import checkpointed
 
 
 def pair_changes(cells: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -19,7 +21,8 @@ def pair_changes(cells: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -
     held = cells.where("before OR after").withColumn("state", F.struct("before", "after"))
     baskets = Baskets.from_rows(held, key, "item", value="state", materialise=False)
     pairs = (
-        baskets.narrow.select(*by, F.expr("arrays_zip(items, values) AS basket"))
+        checkpointed(baskets.narrow.select(*by, "items", "values"))
+        .select(*by, F.expr("arrays_zip(items, values) AS basket"))
         .select(*by, "basket", F.expr("inline(basket) AS (moved, change)"))
         .where("change.before != change.after")
         .select(*by, "moved", "change", F.expr("inline(basket) AS (item, value)"))
@@ -31,9 +34,10 @@ def pair_changes(cells: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -
 
     pair = F.expr("least(moved, item) AS first"), F.expr("greatest(moved, item) AS second")
     change = "int(change.after AND value.after) - int(change.before AND value.before)"
-    return (
+    changes = (
         pairs.where("value.before = value.after OR moved < item")
-        .groupBy(*by, *pair)
-        .agg(F.expr(f"sum({change}) AS support"))
+        .select(*by, *pair, F.expr(f"{change} AS support"))
         .where("support != 0")
     )
+    total = F.expr("sum(support) AS support")
+    return clustered_totals(changes, [*by, "first", "second"], total).where("support != 0")

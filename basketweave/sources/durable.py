@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketweave.grouping import clustered_totals
 from basketweave.sources.filesystem import FileSystem
 from basketweave.sources.partitioning import Partitioning, by_hash
 from basketweave.sources.tables import constant_table
@@ -121,15 +122,14 @@ class _VersionedTable:
         wanted = lookup(rows, among, among.df.columns, "left_semi")
         return wanted.select(*rows.drop("partition").columns)
 
-    def _write(self, version: int, rows: DataFrame) -> dict[str, str]:
+    def _write(self, version: int, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
         """Write rows, sorted so that file statistics narrow a read further; return their pieces."""
         data = f"data/{self._name(version)}-{uuid.uuid4().hex}"
         fields = StructType.fromDDL(self._schema)
         declared = {field.name: F.col(field.name).cast(field.dataType) for field in fields}
+        rows = rows.withColumns(declared).withColumn("partition", self._partition())
         (
-            rows.withColumns(declared)
-            .withColumn("partition", self._partition())
-            .hint("rebalance", "partition")
+            (rows.hint("rebalance", "partition") if rebalance else rows)
             .sortWithinPartitions("partition", self._partitioning.column)
             .write.partitionBy("partition")
             .parquet(f"{self._folder}/{data}")
@@ -194,6 +194,7 @@ class KeyedTable(_VersionedTable):
             raise ValueError("repeating a batch needs the version before it, so keep at least two")
         super().__init__(spark, folder, schema, partitioning or by_hash(key[0]))
         self.key = list(key)
+        self._piece_schema = f"{schema}, _deleted BOOLEAN, _version BIGINT"
         self._compact_after = compact_after
         self._keep_versions = keep_versions
         self._own_pieces: set[str] = set()
@@ -204,11 +205,7 @@ class KeyedTable(_VersionedTable):
         ``among`` lists the wanted values of some key columns. If the partitioning column is one of
         them, only the partitions of those values are opened.
         """
-        versions = self.versions()
-        if version is not None and versions and versions[0] <= version < self._kept(versions)[0]:
-            raise ValueError(f"version {version} has expired")
-        layout = self.notes(version).get("layout", {})
-        return self._merged([layout[name] for name in self._touched(layout, among)], among)
+        return self._merged(self._partitions(version, among), among)
 
     def expired(self) -> list[str]:
         """The folders that no kept version needs and that earlier runs wrote.
@@ -219,13 +216,22 @@ class KeyedTable(_VersionedTable):
         unused = self._pieces(versions) - self._pieces(self._kept(versions))
         return sorted(filter(self._files.exists, (f"{self._folder}/{piece}" for piece in unused)))
 
-    def insert(self, version: int, rows: DataFrame, first_partition: int | None = None) -> None:
+    def insert(
+        self,
+        version: int,
+        rows: DataFrame,
+        first_partition: int | None = None,
+        rebalance: bool = True,
+    ) -> None:
         """Like :meth:`merge`, for keys that are known to be new. Such a version reads faster.
 
-        With ``first_partition``, which goes into the notes, all lower partitions are dropped.
+        With ``first_partition``, which goes into the notes, all lower partitions are dropped. Turn
+        ``rebalance`` off for rows that already come in tasks of a good size; it saves a shuffle.
         """
         rows = rows.select(*self.columns, F.expr("false AS _deleted"))
-        self._commit(version, rows, only_new=True, first_partition=first_partition)
+        self._commit(
+            version, rows, only_new=True, first_partition=first_partition, rebalance=rebalance
+        )
 
     def merge(self, version: int, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
         """Write a version that inserts or updates some rows and deletes the rows of other keys."""
@@ -238,9 +244,28 @@ class KeyedTable(_VersionedTable):
     def add_counts(self, version: int, counts: Staged) -> None:
         """Add to the table's one other column, which is a count. Rows that reach 0 are deleted."""
         (count,) = (column for column in self.columns if column not in self.key)
-        stored = self.read(version - 1, among=counts.select(*self.key))
-        totals = stored.unionByName(counts.df).groupBy(*self.key).agg(F.sum(count).alias(count))
-        self._commit(version, totals.select(*self.columns, F.expr(f"`{count}` = 0 AS _deleted")))
+        keys = counts.select(*self.key)
+        if counts.small:
+            stored = self.read(version - 1, among=keys)
+            totals = stored.unionByName(counts.df).groupBy(*self.key).agg(F.sum(count).alias(count))
+        else:
+            # Picking out the stored rows would shuffle them all, so one shuffle does everything:
+            # it finds each key's latest row and adds the new counts, which have no version yet.
+            held = self._partitions(version - 1, keys)
+            pieces = [piece for part in held for piece in part["base"] + part["changes"]]
+            stored = self._load(pieces, self._piece_schema, None)
+            both = stored.unionByName(counts.df, allowMissingColumns=True)
+            alive = "max(_version) = max(_version) FILTER (WHERE NOT _deleted)"
+            totals = clustered_totals(
+                both,
+                self.key,
+                F.expr(f"if({alive}, max_by(`{count}`, _version), 0) AS _stored"),
+                F.expr(f"sum(`{count}`) FILTER (WHERE _version IS NULL) AS _added"),
+            )
+            totals = totals.where("_added IS NOT NULL")
+            totals = totals.withColumn(count, F.expr("_stored + _added"))
+        changes = totals.select(*self.columns, F.expr(f"`{count}` = 0 AS _deleted"))
+        self._commit(version, changes, rebalance=counts.small)
 
     def restate(self, version: int, fresh: DataFrame, stale: DataFrame) -> None:
         """Write the differences by which ``fresh`` replaces the stored rows ``stale``."""
@@ -263,6 +288,7 @@ class KeyedTable(_VersionedTable):
         changes: DataFrame,
         only_new: bool = False,
         first_partition: int | None = None,
+        rebalance: bool = True,
     ) -> None:
         """The layout lists each partition's ``base`` pieces, whose keys differ, and ``changes``."""
         if version in self:
@@ -281,7 +307,7 @@ class KeyedTable(_VersionedTable):
             whole = whole.selectExpr("*", "false AS _deleted", f"{version}L AS _version")
             rows = staged.df.where(~is_due).unionByName(whole)
 
-        for partition, piece in self._write(version, rows).items():
+        for partition, piece in self._write(version, rows, rebalance).items():
             held = layout.get(partition, {"base": [], "changes": []})
             kind = "base" if not held["changes"] and (only_new or not held["base"]) else "changes"
             layout[partition] = held | {kind: [*held[kind], piece]}
@@ -294,6 +320,14 @@ class KeyedTable(_VersionedTable):
             self._files.delete(f"{self._folder}/{piece}")
             self._own_pieces.remove(piece)
 
+    def _partitions(self, version: int | None, among: Staged | None) -> list[dict]:
+        """The pieces, as of ``version``, of each partition that can hold rows of ``among``."""
+        versions = self.versions()
+        if version is not None and versions and versions[0] <= version < self._kept(versions)[0]:
+            raise ValueError(f"version {version} has expired")
+        layout = self.notes(version).get("layout", {})
+        return [layout[name] for name in self._touched(layout, among)]
+
     def _kept(self, versions: list[int]) -> list[int]:
         return versions[-self._keep_versions :]
 
@@ -307,7 +341,7 @@ class KeyedTable(_VersionedTable):
     ) -> DataFrame:
         def load(kind: str) -> DataFrame:
             pieces = [piece for held in partitions for piece in held[kind]]
-            return self._load(pieces, f"{self._schema}, _deleted BOOLEAN, _version BIGINT", among)
+            return self._load(pieces, self._piece_schema, among)
 
         rows = load("base")
         if newest is not None or any(held["changes"] for held in partitions):
