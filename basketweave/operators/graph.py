@@ -84,7 +84,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes = stage(
         edges.groupBy("node").agg(F.expr("count(*) AS degree"), F.expr("sum(weight) AS strength"))
     )
-    flows = lookup(edges, nodes, ["node"])
+    flows = shuffle_join(edges, nodes.df, ["node"])
     flows = flows.selectExpr("node", "target", "weight / strength AS share")
     even_score = 1 / max(nodes.rows, 1)
     new_score = (1 - damping) * even_score + damping * F.expr("sum(score * share)")
@@ -96,27 +96,26 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             scores = received.agg(new_score.alias("score"))
             if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = checkpointed(scores)
-    return lookup(scores, nodes, ["node"]).select("node", "degree", "score")
+    return shuffle_join(scores, nodes.df, ["node"]).select("node", "degree", "score")
 
 
 @contextmanager
 def _repeated_join(edges: DataFrame, nodes: Staged) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins ``edges`` to one value per node, without shuffling them every time.
 
-    Too many nodes to broadcast means partitioning the edges once, those of a hub in several blocks.
+    The edges are partitioned once, those of a hub in several blocks. The values are never
+    broadcast, however few: they would all pass through one machine again in every iteration.
     """
-    if nodes.small:
-        yield lambda values: lookup(edges, nodes.view(values), ["node"])
-        return
-
     blocks = F.expr(f"ceil(degree / {limits.HUB_BLOCK_EDGES}) AS blocks")
     hubs = stage(nodes.df.select("node", blocks).where("blocks > 1"))
 
     def blocked(rows: DataFrame, block: str) -> DataFrame:
+        if not hubs.rows:
+            return rows
         sized = lookup(rows, hubs, ["node"], "left").fillna(1, ["blocks"])
         return sized.select(*rows.columns, F.expr(f"{block} AS block"))
 
-    on = ["node", "block"]
+    on = ["node", "block"] if hubs.rows else ["node"]
     pinned = blocked(edges, "pmod(xxhash64(target), blocks)")
     pinned = pinned.repartition(*on).sortWithinPartitions(*on).persist()
     every_block = "explode(sequence(0, blocks - 1))"

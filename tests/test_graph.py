@@ -1,8 +1,10 @@
 import random
 from itertools import pairwise
+from unittest import mock
 
 import numpy
 import pytest
+from pyspark.sql import functions as F
 
 from basketweave.operators.graph import bipartite_core, connected_components, page_rank
 from basketweave.sources.tables import constant_table
@@ -37,3 +39,11 @@ def test_page_rank_agrees_with_matrix_iteration(spark, either_limits):
     ranks = rows_of(page_rank(constant_table(spark, edges, "a INT, b INT, w INT"), iterations=5))
     assert [degree for _, degree, _ in ranks] == [2, 2, 3, 1]
     assert [score for *_, score in ranks] == pytest.approx(scores, rel=1e-12)
+
+
+def test_page_rank_broadcasts_no_scores(spark):
+    ring = [(node, (node + step) % 5, 1) for node in range(5) for step in (1, -1)]
+    with mock.patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        ranks = rows_of(page_rank(constant_table(spark, ring, "a INT, b INT, w INT"), iterations=3))
+    assert [score for *_, score in ranks] == pytest.approx([0.2] * 5, rel=1e-12)
+    assert not broadcast.called
