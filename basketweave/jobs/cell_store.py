@@ -54,8 +54,11 @@ class CellStore:
             ),
             corrections="count_if(is_changed AND NOT is_new)",
         )
-        write = self._table.merge if cells.metrics["corrections"] else self._table.insert
-        write(version, cells.df.where("is_changed"))
+        changed = cells.df.where("is_changed")
+        if cells.metrics["corrections"]:
+            self._table.merge(version, changed)
+        else:
+            self._table.insert(version, changed, rebalance=False)
         return cells
 
     def _stored_cells_of(self, incoming: DataFrame, version: int) -> DataFrame:

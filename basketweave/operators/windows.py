@@ -2,6 +2,7 @@
 
 A row of *daily counts* has the day, ``first``, ``second`` and ``support``. It counts a pair, or an
 item if ``second`` is null, or baskets if both are. Several rows for the same thing add up.
+Pairs need to be counted only among the items that are frequent in some window with that day.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.operators.baskets import Baskets
-from basketweave.operators.pair_changes import pair_changes
 from basketweave.operators.pairs import in_item_order, settle_pairs
 from basketweave.operators.supports import (
     Share,
@@ -22,6 +22,8 @@ from basketweave.operators.supports import (
 )
 from basketweave.staging import Staged, lookup
 
+_WINDOW = ["window_start"]
+
 
 def window_starts(day: str, days: int) -> Column:
     """A generator of the first days of the windows, ``days`` long, that hold ``day``."""
@@ -34,41 +36,58 @@ def window_days(days: int) -> Column:
 
 
 def daily_changes(cells: DataFrame, key: Sequence[str], day: str) -> DataFrame:
-    """What changed baskets add to the daily counts; ``cells`` is as for ``pair_changes``."""
+    """What changed baskets add to the daily counts of items and baskets.
+
+    ``cells`` is as for ``pair_changes``, which gives the same for pairs.
+    """
     items = cells.groupBy(day, F.expr("item AS first"))
     items = items.agg(F.expr("sum(int(after) - int(before)) AS support"))
     baskets = cells.groupBy(*key).agg(F.expr("int(some(after)) - int(some(before)) AS change"))
     baskets = baskets.groupBy(day).agg(F.expr("sum(change) AS support"))
-    smaller = items.unionByName(baskets, allowMissingColumns=True).where("support != 0")
-    return pair_changes(cells, key, [day]).unionByName(smaller, allowMissingColumns=True)
+    changes = items.unionByName(baskets, allowMissingColumns=True).where("support != 0")
+    return changes.withColumn("second", F.lit(None).cast("string"))
 
 
-def frequent_window_pairs(
+def frequent_window_items(
     counts: DataFrame, wide: Baskets, day: str, days: int, windows: Staged, min_support: Share
-) -> DataFrame:
-    """``frequent_pairs`` for each ``window_start`` in ``windows``, with the window's ``baskets``.
+) -> tuple[Staged, Staged]:
+    """``frequent_items`` for each ``window_start`` in ``windows``, and the windows' thresholds.
 
-    The daily ``counts`` leave out the ``wide`` baskets, which are asked only about likely pairs.
+    The daily ``counts`` leave out the ``wide`` baskets.
     """
-    windowed, starts = Tally(["window_start"]), window_starts(day, days)
-
-    def per_window(daily: DataFrame, key: list[str], *figures: str) -> DataFrame:
-        wanted = lookup(daily.withColumn("window_start", starts), windows, windowed.by, "left_semi")
-        return wanted.groupBy(*windowed.by, *key).agg(*(F.sum(n).alias(n) for n in figures))
-
     sizes = group_sizes(wide, [day]).union(counts.where("first IS NULL").select(day, "support"))
-    thresholds = group_thresholds(per_window(sizes, [], "baskets"), min_support)
+    sizes = _per_window(sizes, day, days, windows, [], "baskets")
+    thresholds = group_thresholds(sizes, min_support)
     singles = counts.where("first IS NOT NULL AND second IS NULL")
     singles = singles.select(day, "first", "support", F.lit(0))
     supports = item_supports(wide, Tally([day])).union(singles)
-    supports = per_window(supports, ["item"], "support", "wide_support")
-    items = keep_frequent(supports, thresholds, windowed.by)
+    supports = _per_window(supports, day, days, windows, ["item"], "support", "wide_support")
+    return keep_frequent(supports, thresholds, _WINDOW), thresholds
+
+
+def frequent_window_pairs(
+    counts: DataFrame, wide: Baskets, day: str, days: int, items: Staged, thresholds: Staged
+) -> DataFrame:
+    """``frequent_pairs`` for each window of :func:`frequent_window_items`, with its ``baskets``.
+
+    The daily ``counts`` leave out the ``wide`` baskets, which are asked only about likely pairs.
+    """
     # The counts name their items directly, so each item is its own id.
     items = items.view(items.df.withColumn("item_id", F.col("item")))
-
     for side in ("first", "second"):
         frequent = items.view(items.df.selectExpr(f"item AS {side}").distinct())
         counts = lookup(counts, frequent, [side], "left_semi")
-    partial = per_window(counts, ["first", "second"], "support")
-    pairs = settle_pairs(partial, wide.labelled("window_start", starts), items, windowed)
-    return lookup(in_item_order(pairs, windowed.by), thresholds, windowed.by).drop("min_support")
+    # A pair has few rows per day. They meet before they are copied into their windows.
+    counts, windows = counts.repartition("first", "second"), thresholds.select(*_WINDOW)
+    partial = _per_window(counts, day, days, windows, ["first", "second"], "support")
+    wide = wide.labelled("window_start", window_starts(day, days))
+    pairs = settle_pairs(partial, wide, items, Tally(_WINDOW))
+    return lookup(in_item_order(pairs, _WINDOW), thresholds, _WINDOW).drop("min_support")
+
+
+def _per_window(
+    daily: DataFrame, day: str, days: int, windows: Staged, key: list[str], *figures: str
+) -> DataFrame:
+    copies = daily.withColumn("window_start", window_starts(day, days))
+    wanted = lookup(copies, windows, _WINDOW, "left_semi")
+    return wanted.groupBy(*_WINDOW, *key).agg(*(F.sum(name).alias(name) for name in figures))

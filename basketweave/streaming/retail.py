@@ -13,9 +13,11 @@ from basketweave import limits
 from basketweave.jobs.cell_store import purchase_store
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import as_itemsets, containing
+from basketweave.operators.pair_changes import pair_changes
 from basketweave.operators.supports import Share
 from basketweave.operators.windows import (
     daily_changes,
+    frequent_window_items,
     frequent_window_pairs,
     window_days,
     window_starts,
@@ -140,17 +142,20 @@ class WindowPairs(_PurchaseJob):
     A batch pairs only the products that baskets gained, appends that to counts per day, and sums
     those for the windows that it touches. It can also raise a window's threshold, so pairs may
     leave the table. Wide baskets are listed instead of counted, and are added in exactly.
+
+    A product is paired on a day only once it has been frequent in a window with that day. The batch
+    in which that happens pairs it in the day's stored baskets too, so no count is ever short.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_support: Share, days: int = 7):
         super().__init__(spark, folder)
         self._min_support = min_support
         self._days = days
-        self.daily = AppendTable(
-            spark,
-            f"{folder}/daily",
-            "sold_on DATE, first STRING, second STRING, support BIGINT",
-            by_days("sold_on"),
+        counts = "sold_on DATE, first STRING, second STRING, support BIGINT"
+        self._totals = AppendTable(spark, f"{folder}/daily", counts, by_days("sold_on"))
+        self.daily = AppendTable(spark, f"{folder}/daily_pairs", counts, by_days("sold_on"))
+        self._paired = AppendTable(
+            spark, f"{folder}/paired", "sold_on DATE, item STRING", by_days("sold_on")
         )
         self._wide = AppendTable(
             spark, f"{folder}/wide", "sold_on DATE, customer_id BIGINT", by_days("sold_on")
@@ -171,14 +176,17 @@ class WindowPairs(_PurchaseJob):
         if not windows.rows:
             return
         days = stage(windows.df.select(window_days(self._days).alias("sold_on")).distinct())
-        wide = self._count_changes(cells, days, version)
+        wide_keys = self._wide_keys(cells, days, version)
+        key = self._cells.key
+        wide = Baskets.only_wide(self._cells.read(version, among=wide_keys.select(*key)), key)
+        self._totals.append(version, daily_changes(self._counted(cells, wide_keys), key, "sold_on"))
+        totals = self._totals.read(version, among=days)
+        items, thresholds = frequent_window_items(
+            totals, wide, "sold_on", self._days, windows, self._min_support
+        )
+        self._count_pairs(cells, wide_keys, items, days, version)
         pairs = frequent_window_pairs(
-            self.daily.read(version, among=days),
-            Baskets.only_wide(self._cells.read(version, among=wide), self._cells.key),
-            "sold_on",
-            self._days,
-            windows,
-            self._min_support,
+            self.daily.read(version, among=days), wide, "sold_on", self._days, items, thresholds
         )
         names = {"item_a": "product_a", "item_b": "product_b", "baskets": "window_baskets"}
         stale = self._pairs.read(version - 1, among=windows)
@@ -187,8 +195,8 @@ class WindowPairs(_PurchaseJob):
     def result(self) -> DataFrame:
         return self._pairs.read()
 
-    def _count_changes(self, cells: DataFrame, days: Staged, version: int) -> Staged:
-        """Bring the daily counts up to date, and return the keys of those days' wide baskets."""
+    def _wide_keys(self, cells: DataFrame, days: Staged, version: int) -> Staged:
+        """List the baskets that became wide, and return those days' with ``was_wide``."""
         key = self._cells.key
         known = self._wide.read(version - 1, among=days).withColumn("was_wide", F.lit(True))
         grown = cells.groupBy(*key).count().where(F.col("count") > limits.WIDE_BASKET_ITEMS)
@@ -196,12 +204,38 @@ class WindowPairs(_PurchaseJob):
         wide = stage(wide.agg(F.expr("some(was_wide) AS was_wide")), new="count_if(NOT was_wide)")
         if wide.metrics["new"]:
             self._wide.append(version, wide.df.where("NOT was_wide"))
-        # For the daily counts, a basket is empty from the batch that makes it wide.
-        counted = lookup(cells, wide, key, "left").selectExpr(
-            *key,
+        return wide
+
+    def _counted(self, cells: DataFrame, wide: Staged) -> DataFrame:
+        """For the daily counts, a basket is empty from the batch that makes it wide."""
+        return lookup(cells, wide, self._cells.key, "left").selectExpr(
+            *self._cells.key,
             "item",
             "NOT is_new AND was_wide IS NOT TRUE AS before",
             "was_wide IS NULL AS after",
         )
-        self.daily.append(version, daily_changes(counted, key, "sold_on"))
-        return wide.select(*key)
+
+    def _count_pairs(
+        self, cells: DataFrame, wide: Staged, items: Staged, days: Staged, version: int
+    ) -> None:
+        """Bring the daily counts of pairs up to date for the windows' frequent ``items``."""
+        on = ["sold_on", "item"]
+        known = self._paired.read(version - 1, among=days).withColumn("was_paired", F.lit(True))
+        needed = items.df.select(window_days(self._days).alias("sold_on"), "item", F.lit(False))
+        paired = known.union(needed).groupBy(*on).agg(F.expr("some(was_paired) AS was_paired"))
+        paired = stage(paired, new="count_if(NOT was_paired)")
+        if paired.metrics["new"]:
+            newcomers = paired.df.where("NOT was_paired")
+            self._paired.append(version, newcomers)
+            reopened = stage(newcomers.select("sold_on").distinct())
+            cell = [*self._cells.key, "item"]
+            elsewhere = lookup(cells.where("NOT is_new"), reopened, ["sold_on"], "left_anti")
+            cells = (
+                cells.where("is_new")
+                .select(*cell, "is_new")
+                .union(elsewhere.select(*cell, "is_new"))
+                .union(self._cells.read(version - 1, among=reopened).select(*cell, F.lit(False)))
+            )
+        counted = lookup(self._counted(cells, wide), paired, on)
+        counted = counted.withColumn("before", F.expr("before AND was_paired"))
+        self.daily.append(version, pair_changes(counted, self._cells.key, ["sold_on"]))

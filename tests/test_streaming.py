@@ -132,6 +132,20 @@ def test_window_pairs_equal_brute_force_and_a_late_row_pairs_only_its_basket(spa
     assert job.daily.read(2).count() - job.daily.read(1).count() <= len(contents["3"])
 
 
+def test_a_product_is_paired_from_the_batch_that_makes_it_frequent(spark, tmp_path):
+    job = WindowPairs(spark, str(tmp_path), Share(one_in=100, at_least=2), days=2)
+
+    def sell(version, day, contents):
+        rows = [(day, buyer, item, at(9)) for buyer in contents for item in contents[buyer]]
+        job.apply(constant_table(spark, rows, PURCHASE_SCHEMA), version)
+
+    sell(0, DAY, {1: "abxy", 2: "abz"})
+    assert rows_of(job.daily.read().dropna()) == [(DAY, "a", "b", 2)]
+    sell(1, DAY + timedelta(1), {3: "ax"})
+    earlier = (DAY - timedelta(1), "a", "b", 2, 2)
+    assert rows_of(job.result()) == [earlier, (DAY, "a", "b", 2, 3), (DAY, "a", "x", 2, 3)]
+
+
 def test_business_sets_equal_brute_force_after_each_batch(spark, tmp_path):
     job, chance, arrivals = BusinessSets(spark, str(tmp_path), 4), random.Random(4), {}
     for version, count in enumerate([30, 45, 6]):
