@@ -14,11 +14,47 @@ from pyspark.sql import functions as F
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import ItemsetIndex
 from basketweave.operators.ordering import numbered
+from basketweave.operators.supports import item_supports
+from basketweave.sources.tables import constant_table
 from basketweave.staging import checkpointed, lookup, stage, written
 
 # The mean number of baskets in the random pools within which trading partners are drawn.
 _POOL_SIZE = 64
 
+# How many items, of at most how many bytes, get a two-byte code. No result depends on either.
+_CODED_ITEMS = 2**14
+_CODED_ITEM_BYTES = 64
+
+
+class _Codebook:
+    """Short codes for the commonest items, since every trade shuffles every basket.
+
+    A packed basket has the ``_codes`` of those items, and all its other ``items`` as they are.
+    """
+
+    def __init__(self, baskets: Baskets):
+        usable = f"octet_length(item) <= {_CODED_ITEM_BYTES} AND is_valid_utf8(item)"
+        items = item_supports(baskets).where(usable).where(~F.col("item").contains(","))
+        commonest = items.orderBy(F.desc("support"), "item").limit(_CODED_ITEMS)
+        names = [row.item for row in commonest.select("item").collect()]
+        entries = list(enumerate(names))
+        self._table = stage(constant_table(items.sparkSession, entries, "code SHORT, item STRING"))
+        self._names = F.split(F.lit(",".join(names)), ",")
+
+    def name(self, code: Column) -> Column:
+        return F.get(self._names, code)
+
+    def packed(self, cells: DataFrame, key: Sequence[str]) -> DataFrame:
+        coded = lookup(cells, self._table.select("item", F.expr("code AS _code")), ["item"], "left")
+        return coded.groupBy(*key).agg(
+            F.expr("collect_list(_code) AS _codes"),
+            F.expr("collect_list(if(_code IS NULL, item, NULL)) AS items"),
+        )
+
+    def unpacked(self, baskets: DataFrame) -> DataFrame:
+        items = F.concat(F.transform("_codes", lambda code: self.name(code)), "items")
+        return baskets.withColumn("items", F.sort_array(items)).drop("_codes")
+
 
 def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Baskets:
     """Independent randomised copies of the baskets, told apart by the added key column ``copy``.
@@ -28,50 +64,57 @@ def randomised(baskets: Baskets, copies: int, trades: int, seed: int = 0) -> Bas
     way. Every other trade is between baskets of like size, since a small one can change little in a
     large one. Wide baskets trade by the same rule, row by row, so their form changes nothing.
     """
-    copied = baskets.labelled("copy", F.expr(f"explode(sequence(1, {copies}))"))
+    copy = F.expr(f"explode(sequence(1, {copies}))")
+    copied = baskets.labelled("copy", copy)
     key, wide = copied.key, copied.wide
     size_class = F.expr("length(bin(basket_size)) div 2")
     members = dict(baskets.sizes().groupBy(size_class).count().collect())
     pools = [max(1, members.get(number, 0) // _POOL_SIZE) for number in range(33)]
 
-    narrow = copied.narrow.select(*key, "items")
+    book = _Codebook(baskets)
+    narrow = book.packed(Baskets(baskets.key, baskets.narrow).cells(), baskets.key)
+    narrow = narrow.withColumn("copy", copy).select(*key, "_codes", "items")
     for trade in range(trades):
         lot = F.xxhash64(F.lit(seed), F.lit(trade), *key)
-        alike = F.array(size_class, F.pmod(lot, F.lit(pools)[size_class]))
+        alike = F.pmod(lot, F.lit(pools)[size_class]) * len(pools) + size_class
         anyone = F.pmod(lot, max(1, baskets.count // _POOL_SIZE))
-        seats = narrow.withColumn("basket_size", F.size("items"))
+        seats = narrow.withColumn("basket_size", F.size("_codes") + F.size("items"))
         if wide is not None:
             seats = seats.unionByName(copied.wide_sizes.df, allowMissingColumns=True)
         couples = _couples(seats, key, lot, alike if trade % 2 else anyone)
         if wide is None:
-            narrow = _traded(couples, key)
+            narrow = _traded(couples, key, book)
         else:
             couples = checkpointed(couples)
             in_rows = F.expr("one.items IS NULL OR (two IS NOT NULL AND two.items IS NULL)")
-            partners, wide = _traded_in_rows(couples.where(in_rows), wide, key)
-            narrow = _traded(couples.where(~in_rows), key).union(partners)
-    return Baskets(key, checkpointed(narrow.withColumn("items", F.sort_array("items"))), wide)
+            partners, wide = _traded_in_rows(couples.where(in_rows), wide, key, book)
+            narrow = _traded(couples.where(~in_rows), key, book).union(partners)
+    return Baskets(key, written(book.unpacked(narrow)), wide)
 
 
 def _couples(seats: DataFrame, key: Sequence[str], lot: Column, pool: Column) -> DataFrame:
     """Baskets ``one`` and ``two`` with neighbouring lots in a pool; the odd one out has no two."""
     order = Window.partitionBy("copy", "pool").orderBy("lot")
-    basket = F.struct(*key, "items")
+    basket = [*key, "_codes", "items"]
+    # Lots do not compress, so they are drawn again after the shuffle.
     return (
-        seats.select("copy", lot.alias("lot"), pool.alias("pool"), basket.alias("one"))
+        seats.select(*basket, pool.alias("pool"))
+        .repartition("copy", "pool")
+        .select("copy", lot.alias("lot"), "pool", F.struct(*basket).alias("one"))
         .withColumns({"two": F.lead("one").over(order), "seat": F.row_number().over(order)})
         .where("seat % 2 = 1")
     )
 
 
 def _traded_in_rows(
-    couples: DataFrame, wide: DataFrame, key: Sequence[str]
+    couples: DataFrame, wide: DataFrame, key: Sequence[str], book: _Codebook
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`_traded` for couples with a wide basket. Returns the narrow and the wide form."""
     sides = couples.withColumn("couple", F.monotonically_increasing_id()).selectExpr(
         "couple", "lot", "stack(2, true, one, false, two) AS (is_one, side)"
     )
-    sides = stage(sides.where("side IS NOT NULL").select("couple", "lot", "is_one", "side.*"))
+    sides = sides.where("side IS NOT NULL").select("couple", "lot", "is_one", "side.*")
+    sides = stage(book.unpacked(sides))
     trader = ["couple", "lot", "is_one"]
     cells = sides.df.select(*trader, F.expr("explode(items) AS item")).union(
         lookup(wide, sides.select(*key, *trader), key).select(*trader, "item")
@@ -88,28 +131,42 @@ def _traded_in_rows(
     kept = held.where("shared").selectExpr("couple", "item", "explode(array(true, false))")
     owners = sides.select("couple", "is_one", *key, F.expr("items IS NULL AS is_wide"))
     hands = written(lookup(dealt.union(kept), owners, ["couple", "is_one"]))
-    partners = hands.where("NOT is_wide").groupBy(*key).agg(F.expr("collect_list(item) AS items"))
+    partners = book.packed(hands.where("NOT is_wide"), key)
     return partners, hands.where("is_wide").select(*key, "item")
 
 
-def _traded(couples: DataFrame, key: Sequence[str]) -> DataFrame:
+def _traded(couples: DataFrame, key: Sequence[str], book: _Codebook) -> DataFrame:
     """Let the two baskets of each couple keep what they share and deal out the rest anew."""
-    couples = couples.withColumn("offered", F.expr("coalesce(two.items, array())"))
-    couples = couples.withColumn("shared", F.expr("array_intersect(one.items, offered)"))
-    unshared = "array_except(concat(one.items, offered), shared)"
-    drawn = f"transform({unshared}, id -> struct(xxhash64(id, lot), id AS item))"
-    dealt = couples.withColumns(
-        {
-            "stack": F.expr(f"sort_array({drawn}).item"),
-            "cut": F.expr("size(one.items) - size(shared)"),
-        }
+    unshared = {}
+    for part in ("_codes", "items"):
+        offered = f"coalesce(two.{part}, array())"
+        shared = F.expr(f"array_intersect(one.{part}, {offered})")
+        couples = couples.withColumn(f"shared_{part.strip('_')}", shared)
+        unshared[part] = F.array_except(F.expr(f"concat(one.{part}, {offered})"), shared)
+
+    def card(name: Column, code: Column, item: Column) -> Column:
+        fields = code.cast("short").alias("code"), item.cast("string").alias("item")
+        return F.struct(F.xxhash64(name, "lot").alias("draw"), *fields)
+
+    cards = F.concat(
+        F.transform(unshared["_codes"], lambda code: card(book.name(code), code, F.lit(None))),
+        F.transform(unshared["items"], lambda item: card(item, F.lit(None), item)),
     )
+    cut = "size(one._codes) + size(one.items) - size(shared_codes) - size(shared_items)"
+    dealt = couples.withColumns({"stack": F.sort_array(cards), "cut": F.expr(cut)})
     hands = """
-        stack(2, one, concat(shared, slice(stack, 1, cut)),
-                 two, concat(shared, slice(stack, cut + 1, size(stack)))) AS (basket, items)
+        stack(2, one, slice(stack, 1, cut),
+                 two, slice(stack, cut + 1, size(stack))) AS (basket, hand)
     """
-    owner = [f"basket.`{column}`" for column in key]
-    return dealt.selectExpr(hands).where("basket IS NOT NULL").select(*owner, "items")
+    return (
+        dealt.selectExpr("shared_codes", "shared_items", hands)
+        .where("basket IS NOT NULL")
+        .selectExpr(
+            *(f"basket.`{column}`" for column in key),
+            "concat(shared_codes, array_compact(hand.code)) AS _codes",
+            "concat(shared_items, array_compact(hand.item)) AS items",
+        )
+    )
 
 
 def significant_sets(

@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 from basketweave import Share, limits, mine
-from basketweave.operators import approximate
+from basketweave.operators import approximate, significance
 from basketweave.operators.significance import randomised, significant_sets
 from basketweave.plans import estimates, lists, streams
 from basketweave.plans.inputs import customer_days
@@ -112,6 +113,22 @@ def test_randomising_keeps_basket_sizes_and_item_counts(spark, monkeypatch):
     assert rows_of(all_narrow.arrays(), "copy", "basket", "items") == rows
 
 
+def test_common_items_are_traded_as_codes_without_changing_the_draw(spark, monkeypatch):
+    baskets = make_baskets(spark, random_contents(seed=22) | {"odd": ["a,b", "a"]})
+
+    def traded_as_text_and_result():
+        with mock.patch.object(significance, "_couples", wraps=significance._couples) as couples:
+            copies = randomised(baskets, copies=1, trades=2)
+        seats = rows_of(couples.call_args.args[0], "items")
+        return {item for (items,) in seats for item in items}, rows_of(copies.arrays())
+
+    as_text, coded = traded_as_text_and_result()
+    assert as_text == {"a,b"}
+    monkeypatch.setattr(significance, "_CODED_ITEMS", 0)
+    as_text, plain = traded_as_text_and_result()
+    assert "a" in as_text and plain == coded
+
+
 def test_a_bundle_planted_only_in_wide_baskets_is_significant(spark, monkeypatch):
     monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 8)
     contents = {str(n): [f"{n}.{i}" for i in range(2 if n % 3 else 10)] for n in range(900)}
