@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from basketweave.staging import Staged, checkpointed, lookup, shuffle_join, stag
 # PageRank iterations that run as one job before the scores are checkpointed.
 _ITERATIONS_PER_CHECKPOINT = 4
 
+# Peeled edges are rewritten after this many peels, or once a node per this many edges has gone.
+_PEELS_PER_REWRITE = 4
+_EDGES_PER_PEELED_NODE = 100
+
 
 def bipartite_core(
     edges: DataFrame, left: str, right: str, min_left: int, min_right: int
@@ -19,27 +24,28 @@ def bipartite_core(
     """The largest set of distinct edges in which every node keeps its side's least degree.
 
     Adds ``left_degree`` and ``right_degree``, counted within the core. The two sides are peeled in
-    turn until neither loses an edge; the edges are rewritten only when half of them have gone.
+    turn until neither loses an edge. A peel joins only the nodes that it removes, so what is
+    broadcast over the whole run follows the number of nodes and not the number of peels.
     """
-    remaining = stage(edges.select(left, right).dropna().distinct())
-
-    def strong(rows: DataFrame, side: str, name: str, least: int) -> Staged:
-        degrees = rows.groupBy(side).agg(F.expr(f"count(*) AS {name}"))
-        return stage(degrees.where(f"{name} >= {least}"), edges=f"coalesce(sum({name}), 0)")
-
-    lefts = strong(remaining.df, left, "left_degree", min_left)
-    while True:
-        with_left = lookup(remaining.df, lefts, [left], "left_semi")
-        rights = strong(with_left, right, "right_degree", min_right)
-        if rights.metrics["edges"] == lefts.metrics["edges"]:
-            break
-        if rights.metrics["edges"] <= remaining.rows // 2:
-            remaining = stage(lookup(with_left, rights, [right], "left_semi"))
-        with_right = lookup(remaining.df, rights, [right], "left_semi")
-        lefts = strong(with_right, left, "left_degree", min_left)
-        if rights.metrics["edges"] == lefts.metrics["edges"]:
-            break
-    return lookup(lookup(remaining.df, lefts, [left]), rights, [right])
+    stored = stage(edges.select(left, right).dropna().distinct())
+    remaining, peeled = stored.df, []
+
+    def degrees(rows: DataFrame, side: str, name: str) -> DataFrame:
+        return rows.groupBy(side).agg(F.expr(f"count(*) AS {name}"))
+
+    for turn, (side, least) in enumerate(cycle([(left, min_left), (right, min_right)])):
+        weak = stage(degrees(remaining, side, "_degree").where(f"_degree < {least}").select(side))
+        if not weak.rows:
+            if turn:
+                break
+            continue
+        remaining = lookup(remaining, weak, [side], "left_anti")
+        peeled.append(weak.rows)
+        if len(peeled) == _PEELS_PER_REWRITE or sum(peeled) * _EDGES_PER_PEELED_NODE >= stored.rows:
+            stored = stage(remaining)
+            remaining, peeled = stored.df, []
+    with_left = shuffle_join(remaining, degrees(remaining, left, "left_degree"), [left])
+    return shuffle_join(with_left, degrees(remaining, right, "right_degree"), [right])
 
 
 def connected_components(links: DataFrame) -> DataFrame:

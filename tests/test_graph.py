@@ -47,3 +47,13 @@ def test_page_rank_broadcasts_no_scores(spark):
         ranks = rows_of(page_rank(constant_table(spark, ring, "a INT, b INT, w INT"), iterations=3))
     assert [score for *_, score in ranks] == pytest.approx([0.2] * 5, rel=1e-12)
     assert not broadcast.called
+
+
+def test_peeling_broadcasts_only_the_nodes_that_it_removes(spark):
+    block = [(user, business) for user in range(10) for business in range(10)]
+    edges = constant_table(spark, [*block, (10, 9), (10, 10), (11, 10)], "user INT, business INT")
+    with mock.patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        core = bipartite_core(edges, "user", "business", min_left=2, min_right=2)
+    assert rows_of(core, "user", "business") == block
+    sent = [rows_of(call.args[0]) for call in broadcast.call_args_list]
+    assert sent == [[(11,)], [(10,)], [(10,)]]
