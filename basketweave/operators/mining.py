@@ -125,6 +125,8 @@ class Miner:
         if self.max_size == 1 or not items.rows:
             return Step(found, None, 1)
 
+        if self.by and not items.small:
+            baskets = self._thinned(baskets, items)
         pairs = count_pairs(baskets, items, self.tally)
         if items.rows > limits.BRANCH_ITEMS:
             pairs = checkpointed(self._kept(pairs, "array(item, partner)"))
@@ -162,6 +164,31 @@ class Miner:
         """SQL for whether a frequent pair counts against ``limits.BRANCH_ITEMS``."""
         return "true"
 
+    def _thinned(self, baskets: Baskets, items: Staged) -> Baskets:
+        """Cut narrow baskets down to their group's frequent items, and keep those with a pair.
+
+        They travel whole, once, so that later joins need not shuffle them item by item. A group
+        with too many frequent items for one row keeps its baskets as they are.
+        """
+        counts = items.df.groupBy(*self.by).agg(F.expr("count(*) AS choices"))
+        long = stage(counts.where(f"choices > {limits.WIDE_BASKET_ITEMS}"), items="sum(choices)")
+        if long.metrics["items"] == items.rows:
+            return baskets
+        lists = (
+            lookup(items.df, long, self.by, "left_anti")
+            .groupBy(*self.by)
+            .agg(F.expr("collect_list(item) AS _frequent"))
+            .where("size(_frequent) >= 2")
+            .unionByName(long.df.select(*self.by), allowMissingColumns=True)
+        )
+        kept = F.expr("coalesce(array_intersect(items, _frequent), items) AS items")
+        met = lookup(baskets.narrow.where("size(items) >= 2"), stage(lists), self.by)
+        narrow = stage(
+            met.select(*baskets.key, kept).where("size(items) >= 2"),
+            pair_rows="sum(size(items) * size(items)) / 2",
+        )
+        return Baskets(baskets.key, narrow.df, baskets.wide, narrow.metrics["pair_rows"])
+
     def _crowded_items(self, pairs: DataFrame) -> Staged:
         """Each ``item`` with too many partners for one row, and their lowest ``min_support``."""
         heads = pairs.groupBy(*self.by, "item").agg(

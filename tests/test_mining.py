@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketweave import Measure, Share, frequent_pairs, limits, mine
 from basketweave.operators.mining import Miner
-from basketweave.operators.pairs import _wide_only_candidates
+from basketweave.operators.pairs import _wide_only_candidates, count_pairs
 from basketweave.operators.supports import Tally, frequent_items
 from tests.helpers import (
     FIVE_USERS,
@@ -65,6 +66,20 @@ def test_narrow_baskets_agree_with_brute_force_without_broadcasts(spark, monkeyp
     assert supports_of(mine(make_baskets(spark, contents), 3)) == brute_supports(contents, 3)
 
 
+def test_grouped_baskets_lose_their_rare_items_before_they_are_paired(spark, monkeypatch):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 4)
+    groups = {"p": ["abcx", "abcy", "az"], "q": ["ab", "ac"], "r": ["abc", "abc", "de", "dex"]}
+    contents = {f"{g}{n}": items for g in groups for n, items in enumerate(groups[g])}
+    baskets = make_baskets(spark, contents).labelled("shop", F.expr("left(basket, 1)"))
+    with mock.patch("basketweave.operators.mining.count_pairs", wraps=count_pairs) as counter:
+        mined = rows_of(mine(baskets, 2, by=["shop"]))
+    supports = {g: brute_supports(dict(enumerate(groups[g])), 2) for g in groups}
+    assert mined == sorted((g, *found) for g in groups for found in supports[g].items())
+    paired = rows_of(counter.call_args.args[0].narrow, "shop", "items")
+    assert ["".join(items) for _, items in paired] == ["abc", "abc", *groups["r"]]
+
+
 def test_agrees_with_fp_growth(spark):
     baskets = make_baskets(spark, random_contents(seed=2, count=200))
     grown = FPGrowth(minSupport=6.5 / 200).fit(baskets.arrays()).freqItemsets
