@@ -37,11 +37,16 @@ class Staged:
     partitions: int
     size: int
     metrics: Mapping[str, Any]
+    always_shuffled: bool = False
 
     @property
     def small(self) -> bool:
         """Whether the table may be broadcast."""
-        return self.size <= limits.BROADCAST_BYTES
+        return not self.always_shuffled and self.size <= limits.BROADCAST_BYTES
+
+    def shuffled(self) -> Staged:
+        """The same table, never to be broadcast; for joins whose other side is no heavier."""
+        return replace(self, always_shuffled=True)
 
     def view(self, derived: DataFrame) -> Staged:
         """A table derived from this one and no larger, so that the measured size bounds it too."""

@@ -15,9 +15,12 @@ from basketweave.operators.ordering import numbered, top_per_group
 from basketweave.sources.durable import AppendTable, KeyedTable, SavedTables
 from basketweave.sources.partitioning import by_days
 from basketweave.sources.tables import constant_table
-from basketweave.staging import checkpointed, lookup, shuffle_join, stage
+from basketweave.staging import Staged, checkpointed, lookup, shuffle_join, stage
 from basketweave.streaming.job import VISIT_SCHEMA, StreamJob, parquet_stream
 
+# Once anchors have this share of the visits, picking out their visitors costs more than it saves.
+_SELECTIVE_SHARE = 0.25
+
 
 class BusinessSets(StreamJob):
     """All business sets that ``min_support`` users completed, and when each became frequent.
@@ -63,13 +66,12 @@ class BusinessSets(StreamJob):
         return self._itemsets.read().drop("item")
 
     def _changed_sets(self, touched: DataFrame, version: int) -> DataFrame:
-        businesses = stage(touched.select("item").distinct())
+        # Most businesses of a batch are rare, so only the frequent ones are broadcast or ranked.
+        businesses = stage(touched.select("item").distinct()).shuffled()
         stored = stage(self._itemsets.read(version - 1, among=businesses).drop("item"))
         visits = stored.where("size(items) = 1").select(F.expr("items[0] AS item"), "support")
-        ranked = lookup(touched, visits, ["item"], "left")
-        ranked = numbered(ranked, [F.desc("support"), "item"], within=["user_id"])
-        facts = F.expr("struct(place, is_new, if(is_changed, arrived_at, NULL) AS changed_at)")
-        baskets = self._baskets(ranked.withColumn("facts", facts), "facts")
+        frequent = self._frequent_businesses(businesses, visits, version)
+        baskets, ranked = self._ranked(lookup(touched, frequent, ["item"]))
         held = checkpointed(
             containing(baskets, stored.df).selectExpr(
                 "user_id",
@@ -87,19 +89,53 @@ class BusinessSets(StreamJob):
         changed = settled.df.where("gain > 0")
         changed = changed.selectExpr("items", "support + gain AS support", "frequent_at")
 
-        anchors = stage(self._anchors(ranked, held))
-        visitors = checkpointed(self._visitors.read(version, among=anchors))
-        anchors = stage(visitors.groupBy("item").count().where(F.col("count") >= self._min_support))
+        anchors = shuffle_join(self._anchors(ranked, held), frequent.df, ["item"])
+        anchors = self._with_visits(anchors).select("item")
         if not anchors.rows:
             return changed
-        users = stage(lookup(visitors, anchors, ["item"], "left_semi").select("user_id").distinct())
-        cells = lookup(self._cells.read(version, among=users), businesses, ["item"], "left_semi")
-        around = self._baskets(cells, "arrived_at")
+        cells = self._cells_around(anchors, frequent.select("item"), version)
+        around = self._baskets(checkpointed(cells), "arrived_at")
         # Only the sets that hold an anchor have all their users in these baskets.
         members = mine(around, self._min_support).withColumn("item", F.explode("items"))
         complete = lookup(members, anchors, ["item"], "left_semi").drop("item")
         return changed.union(self._dated(lookup(complete, settled, ["items"], "left_anti"), around))
 
+    def _frequent_businesses(self, businesses: Staged, visits: Staged, version: int) -> Staged:
+        """Those with enough visitors by now, and their stored ``support``: 0 if there is none."""
+        unstored = businesses.view(shuffle_join(businesses.df, visits.df, ["item"], "left_anti"))
+        counts = self._visitors.read(version, among=unstored).groupBy("item").count()
+        risen = counts.where(F.col("count") >= self._min_support).selectExpr("item", "0L")
+        return self._with_visits(visits.df.union(risen))
+
+    def _with_visits(self, frequent: DataFrame) -> Staged:
+        """Stage frequent businesses, measuring how many ``visits`` they have at least."""
+        return stage(frequent, visits=f"sum(greatest(support, {self._min_support}))")
+
+    def _cells_around(self, anchors: Staged, frequent: Staged, version: int) -> DataFrame:
+        """The visits to ``frequent`` businesses by all visitors of anchors, and maybe by others."""
+        if anchors.metrics["visits"] >= _SELECTIVE_SHARE * frequent.metrics["visits"]:
+            return self._cells.read(version, among=frequent)
+        users = stage(self._visitors.read(version, among=anchors).select("user_id").distinct())
+        return lookup(self._cells.read(version, among=users), frequent, ["item"], "left_semi")
+
+    def _ranked(self, cells: DataFrame) -> tuple[Baskets, DataFrame]:
+        """Give each user's businesses their ``place`` by ``support``; as baskets and as cells."""
+        facts = "struct(support, is_new, if(is_changed, arrived_at, NULL) AS changed_at)"
+        packed = self._baskets(cells.withColumn("facts", F.expr(facts)), "facts")
+        order = "sort_array(transform(values, (v, slot) -> struct(-v.support, slot AS slot))).slot"
+        places = f"sort_array(transform({order}, (slot, n) -> struct(slot, n + 1L AS place))).place"
+        placed = "struct(place AS place, value.is_new AS is_new, value.changed_at AS changed_at)"
+        values = F.expr(f"zip_with(values, {places}, (value, place) -> {placed})")
+        baskets = Baskets(packed.key, packed.narrow.withColumn("values", values))
+        unpacked = F.expr("inline(arrays_zip(items, values)) AS (item, value)")
+        ranked = baskets.narrow.select("user_id", unpacked)
+        if packed.wide is not None:
+            wide = numbered(packed.wide, [F.desc("value.support"), "item"], within=["user_id"])
+            baskets.wide = wide.selectExpr("user_id", "item", f"{placed} AS value")
+            ranked = ranked.union(baskets.wide)
+        is_changed = "value.changed_at IS NOT NULL AS is_changed"
+        return baskets, ranked.selectExpr("user_id", "item", "value.place", is_changed)
+
     @staticmethod
     def _anchors(ranked: DataFrame, held: DataFrame) -> DataFrame:
         """The businesses that can come last in a new or misdated set of a user of the batch."""
@@ -110,7 +146,7 @@ class BusinessSets(StreamJob):
         changes = ranked.where("is_changed").groupBy("user_id").agg(F.expr("min(place) AS changed"))
         start = "greatest(changed, least(coalesce(stored_to, 0) + 1, misdated_from)) AS start"
         starts = shuffle_join(changes, leading, ["user_id"], "left").selectExpr("user_id", start)
-        anchors = lookup(ranked, stage(starts), ["user_id"]).where("place >= start")
+        anchors = shuffle_join(ranked, starts, ["user_id"]).where("place >= start")
         return anchors.select("item").distinct()
 
     def _baskets(self, cells: DataFrame, value: str) -> Baskets:

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from basketweave import Share, limits, mine
 from basketweave.sources.tables import constant_table
@@ -174,6 +175,28 @@ def test_a_visit_to_a_chain_does_not_mine_its_other_visitors(spark, tmp_path):
     assert rows_of(job.result()) == found
 
 
+def test_rare_businesses_are_never_broadcast(spark, tmp_path):
+    job = BusinessSets(spark, str(tmp_path), 2)
+    batches = [[("1", "a"), ("2", "a"), ("1", "b")], [("2", "b"), ("2", "rare")]]
+    with mock.patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        for version, pairs in enumerate(batches):
+            rows = [(*pair, None, at(version + 1)) for pair in pairs]
+            job.apply(constant_table(spark, rows, VISIT_SCHEMA), version)
+    assert rows_of(job.result()) == [(("a",), 2, at(1)), (("a", "b"), 2, at(2)), (("b",), 2, at(2))]
+    lists = [call.args[0] for call in broadcast.call_args_list if call.args[0].columns == ["item"]]
+    assert {item for sent in lists for (item,) in rows_of(sent)} == {"a", "b"}
+
+
+def test_business_sets_grow_through_wide_baskets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(limits, "WIDE_BASKET_ITEMS", 2)
+    job = BusinessSets(spark, str(tmp_path), 2)
+    for version, pairs in enumerate([["1b", "1c", "2b", "2c", "3c"], ["1a", "2a"]]):
+        rows = [(*pair, None, at(version + 1)) for pair in pairs]
+        job.apply(constant_table(spark, rows, VISIT_SCHEMA), version)
+    supports = brute_supports({1: "abc", 2: "abc", 3: "c"}, 2)
+    assert rows_of(job.result()) == sorted((s, n, at(1 + ("a" in s))) for s, n in supports.items())
+
+
 def test_business_sets_are_current_after_each_batch(spark, tmp_path):
     def visit(day, *pairs):
         stream.land([(user, business, None, at(day)) for user, business in pairs], VISIT_SCHEMA)
