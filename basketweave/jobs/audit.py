@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.functions.itemsets import as_text
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import count_supports
 from basketweave.sources.lines import quarantine, read_lines
 from basketweave.sources.report import HEADINGS, check_report_lines, listed_sets
-from basketweave.staging import checkpointed, lookup, stage
+from basketweave.staging import checkpointed, shuffle_join
 
 
 def audit_reports(
@@ -21,13 +22,16 @@ def audit_reports(
     """
     checked = check_report_lines(read_lines(baskets.narrow.sparkSession, input_path))
     quarantine(checked, f"{output_path}/rejects", strict)
-    was_frequent = F.max(F.col("heading") == HEADINGS[1]).alias("was_frequent")
-    claims = checkpointed(listed_sets(checked).groupBy("file_name", "items").agg(was_frequent))
-    supports = stage(count_supports(baskets, claims.select("items").distinct()))
+    # Ids in a report hold no comma, so a set can be keyed by its text, which sorts and packs well.
+    itemset, items = as_text("items").alias("itemset"), F.split("itemset", ",").alias("items")
+    was_frequent = (F.col("heading") == HEADINGS[1]).alias("was_frequent")
+    listed = checkpointed(listed_sets(checked).select("file_name", itemset, was_frequent))
+    claims = listed.groupBy("file_name", "itemset").agg(F.expr("max(was_frequent) AS was_frequent"))
+    supports = count_supports(baskets, listed.select(items), many=True)
     return (
-        lookup(claims, supports, ["items"], "left")
+        shuffle_join(claims, supports.select(itemset, "support"), ["itemset"], "left")
         .fillna(0, ["support"])
         .where(f"was_frequent != (support >= {min_support})")
         .withColumn("finding", F.expr("if(was_frequent, 'no_longer_frequent', 'now_frequent')"))
-        .select("file_name", "items", "support", "finding")
+        .select("file_name", items, "support", "finding")
     )

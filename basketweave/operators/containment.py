@@ -18,7 +18,7 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.ordering import numbered
 from basketweave.operators.pairs import wide_baskets_holding
 from basketweave.operators.supports import Tally, item_supports
-from basketweave.staging import Staged, lookup, shuffle_join, stage
+from basketweave.staging import Staged, checkpointed, lookup, shuffle_join, stage
 
 
 def as_itemsets(lists: DataFrame, column: str) -> DataFrame:
@@ -44,16 +44,23 @@ def containing(baskets: Baskets, itemsets: DataFrame, by: Sequence[str] = ()) ->
 
 
 def count_supports(
-    baskets: Baskets, itemsets: DataFrame, by: Sequence[str] = (), keep_absent: bool = False
+    baskets: Baskets,
+    itemsets: DataFrame,
+    by: Sequence[str] = (),
+    keep_absent: bool = False,
+    many: bool = False,
 ) -> DataFrame:
     """The distinct rows of ``itemsets`` with their ``support``, in place of any they had.
 
     A set that no basket contains gives no row, unless ``keep_absent`` asks for a support of 0.
+    Turn ``many`` on for sets that grow in number with the data; they are then never broadcast.
     """
     itemsets = itemsets.drop("support")
     if not keep_absent:
+        if many:
+            return _ManySets(itemsets, baskets, by).own_supports()
         return ItemsetIndex(itemsets, baskets, by).supports(baskets)
-    counted = count_supports(baskets, itemsets, by)
+    counted = count_supports(baskets, itemsets, by, many=many)
     zeros = itemsets.withColumn("support", F.lit(0))
     return Tally().total(counted.unionByName(zeros), *itemsets.columns)
 
@@ -66,8 +73,7 @@ class ItemsetIndex:
         self._columns = [column for column in itemsets.columns if column not in by]
         supports = item_supports(baskets, Tally(by))
         self._rarity = supports.select(*by, "item", F.expr("support AS _rarity"))
-        self._filed = stage(_file_by_rarest_items(itemsets, self._rarity, by))
-        self._headings = self._filed.view(self._filed.df.select(*by, "item", "partner").distinct())
+        self._filed = self._file(itemsets)
 
     def matches(self, baskets: Baskets) -> DataFrame:
         """See :func:`containing`."""
@@ -84,6 +90,9 @@ class ItemsetIndex:
         described = lookup(counted, self._filed, ["_set"])
         return described.select(*self._by, *self._columns, *counted.columns[1:])
 
+    def _file(self, itemsets: DataFrame) -> Staged:
+        return stage(_file_by_rarest_items(itemsets, self._rarity, self._by))
+
     def _numbered_matches(self, baskets: Baskets, described: bool = True) -> DataFrame:
         """The key and ``_set`` of every match and, if ``described``, its columns and values."""
         columns = [*baskets.key, "_set", *(self._columns if described else ())]
@@ -104,6 +113,10 @@ class ItemsetIndex:
             return matches
         return matches.union(self._wide_matches(baskets).select(*matches.columns))
 
+    @cached_property
+    def _headings(self) -> Staged:
+        return self._filed.view(self._filed.df.select(*self._by, "item", "partner").distinct())
+
     @cached_property
     def _coded(self) -> "_CodedSets":
         return _CodedSets(self._filed, self._rarity, self._by)
@@ -133,28 +146,56 @@ class ItemsetIndex:
         return lookup(opened, self._filed, [*self._by, "item", "partner"])
 
 
+class _ManySets(ItemsetIndex):
+    """An index that counts its sets in the baskets it was built for, and always shuffles them."""
+
+    def __init__(self, itemsets: DataFrame, baskets: Baskets, by: Sequence[str]):
+        self._baskets = baskets
+        super().__init__(itemsets, baskets, by)
+
+    def own_supports(self) -> DataFrame:
+        """The sets that occur, with their ``support``. That of a single item is its rarity."""
+        singles = self._sets.df.where("size(items) = 1").withColumn("item", F.col("items")[0])
+        singles = shuffle_join(singles, self._rarity, [*self._by, "item"])
+        counts = self._coded.counts(self._baskets).union(singles.select("_set", "_rarity"))
+        if self._baskets.wide is not None:
+            counts = counts.union(self._wide_matches(self._baskets).selectExpr("_set", "1L"))
+        # Both sides have one row per set, so the join can keep the partitioning of the sum.
+        described = Tally().total(counts, "_set").join(self._sets.df.hint("merge"), "_set")
+        return described.select(*self._by, *self._columns, "support")
+
+    def _file(self, itemsets: DataFrame) -> Staged:
+        """Coding ranks the items of a set as well, so sets are filed only for wide baskets."""
+        sets = itemsets.distinct().withColumn("_set", F.monotonically_increasing_id())
+        self._sets = stage(sets).shuffled()
+        self._rarity = checkpointed(self._rarity)
+        larger = self._sets.where("size(items) > 1")
+        return larger if self._baskets.wide is None else super()._file(larger.df).shuffled()
+
+
 class _CodedSets:
-    """Filed sets as numbers, one per group and item, that ascend from the rarest item."""
+    """Sets as numbers, one per group and item, that ascend from the rarest item."""
 
-    def __init__(self, filed: Staged, rarity: DataFrame, by: Sequence[str]):
+    def __init__(self, sets: Staged, rarity: DataFrame, by: Sequence[str]):
         self._item = [*by, "item"]
-        entries = filed.df.select(
-            *by, "_set", F.expr("item AS _head"), F.expr("explode(items) AS item")
-        )
-        used = entries.groupBy(*self._item).agg(F.expr("bool_or(item = _head) AS _heads"))
+        entries = sets.df.withColumnRenamed("item", "_head").withColumn("_size", F.size("items"))
+        entries = entries.withColumn("item", F.explode("items"))
+        # In a set that is not filed, any item may turn out to be the rarest.
+        is_head = "item = _head" if "_head" in entries.columns else "true"
+        used = entries.groupBy(*self._item).agg(F.expr(f"bool_or({is_head}) AS _heads"))
         ranked = numbered(shuffle_join(used, rarity, self._item), ["_rarity", *self._item])
         self._codes = stage(ranked.select(*self._item, "_heads", F.expr("place AS _code")))
 
-        coded = lookup(entries, self._codes, self._item).groupBy("_set")
+        coded = lookup(entries, self._codes, self._item).groupBy("_set", "_size")
+        coded = coded.agg(F.expr("sort_array(collect_list(_code)) AS _codes"))
         self._sets = stage(
-            coded.agg(F.expr("sort_array(collect_list(_code)) AS _codes")).selectExpr(
+            coded.where("size(_codes) = _size").selectExpr(
                 "_set",
                 "_codes[0] AS _first",
                 "coalesce(get(_codes, 1), _codes[0]) AS _second",
                 "slice(_codes, 3, size(_codes)) AS _rest",
             )
         )
-        self._headings = stage(self._sets.df.select("_first", "_second").distinct())
 
     def tails(self, baskets: Baskets) -> DataFrame:
         """Each narrow basket under each set's ``_first`` number, with the ``_tail`` after it."""
@@ -173,6 +214,28 @@ class _CodedSets:
         tried = lookup(_after(opened, "_second"), self._sets, ["_first", "_second"])
         return tried.where(is_subset("_rest", "_tail")).select(*baskets.key, "_set")
 
+    def counts(self, baskets: Baskets) -> DataFrame:
+        """Parts of the ``support`` in narrow baskets of each ``_set``, of two or more items.
+
+        A tail is kept only where a set goes on past its heading, and equal rows merge before they
+        meet the sets. A popular heading thus costs the variety of its baskets, not their number.
+        """
+        heading = ["_first", "_second"]
+        goes_on = F.expr("bool_or(size(_rest) > 0) AS _goes_on")
+        headings = stage(self._sets.df.groupBy(*heading).agg(goes_on))
+        opened = lookup(self.tails(baskets).where("size(_tail) > 0"), headings, ["_first"])
+        merged = (
+            _after(opened.where("array_contains(_tail, _second)"), "_second")
+            .groupBy(*heading, F.expr("if(_goes_on, _tail, array()) AS _tail"))
+            .agg(F.expr("count(*) AS support"))
+        )
+        tried = shuffle_join(merged, self._sets.df, heading)
+        return tried.where(is_subset("_rest", "_tail")).select("_set", "support")
+
+    @cached_property
+    def _headings(self) -> Staged:
+        return stage(self._sets.df.select("_first", "_second").distinct())
+
 
 def _after(rows: DataFrame, code: str) -> DataFrame:
     """Drop ``code`` and all before it from ``_tail``, if it is there."""
@@ -189,10 +252,14 @@ def _file_by_rarest_items(itemsets: DataFrame, rarity: DataFrame, by: Sequence[s
 
     A single item is its own partner. Sets with an item that no basket has are left out. A digest
     stands in for the set while its items travel, so that a long set is not copied once per item.
+    A set that has its ``_set`` number already travels under that.
     """
-    others = [column for column in itemsets.columns if column != "items"]
+    others = [column for column in itemsets.columns if column not in ("items", "_set")]
+    digest, number = "sha2(to_json(items), 256)", "monotonically_increasing_id()"
+    if "_set" in itemsets.columns:
+        digest, number = "_set", "_digest"
     entries = itemsets.select(
-        "*", F.expr("sha2(to_json(items), 256) AS _digest"), F.expr("size(items) AS _size")
+        "*", F.expr(f"{digest} AS _digest"), F.expr("size(items) AS _size")
     ).select(*others, "_digest", "_size", F.expr("explode(items) AS item"))
     ranked = (
         shuffle_join(entries, rarity, [*by, "item"])
@@ -202,7 +269,7 @@ def _file_by_rarest_items(itemsets: DataFrame, rarity: DataFrame, by: Sequence[s
     )
     return ranked.select(
         *others,
-        F.expr("monotonically_increasing_id() AS _set"),
+        F.expr(f"{number} AS _set"),
         F.expr("sort_array(_ranked) AS items"),
         F.expr("_ranked[0] AS item"),
         F.expr("coalesce(get(_ranked, 1), _ranked[0]) AS partner"),

@@ -143,4 +143,5 @@ def listed_sets(checked: DataFrame) -> DataFrame:
     sets = usable.select("file_name", "heading", F.explode("sets").alias("text"))
     items = canonical(parsed(F.expr("substring(text, 2, length(text) - 2)")))
     # One line may hold a large share of all sets, so they are spread out before they are parsed.
-    return sets.hint("rebalance").withColumn("items", items).drop("text")
+    # Equal ones go to the same task, so that they combine there however many tasks there are.
+    return sets.hint("rebalance", "text").withColumn("items", items).drop("text")

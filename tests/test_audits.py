@@ -28,6 +28,27 @@ def test_reports_are_recounted_and_bad_lines_set_aside(spark, tmp_path):
     assert rejects == [(1, "no_heading"), (8, "bad_sets"), (9, "bad_sets")]
 
 
+def test_a_set_counts_once_per_file_however_it_is_written(spark, tmp_path, either_limits):
+    # Made-up reports with repeated, unsorted, empty and unknown ids.
+    reports = {
+        "one": "Candidates:\n('a', 'b'),('b', 'a'),('a', 'b'),(''),('', ''),('c')",
+        "two": "Candidates:\n('a', 'b')\nFrequent Itemsets:\n('b', 'a'),('a', 'z'),('c', 'a')",
+        "empty": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in reports.items():
+        (tmp_path / "in" / name).write_text(text)
+    baskets = make_baskets(spark, {"1": ["", *"abcd"], "2": ["", *"aab"], "3": "c"})
+    found = audit_reports(baskets, 2, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert [(name.rpartition("/")[2], *rest) for name, *rest in rows_of(found)] == [
+        ("one", ("",), 2, "now_frequent"),
+        ("one", ("a", "b"), 2, "now_frequent"),
+        ("one", ("c",), 2, "now_frequent"),
+        ("two", ("a", "c"), 1, "no_longer_frequent"),
+        ("two", ("a", "z"), 0, "no_longer_frequent"),
+    ]
+
+
 def test_identifying_sets_agree_with_brute_force(spark, scalable_steps, either_limits):
     chance = random.Random(3)
     contents = {str(n): chance.sample(ODD_IDS, chance.randint(1, 6)) for n in range(25)}

@@ -55,6 +55,20 @@ def test_absent_sets_give_a_row_only_on_request(spark):
     assert supports_of(counted) == {("a", "b"): 2, ("a", "d"): 0, ("z",): 0}
 
 
+def test_many_sets_are_counted_like_few(spark, either_limits):
+    contents = random_contents(seed=14) | {"all": ODD_IDS}
+    lists = [*random_contents(seed=15, largest=5).values(), ODD_IDS, ["a", "", "unknown"], ["?"]]
+    baskets = make_baskets(spark, contents).labelled("digits", F.length("basket"))
+    itemsets = itemset_table(spark, lists * 2).withColumn("digits", F.explode(F.lit([2, 3])))
+    counted = count_supports(baskets, itemsets, by=["digits"], keep_absent=True, many=True)
+
+    def support(ids, digits):
+        return sum(set(ids) <= set(held) for key, held in contents.items() if len(key) == digits)
+
+    expected = {(n, tuple(sorted(ids)), support(ids, n)) for ids in lists for n in (2, 3)}
+    assert rows_of(counted, "digits", "items", "support") == sorted(expected)
+
+
 def test_mined_sets_can_be_recounted_in_other_baskets(spark):
     mined = mine(make_baskets(spark, {"1": "ab", "2": "ab"}), 2)
     recounted = count_supports(make_baskets(spark, {"3": "abc", "4": "b"}), mined)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from basketweave.plans import files, lists, mining, two_pass
+from basketweave.plans import audits, files, lists, mining, two_pass
 from tests.helpers import physical_plan
 from tests.odd_tables import write_tables
 
@@ -42,6 +42,12 @@ def test_nothing_is_broadcast_once_tables_are_large(plans_of, tight_limits, anal
     assert "Broadcast" not in plans_of(analysis)
 
 
+def test_audited_sets_meet_their_copies_and_are_neither_digested_nor_broadcast(plans_of):
+    plans = plans_of(audits.report_audit)
+    assert re.search(r"hashpartitioning\(text#\d+, \d+\), REBALANCE", plans)
+    assert not re.search(r"sha2|BroadcastHashJoin \[(items|itemset|_set)#", plans)
+
+
 def test_mining_reads_only_key_and_item_and_filters_at_the_scan(plans_of):
     scans = [line for line in plans_of(mining.maximal_itemsets).splitlines() if "FileScan" in line]
     assert len(scans) == 2
