high_revenue_itemsets: group product pairs where their baskets lie

Symptom: high_revenue_itemsets shuffled 511 MB for 0.04 GB of purchases.
Evidence: the largest exchange, 149 MB, regrouped 4.1 million matched pairs by basket. They already lay by basket, but the checkpoint of the baskets hid that from Spark.
Fix: the baskets are persisted on the executors' disks until the pairs are grouped, which keeps their partitioning and removes the exchange. Products are written as ranks in prefixes and tails, so the merged stage needs no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1698 -> 1595 s, shuffle 5.08 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 6.12 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8233 -> 7072 s, shuffle 30.88 -> 21.25 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 36.62 GB, longest task 83 -> 58 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -5,11 +5,15 @@ bounded by the value of their whole baskets (Liu et al., 2005). Beyond pairs, a
 ``prefix`` and the ``tail`` of items that can still extend it, and the bounds follow (Zida et al.,
 2015): an item leaves a prefix's tails unless prefix and whole tails are worth enough, and it
 starts a longer prefix only if that prefix and what follows it are. Valuable items come first, so
-a prefix of cheap ones is never kept for the sake of a dear one.
+a prefix of cheap ones is never kept for the sake of a dear one. In prefixes and tails, an item is
+written as its ``rank`` in that order.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,48 +21,83 @@ from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import containing
 from basketweave.operators.mining import mine
 from basketweave.operators.supports import Measure
-from basketweave.staging import lookup, stage, written
+from basketweave.staging import Staged, lookup, stage, written
 
 
 def mine_valuable(baskets: Baskets, min_support: int, min_value: int) -> DataFrame:
     """The ``items`` whose own values sum to ``min_value`` over the baskets that hold them all.
 
     The baskets carry positive whole values. Returns ``support`` and the sum as ``value``.
+    Baskets built with ``materialise=False`` cost less, as their pairs are then not shuffled.
     """
-    cells = baskets.narrow.selectExpr("inline(arrays_zip(items, values)) AS (item, value)")
-    if baskets.wide is not None:
-        cells = cells.union(baskets.wide.select("item", "value"))
-    totals = [F.expr("count(*) AS support"), F.expr("sum(value) AS value")]
-    singles = stage(cells.groupBy("item").agg(*totals).where(f"support >= {min_support}"))
-    levels = [singles.df.selectExpr("array(item) AS items", "support", "value")]
-
-    pairs = _promising_pairs(baskets, min_support, min_value)
-    for side in (0, 1):
-        order = singles.select("item", F.expr(f"-value AS order_{side}"))
-        pairs = lookup(pairs.withColumn("item", F.col("items")[side]), order, ["item"]).drop("item")
-    frontier = _first_frontier(containing(baskets, pairs), baskets.key)
-
+    with _kept_partitioned(baskets) as kept:
+        singles = _ranked_items(kept, min_support)
+        pairs = _promising_pairs(kept, min_support, min_value)
+        for side in (0, 1):
+            ranks = singles.select("item", F.expr(f"rank AS rank_{side}"))
+            pairs = lookup(pairs.withColumn("item", F.col("items")[side]), ranks, ["item"])
+        frontier = written(_first_frontier(containing(kept, pairs.drop("item")), kept.key))
+
+    levels = [singles.df.selectExpr("array(rank) AS ranks", "support", "value")]
     promising = f"support >= {min_support} AND whole >= {min_value}"
     can_grow = f"onward >= {min_value} AND onward > value"
-    itemset = F.expr("sort_array(array_append(prefix, item))")
     while True:
-        frontier = written(frontier)
         counted = stage(_extensions(frontier).where(promising))
-        levels.append(counted.df.select(itemset, "support", "value"))
+        levels.append(counted.df.selectExpr("array_append(prefix, item)", "support", "value"))
         branches = counted.df.groupBy("prefix").agg(
             F.expr("collect_list(item) AS open"),
             F.expr(f"collect_list(item) FILTER (WHERE {can_grow}) AS heads"),
         )
         branches = stage(branches.where("size(open) >= 2 AND size(heads) > 0"))
         if not branches.rows:
-            return reduce(DataFrame.union, levels).where(f"value >= {min_value}")
-        frontier = _descend(lookup(frontier, branches, ["prefix"]))
+            return _named(reduce(DataFrame.union, levels).where(f"value >= {min_value}"), singles)
+        frontier = written(_descend(lookup(frontier, branches, ["prefix"])))
 
 
 def _sum(values: str) -> str:
     return f"aggregate({values}, 0L, (total, value) -> total + value)"
 
 
+@contextmanager
+def _kept_partitioned(baskets: Baskets) -> Iterator[Baskets]:
+    """Keep the baskets on the executors' disks, unless they are stored already.
+
+    Unlike a checkpoint, this leaves Spark knowing that they are partitioned by their key, so rows
+    made from them can be grouped by basket where they are. A lost partition is computed again.
+    """
+    if baskets.pair_rows is not None or baskets.narrow.storageLevel != StorageLevel.NONE:
+        yield baskets
+        return
+    narrow = baskets.narrow.persist(StorageLevel.DISK_ONLY)
+    try:
+        (pair_rows,) = narrow.selectExpr("sum(size(items) * size(items)) / 2").first()
+        yield Baskets(baskets.key, narrow, baskets.wide, pair_rows)
+    finally:
+        narrow.unpersist()
+
+
+def _ranked_items(baskets: Baskets, min_support: int) -> Staged:
+    """Each frequent ``item`` with its ``support``, its ``value`` and its ``rank`` by that."""
+    cells = baskets.narrow.selectExpr("inline(arrays_zip(items, values)) AS (item, value)")
+    if baskets.wide is not None:
+        cells = cells.union(baskets.wide.select("item", "value"))
+    totals = [F.expr("count(*) AS support"), F.expr("sum(value) AS value")]
+    frequent = cells.groupBy("item").agg(*totals).where(f"support >= {min_support}")
+    ordered = frequent.orderBy(F.desc("value"), "item")
+    return stage(ordered.withColumn("rank", F.monotonically_increasing_id()))
+
+
+def _named(found: DataFrame, singles: Staged) -> DataFrame:
+    """Turn the ``ranks`` of each set back into its ``items``."""
+    members = found.withColumn("rank", F.explode("ranks"))
+    return (
+        lookup(members, singles.select("rank", "item"), ["rank"])
+        .groupBy("ranks", "support", "value")
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        .select("items", "support", "value")
+    )
+
+
 def _promising_pairs(baskets: Baskets, min_support: int, min_value: int) -> DataFrame:
     narrow = baskets.narrow.withColumn("worth", F.expr(_sum("values")))
     wide = baskets.wide
@@ -77,10 +116,7 @@ def _promising_pairs(baskets: Baskets, min_support: int, min_value: int) -> Data
 
 def _first_frontier(matches: DataFrame, key: list[str]) -> DataFrame:
     """Each item of a basket as a ``prefix`` that ``earned`` a value, with its later partners."""
-    pair = [
-        F.expr(f"struct(order_{side} AS rank, items[{side}] AS item, values[{side}] AS value)")
-        for side in (0, 1)
-    ]
+    pair = [F.expr(f"struct(rank_{side} AS item, values[{side}] AS value)") for side in (0, 1)]
     return (
         matches.select(*key, F.least(*pair).alias("head"), F.greatest(*pair).alias("partner"))
         .groupBy(*key, "head")

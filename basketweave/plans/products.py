@@ -134,7 +134,9 @@ def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
         paid.dropna(subset=cell).groupBy(*cell).agg(F.expr("sum(paid_cents) AS cents")),
         revenue="coalesce(sum(cents), 0)",
     )
-    baskets = Baskets.from_rows(cells.df, CUSTOMER_DAY, "product_id", value="cents")
+    baskets = Baskets.from_rows(
+        cells.df, CUSTOMER_DAY, "product_id", value="cents", materialise=False
+    )
     valuable = mine_valuable(baskets, 5, Share(one_in=500).of(cells.metrics["revenue"]))
     return valuable.select(*itemset_columns(), "support", F.col("value").alias("revenue_cents"))
 

@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import pytest
+from pyspark import StorageLevel
 
 from basketweave import Baskets, limits, mine
 from basketweave.operators.affinity import similar_items
@@ -11,7 +13,15 @@ from basketweave.operators.constrained import mine_cohesive
 from basketweave.operators.top_sets import mine_top
 from basketweave.operators.valuable import mine_valuable
 from basketweave.sources.tables import constant_table
-from tests.helpers import brute_supports, make_baskets, random_contents, rows_of, subsets
+from basketweave.staging import written
+from tests.helpers import (
+    brute_supports,
+    make_baskets,
+    physical_plan,
+    random_contents,
+    rows_of,
+    subsets,
+)
 
 
 @pytest.mark.parametrize(
@@ -73,6 +83,37 @@ def test_valuable_sets_agree_with_brute_force(spark, either_limits):
     )
 
 
+def unstored_baskets(spark, rows):
+    table = constant_table(spark, rows, "basket STRING, thing STRING, price BIGINT")
+    return Baskets.from_rows(table, ["basket"], "thing", value="price", materialise=False)
+
+
+def test_valuable_pairs_are_grouped_where_their_baskets_lie(spark):
+    baskets, plans = unstored_baskets(spark, [(k, item, 5) for k in "12" for item in "abc"]), []
+
+    def recording(frontier):
+        plans.append(physical_plan(frontier))
+        return written(frontier)
+
+    with mock.patch("basketweave.operators.valuable.written", recording):
+        assert rows_of(mine_valuable(baskets, 2, 30)) == [(("a", "b", "c"), 2, 30)]
+    after_the_baskets, scan, _ = plans[0].partition("InMemoryTableScan")
+    assert scan and "Exchange" not in after_the_baskets
+    assert baskets.narrow.storageLevel == StorageLevel.NONE
+
+
+def test_valuable_sets_with_nulls_ties_and_odd_ids(spark, either_limits):
+    items = ["", "007", "7"]
+    rows = [(key, item, 4) for key in ("1", "2", "3", None) for item in (*items, None)]
+    rows += [("3", rare, 99) for rare in "xyz"]
+    found = mine_valuable(unstored_baskets(spark, rows), 2, 12)
+    assert rows_of(found) == sorted((s, 3, 12 * len(s)) for s in subsets(items))
+
+
+def test_no_baskets_have_no_valuable_sets(spark):
+    assert rows_of(mine_valuable(unstored_baskets(spark, []), 1, 1)) == []
+
+
 def test_similar_items_agree_with_brute_force(spark, either_limits):
     contents = random_contents(seed=10, largest=14)
     singles = brute_supports(contents, sizes=[1])
