@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from basketweave import limits
 from basketweave.jobs.cell_store import CellStore
 from basketweave.operators.baskets import Baskets
 from basketweave.operators.containment import containing
@@ -39,6 +40,9 @@ class BusinessSets(StreamJob):
         self._visitors = KeyedTable(
             spark, f"{folder}/visitors", "item STRING, user_id STRING", ["item", "user_id"]
         )
+        self._counts = KeyedTable(
+            spark, f"{folder}/counts", "item STRING, visitors BIGINT", ["item"]
+        )
         # A set is filed under its first item.
         self._itemsets = KeyedTable(
             spark,
@@ -51,13 +55,20 @@ class BusinessSets(StreamJob):
         return parquet_stream(reader, landing, VISIT_SCHEMA)
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        has_history = bool(self._itemsets.versions(up_to=version - 1))
+        if has_history:
+            # The store then needs the batch twice, first to find its users.
+            batch = checkpointed(batch.select("user_id", "business_id", "received_at"))
         touched = self._cells.absorb(batch, version)
         if not touched.rows:
             return
         self._visitors.insert(version, touched.df.where("is_new"))
-        if self._itemsets.versions(up_to=version - 1):
-            changed = self._changed_sets(touched.df, version)
+        gains = touched.df.groupBy("item").agg(F.expr("count_if(is_new) AS gain"))
+        if has_history:
+            # Most businesses of a batch are rare, so only frequent ones are broadcast or ranked.
+            changed = self._changed_sets(touched.df, stage(gains).shuffled(), version)
         else:
+            self._counts.insert(version, gains.withColumnRenamed("gain", "visitors"))
             baskets = self._baskets(touched.df, "arrived_at")
             changed = self._dated(mine(baskets, self._min_support), baskets)
         self._itemsets.merge(version, changed.withColumn("item", F.col("items")[0]))
@@ -65,12 +76,10 @@ class BusinessSets(StreamJob):
     def result(self) -> DataFrame:
         return self._itemsets.read().drop("item")
 
-    def _changed_sets(self, touched: DataFrame, version: int) -> DataFrame:
-        # Most businesses of a batch are rare, so only the frequent ones are broadcast or ranked.
-        businesses = stage(touched.select("item").distinct()).shuffled()
-        stored = stage(self._itemsets.read(version - 1, among=businesses).drop("item"))
+    def _changed_sets(self, touched: DataFrame, gains: Staged, version: int) -> DataFrame:
+        stored = stage(self._itemsets.read(version - 1, among=gains.select("item")).drop("item"))
         visits = stored.where("size(items) = 1").select(F.expr("items[0] AS item"), "support")
-        frequent = self._frequent_businesses(businesses, visits, version)
+        frequent = self._frequent_businesses(gains, visits, version)
         baskets, ranked = self._ranked(lookup(touched, frequent, ["item"]))
         held = checkpointed(
             containing(baskets, stored.df).selectExpr(
@@ -89,68 +98,117 @@ class BusinessSets(StreamJob):
         changed = settled.df.where("gain > 0")
         changed = changed.selectExpr("items", "support + gain AS support", "frequent_at")
 
-        anchors = shuffle_join(self._anchors(ranked, held), frequent.df, ["item"])
-        anchors = self._with_visits(anchors).select("item")
+        anchors = self._with_visits(self._anchors(ranked, held)).select("item")
         if not anchors.rows:
             return changed
-        cells = self._cells_around(anchors, frequent.select("item"), version)
-        around = self._baskets(checkpointed(cells), "arrived_at")
+        around = self._cells_around(anchors, frequent.select("item"), baskets, version)
         # Only the sets that hold an anchor have all their users in these baskets.
         members = mine(around, self._min_support).withColumn("item", F.explode("items"))
         complete = lookup(members, anchors, ["item"], "left_semi").drop("item")
         return changed.union(self._dated(lookup(complete, settled, ["items"], "left_anti"), around))
 
-    def _frequent_businesses(self, businesses: Staged, visits: Staged, version: int) -> Staged:
-        """Those with enough visitors by now, and their stored ``support``: 0 if there is none."""
-        unstored = businesses.view(shuffle_join(businesses.df, visits.df, ["item"], "left_anti"))
-        counts = self._visitors.read(version, among=unstored).groupBy("item").count()
-        risen = counts.where(F.col("count") >= self._min_support).selectExpr("item", "0L")
-        return self._with_visits(visits.df.union(risen))
+    def _frequent_businesses(self, gains: Staged, visits: Staged, version: int) -> Staged:
+        """Those with enough visitors by now, and their stored ``support``: 0 if there is none.
+
+        The ``gain`` of each business is added to its stored count on the way.
+        """
+        if not self._counts.versions(up_to=version - 1):
+            # The job's folder dates from before counts were kept.
+            visitors = self._visitors.read(version - 1).groupBy("item")
+            self._counts.insert(version - 1, visitors.agg(F.expr("count(*) AS visitors")))
+        # The grouping picks out the batch's businesses; a join pays only if it spares buckets.
+        among = gains.select("item") if gains.rows < limits.TABLE_BUCKETS else None
+        counts = checkpointed(
+            self._counts.read(version - 1, among)
+            .unionByName(gains.df, allowMissingColumns=True)
+            .unionByName(visits.df, allowMissingColumns=True)
+            .groupBy("item")
+            .agg(
+                F.expr("max(gain) AS gain"),
+                F.expr("coalesce(max(visitors), 0) + max(gain) AS visitors"),
+                F.expr("coalesce(max(support), 0) AS support"),
+            )
+            .where("gain IS NOT NULL")
+        )
+        self._counts.merge(version, counts.where("gain > 0"))
+        frequent = counts.where(f"support > 0 OR visitors >= {self._min_support}")
+        return self._with_visits(frequent.select("item", "support"))
 
     def _with_visits(self, frequent: DataFrame) -> Staged:
         """Stage frequent businesses, measuring how many ``visits`` they have at least."""
         return stage(frequent, visits=f"sum(greatest(support, {self._min_support}))")
 
-    def _cells_around(self, anchors: Staged, frequent: Staged, version: int) -> DataFrame:
-        """The visits to ``frequent`` businesses by all visitors of anchors, and maybe by others."""
-        if anchors.metrics["visits"] >= _SELECTIVE_SHARE * frequent.metrics["visits"]:
-            return self._cells.read(version, among=frequent)
-        users = stage(self._visitors.read(version, among=anchors).select("user_id").distinct())
-        return lookup(self._cells.read(version, among=users), frequent, ["item"], "left_semi")
+    def _cells_around(
+        self, anchors: Staged, frequent: Staged, touched: Baskets, version: int
+    ) -> Baskets:
+        """The visits to ``frequent`` businesses by all visitors of anchors, and maybe by others.
+
+        They come as baskets of arrival times. The ``touched`` ones are reused if all are wanted.
+        """
+        if anchors.metrics["visits"] < _SELECTIVE_SHARE * frequent.metrics["visits"]:
+            users = stage(self._visitors.read(version, among=anchors).select("user_id").distinct())
+            cells = lookup(self._cells.read(version, among=users), frequent, ["item"], "left_semi")
+            return self._baskets(checkpointed(cells), "arrived_at")
+
+        cells = self._cells.read(version - 1, among=frequent)
+        cells = shuffle_join(cells, touched.sizes(), touched.key, "left_anti")
+        others = self._baskets(checkpointed(cells), "arrived_at")
+        narrow = touched.narrow.withColumn("values", F.col("values.arrived_at"))
+        wide = others.wide
+        if touched.wide is not None:
+            own = touched.wide.withColumn("value", F.col("value.arrived_at"))
+            wide = own if wide is None else own.unionByName(wide)
+        pair_rows = (touched.pair_rows or 0) + (others.pair_rows or 0)
+        return Baskets(touched.key, narrow.unionByName(others.narrow), wide, pair_rows)
 
     def _ranked(self, cells: DataFrame) -> tuple[Baskets, DataFrame]:
         """Give each user's businesses their ``place`` by ``support``; as baskets and as cells."""
-        facts = "struct(support, is_new, if(is_changed, arrived_at, NULL) AS changed_at)"
-        packed = self._baskets(cells.withColumn("facts", F.expr(facts)), "facts")
+        facts = F.struct("support", "is_new", "is_changed", "arrived_at")
+        packed = self._baskets(cells.withColumn("facts", facts), "facts", materialise=False)
         order = "sort_array(transform(values, (v, slot) -> struct(-v.support, slot AS slot))).slot"
         places = f"sort_array(transform({order}, (slot, n) -> struct(slot, n + 1L AS place))).place"
-        placed = "struct(place AS place, value.is_new AS is_new, value.changed_at AS changed_at)"
+        placed = """struct(
+            place AS place, value.support AS support, value.is_new AS is_new,
+            value.arrived_at AS arrived_at,
+            if(value.is_changed, value.arrived_at, NULL) AS changed_at
+        )"""
         values = F.expr(f"zip_with(values, {places}, (value, place) -> {placed})")
-        baskets = Baskets(packed.key, packed.narrow.withColumn("values", values))
+        narrow = stage(
+            packed.narrow.withColumn("values", values),
+            pair_rows="sum(size(items) * size(items)) / 2",
+        )
+        baskets = Baskets(packed.key, narrow.df, pair_rows=narrow.metrics["pair_rows"])
         unpacked = F.expr("inline(arrays_zip(items, values)) AS (item, value)")
         ranked = baskets.narrow.select("user_id", unpacked)
         if packed.wide is not None:
             wide = numbered(packed.wide, [F.desc("value.support"), "item"], within=["user_id"])
             baskets.wide = wide.selectExpr("user_id", "item", f"{placed} AS value")
             ranked = ranked.union(baskets.wide)
-        is_changed = "value.changed_at IS NOT NULL AS is_changed"
-        return baskets, ranked.selectExpr("user_id", "item", "value.place", is_changed)
+        fields = ["value.place", "value.support", "value.changed_at IS NOT NULL AS is_changed"]
+        return baskets, ranked.selectExpr("user_id", "item", *fields)
 
     @staticmethod
     def _anchors(ranked: DataFrame, held: DataFrame) -> DataFrame:
         """The businesses that can come last in a new or misdated set of a user of the batch."""
-        leading = held.groupBy("user_id").agg(
-            F.expr("max(last_place) FILTER (WHERE last_place = size(items)) AS stored_to"),
-            F.expr("min(last_place) FILTER (WHERE is_early) AS misdated_from"),
-        )
-        changes = ranked.where("is_changed").groupBy("user_id").agg(F.expr("min(place) AS changed"))
+        changes = ranked.where("is_changed").select("user_id", "place")
         start = "greatest(changed, least(coalesce(stored_to, 0) + 1, misdated_from)) AS start"
-        starts = shuffle_join(changes, leading, ["user_id"], "left").selectExpr("user_id", start)
+        starts = (
+            held.unionByName(changes, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                F.expr("max(last_place) FILTER (WHERE last_place = size(items)) AS stored_to"),
+                F.expr("min(last_place) FILTER (WHERE is_early) AS misdated_from"),
+                F.expr("min(place) AS changed"),
+            )
+            .where("changed IS NOT NULL")
+            .selectExpr("user_id", start)
+        )
         anchors = shuffle_join(ranked, starts, ["user_id"]).where("place >= start")
-        return anchors.select("item").distinct()
+        return anchors.select("item", "support").distinct()
 
-    def _baskets(self, cells: DataFrame, value: str) -> Baskets:
-        return Baskets.from_rows(cells, self._cells.key, "item", value=value)
+    def _baskets(self, cells: DataFrame, value: str, materialise: bool = True) -> Baskets:
+        key = self._cells.key
+        return Baskets.from_rows(cells, key, "item", value=value, materialise=materialise)
 
     def _dated(self, itemsets: DataFrame, baskets: Baskets) -> DataFrame:
         completions = containing(baskets, itemsets).selectExpr(

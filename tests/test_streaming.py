@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from basketweave import Share, limits, mine
+from basketweave.sources.durable import KeyedTable
 from basketweave.sources.tables import constant_table
 from basketweave.streaming.job import PURCHASE_SCHEMA, VISIT_SCHEMA
 from basketweave.streaming.replay import replay_rows
@@ -197,6 +198,35 @@ def test_business_sets_grow_through_wide_baskets(spark, tmp_path, monkeypatch):
     assert rows_of(job.result()) == sorted((s, n, at(1 + ("a" in s))) for s, n in supports.items())
 
 
+def visit_batch(spark, day, pairs):
+    return constant_table(spark, [(*pair, None, at(day)) for pair in pairs], VISIT_SCHEMA)
+
+
+def test_a_batch_neither_recounts_visitors_nor_packs_its_users_twice(spark, tmp_path):
+    job = BusinessSets(spark, str(tmp_path), 2)
+    job.apply(visit_batch(spark, 1, ["1a", "1b", "2a"]), 0)
+    with (
+        mock.patch.object(job._visitors, "read", wraps=job._visitors.read) as read,
+        mock.patch.object(job, "_baskets", wraps=job._baskets) as pack,
+    ):
+        job.apply(visit_batch(spark, 2, ["2b"]), 1)
+    assert not read.called
+    packed = [row for call in pack.mock_calls for row in rows_of(call.args[0], "user_id", "item")]
+    assert sorted(packed) == [(user, business) for user in "12" for business in "ab"]
+    assert rows_of(job.result()) == [(("a",), 2, at(1)), (("a", "b"), 2, at(2)), (("b",), 2, at(2))]
+
+
+def test_a_folder_without_counts_resumes_with_null_and_repeated_visits(spark, tmp_path):
+    odd = [(None, "a"), ("1", None), ("1", "c"), ("1", "c")]
+    first = BusinessSets(spark, f"{tmp_path}/job", 2)
+    first._counts = mock.create_autospec(KeyedTable, instance=True)
+    first.apply(visit_batch(spark, 1, [*odd, ("1", "")]), 0)
+    job = BusinessSets(spark, f"{tmp_path}/job", 2)
+    job.apply(visit_batch(spark, 2, []), 1)
+    job.apply(visit_batch(spark, 3, [*odd, ("", ""), ("", "a")]), 2)
+    assert rows_of(job.result()) == [(("",), 2, at(3))]
+
+
 def test_business_sets_are_current_after_each_batch(spark, tmp_path):
     def visit(day, *pairs):
         stream.land([(user, business, None, at(day)) for user, business in pairs], VISIT_SCHEMA)
